@@ -1,4 +1,4 @@
-"""Bank levels with weekday and month factors, fitted to history, and forecasts built on them.
+"""Bank levels with weekday and month factors, fitted to history.
 
 The model is ``volume = level[bank] * factor[weekday] * factor[month]``, fitted so that fitted and
 actual volumes have the same sum for every bank, weekday and month. That is the maximum-likelihood
@@ -8,24 +8,21 @@ directly, so Newton's method runs on those 19 alone. Each of its few steps is on
 
 import sys
 from collections.abc import Iterator
-from dataclasses import dataclass
-from datetime import date
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import small_frame
-from tallyhouse.functions.money import mean
+from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import materialize
 
 # Executors get this module's functions with their tasks, and need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MIN_TRAINING_DAYS = 10
-
 # A cell is one of the 84 pairs of weekday and month. _DESIGN says which two members each cell has.
 _MEMBERS = [("weekday", n) for n in range(1, 8)] + [("month", n) for n in range(1, 13)]
 _CELL = "weekday(transaction_date) * 12 + month(transaction_date) - 1"
@@ -33,50 +30,20 @@ _DESIGN = np.hstack([np.repeat(np.eye(7), 12, axis=0), np.tile(np.eye(12), (7, 1
 _MAX_PASSES = 200
 
 
-@dataclass(frozen=True)
-class SeasonalFit:
-    """The calendar factors, Monday to Sunday and January to December, and the banks' levels.
-
-    Each kind of factor averages 1. A weekday or month without history has the factor 1.
-    """
+def fit_seasonality(bank_days: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """One row per bank, weekday and month with a positive volume, with its level or ``factor``.
 
-    factors: np.ndarray
-    bank_days: np.ndarray
-    banks: DataFrame
-
-    def day_factor(self, digits: int = 8) -> Column:
-        """The factor of ``transaction_date``, rounded so that reruns agree to the last digit."""
-        return F.expr(f"{_cell_factors(self.factors.round(digits))}[{_CELL}]")
-
-    def table(self) -> DataFrame:
-        """One row per bank, weekday and month that has history, with its level or factor."""
-        exposure = f"aggregate(cells, 0D, (sum, cell) -> sum + {_cell_factors(self.factors)}[cell])"
-        levels = self.banks.selectExpr(
-            "'bank' AS kind",
-            "bank_id AS member",
-            f"volume / {exposure} AS factor",
-            "bigint(size(cells)) AS bank_days",
-        )
-        calendar = [
-            {"kind": kind, "member": str(number), "factor": factor, "bank_days": int(days)}
-            for (kind, number), factor, days in zip(_MEMBERS, self.factors, self.bank_days)
-            if days
-        ]
-        columns = "kind string, member string, factor double, bank_days bigint"
-        return levels.unionByName(small_frame(levels.sparkSession, calendar, columns))
-
-
-def fit_seasonality(bank_days: DataFrame, tolerance: float = 1e-6) -> SeasonalFit:
-    """Fit the model to the bank-days with a positive volume.
-
-    The fit ends with a step below ``tolerance``, which leaves an error of about its square.
+    Weekday factors average 1, and so do month factors. The fit ends with a step below
+    ``tolerance``, which leaves an error of about its square.
     """
     rows = bank_days.where("total_volume > 0").withColumn("cell", F.expr(_CELL))
     volume = F.expr("double(sum(total_volume)) AS volume")
-    banks = materialize(rows.groupBy("bank_id").agg(volume, F.collect_list("cell").alias("cells")))
+    per_bank = rows.groupBy("bank_id").agg(volume, F.collect_list("cell").alias("cells"))
+    per_cell = rows.groupBy("cell").agg(volume, F.count("*"))
+    banks, sums = run_together(rows.sparkSession, [partial(materialize, per_bank), per_cell.collect])
     cells = np.zeros((len(_DESIGN), 2))
-    for cell, *sums in rows.groupBy("cell").agg(volume, F.count("*")).collect():
-        cells[cell] = sums
+    for cell, *volume_and_days in sums:
+        cells[cell] = volume_and_days
     actual, days = cells.T @ _DESIGN
     factors = np.ones(len(_MEMBERS))
     if days.any():
@@ -84,54 +51,24 @@ def fit_seasonality(bank_days: DataFrame, tolerance: float = 1e-6) -> SeasonalFi
         factors = np.exp(_maximize_likelihood(banks, actual, np.log(mean_volumes), tolerance))
         for kind in (slice(0, 7), slice(7, None)):
             factors[kind] /= factors[kind][days[kind] > 0].mean()
-        factors[days == 0] = 1
-    return SeasonalFit(factors, days, banks)
-
-
-def forecast_volumes(
-    history: DataFrame,
-    wanted: DataFrame,
-    start: date,
-    half_life_days: float = 45,
-    weekday_prior_days: float = 8,
-) -> DataFrame:
-    """Add ``predicted_volume`` and the bank's plain mean, ``baseline_volume``, to wanted bank-days.
-
-    Only history before ``start`` is used, and banks with too little of it are left out. With the
-    common season divided out, a bank's level is the mean of its days, weighted towards recent ones
-    to follow trends. Its own rhythm over the week counts the more, the more days it was seen on.
-    """
-    past = history.where(F.expr(f"transaction_date < DATE '{start}'"))
-    season = fit_seasonality(past).day_factor()
-    age = f"datediff(DATE '{start}', transaction_date)"
-    # Sums of decimals don't depend on the order of the rows, so a rerun gives the same forecasts.
-    days = past.withColumn("season", season).selectExpr(
-        "bank_id",
-        "total_volume",
-        "weekday(transaction_date) AS weekday",
-        "CAST(greatest(total_volume, 0) / season AS decimal(22,2)) AS adjusted",
-        f"bigint(ceil(1e6 * pow(0.5, {age} / {half_life_days}))) AS weight",
-    )
-    usual = "(double(sum(adjusted)) / count(*))"
-    rhythm = ", ".join(
-        f"""try_divide(
-            double(sum(IF(weekday = {day}, adjusted, 0))) + {weekday_prior_days} * {usual},
-            (count_if(weekday = {day}) + {weekday_prior_days}) * {usual})"""
-        for day in range(7)
-    )
-    banks = days.groupBy("bank_id").agg(
-        F.expr("count(*) AS training_days"),
-        mean("total_volume").alias("baseline_volume"),
-        F.expr("double(sum(adjusted * weight)) / sum(weight) AS level"),
-        F.expr(f"array({rhythm}) AS rhythm"),
-    )
-    known = banks.where(f"training_days >= {MIN_TRAINING_DAYS}")
-    predicted = "round(level * season * coalesce(rhythm[weekday(transaction_date)], 1), 2)"
-    return (
-        wanted.withColumn("season", season)
-        .join(known, "bank_id")
-        .selectExpr(*wanted.columns, "baseline_volume", f"{predicted} AS predicted_volume")
+    return _factor_table(banks, factors, days)
+
+
+def _factor_table(banks: DataFrame, factors: np.ndarray, days: np.ndarray) -> DataFrame:
+    exposure = f"aggregate(cells, 0D, (sum, cell) -> sum + {_cell_factors(factors)}[cell])"
+    levels = banks.selectExpr(
+        "'bank' AS kind",
+        "bank_id AS member",
+        f"volume / {exposure} AS factor",
+        "bigint(size(cells)) AS bank_days",
     )
+    calendar = [
+        {"kind": kind, "member": str(number), "factor": factor, "bank_days": int(count)}
+        for (kind, number), factor, count in zip(_MEMBERS, factors, days)
+        if count
+    ]
+    columns = "kind string, member string, factor double, bank_days bigint"
+    return levels.unionByName(small_frame(levels.sparkSession, calendar, columns))
 
 
 def _cell_factors(factors: np.ndarray) -> str:

@@ -40,8 +40,8 @@ def with_segments(activity: DataFrame, starts: int = 3) -> DataFrame:
     # Rounded, because the last digits depend on the order in which rows are summed.
     scales = [f"struct(round(avg({log}), 9), round(stddev_pop({log}), 9))" for log in logs]
     count, *scales = customers.selectExpr("count(*)", *scales).first()
-    if count == 0:
-        return customers.selectExpr("*", "string(NULL) AS segment")
+    if not any(spread for _, spread in scales):
+        return customers.withColumn("segment", F.lit(SEGMENTS[0]))
     coordinates = [
         f"({log} - {centre!r}D) / {spread!r}D" if spread else "0D"
         for log, (centre, spread) in zip(logs, scales)

@@ -142,26 +142,26 @@ def weekly_patterns(bank_days: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def seasonal_baseline(bank_days: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each bank-day's volume beside the volume planned from bank size, weekday and season."""
-
-    def factor(member: str, factors: dict[int, str]) -> str:
-        cases = " ".join(f"WHEN {key} THEN {value}" for key, value in factors.items())
-        return f"CASE {member} {cases} ELSE 1.0 END"
-
-    weekday = factor("weekday(transaction_date) + 1", WEEKDAY_FACTORS)
-    month = factor("month(transaction_date)", MONTH_FACTORS)
-    planned = f"{PLANNED_DAILY_VOLUME} * size_multiplier * greatest({weekday} * {month}, {LOWEST_FACTOR})"
+    season = F.greatest(planned_weekday_factor() * planned_month_factor(), F.expr(LOWEST_FACTOR))
+    planned = F.expr(f"{PLANNED_DAILY_VOLUME} * size_multiplier") * season
     return (
         bank_days.join(profiles.select("bank_id", "size_multiplier"), "bank_id")
-        .selectExpr(
-            "bank_id",
-            "transaction_date",
-            "total_volume",
-            f"CAST({planned} AS decimal(15,2)) AS expected_volume",
-        )
+        .withColumn("expected_volume", planned.cast("decimal(15,2)"))
+        .select("bank_id", "transaction_date", "total_volume", "expected_volume")
         .withColumn("actual_to_expected", ratio("total_volume", "expected_volume"))
     )
 
 
+def planned_weekday_factor(day: str = "transaction_date") -> Column:
+    """How the plan scales the volume of a day's weekday."""
+    return _factor(f"weekday({day}) + 1", WEEKDAY_FACTORS)
+
+
+def planned_month_factor(day: str = "transaction_date") -> Column:
+    """How the plan scales the volume of a day's month."""
+    return _factor(f"month({day})", MONTH_FACTORS)
+
+
 def stored_type_mix(bank_days: DataFrame) -> DataFrame:
     """Per bank and month: the count and share of each type, from text like ``{'DEPOSIT': 3}``."""
     entry = r"'([^']*)': ([0-9]{1,9})(?![0-9])"
@@ -181,6 +181,11 @@ def stored_type_mix(bank_days: DataFrame) -> DataFrame:
     return counts.join(totals, key).withColumn("type_share", share).drop("all_types")
 
 
+def _factor(member: str, factors: dict[int, str]) -> Column:
+    cases = " ".join(f"WHEN {key} THEN {value}" for key, value in factors.items())
+    return F.expr(f"CASE {member} {cases} ELSE 1.0 END")
+
+
 def _money_type(bank_days: DataFrame) -> str:
     """Parts of a volume fit whatever type the volume has."""
     return bank_days.schema["total_volume"].dataType.simpleString()

@@ -7,7 +7,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import day_literal, utc_day
 from tallyhouse.functions.grades import UNKNOWN_TYPE
-from tallyhouse.models import behaviour, imputation, masking, seasonality, segments, triage, trimming
+from tallyhouse.models import (
+    behaviour,
+    forecast,
+    imputation,
+    masking,
+    seasonality,
+    segments,
+    triage,
+    trimming,
+)
 from tallyhouse.periods import Period
 from tallyhouse.queries.snapshot import THIS_MONTH, TODAY, Snapshot
 from tallyhouse.sources.scratch import materialize
@@ -28,7 +37,7 @@ def masked_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 def seasonal_factor_fit(spark: SparkSession, folder: str) -> DataFrame:
     """The bank levels and the weekday and month factors that explain the stored volumes."""
-    return seasonality.fit_seasonality(Snapshot(spark, folder).bank_days()).table()
+    return seasonality.fit_seasonality(Snapshot(spark, folder).bank_days())
 
 
 def volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +46,7 @@ def volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
     wanted = bank_days.where(THIS_MONTH.contains()).selectExpr(
         "bank_id", "transaction_date", "total_volume AS actual_volume"
     )
-    return seasonality.forecast_volumes(bank_days, wanted, THIS_MONTH.first)
+    return forecast.forecast_volumes(bank_days, wanted, THIS_MONTH.first)
 
 
 def anomaly_triage_model(spark: SparkSession, folder: str) -> DataFrame:

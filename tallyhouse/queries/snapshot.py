@@ -16,7 +16,7 @@ from tallyhouse.sources import replay
 from tallyhouse.sources.csv_files import FEED_COLUMNS, DatedFiles, landing_files
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.scratch import scratch_path
-from tallyhouse.sources.tables import CORE_TABLES, MONTHLY_SUMMARY, PROFILES, QUALITY_LOG
+from tallyhouse.sources.tables import CORE_TABLES, PROFILES, QUALITY_LOG
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.runner import watch_parquet
 
@@ -52,7 +52,16 @@ COLUMNS = {
         expected_range_max decimal(15,2), z_score decimal(8,4), anomaly_description string,
         is_investigated boolean, investigation_notes string, resolved_at timestamp,
         detected_at timestamp, is_false_positive boolean""",
-    **{table.name: table.columns for table in (PROFILES, QUALITY_LOG, MONTHLY_SUMMARY)},
+    "monthly_bank_summary": """
+        id bigint, bank_id string, summary_year int, summary_month int, month_name string,
+        total_monthly_volume decimal(18,2), total_monthly_transactions int,
+        avg_daily_volume decimal(15,2), avg_daily_transactions decimal(10,2),
+        unique_monthly_customers int, avg_transaction_value decimal(10,2),
+        max_daily_volume decimal(15,2), min_daily_volume decimal(15,2),
+        volume_volatility decimal(18,4), active_days_in_month int,
+        avg_data_quality_score decimal(5,2), anomaly_count int""",
+    "bank_profiles": PROFILES.columns,
+    "data_quality_log": QUALITY_LOG.columns,
 }
 
 type StreamJob = Callable[[DataFrame, Warehouse], StreamingQuery]
