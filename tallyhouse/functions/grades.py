@@ -19,6 +19,10 @@ LOW_QUALITY_SCORE = 80
 TYPE_PERCENTAGES_BY_NAME = {"Digital": (25, 25, 20, 30), "Heritage": (35, 35, 20, 10)}
 USUAL_TYPE_PERCENTAGES = (35, 25, 20, 20)
 
+# The assumed shares of a bank's customers and volume per tier. The regular tier has all others.
+TIER_CUSTOMER_SHARES = {"high": "0.15", "medium": "0.35"}
+TIER_VOLUME_SHARES = {"high": "0.60", "medium": "0.25", "regular": "0.15"}
+
 
 def first_match(cases: Iterable[tuple[Column, object]], otherwise: object = None) -> Column:
     """The value that goes with the first true condition."""

@@ -53,9 +53,19 @@ class Moments:
         """The moment columns, for ``agg``."""
         return [total.alias(name) for name, total in self._totals().items()]
 
-    def over(self, frame: WindowSpec) -> dict[str, Column]:
-        """The moment columns of a window frame, for ``withColumns``."""
-        return {name: total.over(frame) for name, total in self._totals().items()}
+    def over(self, frame: WindowSpec, without: WindowSpec | None = None) -> dict[str, Column]:
+        """The moment columns of a window frame, for ``withColumns``.
+
+        Spark adds a sliding frame up anew for every row. It is much quicker to give one as a
+        running frame ``without`` a shorter running frame.
+        """
+        totals = self._totals().items()
+        if without is None:
+            return {name: total.over(frame) for name, total in totals}
+        return {
+            name: total.over(frame) - F.coalesce(total.over(without), F.lit(0))
+            for name, total in totals
+        }
 
     def mean(self) -> Column:
         """The unrounded mean."""

@@ -17,13 +17,16 @@ WHITE_SPACE = "".join(
 AMOUNT_CEILING = 10**13
 
 _NUMBER = r"^[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
+_PLAIN_NUMBER = r"^[0-9]{1,12}+\.[0-9][0-9]\z"
 _POSITIVE_NUMBER = r"^\+?[0.]*+[1-9]"
 _TIMESTAMP = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2})?+\z"
 
 
 def trim_space(text: str) -> Column:
     """Remove Unicode white space from both ends; Spark's ``trim`` knows only the plain space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Trimming a set of characters is slow, and needless if both ends are visible ASCII.
+    plain = f"{text} >= '!' AND {text} < '~' AND substring(binary({text}), -1) BETWEEN X'21' AND X'7E'"
+    return F.when(F.expr(plain), F.expr(text)).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def is_number(text: Column) -> Column:
@@ -38,13 +41,15 @@ def parse_amount(text: str) -> Column:
     range or still positive, so that ``1e400`` is rejected for its size and not for its spelling.
     """
     return F.expr(f"""
-        CAST(IF({text} RLIKE r'{_NUMBER}', CASE
+        CAST(CASE
+            WHEN {text} RLIKE r'{_PLAIN_NUMBER}' THEN {text}
+            WHEN NOT {text} RLIKE r'{_NUMBER}' THEN NULL
             WHEN abs(double({text})) >= {AMOUNT_CEILING}
                 THEN IF(startswith({text}, '-'), '-{AMOUNT_CEILING}', '{AMOUNT_CEILING}')
             WHEN abs(double({text})) < 1e-24
                 THEN IF({text} RLIKE r'{_POSITIVE_NUMBER}', '1e-24', '0')
             ELSE {text}
-        END, NULL) AS decimal(38,24))""")
+        END AS decimal(38,24))""")
 
 
 def amount_within(amount: str, minimum: Decimal, maximum: Decimal) -> Column:
@@ -58,7 +63,5 @@ def parse_timestamp(text: str) -> Column:
 
     Anything else, impossible dates included, is null. The session's time zone plays no part.
     """
-    return F.expr(f"""
-        IF({text} RLIKE r'{_TIMESTAMP}', timestamp_seconds(timestampdiff(
-            SECOND, TIMESTAMP_NTZ '1970-01-01', try_cast({text} AS timestamp_ntz)
-        )), NULL)""")
+    seconds = f"bigint(try_cast({text} AS timestamp_ntz) - TIMESTAMP_NTZ '1970-01-01')"
+    return F.expr(f"IF({text} RLIKE r'{_TIMESTAMP}', timestamp_seconds({seconds}), NULL)")

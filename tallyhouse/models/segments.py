@@ -2,7 +2,6 @@
 
 import math
 from datetime import date
-from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -12,13 +11,13 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.calendar import day_literal, utc_day
 from tallyhouse.functions.grades import first_match
 from tallyhouse.functions.money import mean
-from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import materialize
 
 SEGMENTS = ("high", "medium", "regular")
 
 _TRAITS = ("transaction_count", "total_volume / transaction_count", "recency_days")
-_POINTS_PER_TASK = 100_000
+_MIN_TASKS = 8
+_POINTS_PER_TASK = 1_000_000
 
 
 def customer_activity(transactions: DataFrame, today: date) -> DataFrame:
@@ -30,10 +29,10 @@ def customer_activity(transactions: DataFrame, today: date) -> DataFrame:
     )
 
 
-def with_segments(activity: DataFrame, starts: int = 3) -> DataFrame:
+def with_segments(activity: DataFrame, seed: int = 1) -> DataFrame:
     """Add each customer's ``segment``: k-means on the standardized logarithms of the three traits.
 
-    The best of several seeded starts is kept. Clusters are named by their mean volume.
+    Clusters are named by their mean volume. The same customers and seed give the same segments.
     """
     customers = materialize(activity)
     logs = [f"log1p({trait})" for trait in _TRAITS]
@@ -48,27 +47,15 @@ def with_segments(activity: DataFrame, starts: int = 3) -> DataFrame:
     ]
     point = array_to_vector(F.expr(f"array({', '.join(coordinates)})"))
     points = customers.withColumn("features", point)
-    clustered = _best_clustering(points, count, starts).transform(points)
+    clustered = _fit(points, count, seed).transform(points)
     volumes = clustered.groupBy("prediction").agg(mean("total_volume").alias("volume")).collect()
     by_volume = sorted(volumes, key=lambda cluster: (-cluster.volume, cluster.prediction))
     names = [(F.col("prediction") == c.prediction, name) for c, name in zip(by_volume, SEGMENTS)]
     return clustered.select(*customers.columns, first_match(names).alias("segment"))
 
 
-def _best_clustering(points: DataFrame, count: int, starts: int) -> KMeansModel:
-    # Seeds draw points by their position, so the layout must follow from the data alone.
-    arranged = (
-        points.repartition(math.ceil(count / _POINTS_PER_TASK), "customer_id")
-        .sortWithinPartitions("customer_id")
-        .select("features")
-        .persist()
-    )
-    fits = [
-        partial(KMeans(k=len(SEGMENTS), seed=seed, maxIter=100, tol=2e-3).fit, arranged)
-        for seed in range(starts)
-    ]
-    try:
-        models = run_together(points.sparkSession, fits)
-    finally:
-        arranged.unpersist()
-    return min(models, key=lambda model: round(model.summary.trainingCost / count, 9))
+def _fit(points: DataFrame, count: int, seed: int) -> KMeansModel:
+    # The seed draws points by their position, so the layout must follow from the data alone.
+    tasks = max(_MIN_TASKS, math.ceil(count / _POINTS_PER_TASK))
+    arranged = points.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
+    return KMeans(k=len(SEGMENTS), seed=seed, maxIter=100, tol=0.01).fit(arranged.select("features"))

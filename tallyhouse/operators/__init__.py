@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames, free of side effects."""
+"""Transformations from DataFrames to DataFrames.
+
+They change no stored data. A few keep an intermediate result in scratch space, to read it twice.
+"""

@@ -4,7 +4,7 @@ The rules differ in what they compare a bank-day with. Their windows are per ban
 of which even the largest bank has one per date, so the calendar bounds every window.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import month_start
@@ -23,6 +23,7 @@ FALSE_POSITIVE_TARGET = 0.02
 SEVERITIES = {"CRITICAL": 3.0, "HIGH": 2.5}
 STATUSES = {"High Anomaly": 2.5, "Moderate Anomaly": 1.5}
 
+_START = Window.unboundedPreceding
 _POPULATION = Moments("total_volume", sample=False)
 _SAMPLE = Moments("total_volume", sample=True)
 
@@ -61,14 +62,15 @@ def with_rolling_status(bank_days: DataFrame, rows: int = 7) -> DataFrame:
 
     Seven rows cannot give a z-score above 2.27, so only a longer frame yields a High Anomaly.
     """
-    frame = Window.partitionBy("bank_id").orderBy(_day_number()).rowsBetween(1 - rows, 0)
+    so_far, older = (_bank_timeline().rowsBetween(_START, end) for end in (0, -rows))
     graded = {
         "volume_7day_avg": _SAMPLE.mean(),
         "volume_7day_std": _SAMPLE.deviation(),
         "anomaly_status": _status(_SAMPLE),
         "z_score": F.when(F.expr("n = 1"), 0.0).otherwise(_SAMPLE.z_score()),
     }
-    return bank_days.withColumns(_SAMPLE.over(frame)).withColumns(graded).drop(*MOMENT_COLUMNS)
+    frames = bank_days.withColumns(_SAMPLE.over(so_far, without=older))
+    return frames.withColumns(graded).drop(*MOMENT_COLUMNS)
 
 
 def with_history_status(bank_days: DataFrame) -> DataFrame:
@@ -131,13 +133,13 @@ def review_rates(anomalies: DataFrame) -> DataFrame:
     )
 
 
-def _day_number() -> Column:
-    return F.unix_date("transaction_date")
+def _bank_timeline() -> WindowSpec:
+    return Window.partitionBy("bank_id").orderBy(F.unix_date("transaction_date"))
 
 
 def _with_trailing_baseline(bank_days: DataFrame) -> DataFrame:
-    frame = Window.partitionBy("bank_id").orderBy(_day_number()).rangeBetween(-BASELINE_DAYS, -1)
-    return bank_days.withColumns(_POPULATION.over(frame))
+    before, older = (_bank_timeline().rangeBetween(_START, end) for end in (-1, -1 - BASELINE_DAYS))
+    return bank_days.withColumns(_POPULATION.over(before, without=older))
 
 
 def _breaks_baseline() -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import evaluate_once
-from tallyhouse.functions.calendar import instant
+from tallyhouse.functions.calendar import instant, utc_day
 from tallyhouse.functions.grades import ALL_TYPES, UNKNOWN_TYPE, first_match
 from tallyhouse.functions.parsing import amount_within, parse_amount, parse_timestamp, trim_space
 from tallyhouse.settings import DEFAULT_SETTINGS, REQUIRED_COLUMNS, ProcessingSettings
@@ -21,7 +21,8 @@ RAW_COLUMNS = """
     ingest_seq bigint, transaction_id string, bank_id string, customer_id string,
     transaction_type string, amount string, transaction_date string, description string"""
 OPTIONAL_COLUMNS = ("transaction_type", "description")
-DUPLICATE_KEY = ("bank_id", "customer_id", "amount", "transaction_date")
+# Spark sorts by the leading bytes of the first key column, so the most telling one comes first.
+DUPLICATE_KEY = ("transaction_date", "amount", "customer_id", "bank_id")
 ROW_RULES = ("null_critical", "bad_amount", "amount_range", "bad_date", "future_date", "empty_id")
 NO_DESCRIPTION = "No description"
 
@@ -44,7 +45,7 @@ def as_sent(raw: DataFrame) -> DataFrame:
         if name not in types:
             changes[name] = F.lit(None).cast("string")
         elif types[name] == "timestamp":
-            in_utc = f"timestampadd(SECOND, unix_seconds({name}), TIMESTAMP_NTZ '1970-01-01')"
+            in_utc = f"TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 SECOND * unix_seconds({name})"
             changes[name] = F.expr(f"string({in_utc})")
         elif types[name] == "timestamp_ntz":
             changes[name] = F.expr(f"left(string({name}), 19)")
@@ -106,19 +107,32 @@ def unsound_rows(
     return rows.selectExpr(*sent_columns(raw), "reason")
 
 
+def transaction_days(raw: DataFrame) -> DataFrame:
+    """Just the ``transaction_day`` of each raw row, which is much cheaper than cleaning it."""
+    trimmed = raw.select(trim_space("transaction_date").alias("text"))
+    parsed = trimmed.select(parse_timestamp("text").alias("moment"))
+    return parsed.select(utc_day("moment").alias("transaction_day"))
+
+
 def sent_columns(raw: DataFrame) -> list[str]:
     """The expressions that turn the result of :func:`inspect` back into these raw rows."""
     typed = (*REQUIRED_COLUMNS, *OPTIONAL_COLUMNS)
     return [f"sent_{name} AS {name}" if name in typed else f"`{name}`" for name in raw.columns]
 
 
-def keep_first_copies(transactions: DataFrame, batch: Sequence[str] = ()) -> DataFrame:
+def keep_first_copies(
+    transactions: DataFrame,
+    settings: ProcessingSettings = DEFAULT_SETTINGS,
+    batch: Sequence[str] = (),
+) -> DataFrame:
     """One row per distinct transaction: the first to arrive, with the number of its ``copies``.
 
     Transactions are the same if bank, customer, amount and timestamp are. This is an aggregation
     and not a window, so a flood of copies collapses before the shuffle.
     """
-    key = [*batch, *DUPLICATE_KEY]
+    if not settings.remove_duplicates:
+        return transactions.selectExpr("*", "1L AS copies")
+    key = [*DUPLICATE_KEY, *batch]
     others = [name for name in transactions.columns if name not in (*key, "ingest_seq")]
     firsts = transactions.groupBy(*key).agg(
         F.expr("min(ingest_seq) AS ingest_seq"),
@@ -135,10 +149,7 @@ def distinct_transactions(
     batch: Sequence[str] = (),
 ) -> DataFrame:
     """Clean rows and, unless the settings say otherwise, keep only first copies."""
-    cleaned = clean(raw, now, settings)
-    if settings.remove_duplicates:
-        return keep_first_copies(cleaned, batch)
-    return cleaned.selectExpr("*", "1L AS copies")
+    return keep_first_copies(clean(raw, now, settings), settings, batch)
 
 
 def _first_broken_rule(now: datetime, settings: ProcessingSettings) -> Column:

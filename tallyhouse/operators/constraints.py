@@ -43,6 +43,16 @@ def list_violations(rows: DataFrame, stored: DataFrame, table: Table, row_id: st
     return with_violations(rows, table).select(row_id, F.inline("violations")).unionByName(repeated)
 
 
+def audit_tables(tables: Mapping[Table, DataFrame]) -> DataFrame:
+    """The stored rows, by ``id``, that break a rule of their table or repeat an earlier row's key."""
+    return union_all(
+        list_violations(rows, rows.where("false"), table, "id").select(
+            F.lit(table.name).alias("table_name"), "*"
+        )
+        for table, rows in tables.items()
+    )
+
+
 def registered(rows: DataFrame, profiles: DataFrame) -> DataFrame:
     """The rows whose bank has a profile, active or not."""
     return rows.join(profiles.select("bank_id"), "bank_id", "left_semi")

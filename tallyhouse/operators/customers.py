@@ -7,14 +7,15 @@ from tallyhouse.frames import shaped
 from tallyhouse.functions.calendar import month_start, utc_day
 from tallyhouse.functions.grades import (
     ALL_TYPES,
+    TIER_CUSTOMER_SHARES,
     TRANSACTION_TYPES,
     assumed_type_share,
     first_match,
 )
 from tallyhouse.functions.money import percentage, ratio
-from tallyhouse.operators.dashboard import TIER_CUSTOMER_SHARES
 from tallyhouse.operators.ordering import magnitude_band, with_totals_before
 from tallyhouse.operators.rollups import by_day
+from tallyhouse.sources.scratch import materialize
 
 _BANK_MONTH = ["bank_id", "month_start"]
 
@@ -71,23 +72,19 @@ def monthly_customers(transactions: DataFrame) -> DataFrame:
     )
 
 
-def customer_volume_counts(transactions: DataFrame) -> DataFrame:
-    """Per bank and month: how many ``peers`` have each total ``volume``."""
+def measured_tiers(transactions: DataFrame) -> DataFrame:
+    """Per bank and month: what the top 15% of customers, the next 35% and the others moved.
+
+    Customers with equal totals are interchangeable, so a tie that straddles two tiers is split by
+    count. No bank's customers are ever sorted in one task.
+    """
     month = month_start(utc_day("transaction_date")).alias("month_start")
-    return (
+    volume_counts = materialize(
         transactions.groupBy("bank_id", month, "customer_id")
         .agg(F.expr("sum(amount) AS volume"))
         .groupBy(*_BANK_MONTH, "volume")
         .agg(F.expr("count(*) AS peers"))
     )
-
-
-def measured_tiers(volume_counts: DataFrame) -> DataFrame:
-    """From :func:`customer_volume_counts`: what the top 15%, next 35% and other customers moved.
-
-    Customers with equal totals are interchangeable, so a tie that straddles two tiers is split by
-    count. No bank's customers are ever sorted in one task.
-    """
     sizes = volume_counts.groupBy(*_BANK_MONTH).agg(
         F.expr("sum(peers) AS everyone"), F.expr("sum(volume * peers) AS month_volume")
     )

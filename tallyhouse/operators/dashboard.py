@@ -1,20 +1,21 @@
 """The datasets behind the dashboard. They cover registered banks only, and round half-even."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import shaped
 from tallyhouse.functions.calendar import calendar_attributes, month_name, month_start
-from tallyhouse.functions.grades import TRANSACTION_TYPES, assumed_type_share, market_segment
+from tallyhouse.functions.grades import (
+    TIER_CUSTOMER_SHARES,
+    TIER_VOLUME_SHARES,
+    TRANSACTION_TYPES,
+    assumed_type_share,
+    market_segment,
+)
 from tallyhouse.functions.moments import Moments
 from tallyhouse.functions.money import HALF_EVEN, quotient, ratio, rounded_mean
 from tallyhouse.operators.constraints import registered
-
-# The assumed shares of a bank's customers and volume per tier. The regular tier has all others.
-TIER_CUSTOMER_SHARES = {"high": Decimal("0.15"), "medium": Decimal("0.35")}
-TIER_VOLUME_SHARES = {"high": Decimal("0.60"), "medium": Decimal("0.25"), "regular": Decimal("0.15")}
+from tallyhouse.operators.customers import retention
 
 # The plan: daily volume at size 1, factors by weekday (Monday is 1) and month, and the floor.
 PLANNED_DAILY_VOLUME = 50_000
@@ -67,7 +68,7 @@ def customer_tiers(bank_days: DataFrame, profiles: DataFrame) -> DataFrame:
         F.expr(f"{customers['high']} AS high_value_customers"),
         F.expr(f"{customers['medium']} AS medium_value_customers"),
         F.expr(f"{customers['regular']} AS regular_customers"),
-        *(_part_of_volume(str(share), money).alias(f"{t}_value_volume") for t, share in shares),
+        *(_part_of_volume(share, money).alias(f"{t}_value_volume") for t, share in shares),
         *(
             _per_customer(f"total_volume * {share}", customers[t], money).alias(f"avg_{t}_value")
             for t, share in shares
@@ -75,6 +76,15 @@ def customer_tiers(bank_days: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
+def customer_analysis(
+    bank_days: DataFrame, profiles: DataFrame, transactions: DataFrame
+) -> DataFrame:
+    """The tiers with retention and new customers, where clean ``transactions`` cover the day."""
+    key = ["transaction_date", "bank_id"]
+    loyalty = retention(transactions).select(*key, "customer_retention_rate", "new_customers")
+    return customer_tiers(bank_days, profiles).join(loyalty, key, "left")
+
+
 def bank_summary(bank_days: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per bank: its totals over all days, and the mean and sample deviation of its volume."""
     volumes = Moments("total_volume", sample=True)
@@ -163,18 +173,34 @@ def planned_month_factor(day: str = "transaction_date") -> Column:
 
 
 def stored_type_mix(bank_days: DataFrame) -> DataFrame:
-    """Per bank and month: the count and share of each type, from text like ``{'DEPOSIT': 3}``."""
-    entry = r"'([^']*)': ([0-9]{1,9})(?![0-9])"
-    entries = F.regexp_extract_all("transaction_type_breakdown", F.lit(entry), F.lit(0))
+    """Per bank and month: the count and share of each transaction type.
+
+    Adopted bank-days hold their counts as text like ``{'DEPOSIT': 3}``. Those that the daily load
+    wrote, which have a ``file_date``, hold them as JSON.
+    """
     key = ["bank_id", "month_start"]
-    counts = (
-        bank_days.select(
-            "bank_id",
-            month_start("transaction_date").alias("month_start"),
-            F.explode(entries).alias("entry"),
+    rows = bank_days.withColumn("month_start", month_start("transaction_date"))
+    is_json = F.expr("file_date IS NOT NULL" if "file_date" in rows.columns else "false")
+    pattern = F.lit(r"'[^']*': [0-9]{1,9}(?![0-9])")
+    entries = F.regexp_extract_all("transaction_type_breakdown", pattern, F.lit(0))
+    from_text = (
+        rows.where(~is_json)
+        .select(*key, F.explode(entries).alias("entry"))
+        .selectExpr(
+            *key,
+            """split_part(entry, "'", 2) AS transaction_type""",
+            "bigint(substring_index(entry, ' ', -1)) AS type_count",
         )
-        .groupBy(*key, F.expr("""split_part(entry, "'", 2) AS transaction_type"""))
-        .agg(F.expr("sum(bigint(substring_index(entry, ' ', -1))) AS type_count"))
+    )
+    from_json = rows.where(is_json).selectExpr(
+        *key,
+        """explode(from_json(transaction_type_breakdown, 'map<string, bigint>'))
+            AS (transaction_type, type_count)""",
+    )
+    counts = (
+        from_text.unionByName(from_json)
+        .groupBy(*key, "transaction_type")
+        .agg(F.expr("sum(type_count) AS type_count"))
     )
     totals = counts.groupBy(*key).agg(F.expr("sum(type_count) AS all_types"))
     share = ratio("type_count", "all_types")

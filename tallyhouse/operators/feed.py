@@ -19,6 +19,7 @@ from tallyhouse.functions.parsing import amount_within, parse_amount, parse_time
 from tallyhouse.periods import Period
 from tallyhouse.settings import DEFAULT_SETTINGS, ProcessingSettings
 from tallyhouse.sources.csv_files import FEED_COLUMNS, ROLLUP_COLUMNS
+from tallyhouse.sources.scratch import materialize
 
 BANK_DAY = ["bank_id", "transaction_date"]
 
@@ -76,22 +77,25 @@ def summarize_files(records: DataFrame) -> DataFrame:
     """
     key = ["file_date", *BANK_DAY]
     moments = Moments("amount", sample=True, scale=DEVIATION_PLACES)
-    detail = (*BANK_DAY, "customer_id", "transaction_type")
-    rows = records.withColumns({name: F.expr(f"IF(kept, {name}, NULL)") for name in detail})
-    sets = [[*key, "customer_id"], [*key, "transaction_type"]]
-    parts = rows.groupingSets(sets, "file_date", *detail).agg(
-        F.expr("grouping(customer_id) = 1 AS is_type"),
-        F.expr("count(*) AS rows_read"),
+    kept = records.withColumns({name: F.expr(f"IF(kept, {name}, NULL)") for name in BANK_DAY})
+    # Each record is split in two: its amount is summed by type, and its customer counted apart
+    # from the types, since one customer can have several.
+    halves = kept.selectExpr(
+        *key,
+        """stack(2, true, broken_date, IF(kept, transaction_type, NULL), amount, NULL,
+            false, false, NULL, NULL, IF(kept, customer_id, NULL)
+        ) AS (counts, broken_date, transaction_type, amount, customer_id)""",
+    )
+    types = halves.groupBy(*key, "transaction_type").agg(
+        F.expr("count_if(counts) AS rows_read"),
         F.expr("count_if(broken_date) AS broken_date_rows"),
         F.expr("sum(amount) AS volume"),
         *moments.aggregates(),
+        F.expr("count(DISTINCT customer_id) AS unique_customers"),
     )
-    # Each record is in one customer's row and in one type's row. Sums are taken from the latter.
-    additive = [name for name in parts.columns if name not in ("file_date", "is_type", *detail)]
     entries = "collect_list(struct(transaction_type, n)) FILTER (WHERE transaction_type IS NOT NULL)"
-    days = parts.groupBy(*key).agg(
-        *(F.expr(f"sum({name}) FILTER (WHERE is_type) AS {name}") for name in additive),
-        F.expr("count(customer_id) AS unique_customers"),
+    days = types.groupBy(*key).agg(
+        *(F.expr(f"sum({name}) AS {name}") for name in types.columns[len(key) + 1 :]),
         F.expr(f"to_json(map_from_entries(sort_array({entries}))) AS transaction_type_breakdown"),
     )
     return days.select(
@@ -174,17 +178,15 @@ def hourly_quality(records: DataFrame) -> DataFrame:
     )
 
 
-def tally_deliveries(records: DataFrame) -> DataFrame:
-    """Rows and unrounded volume per file, bank and day, for :func:`reconcile`."""
-    return records.groupBy("file_date", "kept", *BANK_DAY).agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("sum(amount) AS volume"),
-        F.expr("bool_or(broken_date) AS broken_date"),
-    )
-
-
-def reconcile(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
+def reconcile(records: DataFrame, stored: DataFrame) -> DataFrame:
     """Per file: the rows and the money that a load into ``stored`` takes in, or loses and why."""
+    deliveries = materialize(
+        records.groupBy("file_date", "kept", *BANK_DAY).agg(
+            F.expr("count(*) AS row_count"),
+            F.expr("sum(amount) AS volume"),
+            F.expr("bool_or(broken_date) AS broken_date"),
+        )
+    )
     failed = deliveries.where("broken_date").selectExpr("file_date", "true AS failed").distinct()
     lost = """CASE WHEN NOT kept THEN 'dropped' WHEN failed THEN 'file_failed'
         WHEN transaction_date IS NULL THEN 'undated' END"""

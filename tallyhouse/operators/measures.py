@@ -25,13 +25,7 @@ CORE_MEASURES = (
     "avg_data_quality",
     "active_banks",
 )
-DATE_HIERARCHY = {
-    "year": "year",
-    "quarter": "quarter",
-    "month": "month",
-    "week": "week_number",
-    "day": "transaction_date",
-}
+DATE_HIERARCHY = {"year": "year", "quarter": "quarter", "month": "month", "week": "week_number"}
 DIMENSIONS = ("bank_id", "bank_name", "market_segment", "transaction_date", "day_name", "month")
 
 
@@ -44,62 +38,71 @@ def select_slice(
 
 
 def core_measures(bank_days: DataFrame, grains: Mapping[str, Sequence[str]]) -> DataFrame:
-    """The six core measures at each of the named groupings, from one scan.
+    """The six core measures at each of the named groupings.
 
-    ``grain`` names a row's grouping, and the columns of the other groupings are null. Rows are
-    summed per bank first, which counts active banks exactly. A grouping by date skips that step,
-    because it has one row per bank anyway.
+    ``grain`` names a row's grouping, and the columns of the other groupings are null. Rows are first
+    summed per bank and all those columns, so pass only groupings that are similarly coarse.
     """
     columns = list(dict.fromkeys(name for names in grains.values() for name in names))
-    sets = [[*n] if "transaction_date" in n else [*n, "bank"] for n in grains.values()]
     labels = " ".join(
         f"WHEN {' AND '.join(f'grouping({c}) = {int(c not in names)}' for c in columns) or 'true'}"
         f" THEN '{grain}'"
         for grain, names in grains.items()
     )
-    per_bank = (
-        bank_days.selectExpr("*", "bank_id AS bank", f"{SHOWN_SCORE} AS score")
-        .groupingSets(sets, *columns, "bank")
-        .agg(
-            F.expr(f"CASE {labels} END AS grain"),
-            F.expr("sum(total_volume) AS volume"),
-            F.expr("sum(transaction_count) AS transactions"),
-            F.expr("sum(unique_customers) AS customers"),
-            F.expr("sum(score) AS score_sum"),
-            F.expr("count(score) AS scores"),
-            F.expr("IF(grouping(bank) = 1, count(*), 1) AS banks"),
-        )
-    )
-    return per_bank.groupBy("grain", *columns).agg(
+    terms = {
+        "volume": "total_volume",
+        "transactions": "transaction_count",
+        "customers": "unique_customers",
+        "score_sum": SHOWN_SCORE,
+        "scores": "int(data_quality_score IS NOT NULL)",
+    }
+    if all("transaction_date" in names for names in grains.values()):
+        # A date has one row per bank as it is.
+        parts, banks = bank_days.withColumns({n: F.expr(t) for n, t in terms.items()}), "count(*)"
+    else:
+        sums = (F.expr(f"sum({term}) AS {name}") for name, term in terms.items())
+        parts = bank_days.groupBy(*dict.fromkeys(["bank_id", *columns])).agg(*sums)
+        banks = "count(DISTINCT bank_id)"
+    measured = parts.groupingSets([list(names) for names in grains.values()], *columns).agg(
+        F.expr(f"CASE {labels} END AS grain"),
         F.expr("CAST(sum(volume) AS decimal(25,2)) AS total_volume"),
         F.expr("sum(transactions) AS total_transactions"),
         F.expr("sum(customers) AS total_customers"),
         ratio("sum(volume)", "sum(transactions)").alias("avg_transaction_value"),
         ratio("sum(score_sum)", "sum(scores)").alias("avg_data_quality"),
-        F.expr("sum(banks) AS active_banks"),
+        F.expr(f"{banks} AS active_banks"),
     )
+    return measured.selectExpr("grain", "* EXCEPT (grain)")
 
 
 def measures_by_dimension(bank_days: DataFrame, profiles: DataFrame) -> DataFrame:
     """The core measures of the registered banks, overall and for each member of each dimension."""
     banks = profiles.select("bank_id", "bank_name", market_segment().alias("market_segment"))
     sliced = bank_days.join(banks, "bank_id").withColumns(
-        {
-            "day_name": day_name("transaction_date"),
-            "month": F.date_format("transaction_date", "yyyy-MM"),
-        }
+        {"day_name": day_name("transaction_date"), "month": month_start("transaction_date")}
     )
-    measured = core_measures(sliced, {"all": [], **{name: [name] for name in DIMENSIONS}})
+    families = [
+        {"all": [], **{name: [name] for name in banks.columns}},
+        *({name: [name]} for name in DIMENSIONS if name not in banks.columns),
+    ]
+    measured = union_all(core_measures(sliced, grains) for grains in families)
     member = f"coalesce({', '.join(f'string({name})' for name in DIMENSIONS)}, 'all') AS member"
-    return measured.selectExpr("grain AS dimension", member, "*").drop("grain", *DIMENSIONS)
+    return (
+        measured.withColumn("month", F.date_format("month", "yyyy-MM"))
+        .selectExpr("grain AS dimension", member, *CORE_MEASURES)
+    )
 
 
 def date_hierarchy(bank_days: DataFrame) -> DataFrame:
     """The core measures per year, quarter, month, week and day. Weeks are split at month ends."""
     columns = list(DATE_HIERARCHY.values())
     levels = {level: columns[:depth] for depth, level in enumerate(DATE_HIERARCHY, start=1)}
-    dated = bank_days.withColumns(calendar_attributes("transaction_date"))
-    return core_measures(dated, levels).withColumnRenamed("grain", "level")
+    calendar = calendar_attributes("transaction_date")
+    periods = core_measures(bank_days.withColumns(calendar), levels)
+    days = core_measures(bank_days, {"day": ["transaction_date"]}).withColumns(calendar)
+    return union_all([periods, days]).selectExpr(
+        "grain AS level", *columns, "transaction_date", *CORE_MEASURES
+    )
 
 
 def month_over_month(bank_days: DataFrame) -> DataFrame:

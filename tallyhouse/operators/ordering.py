@@ -24,18 +24,20 @@ def with_totals_before(
     summed within their block, and only one total per block is brought together per group.
     """
     names = list(terms)
-    rows = rows.withColumns({"block": block, **terms})
+    rows = rows.withColumn("block", block)
     preceding = (Window.unboundedPreceding, -1)
     earlier_blocks = Window.partitionBy(*group).orderBy("block").rowsBetween(*preceding)
-    earlier_rows = Window.partitionBy(*group, "block").orderBy(order).rowsBetween(*preceding)
+    earlier_rows = Window.partitionBy("block", *group).orderBy(order).rowsBetween(*preceding)
     offsets = (
         rows.groupBy(*group, "block")
-        .agg(*(F.sum(name).alias(name) for name in names))
+        .agg(*(F.sum(term).alias(name) for name, term in terms.items()))
         .select(*group, "block", *(F.sum(n).over(earlier_blocks).alias(f"{n}_offset") for n in names))
     )
-    within = rows.withColumns({name: F.sum(name).over(earlier_rows) for name in names})
+    within = rows.repartition("block", *group).withColumns(
+        {name: F.sum(term).over(earlier_rows) for name, term in terms.items()}
+    )
     return (
-        within.join(offsets, [*group, "block"])
+        within.join(offsets, ["block", *group])
         .withColumns({n: F.expr(f"coalesce({n}, 0) + coalesce({n}_offset, 0)") for n in names})
         .drop("block", *(f"{name}_offset" for name in names))
     )
@@ -60,9 +62,13 @@ def with_ranks(rows: DataFrame, **ranked: str) -> DataFrame:
         block=magnitude_band("sort_key", 4096),
         terms={"ahead": F.col("count")},
     )
-    for name, key in sort_keys.items():
-        ranks = places.where(f"ranking = '{name}'").selectExpr("sort_key", f"int(ahead + 1) {name}")
-        rows = rows.join(ranks, F.expr(f"{key} = sort_key")).drop("sort_key")
+    # One lookup table serves all rankings, so that Spark computes it once.
+    ranks = ", ".join(f"max(IF(ranking = '{name}', int(ahead + 1), NULL))" for name in ranked)
+    lookup = places.groupBy("sort_key").agg(F.expr(f"array({ranks}) AS ranks"))
+    for position, (name, key) in enumerate(sort_keys.items()):
+        rows = rows.join(lookup, F.expr(f"{key} = sort_key")).selectExpr(
+            "* EXCEPT (sort_key, ranks)", f"ranks[{position}] AS {name}"
+        )
     return rows
 
 

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.calendar import instant
 from tallyhouse.functions.grades import STATISTICAL_OUTLIER
 from tallyhouse.functions.moments import Moments
+from tallyhouse.operators.cleaning import keep_first_copies
 from tallyhouse.settings import DEFAULT_SETTINGS, ProcessingSettings
+from tallyhouse.sources.scratch import materialize
 
 
 def amount_limits(
@@ -69,12 +71,35 @@ def mark_outliers(
     )
 
 
+def find_outliers(
+    cleaned: DataFrame, now: datetime, settings: ProcessingSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Just the outliers among clean transactions that may still hold repeats.
+
+    All copies of a transaction get the same verdict, so only outliers are shuffled whole.
+    """
+    limits = materialize(amount_limits(keep_first_copies(cleaned, settings), settings))
+    flagged = mark_outliers(cleaned, settings, limits=limits).where("is_outlier")
+    return outlier_records(keep_first_copies(flagged, settings), now)
+
+
 def outlier_records(marked: DataFrame, now: datetime) -> DataFrame:
     """The outliers among marked transactions, labelled for investigation."""
     labels = {"anomaly_type": F.lit(STATISTICAL_OUTLIER), "detected_at": instant(now)}
     return marked.where("is_outlier").drop("is_outlier", "copies").withColumns(labels)
 
 
+def screen(
+    transactions: DataFrame,
+    settings: ProcessingSettings = DEFAULT_SETTINGS,
+    batch: Sequence[str] = (),
+) -> DataFrame:
+    """Like :func:`mark_outliers`, but with rows and limits stored, for several steps to read."""
+    stored = materialize(transactions)
+    limits = materialize(amount_limits(stored, settings, batch)) if settings.remove_outliers else None
+    return mark_outliers(stored, settings, batch, limits)
+
+
 def valid_transactions(marked: DataFrame) -> DataFrame:
     """The marked transactions that are not outliers."""
     return marked.where("NOT is_outlier").drop("is_outlier", "amount_zscore", "copies")

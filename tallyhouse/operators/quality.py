@@ -16,11 +16,13 @@ from tallyhouse.operators.cleaning import (
     OPTIONAL_COLUMNS,
     ROW_RULES,
     as_sent,
+    distinct_transactions,
     inspect,
     sent_columns,
 )
-from tallyhouse.operators.outliers import mark_outliers
+from tallyhouse.operators.outliers import amount_limits, mark_outliers, screen
 from tallyhouse.settings import DEFAULT_SETTINGS, REQUIRED_COLUMNS, ProcessingSettings
+from tallyhouse.sources.scratch import materialize
 
 CLEANING_STEPS = (*ROW_RULES, "invalid_type", "duplicate", "outlier")
 
@@ -55,9 +57,7 @@ def quality_report(
     verdicts = marked.selectExpr(
         *batch, "bigint(NOT is_outlier) AS valid_records", "bigint(is_outlier) AS anomaly_count"
     )
-    parts = union_all([spellings, verdicts])
-    counters = [name for name in parts.columns if name not in batch]
-    totals = parts.groupBy(*batch).agg(*(_total(name, name) for name in counters))
+    totals = _sum_up(union_all([_sum_up(spellings, batch), _sum_up(verdicts, batch)]), batch)
     return totals.select(
         *batch,
         "total_records",
@@ -96,21 +96,21 @@ def null_profile(raw: DataFrame) -> DataFrame:
 
 
 def rejected_rows(
-    raw: DataFrame,
-    marked: DataFrame,
-    now: datetime,
-    settings: ProcessingSettings = DEFAULT_SETTINGS,
+    raw: DataFrame, now: datetime, settings: ProcessingSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The raw rows that are not valid, unchanged, with ``reason`` and ``duplicate_of``.
 
-    ``marked`` are the distinct transactions with their outliers marked. Only the few that were
-    repeated or are outliers are joined back to the raw rows.
+    Transactions are judged on their key columns alone. Only the few that were repeated or are
+    outliers are joined back to the whole raw rows.
     """
     raw = as_sent(raw)
     rows = inspect(raw, now, settings)
     key = list(DUPLICATE_KEY) if settings.remove_duplicates else ["ingest_seq"]
-    suspects = marked.where("copies > 1 OR is_outlier").selectExpr(
-        *key, "ingest_seq AS first_copy", "is_outlier"
+    firsts = distinct_transactions(raw, now, settings).select(*DUPLICATE_KEY, "ingest_seq", "copies")
+    suspects = materialize(
+        screen(firsts, settings)
+        .where("copies > 1 OR is_outlier")
+        .selectExpr(*key, "ingest_seq AS first_copy", "is_outlier")
     )
     verdicts = rows.join(suspects, key, "left").selectExpr(
         *sent_columns(raw),
@@ -122,31 +122,16 @@ def rejected_rows(
     return verdicts.where("reason IS NOT NULL")
 
 
-def tally_copies(
+def cleaning_counts(
     raw: DataFrame, now: datetime, settings: ProcessingSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Collapse equal rows, sound or not, counting their ``copies`` and their ``invalid_types``."""
-    sent_type = "sent_transaction_type" if "transaction_type" in raw.columns else "NULL"
-    key = [*DUPLICATE_KEY] if settings.remove_duplicates else [*DUPLICATE_KEY, "ingest_seq"]
-    return (
-        inspect(raw, now, settings)
-        .groupBy("reason", *key)
-        .agg(
-            F.expr("count(*) AS copies"),
-            F.expr(f"count_if({sent_type} NOT IN {ALL_TYPES}) AS invalid_types"),
-        )
-        .drop("customer_id", "ingest_seq")
-    )
-
-
-def cleaning_counts(tally: DataFrame, settings: ProcessingSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """From :func:`tally_copies`: per cleaning step, the rows that reach it, break it and go on."""
+    """Per cleaning step: the rows that reach it, those that break it, and those that go on."""
     hits = {rule: f"IF(reason = '{rule}', copies, 0)" for rule in ROW_RULES} | {
         "invalid_type": "IF(reason IS NULL, invalid_types, 0)",
         "duplicate": "IF(reason IS NULL, copies - 1, 0)",
         "outlier": "int(is_outlier)",
     }
-    totals = _with_verdicts(tally, settings).agg(
+    totals = _tally(raw, now, settings, "invalid_types").agg(
         _total("copies", "all_rows"), *(_total(hits[rule], rule) for rule in CLEANING_STEPS)
     )
     steps, rows_in = [], "all_rows"
@@ -159,8 +144,10 @@ def cleaning_counts(tally: DataFrame, settings: ProcessingSettings = DEFAULT_SET
     return totals.selectExpr(f"stack({len(steps)}, {', '.join(steps)}) AS ({names})")
 
 
-def bank_scorecard(tally: DataFrame, settings: ProcessingSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """From :func:`tally_copies`: what became of each bank's rows of each day, and their score."""
+def bank_scorecard(
+    raw: DataFrame, now: datetime, settings: ProcessingSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """What became of each bank's rows of each day, and their score. Unknown ones are groups too."""
     counters = {
         "total_records": "copies",
         "valid_records": "int(NOT is_outlier)",
@@ -171,18 +158,58 @@ def bank_scorecard(tally: DataFrame, settings: ProcessingSettings = DEFAULT_SETT
     }
     bank = F.expr("nullif(bank_id, '') AS bank_id")
     return (
-        _with_verdicts(tally, settings)
-        .groupBy(bank, utc_day("transaction_date").alias("processing_date"))
+        _tally(raw, now, settings, "processing_date")
+        .groupBy(bank, "processing_date")
         .agg(*(_total(term, name) for name, term in counters.items()))
         .withColumn("quality_score", percentage("valid_records", "total_records"))
         .withColumn("quality_level", quality_level("valid_records", "total_records"))
     )
 
 
-def _with_verdicts(tally: DataFrame, settings: ProcessingSettings) -> DataFrame:
-    """The tally with ``is_outlier``, which is null for rows that broke a row rule."""
-    sound = mark_outliers(tally.where("reason IS NULL"), settings)
-    return union_all([sound, tally.where("reason IS NOT NULL")])
+def reused_ids(cleaned: DataFrame) -> DataFrame:
+    """The transaction ids that stand for several different transactions.
+
+    Removing duplicates ignores ids, so these are the ids that nothing downstream can trust.
+    """
+    uses = cleaned.where("transaction_id IS NOT NULL").select(*DUPLICATE_KEY, "transaction_id")
+    return (
+        uses.distinct()
+        .groupBy("transaction_id")
+        .agg(
+            F.expr("count(*) AS transactions"),
+            F.expr("CAST(sum(amount) AS decimal(25,2)) AS total_volume"),
+            F.expr("min(transaction_date) AS first_used_at"),
+            F.expr("max(transaction_date) AS last_used_at"),
+        )
+        .where("transactions > 1")
+    )
+
+
+def _tally(raw: DataFrame, now: datetime, settings: ProcessingSettings, detail: str) -> DataFrame:
+    """Equal rows collapsed, with their ``copies``, their ``reason`` and one more column.
+
+    ``is_outlier`` is null for the rows that broke a row rule.
+    """
+    sent_type = "sent_transaction_type" if "transaction_type" in raw.columns else "NULL"
+    key = [*DUPLICATE_KEY] if settings.remove_duplicates else [*DUPLICATE_KEY, "ingest_seq"]
+    tally = materialize(
+        inspect(raw, now, settings)
+        .groupBy(*key, "reason")
+        .agg(
+            F.expr("count(*) AS copies"),
+            F.expr(f"count_if({sent_type} NOT IN {ALL_TYPES}) AS invalid_types"),
+        )
+        .withColumn("processing_date", utc_day("transaction_date"))
+        .select("bank_id", "amount", "reason", "copies", detail)
+    )
+    sound = tally.where("reason IS NULL")
+    marked = mark_outliers(sound, settings, limits=materialize(amount_limits(sound, settings)))
+    return union_all([marked, tally.where("reason IS NOT NULL")])
+
+
+def _sum_up(counters: DataFrame, batch: Sequence[str]) -> DataFrame:
+    names = [name for name in counters.columns if name not in batch]
+    return counters.groupBy(*batch).agg(*(_total(name, name) for name in names))
 
 
 def _total(term: str, name: str) -> Column:

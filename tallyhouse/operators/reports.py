@@ -311,6 +311,30 @@ def monthly_summary(bank_days: DataFrame, anomalies: DataFrame, period: Period)
     return MONTHLY_SUMMARY.conform(counted.withColumns(labels))
 
 
+def stale_summaries(summary: DataFrame, bank_days: DataFrame, period: Period) -> DataFrame:
+    """The bank-months of a period whose stored summary disagrees with the bank-days.
+
+    The ``finding`` is 'missing' without a summary, 'obsolete' without bank-days, else 'outdated'.
+    """
+    actual = _by_bank_and_month(bank_days, period).agg(*_sums())
+    stored = summary.selectExpr("*", f"{MONTHLY_SUMMARY.dated_by} AS month_start")
+    finding = """CASE WHEN summary_year IS NULL THEN 'missing' WHEN days IS NULL THEN 'obsolete'
+        WHEN NOT (total_monthly_volume <=> volume AND total_monthly_transactions <=> transactions
+            AND active_days_in_month <=> days) THEN 'outdated' END"""
+    return (
+        stored.where(period.contains("month_start"))
+        .join(actual, ["bank_id", "month_start"], "full")
+        .selectExpr(
+            "bank_id",
+            "month_start",
+            f"{finding} AS finding",
+            "CAST(total_monthly_volume AS decimal(25,2)) AS stored_volume",
+            "volume AS actual_volume",
+        )
+        .where("finding IS NOT NULL")
+    )
+
+
 def _by_bank_and_month(rows: DataFrame, period: Period) -> GroupedData:
     month = month_start("transaction_date").alias("month_start")
     return rows.where(period.contains()).groupBy("bank_id", month)

@@ -12,6 +12,7 @@ from tallyhouse.functions.grades import ALL_TYPES
 from tallyhouse.functions.moments import Moments
 from tallyhouse.functions.money import HALF_EVEN, quotient, rounded_mean
 from tallyhouse.operators.ordering import exact_median
+from tallyhouse.sources.scratch import materialize
 
 _STATISTICS = """
     bank_id string, transaction_date date, total_volume decimal(25,2), transaction_count bigint,
@@ -28,40 +29,54 @@ def by_day(transactions: DataFrame) -> DataFrame:
 
 def daily_totals(transactions: DataFrame) -> DataFrame:
     """Volume, count and mean per bank-day: all that the rankings need, in a single shuffle."""
-    return by_day(transactions).groupBy("bank_id", "transaction_date").agg(*_totals())
+    return (
+        by_day(transactions)
+        .groupBy("bank_id", "transaction_date")
+        .agg(
+            F.expr("bround(sum(amount), 2) AS total_volume"),
+            F.expr("count(*) AS transaction_count"),
+            rounded_mean("amount", HALF_EVEN).alias("avg_transaction_value"),
+        )
+    )
 
 
-def daily_statistics(transactions: DataFrame, batch: Sequence[str] = ()) -> DataFrame:
+def daily_statistics(
+    transactions: DataFrame, batch: Sequence[str] = (), crowded_from: int = 10_000
+) -> DataFrame:
     """All measures per bank-day, with exact medians and distinct counts, rounded half-even.
 
+    An ordinary bank-day is measured in one place, after a single shuffle. One with at least
+    ``crowded_from`` transactions is never brought together, which takes several shuffles.
     ``transaction_type_breakdown`` is there only if the transactions have a type.
     """
-    key = [*batch, "bank_id", "transaction_date"]
+    key = [*batch, "transaction_date", "bank_id"]
     scale = transactions.schema["amount"].dataType.scale
     moments = Moments("amount", sample=True, scale=scale)
     has_types = "transaction_type" in transactions.columns
-    rows = by_day(transactions).withColumn("units", F.expr(f"bigint(amount * {10**scale})"))
-    sums = rows.groupBy(*key).agg(
-        *_totals(),
+    sums = [
         *moments.aggregates(),
-        F.min("amount").alias("min_transaction_value"),
-        F.max("amount").alias("max_transaction_value"),
+        F.expr("min(amount) AS min_transaction_value"),
+        F.expr("max(amount) AS max_transaction_value"),
         *([_type_breakdown()] if has_types else []),
-    )
-    # Apart from the sums, so that the shuffle of distinct ids doesn't carry their empty buffers.
-    distinct = rows.groupBy(*key).agg(
-        F.count_distinct("customer_id").alias("unique_customers"),
-        F.count_distinct("transaction_id").alias("unique_transaction_ids"),
-    )
-    days = (
-        sums.join(distinct, key)
-        .join(exact_median(rows, key, "units", "median_units"), key)
-        .withColumn("std_transaction_value", moments.rounded_deviation(HALF_EVEN))
-        .withColumn("median_transaction_value", quotient("median_units", f"{10**scale}", HALF_EVEN))
-    )
+    ]
+    rows = by_day(transactions).withColumn("units", F.expr(f"bigint(amount * {10**scale})"))
+    crowded = materialize(rows.groupBy(*key).count().where(f"count >= {crowded_from}"))
+    if crowded.isEmpty():
+        days = _measure_together(rows, key, sums)
+    else:
+        ordinary = _measure_together(rows.join(crowded, key, "left_anti"), key, sums)
+        days = ordinary.unionByName(_measure_apart(rows.join(crowded, key, "left_semi"), key, sums))
+    measures = {
+        "total_volume": quotient("sum_units", f"{10**scale}", HALF_EVEN),
+        "transaction_count": F.col("n"),
+        "avg_transaction_value": moments.rounded_mean(HALF_EVEN),
+        "std_transaction_value": moments.rounded_deviation(HALF_EVEN),
+        "median_transaction_value": quotient("median_units", f"{10**scale}", HALF_EVEN),
+    }
     columns = [f"{name} {kind}" for name, kind in transactions.dtypes if name in batch]
     columns += [_STATISTICS, *(["transaction_type_breakdown string"] if has_types else []), _RATIOS]
-    return shaped(zero_undefined(with_customer_ratios(days)), ", ".join(columns))
+    measured = zero_undefined(with_customer_ratios(days.withColumns(measures)))
+    return shaped(measured, ", ".join(columns))
 
 
 def with_customer_ratios(bank_days: DataFrame) -> DataFrame:
@@ -89,12 +104,29 @@ def zero_undefined(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.expr(number) for name, number in numbers.items()})
 
 
-def _totals() -> list[Column]:
-    return [
-        F.expr("bround(sum(amount), 2) AS total_volume"),
-        F.expr("count(amount) AS transaction_count"),
-        rounded_mean("amount", HALF_EVEN).alias("avg_transaction_value"),
-    ]
+def _measure_together(rows: DataFrame, key: list[str], sums: list[Column]) -> DataFrame:
+    days = (
+        rows.repartition(*key)
+        .groupBy(*key)
+        .agg(
+            *sums,
+            F.expr("bigint(size(collect_set(customer_id))) AS unique_customers"),
+            F.expr("bigint(size(collect_set(transaction_id))) AS unique_transaction_ids"),
+            F.expr("sort_array(collect_list(units)) AS ascending"),
+        )
+    )
+    median = "(ascending[(n - 1) div 2] + ascending[n div 2]) / 2 AS median_units"
+    return days.selectExpr("* EXCEPT (ascending)", median)
+
+
+def _measure_apart(rows: DataFrame, key: list[str], sums: list[Column]) -> DataFrame:
+    # Apart from the sums, so that the shuffle of distinct ids doesn't carry their empty buffers.
+    distinct = rows.groupBy(*key).agg(
+        F.expr("count(DISTINCT customer_id) AS unique_customers"),
+        F.expr("count(DISTINCT transaction_id) AS unique_transaction_ids"),
+    )
+    medians = exact_median(rows, key, "units", "median_units")
+    return rows.groupBy(*key).agg(*sums).join(distinct, key).join(medians, key)
 
 
 def _type_breakdown() -> Column:

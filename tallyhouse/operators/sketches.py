@@ -105,7 +105,8 @@ def heavy_customers(transactions: DataFrame, share: float = 0.001) -> DataFrame:
             F.expr("count(*) AS rows"),
         )
     )
-    merged = partial.agg(
+    # Grouped by a constant, because an ungrouped merge of no summaries is an error.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(summary, {tracked}) AS summary"),
         F.expr("sum(rows) AS total_transactions"),
     )

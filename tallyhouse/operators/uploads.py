@@ -58,23 +58,27 @@ def describe_files(files: DataFrame) -> DataFrame:
 
 
 def file_records(files: DataFrame) -> DataFrame:
-    """The records of the valid split files, numbered, with their fields matched to columns by name.
+    """The records of split files, numbered, with their fields matched to columns by name.
 
-    Absent and empty fields are null. A record with more fields than its header cannot be matched
-    with certainty; it has its text in ``overlong_record``, which is otherwise null.
+    Absent and empty fields are null. What cannot be used has a ``problem``: an invalid file, which
+    gives one row, and a record with more fields than its header, whose ``text`` is kept.
     """
     positions = {
-        f"{name}_at": F.expr(f"int(array_position(header, '{name}')) - 1") for name in UPLOAD_COLUMNS
+        f"{name}_at": F.expr(f"int(array_position(header, '{name}')) - 1")
+        for name in UPLOAD_COLUMNS
     }
-    layouts = evaluate_once(files.where("is_valid"), width=F.size("header"), **positions)
-    records = layouts.selectExpr(
-        "upload_id", "width", *positions, "posexplode(records) AS (position, record)"
+    file_problem = """CASE WHEN missing_columns != '' THEN concat('missing ', missing_columns)
+        WHEN NOT is_valid THEN 'no records' END"""
+    layout = {"width": F.size("header"), "problem": F.expr(file_problem), **positions}
+    records = evaluate_once(files, **layout).selectExpr(
+        "upload_id", *layout, "posexplode_outer(IF(is_valid, records, NULL)) AS (position, record)"
     )
     fields = evaluate_once(records, fields=F.expr(_fields("record"))).selectExpr(
         "upload_id",
         "position + 1L AS record_no",
         *(f"get(fields, {name}_at) AS {name}" for name in UPLOAD_COLUMNS),
-        "IF(size(fields) > width, record, NULL) AS overlong_record",
+        "coalesce(problem, IF(size(fields) > width, 'too many fields', NULL)) AS problem",
+        "IF(size(fields) > width, record, NULL) AS text",
     )
     return fields.withColumns({n: F.expr(f"nullif({_unquoted(n)}, '')") for n in UPLOAD_COLUMNS})
 

@@ -86,3 +86,13 @@ class Period:
 
 
 ALL_TIME = Period()
+
+
+def month_key(day: date) -> int:
+    """A day's month as a number like 202509."""
+    return day.year * 100 + day.month
+
+
+def days_in(rows: DataFrame, day: Column | str = "transaction_date") -> set[date]:
+    """The dates that some rows have. However many rows there are, the calendar bounds these."""
+    return {found for (found,) in rows.select(day).distinct().collect() if found}

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.calendar import as_utc
 from tallyhouse.operators import constraints, merging, reports
+from tallyhouse.periods import Period
 from tallyhouse.plans.quarantine import set_aside
+from tallyhouse.sources.files import Folder
 from tallyhouse.sources.tables import (
     ANOMALIES,
     BANK_DAYS,
@@ -14,10 +16,17 @@ from tallyhouse.sources.tables import (
     MONTHLY_SUMMARY,
     PROFILES,
     QUALITY_LOG,
+    Table,
 )
 from tallyhouse.sources.warehouse import Append, Mark, Replace, Warehouse
 
 
+def adopt_tables(warehouse: Warehouse, folder: Folder) -> None:
+    """Start each absent core table from its ``<table>.parquet`` in a folder, if that is there."""
+    files = {table: f"{table.name}.parquet" for table in CORE_TABLES}
+    warehouse.adopt({table: folder.uri(name) for table, name in files.items() if folder.has(name)})
+
+
 def bootstrap(warehouse: Warehouse, now: datetime, submissions: DataFrame | None = None) -> None:
     """Create the tables that are absent, add profiles for unknown banks, and define the views."""
     warehouse.create(*CORE_TABLES)
@@ -85,3 +94,10 @@ def compact_anomalies(warehouse: Warehouse) -> DataFrame:
     compacted = merging.compact_anomalies(warehouse.read(ANOMALIES))
     warehouse.commit(Replace(ANOMALIES, compacted))
     return compacted
+
+
+def merge_small_files(warehouse: Warehouse, table: Table, period: Period | None = None) -> None:
+    """Rewrite a table, or the months of a period, into few large files. Its rows don't change."""
+    months = period.month_keys() if period else None
+    rows = warehouse.read_months(table, months).withColumn("month_key", table.month_key())
+    warehouse.commit(Replace(table, rows.hint("rebalance", "month_key"), months))

@@ -2,7 +2,6 @@
 
 import json
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -18,7 +17,7 @@ from tallyhouse.settings import DEFAULT_SETTINGS, ProcessingSettings
 from tallyhouse.sources.csv_files import read_csv, write_csv
 from tallyhouse.sources.editions import new_edition
 from tallyhouse.sources.files import Folder
-from tallyhouse.sources.scratch import materialize, write_table
+from tallyhouse.sources.scratch import write_table
 
 BANK_DAYS_FILE = "daily_bank_aggregates.csv"
 REPORT_FILE = "data_quality_report.json"
@@ -47,7 +46,7 @@ def process_batch(
     spark = raw.sparkSession
     if problems := cleaning.schema_problems(raw, settings):
         raise InvalidBatchError("; ".join(problems))
-    marked = screen(raw, now, settings)
+    marked = outliers.screen(cleaning.distinct_transactions(raw, now, settings), settings)
     with new_edition(spark, output) as edition:
         report = _write_report(quality.quality_report(raw, marked, now, settings), edition, now)
         statistics = rollups.daily_statistics(outliers.valid_transactions(marked))
@@ -61,20 +60,6 @@ def process_batch(
     return ProcessedBatch(written, report, edition.path)
 
 
-def screen(
-    raw: DataFrame,
-    now: datetime,
-    settings: ProcessingSettings = DEFAULT_SETTINGS,
-    batch: Sequence[str] = (),
-) -> DataFrame:
-    """Distinct transactions with outliers marked, stored so that several steps can read them."""
-    transactions = materialize(cleaning.distinct_transactions(raw, now, settings, batch))
-    limits = None
-    if settings.remove_outliers:
-        limits = materialize(outliers.amount_limits(transactions, settings, batch))
-    return outliers.mark_outliers(transactions, settings, batch, limits)
-
-
 def report_quality(
     raw: DataFrame, output: str, now: datetime, settings: ProcessingSettings = DEFAULT_SETTINGS
 ) -> dict[str, Any]:
@@ -88,9 +73,8 @@ def quarantine_rejected(
     raw: DataFrame, output: str, now: datetime, settings: ProcessingSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Publish the rows that processing removes, as they were sent, each with its reason."""
-    marked = outliers.mark_outliers(cleaning.distinct_transactions(raw, now, settings), settings)
     with new_edition(raw.sparkSession, output) as edition:
-        rejected = quality.rejected_rows(raw, marked, now, settings)
+        rejected = quality.rejected_rows(raw, now, settings)
         return write_table(rejected, edition / "rejected_transactions")
 
 
@@ -117,7 +101,8 @@ def process_uploads(
     with new_edition(spark, output) as edition:
         records = _unpack_uploads(upload_files, edition, settings)
         raw = records.withColumnRenamed("record_no", "ingest_seq")
-        marked = screen(raw, now, settings, batch)
+        firsts = cleaning.distinct_transactions(raw, now, settings, batch)
+        marked = outliers.screen(firsts, settings, batch)
         reports = quality.quality_report(raw, marked, now, settings, batch)
         reports = write_table(reports, edition / "quality_reports")
         scores = reports.selectExpr(
@@ -144,16 +129,11 @@ def process_uploads(
 def _unpack_uploads(
     upload_files: DataFrame, edition: Folder, settings: ProcessingSettings
 ) -> DataFrame:
-    files = uploads.split_files(upload_files, settings.required_columns)
-    records = uploads.file_records(files)
-    overlong = records.select("upload_id", "record_no", "overlong_record").dropna()
-    tables = {
-        "transactions": records.where("overlong_record IS NULL").drop("overlong_record"),
-        "invalid_files": uploads.describe_files(files.where("NOT is_valid")),
-        "overlong_records": overlong,
-    }
-    writes = [partial(write_table, rows, edition / name) for name, rows in tables.items()]
-    return run_together(edition.spark, writes)[0]
+    """Write ``records/part=transactions`` and ``records/part=quarantine`` in one pass."""
+    records = uploads.file_records(uploads.split_files(upload_files, settings.required_columns))
+    parts = records.selectExpr("*", "IF(problem IS NULL, 'transactions', 'quarantine') AS part")
+    written = write_table(parts, edition / "records", partition_by=["part"])
+    return written.where("part = 'transactions'").drop("part", "problem", "text")
 
 
 def _write_report(report: DataFrame, edition: Folder, now: datetime) -> dict[str, Any]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.frames import union_all
 from tallyhouse.functions.calendar import as_utc
-from tallyhouse.operators import anomalies, customers, dashboard, measures, reports
+from tallyhouse.operators import anomalies, dashboard, measures, reports
 from tallyhouse.periods import Period
 from tallyhouse.session import run_together
 from tallyhouse.sources.csv_files import write_csv
@@ -56,12 +56,10 @@ def dashboard_datasets(
 ) -> dict[str, DataFrame]:
     """The dashboard's six datasets. Retention is measured from the clean ``transactions``."""
     daily = dashboard.daily_transactions(bank_days, profiles)
-    key = ["transaction_date", "bank_id"]
-    loyalty = customers.retention(transactions).select(*key, "customer_retention_rate", "new_customers")
     return {
         "daily_transactions": daily,
         "anomaly_analysis": anomalies.with_rolling_status(daily),
-        "customer_analysis": dashboard.customer_tiers(bank_days, profiles).join(loyalty, key, "left"),
+        "customer_analysis": dashboard.customer_analysis(bank_days, profiles, transactions),
         "bank_summary": dashboard.bank_summary(bank_days, profiles),
         "monthly_trends": dashboard.monthly_trends(bank_days, profiles),
         "weekly_patterns": dashboard.weekly_patterns(bank_days, profiles),

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators import customers, sketches
 from tallyhouse.plans import customer_counts
 from tallyhouse.queries.snapshot import Snapshot
-from tallyhouse.sources.scratch import materialize
 
 
 def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,8 +19,7 @@ def true_monthly_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def measured_customer_tiers(spark: SparkSession, folder: str) -> DataFrame:
     """The share of each bank's monthly volume that its three customer tiers really have."""
-    volume_counts = customers.customer_volume_counts(Snapshot(spark, folder).distinct())
-    return customers.measured_tiers(materialize(volume_counts))
+    return customers.measured_tiers(Snapshot(spark, folder).distinct())
 
 
 def measured_type_split(spark: SparkSession, folder: str) -> DataFrame:

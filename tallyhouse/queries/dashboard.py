@@ -45,6 +45,13 @@ def customer_tiers(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.customer_tiers(snapshot.bank_days(), snapshot.profiles())
 
 
+def dashboard_customer_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer tiers together with measured retention and new customers."""
+    snapshot = Snapshot(spark, folder)
+    bank_days, profiles = snapshot.bank_days(), snapshot.profiles()
+    return dashboard.customer_analysis(bank_days, profiles, snapshot.cleaned())
+
+
 def bank_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Lifetime totals, mean and volatility per registered bank."""
     snapshot = Snapshot(spark, folder)

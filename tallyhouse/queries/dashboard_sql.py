@@ -1,5 +1,6 @@
 """The dashboard's datasets and measures, stated in DuckDB's SQL."""
 
+from tallyhouse.queries.customers_sql import RETENTION
 from tallyhouse.queries.exact_sql import BANK_DAYS, decimal, half_even, half_up, root, scatter
 
 
@@ -60,6 +61,10 @@ SELECT transaction_date, bank_id, bank_name, high AS high_value_customers,
     {_percent_of_volume("15", "unique_customers - high - medium")} AS avg_regular_value
 FROM tiers"""
 
+CUSTOMER_ANALYSIS = f"""
+SELECT tiers.*, customer_retention_rate, new_customers
+FROM ({CUSTOMER_TIERS}) tiers LEFT JOIN ({RETENTION}) USING (bank_id, transaction_date)"""
+
 BANK_SUMMARY = f"""
 WITH {BANK_DAYS}
 SELECT bank_id, bank_name, market_segment, {decimal("sum(v)", 25)} AS total_lifetime_volume,

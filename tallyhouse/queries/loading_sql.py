@@ -69,6 +69,8 @@ SELECT * EXCLUDE (file_date)
 FROM rollups ANTI JOIN daily_bank_aggregates USING (bank_id, transaction_date)
 WHERE file_date = DATE '2025-10-01'"""
 
+FILE_ROLLUPS = f"WITH {BACKFILL} SELECT * FROM rollups"
+
 BACKFILL_INSERTIONS = f"WITH {BACKFILL} SELECT * FROM inserted"
 
 DATABASE_ROWS = f"""

@@ -6,7 +6,7 @@ from tallyhouse.frames import shaped, small_frame
 from tallyhouse.operators import outliers, quality, reports, rollups, uploads
 from tallyhouse.plans import processing
 from tallyhouse.queries.snapshot import NOW, TODAY, Snapshot
-from tallyhouse.sources.scratch import materialize, scratch_path
+from tallyhouse.sources.scratch import scratch_path
 
 
 def clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,7 +21,7 @@ def dedupe_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def amount_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """The transactions more than three deviations from their bank's mean amount."""
-    return outliers.outlier_records(outliers.mark_outliers(Snapshot(spark, folder).distinct()), NOW)
+    return outliers.find_outliers(Snapshot(spark, folder).cleaned(), NOW)
 
 
 def process_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,14 +58,12 @@ def rejected_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def cleaning_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows reach, break and pass each cleaning rule."""
-    tally = quality.tally_copies(Snapshot(spark, folder).raw(), NOW)
-    return quality.cleaning_counts(materialize(tally.drop("transaction_date")))
+    return quality.cleaning_counts(Snapshot(spark, folder).raw(), NOW)
 
 
 def bank_quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Who sends bad data and when: quality counters and a score per bank and day."""
-    tally = quality.tally_copies(Snapshot(spark, folder).raw(), NOW)
-    return quality.bank_scorecard(materialize(tally.drop("invalid_types")))
+    return quality.bank_scorecard(Snapshot(spark, folder).raw(), NOW)
 
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,6 +71,11 @@ def null_profile(spark: SparkSession, folder: str) -> DataFrame:
     return quality.null_profile(Snapshot(spark, folder).raw())
 
 
+def reused_transaction_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The transaction ids that were given to more than one transaction."""
+    return quality.reused_ids(Snapshot(spark, folder).cleaned())
+
+
 def validate_upload_schemas(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each uploaded file has the required columns and any records."""
     return uploads.describe_files(uploads.split_files(Snapshot(spark, folder).table("upload_files")))

@@ -173,3 +173,10 @@ WITH counters AS (
 )
 SELECT *, (total_rows - null_count - blank_count - unparsable_count) / total_rows AS usable_share
 FROM counters"""
+
+REUSED_IDS = f"""
+WITH {SCREENING}
+SELECT transaction_id, count(*) AS transactions, {decimal("sum(c)", 25)} AS total_volume,
+    to_timestamp(epoch(min(ts))) AS first_used_at, to_timestamp(epoch(max(ts))) AS last_used_at
+FROM (SELECT DISTINCT transaction_id, first_copy, c, ts FROM sound WHERE transaction_id IS NOT NULL)
+GROUP BY transaction_id HAVING count(*) > 1"""

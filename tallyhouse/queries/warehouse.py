@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import shaped
-from tallyhouse.operators import constraints, rollups
+from tallyhouse.operators import constraints, reports, rollups
 from tallyhouse.periods import Period
 from tallyhouse.plans import closing, maintenance
 from tallyhouse.queries.snapshot import (
@@ -26,6 +26,7 @@ from tallyhouse.sources.tables import (
 )
 from tallyhouse.sources.warehouse import Warehouse
 
+_BANK_TABLES = [table for table in CORE_TABLES if table is not PROFILES]
 _PLANNING_COLUMNS = ("size_multiplier", "volatility")
 
 
@@ -52,10 +53,23 @@ def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     return constraints.list_violations(submissions, snapshot.profiles(), PROFILES, "submission_id")
 
 
+def stored_constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every column or key constraint that a row already in the warehouse breaks."""
+    snapshot = Snapshot(spark, folder)
+    return constraints.audit_tables({table: snapshot.table(table.name) for table in _BANK_TABLES})
+
+
+def stale_monthly_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """The bank-months whose stored summary is missing, obsolete or out of date."""
+    snapshot = Snapshot(spark, folder)
+    summary = snapshot.table(MONTHLY_SUMMARY.name)
+    return reports.stale_summaries(summary, snapshot.registered_bank_days(), STORED_DAYS)
+
+
 def orphan_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of any warehouse table that name a bank without a profile."""
     snapshot = Snapshot(spark, folder)
-    tables = {t.name: snapshot.table(t.name) for t in CORE_TABLES if t is not PROFILES}
+    tables = {table.name: snapshot.table(table.name) for table in _BANK_TABLES}
     rows = constraints.rows_by_table(tables, "id", "bank_id")
     return constraints.orphans(rows, snapshot.profiles()).select(*rows.columns)
 

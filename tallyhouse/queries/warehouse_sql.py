@@ -198,3 +198,63 @@ SELECT bank_id, transaction_date, total_volume, CAST(transaction_count AS BIGINT
         AS avg_transactions_per_customer,
     coalesce({decimal(half_even("v", "unique_customers"))}, 0) AS avg_value_per_customer
 FROM days"""
+
+STALE_SUMMARIES = f"""
+WITH {BANK_DAYS},
+actual AS (
+    SELECT bank_id, year(transaction_date) AS summary_year,
+        month(transaction_date) AS summary_month, {decimal("sum(v)", 25)} AS actual_volume,
+        sum(transaction_count) AS transactions, count(*) AS active
+    FROM registered GROUP BY 1, 2, 3
+),
+compared AS (
+    SELECT bank_id, TRY(make_date(summary_year, summary_month, 1)) AS month_start,
+        CASE WHEN id IS NULL THEN 'missing' WHEN active IS NULL THEN 'obsolete'
+            WHEN (total_monthly_volume = actual_volume AND total_monthly_transactions = transactions
+                AND active_days_in_month = active) IS NOT TRUE THEN 'outdated' END AS finding,
+        CAST(total_monthly_volume AS DECIMAL(25,2)) AS stored_volume, actual_volume
+    FROM monthly_bank_summary FULL JOIN actual USING (bank_id, summary_year, summary_month)
+)
+SELECT * FROM compared
+WHERE finding IS NOT NULL AND month_start BETWEEN DATE '2024-09-01' AND DATE '2025-09-30'"""
+
+
+def _stored_violations(table: str, key: str, *checks: str) -> str:
+    rules = [
+        f"('{key}', 'unique', bank_id IS NOT NULL AND id > first_id)",
+        "('bank_id', 'length', length(bank_id) > 50)",
+        *checks,
+    ]
+    return f"""
+SELECT '{table}' AS table_name, id, column_name, rule
+FROM (SELECT *, min(id) OVER (PARTITION BY {key}) AS first_id FROM {table}),
+    LATERAL (VALUES {", ".join(rules)}) checks(column_name, rule, broken)
+WHERE broken"""
+
+
+def _enum(column: str, members: str) -> str:
+    return f"('{column}', 'enum', {column} NOT IN {tuple(members.split())})"
+
+
+STORED_VIOLATIONS = " UNION ALL ".join(
+    [
+        _stored_violations("daily_bank_aggregates", "transaction_date, bank_id"),
+        _stored_violations(
+            "data_quality_log",
+            "processing_date, bank_id",
+            _enum("quality_level", "EXCELLENT GOOD ACCEPTABLE POOR"),
+            _enum("run_status", "SUCCESS FAILED PARTIAL"),
+        ),
+        _stored_violations(
+            "transaction_anomalies",
+            "transaction_date, bank_id, anomaly_type",
+            _enum("anomaly_type", "statistical_outlier business_rule_violation data_quality_issue"),
+            _enum("anomaly_severity", "LOW MEDIUM HIGH CRITICAL"),
+        ),
+        _stored_violations(
+            "monthly_bank_summary",
+            "summary_year, summary_month, bank_id",
+            "('month_name', 'length', length(month_name) > 20)",
+        ),
+    ]
+)

@@ -19,6 +19,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def uri(self, name: str) -> str:
+        """An entry's full address, which holds from any working directory."""
+        return self._files.makeQualified(self._at(name)).toString()
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of that name is there."""
         return self._files.exists(self._at(name))

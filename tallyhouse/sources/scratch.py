@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -59,7 +59,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession, "table"))
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows as Parquet to a path that must be new, and return them as read from there."""
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -43,7 +43,7 @@ class Table:
 
     def months_in(self, rows: DataFrame) -> set[int]:
         """The months that rows meant for this table fall in."""
-        return set(rows.agg(F.collect_set(self.month_key())).first()[0])
+        return {month for (month,) in rows.select(self.month_key()).distinct().collect()}
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Give rows exactly the declared columns and types; absent columns take their default."""
@@ -175,3 +175,5 @@ QUARANTINE = Table(
     columns="target_table string, bank_id string, reason string, record string",
     key=("target_table", "record"),
 )
+
+LOAD_TABLES = (LOAD_HISTORY, LATE_ROLLUPS, QUARANTINE)

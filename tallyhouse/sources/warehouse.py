@@ -14,13 +14,15 @@ import threading
 import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import empty_frame, union_all
-from tallyhouse.periods import Period
+from tallyhouse.functions.calendar import is_one_of
+from tallyhouse.periods import Period, month_key
 from tallyhouse.session import run_together
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.tables import Table
@@ -109,7 +111,7 @@ class Warehouse:
         """A table's rows, or those dated in a period. An absent table has no rows."""
         if period is None:
             return self.read_months(table, None)
-        first, last = (day.year * 100 + day.month for day in (period.first, period.last))
+        first, last = month_key(period.first), month_key(period.last)
         contents = self._tables.get(table.name, _Contents())
         folders = [folder for folder in contents.folders if first <= _month_of(folder) <= last]
         return self._scan(table, folders).where(period.contains(table.dated_by))
@@ -122,6 +124,12 @@ class Warehouse:
         rows = self._scan(table, [folder for folder in folders if _month_of(folder) in months])
         return rows.where(table.month_key().isin(*months))
 
+    def read_days(self, table: Table, days: Collection[date]) -> DataFrame:
+        """A table's rows of just these days."""
+        if not days:
+            return empty_frame(self.spark, table.columns)
+        return self.read(table, Period(min(days), max(days))).where(is_one_of(table.dated_by, days))
+
     def commit(self, *changes: Change) -> None:
         """Apply changes to different tables as one step.
 
@@ -144,6 +152,19 @@ class Warehouse:
                 contents.last_id = last_id
             self._publish(version + 1, tables, marks | new_marks)
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that this version doesn't read: replaced ones and those of stopped jobs.
+
+        They may be deleted once no job is running and nobody reads an older version.
+        """
+        return [
+            self.root / folder
+            for name, contents in self._tables.items()
+            for write_id in self.root.names(name)
+            for folder in self._month_folders(f"{name}/{write_id}")
+            if folder not in contents.folders
+        ]
+
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         contents = self._tables.get(table.name, _Contents())
         reader = self.spark.read.schema(table.schema)
@@ -158,12 +179,10 @@ class Warehouse:
     def _write(self, change: Change) -> tuple[list[str], int | None]:
         """Write a change's rows to new folders; return those and the table's highest id."""
         table = change.table
-        rows = (
-            table.conform(change.rows)
-            .withColumn("month_key", table.month_key())
-            .hint("rebalance", *(["month_key"] if table.dated_by else []))
-            .sortWithinPartitions("month_key", *table.key)
-        )
+        rows = table.conform(change.rows).withColumn("month_key", table.month_key())
+        if table.dated_by:
+            # Files that are sorted by date let Parquet skip the days that a reader doesn't want.
+            rows = rows.sortWithinPartitions("month_key", F.expr(table.dated_by))
         last_id, ids = None, Observation()
         if "id" in table.schema.names:
             last_id = self._last_id(table)
@@ -173,8 +192,11 @@ class Warehouse:
         rows.write.partitionBy("month_key").parquet(self.root / target)
         if last_id is not None:
             last_id = max(last_id, ids.get["highest"] or 0)
-        months = [name for name in self.root.names(target) if name.startswith("month_key=")]
-        return [f"{target}/{month}" for month in months], last_id
+        return self._month_folders(target), last_id
+
+    def _month_folders(self, target: str) -> list[str]:
+        names = self.root.names(target)
+        return [f"{target}/{name}" for name in names if name.startswith("month_key=")]
 
     def _last_id(self, table: Table) -> int:
         known = self._tables.get(table.name, _Contents()).last_id

@@ -14,7 +14,7 @@ from tallyhouse.frames import union_all
 from tallyhouse.functions.calendar import is_one_of
 from tallyhouse.operators import reports
 from tallyhouse.operators.anomalies import BASELINE_DAYS, volume_anomalies
-from tallyhouse.periods import Period
+from tallyhouse.periods import Period, days_in, month_key
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Append, Change, Replace, Warehouse
 from tallyhouse.streaming import runner
@@ -42,6 +42,8 @@ LEADERBOARD = Table(
     dated_by="as_of_date",
 )
 
+TABLES = (TESTED_VOLUMES, VOLUME_ALERTS, RANKED_VOLUMES, LEADERBOARD)
+
 
 def keep_volume_alerts(
     bank_days: DataFrame, warehouse: Warehouse, every: str | None = None
@@ -84,7 +86,7 @@ def keep_leaderboard(
     """Keep, for every date seen, the banks that led over that date and the seven before it."""
 
     def changes_for(batch: DataFrame) -> list[Change]:
-        arrived = batch.agg(F.collect_set("transaction_date")).first()[0]
+        arrived = days_in(batch)
         if not arrived:
             return []
         affected = {day + timedelta(n) for day in arrived for n in range(days + 1)}
@@ -94,7 +96,7 @@ def keep_leaderboard(
         is_affected = is_one_of("as_of_date", affected)
         dates = rows.selectExpr("transaction_date AS as_of_date").where(is_affected).distinct()
         revised = reports.daily_leaderboards(rows, dates, days, places)
-        months = {day.year * 100 + day.month for day in affected}
+        months = set(map(month_key, affected))
         unaffected = warehouse.read_months(LEADERBOARD, months).where(~is_affected)
         board = Replace(LEADERBOARD, union_all([unaffected, revised]), months)
         return [Append(RANKED_VOLUMES, batch), board]

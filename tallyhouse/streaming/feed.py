@@ -69,6 +69,16 @@ HOURLY_QUALITY = Table(
     key=("hour_start",),
 )
 
+TABLES = (
+    LIVE_BANK_DAYS,
+    SEEN_CUSTOMERS,
+    UNDATED_RECORDS,
+    CLOSED_BANK_DAYS,
+    OPEN_CUSTOMER_DAYS,
+    TOO_LATE_RECORDS,
+    HOURLY_QUALITY,
+)
+
 
 def load_arriving_files(
     records: DataFrame,

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.calendar import is_one_of, utc_day, utc_now
+from tallyhouse.functions.calendar import utc_day, utc_now
 from tallyhouse.functions.moments import MOMENT_COLUMNS, Moments
 from tallyhouse.operators import cleaning
 from tallyhouse.operators.merging import absent_rows
 from tallyhouse.operators.ordering import with_totals_before
-from tallyhouse.periods import Period
+from tallyhouse.periods import days_in
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Append, Change, Replace, Warehouse
@@ -45,6 +45,8 @@ AMOUNT_ALERTS = Table(
     key=("ingest_seq",),
 )
 
+TABLES = (CLEAN_TRANSACTIONS, REJECTED_TRANSACTIONS, AMOUNT_HISTORY, AMOUNT_ALERTS)
+
 
 def keep_clean_table(
     raw: DataFrame,
@@ -60,15 +62,13 @@ def keep_clean_table(
 
     def changes_for(batch: DataFrame) -> list[Change]:
         now = clock()
-        rejected = Append(REJECTED_TRANSACTIONS, cleaning.unsound_rows(batch, now))
-        firsts = cleaning.distinct_transactions(batch, now).drop("copies")
-        firsts = materialize(firsts.withColumn("transaction_day", utc_day("transaction_date")))
-        days = firsts.agg(F.collect_set("transaction_day")).first()[0]
-        if not days:
-            return [rejected]
-        stored = warehouse.read(CLEAN_TRANSACTIONS, Period(min(days), max(days)))
-        seen = stored.where(is_one_of("transaction_day", days))
-        return [Append(CLEAN_TRANSACTIONS, absent_rows(firsts, seen, cleaning.DUPLICATE_KEY)), rejected]
+        days = days_in(cleaning.transaction_days(batch), "transaction_day")
+        seen = warehouse.read_days(CLEAN_TRANSACTIONS, days)
+        new = absent_rows(cleaning.distinct_transactions(batch, now), seen, cleaning.DUPLICATE_KEY)
+        return [
+            Append(CLEAN_TRANSACTIONS, new.withColumn("transaction_day", utc_day("transaction_date"))),
+            Append(REJECTED_TRANSACTIONS, cleaning.unsound_rows(batch, now)),
+        ]
 
     return runner.start("clean_transactions", raw, warehouse, changes_for, every)
 
@@ -89,11 +89,11 @@ def raise_amount_alerts(
 
     def changes_for(batch: DataFrame) -> list[Change]:
         # Range partitions cut a large bank's rows into stretches that are summed side by side.
+        stretches = batch.repartitionByRange("ingest_seq").withColumn("stretch", F.spark_partition_id())
         arrivals = materialize(
-            cleaning.clean(batch, clock())
-            .select("ingest_seq", "bank_id", "customer_id", "amount")
-            .repartitionByRange("bank_id", "ingest_seq")
-            .withColumn("stretch", F.spark_partition_id())
+            cleaning.clean(stretches, clock()).select(
+                "ingest_seq", "bank_id", "customer_id", "amount", "stretch"
+            )
         )
         history = warehouse.read(AMOUNT_HISTORY)
         earlier = history.selectExpr("bank_id", *(f"{c} AS earlier_{c}" for c in MOMENT_COLUMNS))

@@ -29,7 +29,7 @@ def run_sql(sql: str, folder: str) -> pa.Table:
             path = Path(folder) / f"{name}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_matches_sql(result: pa.Table, sql: str, folder: str, ordered: bool = False) -> None:

@@ -72,11 +72,11 @@ def test_what_is_left_out_is_published_beside_the_records(spark, tmp_path):
     records = combine_uploads(files, str(tmp_path))
     edition = current_edition(spark, str(tmp_path))
     assert rows_of(records, "record_no", "bank_id", "amount") == [(2, "B", None)]
-    overlong = spark.read.parquet(edition / "overlong_records")
-    assert rows_of(overlong) == [(0, 1, "T,B,C,1,2025-09-01,surplus")]
-    invalid = spark.read.parquet(edition / "invalid_files")
-    missing = "transaction_id,customer_id,amount,transaction_date"
-    assert rows_of(invalid, "upload_id", "missing_columns") == [(1, missing)]
+    quarantine = spark.read.parquet(edition / "records/part=quarantine")
+    assert rows_of(quarantine, "upload_id", "record_no", "problem", "text") == [
+        (0, 1, "too many fields", "T,B,C,1,2025-09-01,surplus"),
+        (1, None, "missing transaction_id,customer_id,amount,transaction_date", None),
+    ]
 
 
 def test_published_results_carry_their_upload(spark, tmp_path):
