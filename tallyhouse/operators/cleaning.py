@@ -26,6 +26,13 @@ DUPLICATE_KEY = ("transaction_date", "amount", "customer_id", "bank_id")
 ROW_RULES = ("null_critical", "bad_amount", "amount_range", "bad_date", "future_date", "empty_id")
 NO_DESCRIPTION = "No description"
 
+# Columns that processing adds. An input column of such a name is kept as ``input_<name>``.
+_ADDED_COLUMNS = (
+    *("reason", "copies", "first_copy", "duplicate_of"),
+    *("mean", "deviation", "lowest_usual", "highest_usual", "amount_zscore", "is_outlier"),
+    *(f"sent_{name}" for name in (*REQUIRED_COLUMNS, *OPTIONAL_COLUMNS)),
+)
+
 
 def schema_problems(raw: DataFrame, settings: ProcessingSettings = DEFAULT_SETTINGS) -> list[str]:
     """Why a batch cannot be processed at all; empty if it can."""
@@ -39,6 +46,8 @@ def as_sent(raw: DataFrame) -> DataFrame:
 
     Rows without an ``ingest_seq`` are numbered in the order in which they lie in their files.
     """
+    if clashing := [name for name in raw.columns if name.lower() in _ADDED_COLUMNS]:
+        raw = raw.withColumnsRenamed({name: f"input_{name}" for name in clashing})
     types = dict(raw.dtypes)
     changes = {} if "ingest_seq" in types else {"ingest_seq": F.monotonically_increasing_id()}
     for name in REQUIRED_COLUMNS:
@@ -104,7 +113,7 @@ def unsound_rows(
 ) -> DataFrame:
     """The rows that :func:`clean` drops, as they were sent, with their ``reason``."""
     rows = inspect(raw, now, settings).where("reason IS NOT NULL")
-    return rows.selectExpr(*sent_columns(raw), "reason")
+    return rows.selectExpr(*sent_columns(as_sent(raw)), "reason")
 
 
 def transaction_days(raw: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Jobs and stream batches repeat more plans than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Split a hot join key even where that costs the next aggregation its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }

@@ -2,16 +2,22 @@
 
 import math
 import os
+from collections.abc import Callable, Iterable
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.frames import small_frame
+from tallyhouse.frames import schema_of, small_frame
 from tallyhouse.queries.snapshot import COLUMNS
+from tallyhouse.sources.csv_files import DatedFiles
+from tallyhouse.sources.tables import Table
+from tallyhouse.sources.warehouse import Change, Mark, Warehouse
 
 NOW = datetime(2025, 9, 30, 23, 59, 59, tzinfo=UTC)
 
@@ -98,6 +104,46 @@ def volume_series(
     return small_frame(spark, rows, COLUMNS["daily_bank_aggregates"])
 
 
+def land(landing: DatedFiles, day: date, *records: str) -> None:
+    """Let a daily file with these CSV records arrive."""
+    header = ",".join(schema_of(landing.columns).names)
+    landing.folder.write_text(landing.name(day), "\n".join([header, *records]))
+
+
+def contents(warehouse: Warehouse, tables: Iterable[Table]) -> dict[str, list[tuple]]:
+    """The tables' rows without their ids, which only have to be unique."""
+    found = {}
+    for table in tables:
+        rows = rows_of(warehouse.read(table))
+        if table.schema.names[0] == "id":
+            assert len({row[0] for row in rows} - {None}) == len(rows)
+            rows = [row[1:] for row in rows]
+        found[table.name] = sorted(rows, key=_exact_part)
+    return found
+
+
+def until_finished(warehouse: Warehouse, job: Callable[[], object]) -> int:
+    """Rerun a job that is stopped just before, then just after, each commit. Count the stops."""
+    commit, stops = Warehouse.commit, []
+
+    def stopping_commit(self: Warehouse, *changes: Change) -> None:
+        step = [change if isinstance(change, Mark) else change.table.name for change in changes]
+        if stops.count(step) > 0:
+            commit(self, *changes)
+        if stops.count(step) < 2:
+            stops.append(step)
+            raise InterruptedError("stopped by the test")
+
+    with patch.object(Warehouse, "commit", stopping_commit):
+        while True:
+            try:
+                warehouse.refresh()
+                job()
+                return len(stops)
+            except (InterruptedError, StreamingQueryException) as error:
+                assert "stopped by the test" in str(error)
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
