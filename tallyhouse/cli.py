@@ -67,6 +67,7 @@ _ARGUMENTS = {
     "--until": {"type": date.fromisoformat, "help": "the last date, if there are several"},
     "--until-month": {"type": month, "help": "the last month, if there are several"},
     "--now": {"type": datetime.fromisoformat, "help": "the time to go by (default: the clock)"},
+    "--warehouse": {"help": "also insert the bank-days that this warehouse lacks"},
     "--handover": {"help": "also write daily_aggregates_<date>.csv into this folder"},
     "--single-line": {"action": "store_true", "help": "fields have no line breaks: split files"},
     "--adopt": {"help": "a folder with <table>.parquet to start absent tables from"},
@@ -135,11 +136,13 @@ _SETTINGS = (
 _DAILY_FILES = ("warehouse", "landing", "date", "--single-line", "--now")
 
 
-@command("input", "output", "--now", *_SETTINGS)
+@command("input", "output", "--warehouse", "--now", *_SETTINGS)
 def process(spark: SparkSession, args: Namespace) -> None:
     """Clean, score and roll up a batch of raw transactions."""
     result = processing.process_batch(_read(spark, args), args.output, args.now, _settings(args))
     logger.info("published %s", result.folder)
+    if args.warehouse:
+        daily_load.insert_bank_days(Warehouse(spark, args.warehouse), result.bank_days, args.now)
 
 
 @command("input", "output", "--now", *_SETTINGS)

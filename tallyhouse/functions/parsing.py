@@ -25,7 +25,8 @@ _TIMESTAMP = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]
 def trim_space(text: str) -> Column:
     """Remove Unicode white space from both ends; Spark's ``trim`` knows only the plain space."""
     # Trimming a set of characters is slow, and needless if both ends are visible ASCII.
-    plain = f"{text} >= '!' AND {text} < '~' AND substring(binary({text}), -1) BETWEEN X'21' AND X'7E'"
+    last_byte = f"substring(binary({text}), -1)"
+    plain = f"{text} >= '!' AND {text} < '~' AND {last_byte} BETWEEN X'21' AND X'7E'"
     return F.when(F.expr(plain), F.expr(text)).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 

@@ -14,19 +14,22 @@ that share would be flagged wrongly.
 """
 
 import math
+from collections import Counter
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.grades import ALL_TYPES, UNKNOWN_TYPE
+from tallyhouse.operators.lookup import Lookup
 from tallyhouse.sources.scratch import materialize
 
 # How many of a customer's or bank's own rows weigh as much as what is usual around them.
 PRIOR_ROWS = 8
-# Rows sent without a time lie at midnight sharp. They have an hour of their own.
+# Rows sent without a time lie at midnight sharp. Their hour tells nothing.
 NO_TIME = 24
 
+_LEAST_VARIANCE = 0.01
 _ACCOUNT = ["bank_id", "customer_id"]
 _SECOND = "pmod(unix_seconds(transaction_date), 86400)"
 _HOUR = f"int(IF({_SECOND} = 0, {NO_TIME}, {_SECOND} div 3600))"
@@ -40,7 +43,7 @@ class BehaviourModel:
     """What is usual per account and per bank, overall, and the score above which to flag."""
 
     accounts: DataFrame
-    banks: DataFrame
+    banks: Lookup
     mean_size: float
     size_variance: float
     hour_counts: list[int]
@@ -49,24 +52,12 @@ class BehaviourModel:
 
     def score(self, transactions: DataFrame) -> DataFrame:
         """Add ``anomaly_score``, its largest part as ``main_reason``, and ``is_anomaly``."""
-        bank_rows, own_rows = (f"(coalesce({n}, 0) + {PRIOR_ROWS})" for n in ("bank_rows", "rows"))
-        bank_mean = f"(coalesce(bank_sizes, 0) + {PRIOR_ROWS * self.mean_size!r}D) / {bank_rows}"
-        variance = f"(coalesce(bank_spread, 0) + {PRIOR_ROWS * self.size_variance!r}D) / {bank_rows}"
-        own_mean = f"(coalesce(sizes, 0) + {PRIOR_ROWS} * {bank_mean}) / {own_rows}"
-        by_hour = [f"{math.log(max(self.hour_counts) / count)!r}D" for count in self.hour_counts]
-        habits = {t: f"coalesce({t}_rows, 0) + {PRIOR_ROWS * s!r}D" for t, s in self.type_shares.items()}
-        this_habit = " ".join(f"WHEN '{kind}' THEN {habit}" for kind, habit in habits.items())
-        parts = {
-            "amount": f"pow({_SIZE} - {own_mean}, 2) / (2 * {variance})",
-            "hour": f"IF({_HOUR} = {NO_TIME}, 0D, array({', '.join(by_hour)})[{_HOUR}])",
-            "type": f"""IF(transaction_type = '{UNKNOWN_TYPE}', 0D,
-                ln(greatest({', '.join(habits.values())}) / CASE transaction_type {this_habit} END))""",
-        }
+        parts = (self._amount_surprise(), self._hour_surprise(), self._type_surprise())
         largest = "int(array_position(surprise, array_max(surprise)))"
         return (
-            transactions.join(self.accounts, _ACCOUNT, "left")
-            .join(self.banks, "bank_id", "left")
-            .withColumn("surprise", F.expr(f"array({', '.join(parts[part] for part in _PARTS)})"))
+            self.banks.attach(transactions)
+            .join(self.accounts, _ACCOUNT, "left")
+            .withColumn("surprise", F.expr(f"array({', '.join(parts)})"))
             .selectExpr(
                 *transactions.columns,
                 "round(surprise[0] + surprise[1] + surprise[2], 3) AS anomaly_score",
@@ -87,9 +78,27 @@ class BehaviourModel:
                 return replace(self, threshold=step / 100)
         return self
 
+    def _amount_surprise(self) -> str:
+        bank_mean = _blend("bank_sizes", "bank_rows", f"{self.mean_size!r}D")
+        variance = _blend("bank_spread", "bank_rows", f"{self.size_variance!r}D")
+        return f"pow({_SIZE} - {_blend('sizes', 'rows', bank_mean)}, 2) / (2 * {variance})"
+
+    def _hour_surprise(self) -> str:
+        by_hour = [f"{math.log(max(self.hour_counts) / count)!r}D" for count in self.hour_counts]
+        return f"IF({_HOUR} = {NO_TIME}, 0D, array({', '.join(by_hour)})[{_HOUR}])"
+
+    def _type_surprise(self) -> str:
+        shares = {
+            kind: _blend(f"{kind}_rows", "rows", f"{share!r}D")
+            for kind, share in self.type_shares.items()
+        }
+        cases = " ".join(f"WHEN '{kind}' THEN {share}" for kind, share in shares.items())
+        surprise = f"ln(greatest({', '.join(shares.values())}) / CASE transaction_type {cases} END)"
+        return f"IF(transaction_type = '{UNKNOWN_TYPE}', 0D, {surprise})"
+
 
 def learn_behaviour(transactions: DataFrame) -> BehaviourModel:
-    """Learn what is usual from clean transactions. The model flags nothing until it is calibrated."""
+    """Learn what is usual from clean transactions. The model flags nothing until calibrated."""
     sums = [
         F.expr("count(*) AS rows"),
         F.expr(f"sum({_SIZE}) AS sizes"),
@@ -102,18 +111,26 @@ def learn_behaviour(transactions: DataFrame) -> BehaviourModel:
         F.expr("sum(sizes) AS bank_sizes"),
         F.expr("abs(sum(squares) - pow(sum(sizes), 2) / sum(rows)) AS bank_spread"),
     )
-    cells = transactions.groupBy(F.expr(f"{_HOUR} AS hour"), "transaction_type").agg(*sums).collect()
-    rows = sum(cell.rows for cell in cells)
-    mean_size = float(sum(cell.sizes for cell in cells)) / max(rows, 1)
-    mean_square = float(sum(cell.squares for cell in cells)) / max(rows, 1)
+    by_hour_and_type = transactions.groupBy(F.expr(f"{_HOUR} AS hour"), "transaction_type")
+    cells = by_hour_and_type.agg(*sums).collect()
+    # Every hour and type starts with one sighting, so that none is impossible.
+    hours, types = Counter(range(NO_TIME)), Counter(ALL_TYPES)
+    for cell in cells:
+        hours[cell.hour] += cell.rows
+        types[cell.transaction_type] += cell.rows
+    rows = max(sum(cell.rows for cell in cells), 1)
+    mean_size = float(sum(cell.sizes for cell in cells)) / rows
+    mean_square = float(sum(cell.squares for cell in cells)) / rows
     return BehaviourModel(
         accounts=accounts,
-        banks=materialize(banks),
+        banks=Lookup(banks, ["bank_id"], weight="bank_rows"),
         mean_size=mean_size,
-        size_variance=max(mean_square - mean_size**2, 0.01),
-        hour_counts=[1 + sum(c.rows for c in cells if c.hour == hour) for hour in range(NO_TIME)],
-        type_shares={
-            kind: (1 + sum(c.rows for c in cells if c.transaction_type == kind)) / (rows + len(ALL_TYPES))
-            for kind in ALL_TYPES
-        },
+        size_variance=max(mean_square - mean_size**2, _LEAST_VARIANCE),
+        hour_counts=[hours[hour] for hour in range(NO_TIME)],
+        type_shares={kind: count / types.total() for kind, count in types.items()},
     )
+
+
+def _blend(total: str, rows: str, usual: str) -> str:
+    """A mean that starts from the usual value and moves away from it as rows are seen."""
+    return f"((nvl({total}, 0) + {PRIOR_ROWS} * {usual}) / (nvl({rows}, 0) + {PRIOR_ROWS}))"

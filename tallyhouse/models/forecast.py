@@ -39,7 +39,9 @@ def forecast_volumes(
     """
     past = (
         history.where(F.col("transaction_date") < day_literal(start))
-        .withColumn("volume", (F.expr("greatest(total_volume, 0)") / planned_month_factor()).cast(_MONEY))
+        .withColumn(
+            "volume", (F.expr("greatest(total_volume, 0)") / planned_month_factor()).cast(_MONEY)
+        )
         .select("bank_id", "transaction_date", "total_volume", "volume")
     )
     weekday_factor = _common_weekday_factor(past)

@@ -47,7 +47,7 @@ def train_type_model(transactions: DataFrame) -> DataFrame:
 
 
 def predict_types(transactions: DataFrame, model: DataFrame) -> DataFrame:
-    """Per ``ingest_seq``, with its given type: the ``predicted_type`` and the ``confidence`` in it."""
+    """Per ``ingest_seq``, with its given type: the ``predicted_type`` and its ``confidence``."""
     scores = ", ".join(f"coalesce(sum({kind}), 0)" for kind in TRANSACTION_TYPES)
     odds = " + ".join(
         f"exp((scores[{at}] - array_max(scores)) / {_RESOLUTION})"

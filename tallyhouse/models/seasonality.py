@@ -3,7 +3,7 @@
 The model is ``volume = level[bank] * factor[weekday] * factor[month]``, fitted so that fitted and
 actual volumes have the same sum for every bank, weekday and month. That is the maximum-likelihood
 fit of a Poisson log-linear model. Given the 19 calendar factors, every bank's level follows
-directly, so Newton's method runs on those 19 alone. Each of its few steps is one pass over the banks.
+directly, so Newton's method runs on those 19 alone. Each of its few steps reads the banks once.
 """
 
 import sys
@@ -40,7 +40,9 @@ def fit_seasonality(bank_days: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     volume = F.expr("double(sum(total_volume)) AS volume")
     per_bank = rows.groupBy("bank_id").agg(volume, F.collect_list("cell").alias("cells"))
     per_cell = rows.groupBy("cell").agg(volume, F.count("*"))
-    banks, sums = run_together(rows.sparkSession, [partial(materialize, per_bank), per_cell.collect])
+    banks, sums = run_together(
+        rows.sparkSession, [partial(materialize, per_bank), per_cell.collect]
+    )
     cells = np.zeros((len(_DESIGN), 2))
     for cell, *volume_and_days in sums:
         cells[cell] = volume_and_days

@@ -30,7 +30,7 @@ FEATURES = {
 
 @dataclass(frozen=True)
 class TriageModel:
-    """A logistic regression: the log-odds of a false positive, and each feature's effect on them."""
+    """A logistic regression: the log-odds of a false positive, and each feature's effect."""
 
     intercept: float
     effects: dict[str, float]

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import union_all
+from tallyhouse.operators.lookup import Lookup
 from tallyhouse.operators.ordering import magnitude_band
 from tallyhouse.sources.scratch import materialize
 
@@ -47,18 +48,18 @@ def trim_until_stable(
     cents = F.expr("bigint(amount * 100) AS cents")
     histogram = materialize(transactions.groupBy("bank_id", cents).agg(F.expr("count(*) AS rows")))
     histogram = histogram.withColumn("band", magnitude_band("cents", 512))
-    large = histogram.groupBy("bank_id").count().where(f"count > {amounts_per_task}")
-    pieces = _pieces(
-        opened=histogram.join(large, "bank_id", "left_anti"),
-        closed=histogram.join(large, "bank_id", "left_semi"),
-    )
+    sizes = histogram.groupBy("bank_id").agg(F.expr("count(*) AS amounts"))
+    large = Lookup(sizes.where(f"amounts > {amounts_per_task}"), ["bank_id"], weight="amounts")
+    sized = large.attach(histogram)
+    pieces = _pieces(opened=sized.where("amounts IS NULL"), closed=sized.where("amounts > 0"))
     tries = []
     while True:
         tries.append(materialize(pieces.groupBy("bank_id").applyInArrow(trim, _RESULT)))
-        unsettled = tries[-1].where("size(cut_bands) > 0")
-        if unsettled.isEmpty():
+        banks = tries[-1].where("size(cut_bands) > 0").select("bank_id", "rows_kept")
+        if banks.isEmpty():
             break
-        rest = histogram.join(unsettled, "bank_id", "left_semi")
+        unsettled = Lookup(banks, ["bank_id"], weight="rows_kept")
+        rest = unsettled.attach(histogram).where("rows_kept IS NOT NULL")
         cut = union_all(tries).selectExpr("bank_id", "explode(cut_bands) AS band")
         pieces = _pieces(
             opened=rest.join(cut, ["bank_id", "band"], "left_semi"),
@@ -115,8 +116,11 @@ def _trim_bank(pieces: pa.Table, threshold: Fraction) -> pa.Table:
         # An amount x stays if |n * x - total| is at most this.
         reach = math.isqrt(math.floor(threshold**2 * n * scatter / (n - 1)))
         lowest, highest = -((reach - total) // n), (total + reach) // n
-        first, stop = bisect_left(highs, lowest, start, end), bisect_right(lows, highest, start, end)
-        cut.update(bands[at] for at in (first, stop - 1) if lows[at] < lowest or highs[at] > highest)
+        first = bisect_left(highs, lowest, start, end)
+        stop = bisect_right(lows, highest, start, end)
+        for edge in (first, stop - 1):
+            if lows[edge] < lowest or highs[edge] > highest:
+                cut.add(bands[edge])
         if (first, stop) == (start, end):
             break
         start, end, repetitions = first, stop, repetitions + 1

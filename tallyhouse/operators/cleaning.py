@@ -29,7 +29,7 @@ NO_DESCRIPTION = "No description"
 # Columns that processing adds. An input column of such a name is kept as ``input_<name>``.
 _ADDED_COLUMNS = (
     *("reason", "copies", "first_copy", "duplicate_of"),
-    *("mean", "deviation", "lowest_usual", "highest_usual", "amount_zscore", "is_outlier"),
+    *("n", "mean", "deviation", "lowest_usual", "highest_usual", "amount_zscore", "is_outlier"),
     *(f"sent_{name}" for name in (*REQUIRED_COLUMNS, *OPTIONAL_COLUMNS)),
 )
 
@@ -84,17 +84,14 @@ def inspect(
         transaction_date=parse_timestamp("transaction_date"),
     )
     places = settings.currency_precision
-    defaults = {
-        "transaction_type": f"IF(transaction_type IN {ALL_TYPES}, transaction_type, '{UNKNOWN_TYPE}')",
+    known_type = f"IF(transaction_type IN {ALL_TYPES}, transaction_type, '{UNKNOWN_TYPE}')"
+    tidied = {
+        "amount": f"try_cast(bround(amount, {places}) AS decimal({13 + places},{places}))",
+        "transaction_type": known_type,
         "description": f"coalesce(description, '{NO_DESCRIPTION}')",
     }
-    return parsed.withColumns(
-        {
-            "reason": _first_broken_rule(now, settings),
-            "amount": F.expr(f"try_cast(bround(amount, {places}) AS decimal({13 + places},{places}))"),
-            **{name: F.expr(value) for name, value in defaults.items() if name in present},
-        }
-    )
+    judged = parsed.withColumn("reason", _first_broken_rule(now, settings))
+    return judged.withColumns({name: F.expr(tidied[name]) for name in present if name in tidied})
 
 
 def clean(

@@ -44,7 +44,7 @@ def list_violations(rows: DataFrame, stored: DataFrame, table: Table, row_id: st
 
 
 def audit_tables(tables: Mapping[Table, DataFrame]) -> DataFrame:
-    """The stored rows, by ``id``, that break a rule of their table or repeat an earlier row's key."""
+    """The stored rows, by ``id``, that break a rule of their table or repeat an earlier key."""
     return union_all(
         list_violations(rows, rows.where("false"), table, "id").select(
             F.lit(table.name).alias("table_name"), "*"

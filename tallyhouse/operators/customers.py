@@ -68,7 +68,9 @@ def monthly_customers(transactions: DataFrame) -> DataFrame:
             F.expr("count_if(days > 1) AS repeat_customers"),
         )
         .withColumn("true_value_per_customer", ratio("monthly_volume", "distinct_customers"))
-        .withColumn("reported_value_per_customer", ratio("monthly_volume", "summed_daily_customers"))
+        .withColumn(
+            "reported_value_per_customer", ratio("monthly_volume", "summed_daily_customers")
+        )
     )
 
 
@@ -85,23 +87,20 @@ def measured_tiers(transactions: DataFrame) -> DataFrame:
         .groupBy(*_BANK_MONTH, "volume")
         .agg(F.expr("count(*) AS peers"))
     )
-    sizes = volume_counts.groupBy(*_BANK_MONTH).agg(
-        F.expr("sum(peers) AS everyone"), F.expr("sum(volume * peers) AS month_volume")
-    )
     placed = with_totals_before(
         volume_counts.withColumn("descending", F.negative("volume")),
         group=_BANK_MONTH,
         order="descending",
-        block=magnitude_band("descending", 64),
+        block=magnitude_band("descending", 32),
         terms={"ahead": F.col("peers")},
+        group_totals={"everyone": F.col("peers"), "month_volume": F.expr("volume * peers")},
     )
     high, medium = (f"bigint(everyone * {share})" for share in TIER_CUSTOMER_SHARES.values())
     tiers = f"""stack(3, 'high', 0L, {high}, 'medium', {high}, {high} + {medium},
         'regular', {high} + {medium}, everyone) AS (tier, tier_start, tier_end)"""
     return (
-        placed.join(sizes, _BANK_MONTH)
-        .selectExpr("*", tiers)
-        .withColumn("members", F.expr("least(ahead + peers, tier_end) - greatest(ahead, tier_start)"))
+        placed.selectExpr("*", tiers)
+        .selectExpr("*", "least(ahead + peers, tier_end) - greatest(ahead, tier_start) AS members")
         .where("members > 0")
         .groupBy(*_BANK_MONTH, "tier")
         .agg(
@@ -114,14 +113,16 @@ def measured_tiers(transactions: DataFrame) -> DataFrame:
 
 
 def measured_type_split(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Per registered bank and type, present or not: its real share of volume and the assumed one."""
+    """Per registered bank and type, present or not: its real and its assumed share of volume."""
     per_type = ", ".join(
         f"""struct('{kind}' AS transaction_type,
             count_if(transaction_type = '{kind}') AS transaction_count,
             sum(IF(transaction_type = '{kind}', amount, 0)) AS type_volume)"""
         for kind in ALL_TYPES
     )
-    assumed = [(F.expr(f"transaction_type = '{t}'"), assumed_type_share(t)) for t in TRANSACTION_TYPES]
+    assumed = [
+        (F.expr(f"transaction_type = '{t}'"), assumed_type_share(t)) for t in TRANSACTION_TYPES
+    ]
     split = (
         transactions.groupBy("bank_id")
         .agg(F.expr(f"array({per_type}) AS types"), F.expr("sum(amount) AS volume"))

@@ -172,15 +172,15 @@ def planned_month_factor(day: str = "transaction_date") -> Column:
     return _factor(f"month({day})", MONTH_FACTORS)
 
 
-def stored_type_mix(bank_days: DataFrame) -> DataFrame:
+def stored_type_mix(bank_days: DataFrame, read_json: bool = True) -> DataFrame:
     """Per bank and month: the count and share of each transaction type.
 
-    Adopted bank-days hold their counts as text like ``{'DEPOSIT': 3}``. Those that the daily load
-    wrote, which have a ``file_date``, hold them as JSON.
+    Adopted bank-days hold their counts as text like ``{'DEPOSIT': 3}``. The jobs here write JSON,
+    which ``read_json`` takes in as well.
     """
     key = ["bank_id", "month_start"]
     rows = bank_days.withColumn("month_start", month_start("transaction_date"))
-    is_json = F.expr("file_date IS NOT NULL" if "file_date" in rows.columns else "false")
+    is_json = F.col("transaction_type_breakdown").startswith('{"') & F.lit(read_json)
     pattern = F.lit(r"'[^']*': [0-9]{1,9}(?![0-9])")
     entries = F.regexp_extract_all("transaction_type_breakdown", pattern, F.lit(0))
     from_text = (

@@ -93,7 +93,7 @@ def summarize_files(records: DataFrame) -> DataFrame:
         *moments.aggregates(),
         F.expr("count(DISTINCT customer_id) AS unique_customers"),
     )
-    entries = "collect_list(struct(transaction_type, n)) FILTER (WHERE transaction_type IS NOT NULL)"
+    entries = "collect_list(IF(transaction_type IS NULL, NULL, struct(transaction_type, n)))"
     days = types.groupBy(*key).agg(
         *(F.expr(f"sum({name}) AS {name}") for name in types.columns[len(key) + 1 :]),
         F.expr(f"to_json(map_from_entries(sort_array({entries}))) AS transaction_type_breakdown"),
@@ -125,7 +125,8 @@ def file_rollups(summary: DataFrame) -> DataFrame:
     """The bank-days of the files that didn't fail, each with its file's date and score."""
     scores = file_counts(summary).where("broken_date_rows = 0")
     days = summary.where("transaction_date IS NOT NULL")
-    scored = days.join(scores.select("file_date", "data_quality_score"), "file_date")
+    # One row per date is broadcast.
+    scored = days.join(F.broadcast(scores.select("file_date", "data_quality_score")), "file_date")
     return shaped(scored, f"{ROLLUP_COLUMNS}, file_date date")
 
 
@@ -190,7 +191,9 @@ def reconcile(records: DataFrame, stored: DataFrame) -> DataFrame:
     failed = deliveries.where("broken_date").selectExpr("file_date", "true AS failed").distinct()
     lost = """CASE WHEN NOT kept THEN 'dropped' WHEN failed THEN 'file_failed'
         WHEN transaction_date IS NULL THEN 'undated' END"""
-    screened = deliveries.join(failed, "file_date", "left").withColumn("outcome", F.expr(lost))
+    # One row per date is broadcast.
+    flagged = deliveries.join(F.broadcast(failed), "file_date", "left")
+    screened = flagged.withColumn("outcome", F.expr(lost))
     offered = screened.where("outcome IS NULL")
     first_offers = offered.groupBy(*BANK_DAY).agg(F.min("file_date").alias("first_file"))
     held = stored.selectExpr(*BANK_DAY, "true AS is_stored")
@@ -212,12 +215,12 @@ def reconcile(records: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def bank_id_collisions(feed: DataFrame) -> DataFrame:
-    """The spellings of bank ids that a key blind to case, accents and trailing spaces would merge."""
+    """The bank id spellings that a key blind to case, accents and trailing spaces would merge."""
     spellings = (
         feed.where("bank_id IS NOT NULL")
         .groupBy("bank_id")
         .agg(F.expr("count(*) AS row_count"))
-        .transform(evaluate_once, folded_id=F.upper(_without_accents(F.rtrim("bank_id"))))
+        .transform(evaluate_once, folded_id=_plain_capitals(F.rtrim("bank_id")))
         .where("folded_id != ''")
     )
     families = spellings.groupBy("folded_id").agg(
@@ -229,14 +232,14 @@ def bank_id_collisions(feed: DataFrame) -> DataFrame:
     )
 
 
-def _without_accents(text: Column) -> Column:
-    """Spark has no Unicode decomposition, so this runs in Python, on distinct spellings only."""
+def _plain_capitals(text: Column) -> Column:
+    """Text without accents, in upper case. This needs Python: Spark cannot decompose Unicode."""
 
     @F.pandas_udf("string")
     def strip_marks(texts: pd.Series) -> pd.Series:
         def letters(decomposed: str) -> str:
             return "".join(c for c in decomposed if not unicodedata.category(c).startswith("M"))
 
-        return texts.str.normalize("NFD").map(letters)
+        return texts.str.normalize("NFD").map(letters).str.upper()
 
     return strip_marks(text)

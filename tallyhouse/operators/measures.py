@@ -40,8 +40,8 @@ def select_slice(
 def core_measures(bank_days: DataFrame, grains: Mapping[str, Sequence[str]]) -> DataFrame:
     """The six core measures at each of the named groupings.
 
-    ``grain`` names a row's grouping, and the columns of the other groupings are null. Rows are first
-    summed per bank and all those columns, so pass only groupings that are similarly coarse.
+    ``grain`` names a row's grouping, and the columns of the other groupings are null. Rows are
+    first summed per bank and all those columns, so pass groupings that are similarly coarse.
     """
     columns = list(dict.fromkeys(name for names in grains.values() for name in names))
     labels = " ".join(

@@ -45,8 +45,8 @@ def upsert(
     """Update the stored rows that have an incoming key, and add the other incoming rows.
 
     Incoming keys must be distinct; stored ones may repeat. ``updates`` and ``only_if`` are SQL over
-    the stored row's columns and over ``new``, the incoming row. Added rows take the table's defaults
-    for their nulls. ``action`` tells whether a row was 'updated', 'inserted' or 'kept'.
+    the stored row's columns and over ``new``, the incoming row. Added rows take the table's
+    defaults for their nulls. ``action`` tells if a row was 'updated', 'inserted' or 'kept'.
     """
     key = list(table.key)
     applies = f"new IS NOT NULL AND ({only_if})"
@@ -69,7 +69,7 @@ def with_defaults(table: Table, rows: DataFrame) -> DataFrame:
 
 
 def upsert_anomalies(stored: DataFrame, detections: DataFrame, now: datetime) -> DataFrame:
-    """Record detections. A known alert gets the new score, and keeps its severity and its review."""
+    """Record detections. A known alert gets the new score, and keeps severity and review."""
     refreshed = ("z_score", "anomaly_description", "detected_at")
     incoming = detections.withColumn("detected_at", instant(now))
     return upsert(ANOMALIES, stored, incoming, {name: f"new.{name}" for name in refreshed})
@@ -102,7 +102,7 @@ def first_profiles(stored: DataFrame, submissions: DataFrame, now: datetime) ->
 
 
 def upsert_profiles(stored: DataFrame, submissions: DataFrame) -> DataFrame:
-    """Apply each bank's latest submission, if it is newer than the profile. Nulls change nothing."""
+    """Apply each bank's latest submission, if newer than the profile. Nulls change nothing."""
     latest = last_per_key(submissions, PROFILES.key, "struct(submitted_at, submission_id)")
     filed = F.col("submitted_at")
     incoming = latest.withColumns({"created_at": filed, "updated_at": filed})
@@ -142,7 +142,9 @@ def late_rollups(rollups: DataFrame, bank_days: DataFrame) -> DataFrame:
         rollups.where("transaction_date < file_date")
         .join(sources, key)
         .where("file_date IS DISTINCT FROM loaded_from")
-        .selectExpr(*key, "file_date", "total_volume AS late_volume", "transaction_count late_count")
+        .selectExpr(
+            *key, "file_date", "total_volume AS late_volume", "transaction_count AS late_count"
+        )
     )
 
 
@@ -170,6 +172,8 @@ def add_late_rollups(bank_days: DataFrame, late: DataFrame, now: datetime) -> Da
     is_late = F.isnotnull("late_count")
     return (
         bank_days.join(sum_late_rollups(late), list(BANK_DAYS.key), "left")
-        .withColumns({n: F.when(is_late, value).otherwise(F.col(n)) for n, value in revised.items()})
+        .withColumns(
+            {n: F.when(is_late, value).otherwise(F.col(n)) for n, value in revised.items()}
+        )
         .select(*bank_days.columns)
     )

@@ -16,30 +16,39 @@ def magnitude_band(value: str, fineness: int) -> Column:
 
 
 def with_totals_before(
-    rows: DataFrame, group: Sequence[str], order: str, block: Column, terms: Mapping[str, Column]
+    rows: DataFrame,
+    group: Sequence[str],
+    order: str,
+    block: Column,
+    terms: Mapping[str, Column],
+    group_totals: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add, for each term, its sum over the rows of the same group that come earlier by ``order``.
 
-    ``block`` cuts each group into stretches and must never decrease as ``order`` grows. Rows are
-    summed within their block, and only one total per block is brought together per group.
+    ``group_totals`` are summed over the whole group instead. ``block`` cuts each group into
+    stretches and must never decrease as ``order`` grows. Rows are summed within their block, and
+    only one total per block is brought together per group.
     """
-    names = list(terms)
-    rows = rows.withColumn("block", block)
-    preceding = (Window.unboundedPreceding, -1)
-    earlier_blocks = Window.partitionBy(*group).orderBy("block").rowsBetween(*preceding)
-    earlier_rows = Window.partitionBy("block", *group).orderBy(order).rowsBetween(*preceding)
-    offsets = (
-        rows.groupBy(*group, "block")
-        .agg(*(F.sum(term).alias(name) for name, term in terms.items()))
-        .select(*group, "block", *(F.sum(n).over(earlier_blocks).alias(f"{n}_offset") for n in names))
-    )
-    within = rows.repartition("block", *group).withColumns(
-        {name: F.sum(term).over(earlier_rows) for name, term in terms.items()}
+    group_totals = group_totals or {}
+    rows, stretch = rows.withColumn("block", block), ["block", *group]
+    whole, preceding = Window.partitionBy(*group), (Window.unboundedPreceding, -1)
+    earlier_blocks = whole.orderBy("block").rowsBetween(*preceding)
+    earlier_rows = Window.partitionBy(*stretch).orderBy(order).rowsBetween(*preceding)
+    blocks = (
+        rows.groupBy(*stretch)
+        .agg(*(F.sum(term).alias(name) for name, term in {**terms, **group_totals}.items()))
+        .select(
+            *stretch,
+            *(F.sum(name).over(earlier_blocks).alias(f"{name}_offset") for name in terms),
+            *(F.sum(name).over(whole).alias(name) for name in group_totals),
+        )
     )
     return (
-        within.join(offsets, ["block", *group])
-        .withColumns({n: F.expr(f"coalesce({n}, 0) + coalesce({n}_offset, 0)") for n in names})
-        .drop("block", *(f"{name}_offset" for name in names))
+        rows.repartition(*stretch)
+        .withColumns({name: F.sum(term).over(earlier_rows) for name, term in terms.items()})
+        .join(blocks, stretch)
+        .withColumns({n: F.expr(f"coalesce({n}, 0) + coalesce({n}_offset, 0)") for n in terms})
+        .drop("block", *(f"{name}_offset" for name in terms))
     )
 
 

@@ -11,6 +11,7 @@ from tallyhouse.functions.calendar import instant
 from tallyhouse.functions.grades import STATISTICAL_OUTLIER
 from tallyhouse.functions.moments import Moments
 from tallyhouse.operators.cleaning import keep_first_copies
+from tallyhouse.operators.lookup import Lookup
 from tallyhouse.settings import DEFAULT_SETTINGS, ProcessingSettings
 from tallyhouse.sources.scratch import materialize
 
@@ -20,7 +21,7 @@ def amount_limits(
     settings: ProcessingSettings = DEFAULT_SETTINGS,
     batch: Sequence[str] = (),
 ) -> DataFrame:
-    """Per bank: the mean and sample deviation of its amounts, and its range of usual amounts.
+    """Per bank: the number, mean and sample deviation of its amounts, and their usual range.
 
     The exact arithmetic is done here, once per bank, which leaves two comparisons per transaction.
     """
@@ -45,7 +46,7 @@ def amount_limits(
     return (
         statistics.withColumns({name: nearest(side) for name, side in sides.items()})
         .withColumns({name: last_usual(name, side) for name, side in sides.items()})
-        .select(*batch, "bank_id", "mean", "deviation", *sides)
+        .select(*batch, "bank_id", "n", "mean", "deviation", *sides)
     )
 
 
@@ -53,22 +54,13 @@ def mark_outliers(
     transactions: DataFrame,
     settings: ProcessingSettings = DEFAULT_SETTINGS,
     batch: Sequence[str] = (),
-    limits: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``amount_zscore`` and ``is_outlier``, judged in one pass against all of a bank's rows.
 
-    Pass ``limits`` to reuse a stored result of :func:`amount_limits`. They are joined to the rows
-    instead of being computed in a window, which would put a whole bank into one task.
+    The transactions are stored, since they are read twice; pass only the columns that are needed.
     """
-    if not settings.remove_outliers:
-        return transactions.selectExpr("*", "double(NULL) AS amount_zscore", "false AS is_outlier")
-    if limits is None:
-        limits = amount_limits(transactions, settings, batch)
-    return transactions.join(limits, [*batch, "bank_id"], "left").selectExpr(
-        *(f"`{name}`" for name in transactions.columns),
-        "try_divide(abs(amount - mean), deviation) AS amount_zscore",
-        "coalesce(amount < lowest_usual OR amount > highest_usual, false) AS is_outlier",
-    )
+    stored = materialize(transactions)
+    return _judge(stored, stored, settings, batch)
 
 
 def find_outliers(
@@ -78,9 +70,8 @@ def find_outliers(
 
     All copies of a transaction get the same verdict, so only outliers are shuffled whole.
     """
-    limits = materialize(amount_limits(keep_first_copies(cleaned, settings), settings))
-    flagged = mark_outliers(cleaned, settings, limits=limits).where("is_outlier")
-    return outlier_records(keep_first_copies(flagged, settings), now)
+    marked = _judge(cleaned, keep_first_copies(cleaned, settings), settings)
+    return outlier_records(keep_first_copies(marked.where("is_outlier"), settings), now)
 
 
 def outlier_records(marked: DataFrame, now: datetime) -> DataFrame:
@@ -89,17 +80,20 @@ def outlier_records(marked: DataFrame, now: datetime) -> DataFrame:
     return marked.where("is_outlier").drop("is_outlier", "copies").withColumns(labels)
 
 
-def screen(
-    transactions: DataFrame,
-    settings: ProcessingSettings = DEFAULT_SETTINGS,
-    batch: Sequence[str] = (),
-) -> DataFrame:
-    """Like :func:`mark_outliers`, but with rows and limits stored, for several steps to read."""
-    stored = materialize(transactions)
-    limits = materialize(amount_limits(stored, settings, batch)) if settings.remove_outliers else None
-    return mark_outliers(stored, settings, batch, limits)
-
-
 def valid_transactions(marked: DataFrame) -> DataFrame:
     """The marked transactions that are not outliers."""
     return marked.where("NOT is_outlier").drop("is_outlier", "amount_zscore", "copies")
+
+
+def _judge(
+    rows: DataFrame, population: DataFrame, settings: ProcessingSettings, batch: Sequence[str] = ()
+) -> DataFrame:
+    """Limits are joined to the rows, because a window would put a whole bank into one task."""
+    if not settings.remove_outliers:
+        return rows.selectExpr("*", "double(NULL) AS amount_zscore", "false AS is_outlier")
+    limits = Lookup(amount_limits(population, settings, batch), [*batch, "bank_id"], weight="n")
+    return limits.attach(rows).selectExpr(
+        *(f"`{name}`" for name in rows.columns),
+        "try_divide(abs(amount - mean), deviation) AS amount_zscore",
+        "coalesce(amount < lowest_usual OR amount > highest_usual, false) AS is_outlier",
+    )

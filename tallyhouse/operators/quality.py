@@ -20,24 +20,19 @@ from tallyhouse.operators.cleaning import (
     inspect,
     sent_columns,
 )
-from tallyhouse.operators.outliers import amount_limits, mark_outliers, screen
+from tallyhouse.operators.outliers import mark_outliers
 from tallyhouse.settings import DEFAULT_SETTINGS, REQUIRED_COLUMNS, ProcessingSettings
 from tallyhouse.sources.scratch import materialize
 
 CLEANING_STEPS = (*ROW_RULES, "invalid_type", "duplicate", "outlier")
 
 
-def quality_report(
-    raw: DataFrame,
-    marked: DataFrame,
-    now: datetime,
-    settings: ProcessingSettings = DEFAULT_SETTINGS,
-    batch: Sequence[str] = (),
+def count_defects(
+    raw: DataFrame, settings: ProcessingSettings = DEFAULT_SETTINGS, batch: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per batch: its counters, the percentage of valid rows, and that score's level.
+    """Per batch: its rows, null cells, bad amounts and duplicates, going by the text as sent.
 
-    ``marked`` are the batch's distinct transactions with their outliers marked. The counters of
-    null cells, bad amounts and duplicates describe the text as it was sent, and may overlap.
+    The counters may overlap.
     """
     required = [name for name in settings.required_columns if name in raw.columns]
     null_cells = " + ".join(f"int(`{name}` IS NULL)" for name in required) or "0"
@@ -54,10 +49,21 @@ def quality_report(
             "total_records - 1 AS duplicate_records",
         )
     )
+    return _sum_up(spellings, batch)
+
+
+def quality_report(
+    defects: DataFrame, marked: DataFrame, now: datetime, batch: Sequence[str] = ()
+) -> DataFrame:
+    """One row per batch: its counters, the percentage of valid rows, and that score's level.
+
+    ``defects`` come from :func:`count_defects`. ``marked`` are the same batches' distinct
+    transactions, with their outliers marked.
+    """
     verdicts = marked.selectExpr(
         *batch, "bigint(NOT is_outlier) AS valid_records", "bigint(is_outlier) AS anomaly_count"
     )
-    totals = _sum_up(union_all([_sum_up(spellings, batch), _sum_up(verdicts, batch)]), batch)
+    totals = _sum_up(union_all([defects, _sum_up(verdicts, batch)]), batch)
     return totals.select(
         *batch,
         "total_records",
@@ -106,9 +112,9 @@ def rejected_rows(
     raw = as_sent(raw)
     rows = inspect(raw, now, settings)
     key = list(DUPLICATE_KEY) if settings.remove_duplicates else ["ingest_seq"]
-    firsts = distinct_transactions(raw, now, settings).select(*DUPLICATE_KEY, "ingest_seq", "copies")
+    firsts = distinct_transactions(raw, now, settings)
     suspects = materialize(
-        screen(firsts, settings)
+        mark_outliers(firsts.select(*DUPLICATE_KEY, "ingest_seq", "copies"), settings)
         .where("copies > 1 OR is_outlier")
         .selectExpr(*key, "ingest_seq AS first_copy", "is_outlier")
     )
@@ -150,7 +156,7 @@ def bank_scorecard(
     """What became of each bank's rows of each day, and their score. Unknown ones are groups too."""
     counters = {
         "total_records": "copies",
-        "valid_records": "int(NOT is_outlier)",
+        "valid_records": "int(reason IS NULL AND NOT is_outlier)",
         "null_records": "IF(reason = 'null_critical', copies, 0)",
         "invalid_records": "IF(reason != 'null_critical', copies, 0)",
         "duplicate_records": "IF(reason IS NULL, copies - 1, 0)",
@@ -188,11 +194,12 @@ def reused_ids(cleaned: DataFrame) -> DataFrame:
 def _tally(raw: DataFrame, now: datetime, settings: ProcessingSettings, detail: str) -> DataFrame:
     """Equal rows collapsed, with their ``copies``, their ``reason`` and one more column.
 
-    ``is_outlier`` is null for the rows that broke a row rule.
+    Rows that broke a row rule lose their amount, so they take no part in finding outliers.
     """
+    columns = ("bank_id", "reason", "copies", detail)
     sent_type = "sent_transaction_type" if "transaction_type" in raw.columns else "NULL"
     key = [*DUPLICATE_KEY] if settings.remove_duplicates else [*DUPLICATE_KEY, "ingest_seq"]
-    tally = materialize(
+    tally = (
         inspect(raw, now, settings)
         .groupBy(*key, "reason")
         .agg(
@@ -200,11 +207,9 @@ def _tally(raw: DataFrame, now: datetime, settings: ProcessingSettings, detail:
             F.expr(f"count_if({sent_type} NOT IN {ALL_TYPES}) AS invalid_types"),
         )
         .withColumn("processing_date", utc_day("transaction_date"))
-        .select("bank_id", "amount", "reason", "copies", detail)
+        .selectExpr("IF(reason IS NULL, amount, NULL) AS amount", *columns)
     )
-    sound = tally.where("reason IS NULL")
-    marked = mark_outliers(sound, settings, limits=materialize(amount_limits(sound, settings)))
-    return union_all([marked, tally.where("reason IS NOT NULL")])
+    return mark_outliers(tally, settings)
 
 
 def _sum_up(counters: DataFrame, batch: Sequence[str]) -> DataFrame:

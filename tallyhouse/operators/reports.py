@@ -75,7 +75,8 @@ def weekly_ranking(bank_days: DataFrame, today: date, days: int = 7, places: int
         .groupBy("bank_id")
         .agg(*_sums(), *_VOLUMES.aggregates())
     )
-    pattern = "CASE WHEN days = 7 THEN 'Consistent' WHEN days >= 5 THEN 'Regular' ELSE 'Irregular' END"
+    pattern = """CASE WHEN days = 7 THEN 'Consistent' WHEN days >= 5 THEN 'Regular'
+        ELSE 'Irregular' END"""
     return (
         leaders(banks, "volume", places, "volume_rank")
         .select(
@@ -180,7 +181,9 @@ def bank_comparison(bank_days: DataFrame, today: date, days: int = 90) -> DataFr
             F.expr("transactions AS total_transactions"),
             money_text("mean_value").alias("avg_transaction_size"),
             F.expr("customers AS total_customer_interactions"),
-            money_text(quotient("volume", "customers", HALF_UP)).alias("lifetime_value_per_customer"),
+            money_text(quotient("volume", "customers", HALF_UP)).alias(
+                "lifetime_value_per_customer"
+            ),
             F.expr("CAST(quality AS decimal(5,1)) AS avg_data_quality"),
             "volume_rank",
             "customer_reach_rank",

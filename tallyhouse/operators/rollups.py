@@ -11,8 +11,8 @@ from tallyhouse.functions.calendar import utc_day
 from tallyhouse.functions.grades import ALL_TYPES
 from tallyhouse.functions.moments import Moments
 from tallyhouse.functions.money import HALF_EVEN, quotient, rounded_mean
+from tallyhouse.operators.lookup import Lookup
 from tallyhouse.operators.ordering import exact_median
-from tallyhouse.sources.scratch import materialize
 
 _STATISTICS = """
     bank_id string, transaction_date date, total_volume decimal(25,2), transaction_count bigint,
@@ -60,12 +60,14 @@ def daily_statistics(
         *([_type_breakdown()] if has_types else []),
     ]
     rows = by_day(transactions).withColumn("units", F.expr(f"bigint(amount * {10**scale})"))
-    crowded = materialize(rows.groupBy(*key).count().where(f"count >= {crowded_from}"))
-    if crowded.isEmpty():
-        days = _measure_together(rows, key, sums)
+    sizes = rows.groupBy(*key).agg(F.expr("count(*) AS crowd"))
+    crowded = Lookup(sizes.where(f"crowd >= {crowded_from}"), key, weight="crowd")
+    if crowded.size:
+        rows = crowded.attach(rows)
+        ordinary = _measure_together(rows.where("crowd IS NULL"), key, sums)
+        days = ordinary.unionByName(_measure_apart(rows.where("crowd IS NOT NULL"), key, sums))
     else:
-        ordinary = _measure_together(rows.join(crowded, key, "left_anti"), key, sums)
-        days = ordinary.unionByName(_measure_apart(rows.join(crowded, key, "left_semi"), key, sums))
+        days = _measure_together(rows, key, sums)
     measures = {
         "total_volume": quotient("sum_units", f"{10**scale}", HALF_EVEN),
         "transaction_count": F.col("n"),

@@ -39,7 +39,9 @@ def split_files(uploads: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS)
             records=F.expr("slice(lines, 2, size(lines))"),
         )
         .drop("lines")
-        .selectExpr("*", f"array_join(array_except(array({names}), header), ',') AS missing_columns")
+        .selectExpr(
+            "*", f"array_join(array_except(array({names}), header), ',') AS missing_columns"
+        )
         .selectExpr("*", "missing_columns = '' AND size(records) > 0 AS is_valid")
     )
 

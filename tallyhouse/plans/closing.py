@@ -31,8 +31,9 @@ def refresh_summary(warehouse: Warehouse, period: Period) -> None:
     months = period.whole_months()
     bank_days, alerts = warehouse.read(BANK_DAYS, months), warehouse.read(ANOMALIES, months)
     summary = materialize(reports.monthly_summary(bank_days, alerts, months))
+    known = registered(summary, warehouse.read(PROFILES))
     warehouse.commit(
-        Replace(MONTHLY_SUMMARY, registered(summary, warehouse.read(PROFILES)), months.month_keys()),
+        Replace(MONTHLY_SUMMARY, known, months.month_keys()),
         set_aside_orphans(warehouse, MONTHLY_SUMMARY, summary),
     )
 
@@ -66,8 +67,7 @@ def screen_new_bank_days(warehouse: Warehouse, period: Period, now: datetime) ->
     new = warehouse.read(BANK_DAYS).where(is_one_of("file_date", dates)).select(*key, "file_date")
     span = Period.spanned_by(new) or period
     detections = materialize(_detections(warehouse, span).join(new, key))
-    marks = [Mark(f"screened/{day}", now.isoformat()) for day in dates]
-    if marks:
+    if marks := daily_load.file_marks("screened", dates, now):
         _record(warehouse, detections, ANOMALIES.months_in(detections), now, marks)
     return detections.join(warehouse.read(PROFILES).select("bank_id", "bank_name"), "bank_id")
 

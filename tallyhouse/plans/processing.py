@@ -2,6 +2,7 @@
 
 import json
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -17,7 +18,7 @@ from tallyhouse.settings import DEFAULT_SETTINGS, ProcessingSettings
 from tallyhouse.sources.csv_files import read_csv, write_csv
 from tallyhouse.sources.editions import new_edition
 from tallyhouse.sources.files import Folder
-from tallyhouse.sources.scratch import write_table
+from tallyhouse.sources.scratch import materialize, write_table
 
 BANK_DAYS_FILE = "daily_bank_aggregates.csv"
 REPORT_FILE = "data_quality_report.json"
@@ -46,12 +47,18 @@ def process_batch(
     spark = raw.sparkSession
     if problems := cleaning.schema_problems(raw, settings):
         raise InvalidBatchError("; ".join(problems))
-    marked = outliers.screen(cleaning.distinct_transactions(raw, now, settings), settings)
+    marked, quality_report = _assess(raw, now, settings)
     with new_edition(spark, output) as edition:
-        report = _write_report(quality.quality_report(raw, marked, now, settings), edition, now)
-        statistics = rollups.daily_statistics(outliers.valid_transactions(marked))
+        report, statistics = run_together(
+            spark,
+            [
+                partial(_write_report, quality_report, edition, now),
+                partial(rollups.daily_statistics, outliers.valid_transactions(marked)),
+            ],
+        )
         score = F.lit(report["quality_score"]).cast("decimal(5,2)")
-        bank_days = statistics.withColumns({"processed_at": instant(now), "data_quality_score": score})
+        stamps = {"processed_at": instant(now), "data_quality_score": score}
+        bank_days = statistics.withColumns(stamps)
         files = {BANK_DAYS_FILE: bank_days}
         if report["anomaly_count"]:
             files[OUTLIERS_FILE] = outliers.outlier_records(marked, now)
@@ -64,9 +71,9 @@ def report_quality(
     raw: DataFrame, output: str, now: datetime, settings: ProcessingSettings = DEFAULT_SETTINGS
 ) -> dict[str, Any]:
     """Score a batch without rolling it up, and publish just the report."""
-    marked = outliers.mark_outliers(cleaning.distinct_transactions(raw, now, settings), settings)
+    _, report = _assess(raw, now, settings, columns=["bank_id", "amount"])
     with new_edition(raw.sparkSession, output) as edition:
-        return _write_report(quality.quality_report(raw, marked, now, settings), edition, now)
+        return _write_report(report, edition, now)
 
 
 def quarantine_rejected(
@@ -81,7 +88,7 @@ def quarantine_rejected(
 def combine_uploads(
     upload_files: DataFrame, output: str, settings: ProcessingSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Publish the records of all valid uploads as one raw table, and what was left out beside it."""
+    """Publish the records of all valid uploads as one raw table, and quarantine the rest."""
     with new_edition(upload_files.sparkSession, output) as edition:
         return _unpack_uploads(upload_files, edition, settings)
 
@@ -101,9 +108,7 @@ def process_uploads(
     with new_edition(spark, output) as edition:
         records = _unpack_uploads(upload_files, edition, settings)
         raw = records.withColumnRenamed("record_no", "ingest_seq")
-        firsts = cleaning.distinct_transactions(raw, now, settings, batch)
-        marked = outliers.screen(firsts, settings, batch)
-        reports = quality.quality_report(raw, marked, now, settings, batch)
+        marked, reports = _assess(raw, now, settings, batch)
         reports = write_table(reports, edition / "quality_reports")
         scores = reports.selectExpr(
             *batch, "processing_timestamp AS processed_at", "quality_score AS data_quality_score"
@@ -126,6 +131,25 @@ def process_uploads(
     )
 
 
+def _assess(
+    raw: DataFrame,
+    now: datetime,
+    settings: ProcessingSettings,
+    batch: Sequence[str] = (),
+    columns: Sequence[str] = ("*",),
+) -> tuple[DataFrame, DataFrame]:
+    """Those columns of the distinct transactions, with outliers marked, and the quality report."""
+    firsts = cleaning.distinct_transactions(raw, now, settings, batch).select(*columns)
+    marked, defects = run_together(
+        raw.sparkSession,
+        [
+            partial(outliers.mark_outliers, firsts, settings, batch),
+            partial(materialize, quality.count_defects(raw, settings, batch)),
+        ],
+    )
+    return marked, quality.quality_report(defects, marked, now, batch)
+
+
 def _unpack_uploads(
     upload_files: DataFrame, edition: Folder, settings: ProcessingSettings
 ) -> DataFrame:

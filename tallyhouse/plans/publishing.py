@@ -66,11 +66,15 @@ def dashboard_datasets(
     }
 
 
-def export_datasets(datasets: Mapping[str, DataFrame], output: str, now: datetime) -> dict[str, Any]:
+def export_datasets(
+    datasets: Mapping[str, DataFrame], output: str, now: datetime
+) -> dict[str, Any]:
     """Publish datasets as ``<name>.csv`` together with a manifest, and return the manifest."""
     spark = next(iter(datasets.values())).sparkSession
     with new_edition(spark, output) as edition:
-        exports = [partial(_export, rows, edition / f"{name}.csv") for name, rows in datasets.items()]
+        exports = [
+            partial(_export, rows, edition / f"{name}.csv") for name, rows in datasets.items()
+        ]
         entries = run_together(spark, exports)
         manifest = {
             "generated_at": as_utc(now).isoformat(),

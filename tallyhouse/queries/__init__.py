@@ -2,6 +2,6 @@
 
 Each query is a function of ``(spark, folder)`` that runs a report or a job as of the snapshot's
 date and returns the result. A job works on a warehouse of its own in scratch space, so the snapshot
-never changes. Beside each module, ``<module>_sql`` states the same results independently in DuckDB's
-SQL, for cross-checking.
+never changes. Beside each module, ``<module>_sql`` states the same results independently in
+DuckDB's SQL, for cross-checking.
 """

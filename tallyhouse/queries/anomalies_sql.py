@@ -48,7 +48,8 @@ SELECT transaction_date, bank_id, total_volume, mean / 100 AS volume_7day_avg,
     CASE WHEN 4 * gap * gap * (n - 1) > 25 * n * scatter THEN 'High Anomaly'
         WHEN 4 * gap * gap * (n - 1) > 9 * n * scatter THEN 'Moderate Anomaly'
         ELSE 'Normal' END AS anomaly_status,
-    CASE WHEN n = 1 THEN 0 WHEN scatter > 0 THEN abs(gap) / sqrt(scatter * n / (n - 1)) END AS z_score
+    CASE WHEN n = 1 THEN 0 WHEN scatter > 0 THEN abs(gap) / sqrt(scatter * n / (n - 1)) END
+        AS z_score
 FROM frames"""
 
 HISTORY_STATUS = f"""
@@ -66,7 +67,8 @@ SELECT transaction_date, bank_id, total_volume, mean / 100 AS bank_mean,
 FROM histories"""
 
 DETECTOR_AGREEMENT = f"""
-SELECT alerts.z_score IS NOT NULL AS by_trailing_30d, week.anomaly_status != 'Normal' AS by_rolling_7,
+SELECT alerts.z_score IS NOT NULL AS by_trailing_30d,
+    week.anomaly_status != 'Normal' AS by_rolling_7,
     history.anomaly_flag = 'Anomaly' AS by_history_flag,
     history.anomaly_status != 'Normal' AS by_history_grade, count(*) AS bank_days,
     count(DISTINCT bank_id) AS banks, CAST(sum(week.total_volume) AS DECIMAL(25,2)) AS total_volume
@@ -79,7 +81,8 @@ REVIEW_RATES = """
 SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month_start, anomaly_type,
     coalesce(anomaly_severity, 'MEDIUM') AS anomaly_severity, count(*) AS alerts,
     count(*) FILTER (is_investigated) AS investigated, count(*) - count(resolved_at) AS open_alerts,
-    count(is_false_positive) AS judged, avg(CAST(is_false_positive AS INTEGER)) AS false_positive_rate,
+    count(is_false_positive) AS judged,
+    avg(CAST(is_false_positive AS INTEGER)) AS false_positive_rate,
     50 * sum(CAST(is_false_positive AS INTEGER)) < count(is_false_positive) AS meets_target,
     median((epoch_us(resolved_at) - epoch_us(detected_at)) / 3600000000) AS median_hours_to_resolve
 FROM transaction_anomalies GROUP BY 1, 2, 3"""

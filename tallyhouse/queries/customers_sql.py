@@ -40,7 +40,8 @@ MEASURED_TIERS = f"""
 WITH {SCREENING}, {_CUSTOMER_MONTHS},
 placed AS (
     SELECT *, count(*) OVER month AS n, sum(total) OVER month AS month_total,
-        row_number() OVER (PARTITION BY bank_id, month_start ORDER BY total DESC, customer_id) AS place
+        row_number() OVER (PARTITION BY bank_id, month_start ORDER BY total DESC, customer_id)
+            AS place
     FROM customer_months WINDOW month AS (PARTITION BY bank_id, month_start)
 )
 SELECT bank_id, month_start,
@@ -67,5 +68,6 @@ assumed AS (
 )
 SELECT bank_id, transaction_type, coalesce(k, 0) AS transaction_count,
     {decimal("coalesce(total, 0)", 25)} AS type_volume,
-    coalesce(total, 0) / nullif(bank_total, 0) AS actual_share, {decimal("share", 3)} AS assumed_share
+    coalesce(total, 0) / nullif(bank_total, 0) AS actual_share,
+    {decimal("share", 3)} AS assumed_share
 FROM assumed LEFT JOIN types USING (bank_id, transaction_type)"""

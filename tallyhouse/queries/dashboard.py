@@ -25,7 +25,12 @@ def dashboard_export(spark: SparkSession, folder: str) -> DataFrame:
     return small_frame(
         spark,
         (
-            {**entry, "dataset": name, "column_count": len(entry["columns"]), "total_records": total}
+            {
+                **entry,
+                "dataset": name,
+                "column_count": len(entry["columns"]),
+                "total_records": total,
+            }
             for name, entry in manifest["datasets"].items()
         ),
         """dataset string, records bigint, column_count int, file_size_mb decimal(15,2),
@@ -78,7 +83,7 @@ def seasonal_baseline(spark: SparkSession, folder: str) -> DataFrame:
 
 def stored_type_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Each bank's monthly mix of transaction types, from the counts stored as text."""
-    return dashboard.stored_type_mix(Snapshot(spark, folder).bank_days())
+    return dashboard.stored_type_mix(Snapshot(spark, folder).bank_days(), read_json=False)
 
 
 def kpi_measures(spark: SparkSession, folder: str) -> DataFrame:

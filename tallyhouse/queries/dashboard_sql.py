@@ -25,7 +25,8 @@ DAILY_TRANSACTIONS = f"""
 WITH {BANK_DAYS},
 split AS (
     SELECT *, CASE WHEN contains(bank_name, 'Digital') THEN [25, 25, 20, 30]
-        WHEN contains(bank_name, 'Heritage') THEN [35, 35, 20, 10] ELSE [35, 25, 20, 20] END AS shares
+        WHEN contains(bank_name, 'Heritage') THEN [35, 35, 20, 10] ELSE [35, 25, 20, 20] END
+            AS shares
     FROM registered
 )
 SELECT transaction_date, bank_id, bank_name, total_volume,
@@ -36,7 +37,8 @@ SELECT transaction_date, bank_id, bank_name, total_volume,
     CAST(isodow(transaction_date) AS INTEGER) AS day_of_week, dayname(transaction_date) AS day_name,
     CAST(month(transaction_date) AS INTEGER) AS month, monthname(transaction_date) AS month_name,
     'Q' || quarter(transaction_date) AS quarter, CAST(year(transaction_date) AS INTEGER) AS year,
-    CAST(week(transaction_date) AS INTEGER) AS week_number, isodow(transaction_date) > 5 AS is_weekend,
+    CAST(week(transaction_date) AS INTEGER) AS week_number,
+    isodow(transaction_date) > 5 AS is_weekend,
     {_percent_of_volume("shares[1]")} AS transfer_volume,
     {_percent_of_volume("shares[2]")} AS deposit_volume,
     {_percent_of_volume("shares[3]")} AS withdrawal_volume,
@@ -152,7 +154,8 @@ DATE_HIERARCHY = f"""
 WITH {BANK_DAYS},
 dated AS (
     SELECT *, CAST(year(transaction_date) AS INTEGER) AS year,
-        'Q' || quarter(transaction_date) AS quarter, CAST(month(transaction_date) AS INTEGER) AS month,
+        'Q' || quarter(transaction_date) AS quarter,
+        CAST(month(transaction_date) AS INTEGER) AS month,
         CAST(week(transaction_date) AS INTEGER) AS week_number
     FROM registered
 )
@@ -191,7 +194,8 @@ WITH {BANK_DAYS}, {_BOTH_SCOPES}
 SELECT DISTINCT scope, bank_id, transaction_date, count(*) OVER week AS rows_in_period,
     sum(v) OVER week / count(*) OVER week / 100 AS volume_7day_ma
 FROM scoped
-WINDOW week AS (PARTITION BY scope, bank_id ORDER BY transaction_date RANGE INTERVAL 6 DAYS PRECEDING)
+WINDOW week AS (PARTITION BY scope, bank_id ORDER BY transaction_date
+    RANGE INTERVAL 6 DAYS PRECEDING)
 """
 
 TOP_BANK_FLAGS = f"""
@@ -214,6 +218,7 @@ ranks AS (
     FROM slice GROUP BY bank_id
 )
 SELECT bank_id, transaction_date, bank_name, volume_rank, total_volume,
-    CAST(transaction_count AS BIGINT) AS transaction_count, {decimal("running", 25)} AS running_volume,
+    CAST(transaction_count AS BIGINT) AS transaction_count,
+    {decimal("running", 25)} AS running_volume,
     v / nullif(day_total, 0) AS share_of_day
 FROM slice JOIN ranks USING (bank_id) WHERE volume_rank <= 5"""

@@ -32,7 +32,8 @@ def root(square: str, divisor: str, even: bool) -> str:
     """The square root of a quotient of whole numbers, rounded half-even or half-up."""
     low = f"CAST(floor(sqrt(({square}) / nullif({divisor}, 0))) AS HUGEINT)"
     side = f"sign(4 * ({square}) - (2 * {low} + 1) * (2 * {low} + 1) * ({divisor}))"
-    return f"({low} + CASE {side} WHEN 1 THEN 1 WHEN 0 THEN {f'{low} % 2' if even else 1} ELSE 0 END)"
+    tie = f"{low} % 2" if even else "1"
+    return f"({low} + CASE {side} WHEN 1 THEN 1 WHEN 0 THEN {tie} ELSE 0 END)"
 
 
 def scatter(value: str, over: str = "") -> str:

@@ -75,7 +75,8 @@ BACKFILL_INSERTIONS = f"WITH {BACKFILL} SELECT * FROM inserted"
 
 DATABASE_ROWS = f"""
 WITH {BACKFILL}
-SELECT * EXCLUDE (file_date) FROM first_rollups WHERE regexp_full_match(bank_id, '[A-Z0-9]{{1,50}}')"""
+SELECT * EXCLUDE (file_date) FROM first_rollups
+WHERE regexp_full_match(bank_id, '[A-Z0-9]{{1,50}}')"""
 
 LATE_ROW_CHANGES = f"""
 WITH {BACKFILL},
@@ -98,7 +99,8 @@ NIGHTLY_ALERTS = f"""
 WITH {BACKFILL}, {detections("loaded")}
 SELECT transaction_date, bank_id, bank_name, file_date, anomaly_severity,
     total_volume AS actual_value, expected_range_min, expected_range_max, z_score
-FROM detections JOIN inserted USING (bank_id, transaction_date) JOIN bank_profiles USING (bank_id)"""
+FROM detections JOIN inserted USING (bank_id, transaction_date)
+    JOIN bank_profiles USING (bank_id)"""
 
 FILE_AUDIT = f"""
 WITH {RECORDS},

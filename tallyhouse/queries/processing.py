@@ -33,7 +33,8 @@ def process_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_to_top_banks(spark: SparkSession, folder: str) -> DataFrame:
     """Last week's five leading banks, straight from raw transactions."""
-    valid = outliers.valid_transactions(outliers.mark_outliers(Snapshot(spark, folder).distinct()))
+    firsts = Snapshot(spark, folder).distinct().select("bank_id", "amount", "transaction_date")
+    valid = outliers.valid_transactions(outliers.mark_outliers(firsts))
     return reports.top_banks(rollups.daily_totals(valid), TODAY)
 
 
@@ -78,7 +79,9 @@ def reused_transaction_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_upload_schemas(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each uploaded file has the required columns and any records."""
-    return uploads.describe_files(uploads.split_files(Snapshot(spark, folder).table("upload_files")))
+    return uploads.describe_files(
+        uploads.split_files(Snapshot(spark, folder).table("upload_files"))
+    )
 
 
 def append_upload_batches(spark: SparkSession, folder: str) -> DataFrame:

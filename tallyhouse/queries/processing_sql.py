@@ -25,7 +25,8 @@ parsed AS (
         transaction_type NOT IN {_TYPES} AS has_invalid_type,
         IF(transaction_type IN {_TYPES}, transaction_type, 'UNKNOWN') AS transaction_type,
         {is_number("amount")} AS is_number, {millionths("amount")} AS exact,
-        {timestamp("transaction_date")} AS ts, coalesce(description, 'No description') AS description
+        {timestamp("transaction_date")} AS ts,
+        coalesce(description, 'No description') AS description
     FROM raw_transactions
 ),
 inspected AS (
@@ -136,7 +137,8 @@ rules(step, rule) AS (
         (5, 'future_date'), (6, 'empty_id'), (7, 'invalid_type'), (8, 'duplicate'), (9, 'outlier')
 ),
 exits AS (
-    SELECT coalesce(step, 10) AS exit, has_invalid_type FROM verdicts LEFT JOIN rules ON rule = reason
+    SELECT coalesce(step, 10) AS exit, has_invalid_type
+    FROM verdicts LEFT JOIN rules ON rule = reason
 )
 SELECT step, rule, (SELECT count(*) FROM exits WHERE exit >= step) AS rows_in,
     (SELECT count(*) FROM exits WHERE exit = step OR step = 7 AND exit > 7 AND has_invalid_type)
@@ -150,7 +152,8 @@ counters AS (
     SELECT nullif(bank_id, '') AS bank_id, day AS processing_date, count(*) AS total_records,
         count(*) FILTER (reason IS NULL) AS valid_records,
         count(*) FILTER (reason = 'null_critical') AS null_records,
-        count(*) FILTER (reason NOT IN ('null_critical', 'duplicate', 'outlier')) AS invalid_records,
+        count(*) FILTER (reason NOT IN ('null_critical', 'duplicate', 'outlier'))
+            AS invalid_records,
         count(*) FILTER (reason = 'duplicate') AS duplicate_records,
         count(*) FILTER (reason = 'outlier') AS anomaly_records
     FROM verdicts GROUP BY 1, 2
@@ -167,7 +170,8 @@ WITH counters AS (
             WHEN 'amount' THEN NOT {is_number("cell")}
             WHEN 'transaction_date' THEN {timestamp("cell")} IS NULL END) AS unparsable_count
     FROM raw_transactions UNPIVOT INCLUDE NULLS (cell FOR column_name IN (
-        transaction_id, bank_id, customer_id, transaction_type, amount, transaction_date, description
+        transaction_id, bank_id, customer_id, transaction_type, amount, transaction_date,
+        description
     ))
     GROUP BY column_name
 )

@@ -21,7 +21,8 @@ TOP_BANKS = f"""
 SELECT bank_id, CAST(sum(total_volume) AS DECIMAL(25,2)) AS total_transaction_volume,
     CAST(sum(transaction_count) AS BIGINT) AS total_transactions,
     avg(avg_transaction_value) AS average_transaction_value,
-    count(DISTINCT transaction_date) AS active_days, max(transaction_date) AS latest_transaction_date
+    count(DISTINCT transaction_date) AS active_days,
+    max(transaction_date) AS latest_transaction_date
 FROM daily_bank_aggregates WHERE {_LAST_WEEK}
 GROUP BY bank_id ORDER BY total_transaction_volume DESC, bank_id LIMIT 5"""
 
@@ -34,7 +35,8 @@ banks AS (
 SELECT CAST(rank() OVER (ORDER BY total DESC) AS INTEGER) AS volume_rank, bank_id,
     {money_text("total")} AS formatted_total_volume, transactions AS total_transactions,
     {money_text("mean_value")} AS avg_transaction_value, dates AS active_days,
-    CASE WHEN dates = 7 THEN 'Consistent' WHEN dates IN (5, 6, 8) THEN 'Regular' ELSE 'Irregular' END
+    CASE WHEN dates = 7 THEN 'Consistent' WHEN dates IN (5, 6, 8) THEN 'Regular'
+        ELSE 'Irregular' END
         AS activity_pattern,
     {money_text("deviation")} AS volume_volatility
 FROM banks QUALIFY volume_rank <= 5 ORDER BY volume_rank, bank_id"""
@@ -79,7 +81,8 @@ weeks AS (
         {scatter("total", "OVER week")} AS scatter
     FROM totals WINDOW week AS (ORDER BY transaction_date ROWS 6 PRECEDING)
 )
-SELECT transaction_date, {money_text("total")} AS daily_volume, {money_text("mean")} AS seven_day_avg,
+SELECT transaction_date, {money_text("total")} AS daily_volume,
+    {money_text("mean")} AS seven_day_avg,
     active_banks, {money_text("mean_value")} AS avg_transaction_value,
     CASE WHEN gap * abs(gap) > 4 * scatter THEN 'High Anomaly'
         WHEN gap * abs(gap) < -4 * scatter THEN 'Low Anomaly'
@@ -105,7 +108,8 @@ SELECT bank_id, dates AS total_active_days, {money_text("total")} AS total_lifet
 FROM banks ORDER BY total DESC, bank_id"""
 
 TIME_SERIES = """
-SELECT transaction_date, bank_id, total_volume, CAST(transaction_count AS BIGINT) AS transaction_count,
+SELECT transaction_date, bank_id, total_volume,
+    CAST(transaction_count AS BIGINT) AS transaction_count,
     CAST(avg_transaction_value AS DECIMAL(15,2)) AS avg_transaction_value,
     CAST(unique_customers AS BIGINT) AS unique_customers, data_quality_score,
     CAST(dayofweek(transaction_date) + 1 AS INTEGER) AS day_of_week,

@@ -135,7 +135,9 @@ class Snapshot:
         warehouse = self.warehouse()
         landing = Folder(self.spark, scratch_path(self.spark, "landing"))
         for _ in replay.replay_in_order(self.table(name), F.expr(order), landing, WAVES):
-            job(watch_parquet(self.spark, landing.path, COLUMNS[name]), warehouse).awaitTermination()
+            job(
+                watch_parquet(self.spark, landing.path, COLUMNS[name]), warehouse
+            ).awaitTermination()
         return warehouse
 
     def _path(self, name: str) -> str:

@@ -44,7 +44,8 @@ FROM hours"""
 AMOUNT_ALERTS = f"""
 WITH {SCREENING},
 histories AS (
-    SELECT *, count(c) OVER past AS n, sum(c) OVER past AS total, {scatter("c", "OVER past")} AS scatter
+    SELECT *, count(c) OVER past AS n, sum(c) OVER past AS total,
+        {scatter("c", "OVER past")} AS scatter
     FROM sound
     WINDOW past AS (PARTITION BY bank_id ORDER BY ingest_seq
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)

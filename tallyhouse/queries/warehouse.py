@@ -43,7 +43,8 @@ def upsert_bank_profiles(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     warehouse = snapshot.warehouse()
     merged = maintenance.update_profiles(warehouse, snapshot.table("profile_submissions"))
-    return _stored_with_actions(warehouse, PROFILES, merged).drop(*_PLANNING_COLUMNS)
+    profiles = _stored_with_actions(snapshot, warehouse, PROFILES, merged)
+    return profiles.drop("stored_id", *_PLANNING_COLUMNS)
 
 
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +89,7 @@ def quality_log_upsert(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = snapshot.warehouse()
     merged = maintenance.log_load(warehouse, snapshot.bank_days(), "snapshot", LOAD_TIME)
     return shaped(
-        _stored_with_actions(warehouse, QUALITY_LOG, merged),
+        _stored_with_actions(snapshot, warehouse, QUALITY_LOG, merged),
         """stored_id bigint, processing_date date, bank_id string, total_records_processed bigint,
         valid_records bigint, quality_score decimal(5,2), quality_level string, run_status string,
         processed_at timestamp, action string""",
@@ -97,10 +98,11 @@ def quality_log_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def detect_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """The anomaly table after today's bank-days were tested."""
-    warehouse = Snapshot(spark, folder).warehouse()
+    snapshot = Snapshot(spark, folder)
+    warehouse = snapshot.warehouse()
     merged = closing.detect_anomalies(warehouse, Period.day(TODAY), DETECTION_TIME)
     return shaped(
-        _stored_with_actions(warehouse, ANOMALIES, merged),
+        _stored_with_actions(snapshot, warehouse, ANOMALIES, merged),
         """stored_id bigint, transaction_date date, bank_id string, anomaly_type string,
         anomaly_severity string, actual_value decimal(15,2), expected_range_min decimal(25,2),
         expected_range_max decimal(25,2), z_score decimal(20,4), anomaly_description string,
@@ -171,11 +173,13 @@ def per_customer_ratios(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _stored_with_actions(warehouse: Warehouse, table: Table, merged: DataFrame) -> DataFrame:
-    """A table as it is stored after an upsert, with what the upsert did to each row."""
-    key = list(table.key)
-    actions = merged.where("action != 'kept'").select(*key, "action").distinct()
-    rows = warehouse.read(table).join(actions, key, "left").fillna({"action": "kept"})
-    if "id" not in rows.columns:
-        return rows
-    return rows.withColumn("stored_id", F.expr("IF(action = 'inserted', NULL, id)"))
+def _stored_with_actions(
+    snapshot: Snapshot, warehouse: Warehouse, table: Table, merged: DataFrame
+) -> DataFrame:
+    """A table as stored after an upsert, with each row's ``action`` and former ``stored_id``."""
+    row_id = table.schema.names[0]
+    before = snapshot.table(table.name).selectExpr(row_id, f"{row_id} AS stored_id")
+    updated = merged.where("action = 'updated'").select(row_id, "action")
+    action = F.expr("coalesce(action, IF(stored_id IS NULL, 'inserted', 'kept'))")
+    rows = warehouse.read(table).join(before, row_id, "left").join(updated, row_id, "left")
+    return rows.withColumn("action", action)

@@ -189,7 +189,8 @@ FROM months LEFT JOIN alerts USING (bank_id, y, mo)"""
 
 PER_CUSTOMER_RATIOS = f"""
 WITH {BANK_DAYS}
-SELECT bank_id, transaction_date, total_volume, CAST(transaction_count AS BIGINT) AS transaction_count,
+SELECT bank_id, transaction_date, total_volume,
+    CAST(transaction_count AS BIGINT) AS transaction_count,
     {decimal("coalesce(m, 0)")} AS avg_transaction_value,
     CAST(coalesce(std_transaction_value, 0) AS DECIMAL(15,2)) AS std_transaction_value,
     CAST(coalesce(unique_customers, 0) AS BIGINT) AS unique_customers,

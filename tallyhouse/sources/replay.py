@@ -25,7 +25,7 @@ def replay_daily_files(feed: DataFrame, landing: DatedFiles, waves: int) -> Iter
 
 
 def replay_in_order(rows: DataFrame, order: Column, landing: Folder, waves: int) -> Iterator[int]:
-    """Let rows land as Parquet files, in waves of similar size by a number ``order``, nulls last."""
+    """Let rows land as Parquet files, in even waves by the number ``order``, nulls last."""
     shares = [wave / waves for wave in range(1, waves + 1)]
     ends = rows.agg(F.percentile_approx(order, shares, 100)).first()[0] or []
     wave = sum((F.coalesce(order > end, F.lit(True)).cast("int") for end in ends[:-1]), F.lit(0))

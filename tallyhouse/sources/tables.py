@@ -1,6 +1,6 @@
 """The warehouse's tables: their columns, keys, defaults and constraints."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -37,9 +37,13 @@ class Table:
 
     def month_key(self) -> Column:
         """A row's month as a number like 202509, or ``UNDATED``."""
-        if self.dated_by is None:
-            return F.lit(UNDATED)
-        return F.expr(f"coalesce(year({self.dated_by}) * 100 + month({self.dated_by}), {UNDATED})")
+        return F.expr(self._month_key)
+
+    def in_months(self, months: Collection[int]) -> Column:
+        """Whether a row falls in one of the months."""
+        return F.expr(
+            f"{self._month_key} IN ({', '.join(map(str, months))})" if months else "false"
+        )
 
     def months_in(self, rows: DataFrame) -> set[int]:
         """The months that rows meant for this table fall in."""
@@ -51,6 +55,11 @@ class Table:
         filled = rows.withColumns({name: F.lit(self.defaults.get(name)) for name in absent})
         return shaped(filled, self.columns)
 
+    @property
+    def _month_key(self) -> str:
+        day = self.dated_by or "NULL"
+        return f"coalesce(year({day}) * 100 + month({day}), {UNDATED})"
+
 
 PROFILES = Table(
     name="bank_profiles",
@@ -87,9 +96,12 @@ BANK_DAYS = Table(
     columns="""
         id bigint, bank_id string, transaction_date date, total_volume decimal(25,2),
         transaction_count bigint, avg_transaction_value decimal(15,2),
-        std_transaction_value decimal(15,2), unique_customers bigint,
-        transaction_type_breakdown string, processed_at timestamp, data_quality_score decimal(5,2),
-        file_date date, created_at timestamp, updated_at timestamp""",
+        std_transaction_value decimal(15,2), median_transaction_value decimal(15,2),
+        min_transaction_value decimal(15,2), max_transaction_value decimal(15,2),
+        unique_customers bigint, unique_transaction_ids bigint, transaction_type_breakdown string,
+        avg_transactions_per_customer decimal(15,2), avg_value_per_customer decimal(25,2),
+        processed_at timestamp, data_quality_score decimal(5,2), file_date date,
+        created_at timestamp, updated_at timestamp""",
     key=("transaction_date", "bank_id"),
     dated_by="transaction_date",
     required=("bank_id", "transaction_date", "total_volume", "transaction_count"),

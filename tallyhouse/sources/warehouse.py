@@ -87,6 +87,8 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, root)
         self._versions = Folder(spark, self.root / "versions")
+        files = (name for name in self._versions.names() if name.endswith(".json"))
+        self.version = max((int(name.removesuffix(".json")) for name in files), default=0)
         self.refresh()
 
     def refresh(self) -> None:
@@ -122,13 +124,12 @@ class Warehouse:
         if months is None:
             return self._scan(table, folders)
         rows = self._scan(table, [folder for folder in folders if _month_of(folder) in months])
-        return rows.where(table.month_key().isin(*months))
+        return rows.where(table.in_months(months))
 
     def read_days(self, table: Table, days: Collection[date]) -> DataFrame:
         """A table's rows of just these days."""
-        if not days:
-            return empty_frame(self.spark, table.columns)
-        return self.read(table, Period(min(days), max(days))).where(is_one_of(table.dated_by, days))
+        months = self.read_months(table, set(map(month_key, days)))
+        return months.where(is_one_of(table.dated_by, days))
 
     def commit(self, *changes: Change) -> None:
         """Apply changes to different tables as one step.
@@ -172,7 +173,7 @@ class Warehouse:
         if contents.adopted:
             adopted = reader.parquet(contents.adopted)
             if contents.replaced_months:
-                adopted = adopted.where(~table.month_key().isin(contents.replaced_months))
+                adopted = adopted.where(~table.in_months(contents.replaced_months))
             parts.append(adopted)
         return union_all(parts) if parts else empty_frame(self.spark, table.columns)
 
@@ -209,24 +210,30 @@ class Warehouse:
                 self._publish(version + 1, wanted | tables, marks)
 
     def _latest(self) -> tuple[int, dict[str, _Contents], dict[str, int | str]]:
-        names = [name for name in self._versions.names() if name.endswith(".json")]
-        if not names:
+        version = self.version
+        while self._versions.has(_version_file(version + 1)):
+            version += 1
+        if version == 0:
             return 0, {}, {}
-        saved = json.loads(self._versions.read_text(names[-1]))
+        saved = json.loads(self._versions.read_text(_version_file(version)))
         tables = {name: _Contents(**contents) for name, contents in saved["tables"].items()}
-        return saved["version"], tables, saved["marks"]
+        return version, tables, saved["marks"]
 
     def _publish(
         self, version: int, tables: dict[str, _Contents], marks: dict[str, int | str]
     ) -> None:
         listing = {name: asdict(contents) for name, contents in tables.items()}
-        text = json.dumps({"version": version, "tables": listing, "marks": marks}, indent=1)
+        text = json.dumps({"tables": listing, "marks": marks}, indent=1)
         try:
-            self._versions.write_text(f"{version:010d}.json", text)
+            self._versions.write_text(_version_file(version), text)
         except FileExistsError as error:
             raise ConcurrentChangeError(f"another job has written version {version}") from error
         self.version, self._tables, self.marks = version, tables, marks
 
 
+def _version_file(version: int) -> str:
+    return f"{version:010d}.json"
+
+
 def _month_of(folder: str) -> int:
     return int(folder.rpartition("=")[2])

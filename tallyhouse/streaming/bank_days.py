@@ -4,7 +4,7 @@ A late bank-day changes results that were already stored. Each job keeps the ban
 and recomputes only the dates that a batch can reach.
 """
 
-from datetime import timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +30,8 @@ VOLUME_ALERTS = Table(
     name="volume_alerts",
     columns="""
         transaction_date date, bank_id string, anomaly_severity string, actual_value decimal(25,2),
-        expected_range_min decimal(25,2), expected_range_max decimal(25,2), z_score decimal(20,4)""",
+        expected_range_min decimal(25,2), expected_range_max decimal(25,2),
+        z_score decimal(20,4)""",
     **_BY_BANK_DAY,
 )
 LEADERBOARD = Table(
@@ -54,9 +55,7 @@ def keep_volume_alerts(
     """
 
     def changes_for(batch: DataFrame) -> list[Change]:
-        arrived = Period.spanned_by(batch)
-        if arrived is None:
-            return []
+        arrived = days_in(batch)
         reach = batch.groupBy(F.expr("bank_id AS bank")).agg(
             F.expr("min(transaction_date) AS first_day"),
             F.expr(f"date_add(max(transaction_date), {BASELINE_DAYS}) AS last_day"),
@@ -65,10 +64,10 @@ def keep_volume_alerts(
         needed = F.expr(
             f"bank_id = bank AND transaction_date BETWEEN first_day - {BASELINE_DAYS} AND last_day"
         )
-        seen = warehouse.read(TESTED_VOLUMES, arrived.widened(BASELINE_DAYS, BASELINE_DAYS))
+        seen = warehouse.read_days(TESTED_VOLUMES, _around(arrived, BASELINE_DAYS, BASELINE_DAYS))
         history = union_all([seen, batch]).join(reach, needed, "left_semi")
         revised = volume_anomalies(history).join(reach, affected, "left_semi")
-        months = arrived.widened(after=BASELINE_DAYS).month_keys()
+        months = set(map(month_key, _around(arrived, 0, BASELINE_DAYS)))
         unaffected = warehouse.read_months(VOLUME_ALERTS, months).join(reach, affected, "left_anti")
         alerts = Replace(VOLUME_ALERTS, union_all([unaffected, revised]), months)
         return [Append(TESTED_VOLUMES, batch), alerts]
@@ -87,12 +86,8 @@ def keep_leaderboard(
 
     def changes_for(batch: DataFrame) -> list[Change]:
         arrived = days_in(batch)
-        if not arrived:
-            return []
-        affected = {day + timedelta(n) for day in arrived for n in range(days + 1)}
-        needed = {day - timedelta(n) for day in affected for n in range(days + 1)}
-        seen = warehouse.read(RANKED_VOLUMES, Period(min(needed), max(needed)))
-        rows = union_all([seen.where(is_one_of("transaction_date", needed)), batch])
+        affected = _around(arrived, 0, days)
+        rows = union_all([warehouse.read_days(RANKED_VOLUMES, _around(arrived, days, days)), batch])
         is_affected = is_one_of("as_of_date", affected)
         dates = rows.selectExpr("transaction_date AS as_of_date").where(is_affected).distinct()
         revised = reports.daily_leaderboards(rows, dates, days, places)
@@ -102,3 +97,7 @@ def keep_leaderboard(
         return [Append(RANKED_VOLUMES, batch), board]
 
     return runner.start("leaderboard", bank_days, warehouse, changes_for, every)
+
+
+def _around(days: set[date], before: int, after: int) -> set[date]:
+    return {near for day in days for near in Period.day(day).widened(before, after).days()}

@@ -136,7 +136,9 @@ def keep_live_totals(
                 *_merged("max", "max_transaction_value", "last_file_date"),
             )
             .withColumn("total_volume", F.bround("exact_volume", 2))
-            .withColumn("avg_transaction_value", quotient("exact_volume", "transaction_count", HALF_EVEN))
+            .withColumn(
+                "avg_transaction_value", quotient("exact_volume", "transaction_count", HALF_EVEN)
+            )
         )
         return [Replace(LIVE_BANK_DAYS, totals, months), Append(SEEN_CUSTOMERS, newcomers), undated]
 

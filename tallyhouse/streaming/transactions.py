@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.frames import union_all
 from tallyhouse.functions.calendar import utc_day, utc_now
-from tallyhouse.functions.moments import MOMENT_COLUMNS, Moments
+from tallyhouse.functions.moments import Moments
 from tallyhouse.operators import cleaning
 from tallyhouse.operators.merging import absent_rows
 from tallyhouse.operators.ordering import with_totals_before
 from tallyhouse.periods import days_in
+from tallyhouse.settings import REQUIRED_COLUMNS
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Append, Change, Replace, Warehouse
@@ -47,6 +49,8 @@ AMOUNT_ALERTS = Table(
 
 TABLES = (CLEAN_TRANSACTIONS, REJECTED_TRANSACTIONS, AMOUNT_HISTORY, AMOUNT_ALERTS)
 
+_AMOUNTS = Moments("amount", sample=True)
+
 
 def keep_clean_table(
     raw: DataFrame,
@@ -57,7 +61,7 @@ def keep_clean_table(
     """Append the first copy of each sound transaction to one table, and unsound rows to another.
 
     A repeat must be caught however late it comes, which rules out state that a watermark expires.
-    The clean table is the memory instead. Copies share their date, so only the batch's days are read.
+    The clean table is the memory instead. Copies share a date, so only the batch's days are read.
     """
 
     def changes_for(batch: DataFrame) -> list[Change]:
@@ -66,7 +70,9 @@ def keep_clean_table(
         seen = warehouse.read_days(CLEAN_TRANSACTIONS, days)
         new = absent_rows(cleaning.distinct_transactions(batch, now), seen, cleaning.DUPLICATE_KEY)
         return [
-            Append(CLEAN_TRANSACTIONS, new.withColumn("transaction_day", utc_day("transaction_date"))),
+            Append(
+                CLEAN_TRANSACTIONS, new.withColumn("transaction_day", utc_day("transaction_date"))
+            ),
             Append(REJECTED_TRANSACTIONS, cleaning.unsound_rows(batch, now)),
         ]
 
@@ -85,37 +91,26 @@ def raise_amount_alerts(
 
     A bank's history is three exact sums, so neither batch boundaries nor restarts change an alert.
     """
-    moments = Moments("amount", sample=True)
 
     def changes_for(batch: DataFrame) -> list[Change]:
         # Range partitions cut a large bank's rows into stretches that are summed side by side.
-        stretches = batch.repartitionByRange("ingest_seq").withColumn("stretch", F.spark_partition_id())
-        arrivals = materialize(
-            cleaning.clean(stretches, clock()).select(
-                "ingest_seq", "bank_id", "customer_id", "amount", "stretch"
-            )
-        )
-        history = warehouse.read(AMOUNT_HISTORY)
-        earlier = history.selectExpr("bank_id", *(f"{c} AS earlier_{c}" for c in MOMENT_COLUMNS))
-        alerts = (
-            with_totals_before(arrivals, ["bank_id"], "ingest_seq", F.col("stretch"), moments.terms())
-            .join(earlier, "bank_id", "left")
-            .withColumns({c: F.expr(f"{c} + coalesce(earlier_{c}, 0)") for c in MOMENT_COLUMNS})
-            .where(F.expr(f"n >= {min_history}") & moments.beyond(threshold))
-            .withColumns(
-                {
-                    "history_count": F.col("n"),
-                    "history_mean": moments.mean(),
-                    "history_std": moments.deviation(),
-                    "z_score": moments.z_score(),
-                }
-            )
-        )
-        updated = (
-            history.unionByName(arrivals.withColumns(moments.terms()).select(*history.columns))
-            .groupBy("bank_id")
-            .agg(*(F.sum(name).alias(name) for name in MOMENT_COLUMNS))
-        )
-        return [Append(AMOUNT_ALERTS, alerts), Replace(AMOUNT_HISTORY, updated)]
+        in_order = batch.select("ingest_seq", *REQUIRED_COLUMNS).repartitionByRange("ingest_seq")
+        cleaned = cleaning.clean(in_order.withColumn("stretch", F.spark_partition_id()), clock())
+        arrivals = materialize(cleaned.drop("transaction_id", "transaction_date"))
+        history = warehouse.read(AMOUNT_HISTORY).withColumn("stretch", F.lit(-1))
+        rows = union_all([history, arrivals])
+        terms = {name: F.coalesce(name, term) for name, term in _AMOUNTS.terms().items()}
+        judged = with_totals_before(rows, ["bank_id"], "ingest_seq", F.col("stretch"), terms)
+        alerts = judged.where(F.expr(f"n >= {min_history}") & _AMOUNTS.beyond(threshold))
+        figures = {
+            "history_count": F.col("n"),
+            "history_mean": _AMOUNTS.mean(),
+            "history_std": _AMOUNTS.deviation(),
+            "z_score": _AMOUNTS.z_score(),
+        }
+        updated = rows.groupBy("bank_id").agg(*(F.sum(t).alias(name) for name, t in terms.items()))
+        return [
+            Append(AMOUNT_ALERTS, alerts.withColumns(figures)), Replace(AMOUNT_HISTORY, updated)
+        ]
 
     return runner.start("amount_alerts", raw, warehouse, changes_for, every)

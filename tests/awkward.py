@@ -22,8 +22,23 @@ ODD_AMOUNTS = [
     *("+7", "7.", ".5", "1.25e3", "125E-2", " 10.00\n", "010", "10", "10.000"),
 ]
 ODD_DATES = [
-    *(None, "", "soon", "2025-02-29", "2025-09-31", "2025-09-01 24:00:00", "0000-01-01", "2025-9-1"),
-    *("2025-09-01 12:00", "2025-09-01T12:00:00Z", "2025-09-30 23:59:59", "2025-10-01", "2024-02-29"),
+    *(
+        None,
+        "",
+        "soon",
+        "2025-02-29",
+        "2025-09-31",
+        "2025-09-01 24:00:00",
+        "0000-01-01",
+        "2025-9-1",
+    ),
+    *(
+        "2025-09-01 12:00",
+        "2025-09-01T12:00:00Z",
+        "2025-09-30 23:59:59",
+        "2025-10-01",
+        "2024-02-29",
+    ),
     *("1969-12-31 23:59:59", "1970-01-01", "\u00a02025-09-25 ", "2025-09-25T00:00:00"),
 ]
 TYPES = ["TRANSFER", "DEPOSIT", "WITHDRAWAL", "PAYMENT"]
@@ -114,7 +129,9 @@ def _feed(dice):
 
 
 def _uploads(dice):
-    texts = ["", "\n\r\n", "amount", 'transaction_id,bank_id,customer_id,amount,transaction_date\n""']
+    texts = [
+        "", "\n\r\n", "amount", 'transaction_id,bank_id,customer_id,amount,transaction_date\n""'
+    ]
     for _ in range(25):
         names = list(_transactions(dice, 1)[0])
         dice.shuffle(names)
@@ -209,14 +226,18 @@ def _anomalies(dice, bank_days):
         {
             "bank_id": day["bank_id"],
             "transaction_date": day["transaction_date"],
-            "anomaly_type": dice.mostly("statistical_outlier", ["data_quality_issue", "other"], 0.2),
+            "anomaly_type": dice.mostly(
+                "statistical_outlier", ["data_quality_issue", "other"], 0.2
+            ),
             "anomaly_severity": dice.choice([None, "MEDIUM", "HIGH"]),
             "actual_value": dice.choice([None, dice.money(99)]),
             "z_score": dice.choice([None, dice.money(9)]),
             "anomaly_description": dice.choice([None, "first", "second"]),
             "is_investigated": dice.choice([None, True, False]),
             "investigation_notes": dice.choice([None, "called\nthe bank"]),
-            "resolved_at": dice.choice([None, MOMENTS[2] + timedelta(seconds=dice.uniform(0, 9e4))]),
+            "resolved_at": dice.choice(
+                [None, MOMENTS[2] + timedelta(seconds=dice.uniform(0, 9e4))]
+            ),
             "detected_at": dice.choice([None, *MOMENTS]),
             "is_false_positive": dice.choice([None, True, False]),
         }

@@ -3,6 +3,7 @@
 import math
 import os
 from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -10,6 +11,7 @@ from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -104,6 +106,19 @@ def volume_series(
     return small_frame(spark, rows, COLUMNS["daily_bank_aggregates"])
 
 
+def run_cases(
+    request: pytest.FixtureRequest, parameter: str, work: Callable
+) -> dict[object, Future]:
+    """Do the work of a module's selected test cases side by side; small jobs leave cores idle."""
+    cases = dict.fromkeys(
+        item.callspec.params[parameter]
+        for item in request.session.items
+        if item.module is request.module and request.fixturename in item.fixturenames
+    )
+    with ThreadPoolExecutor(4) as pool:
+        return {case: pool.submit(work, case) for case in cases}
+
+
 def land(landing: DatedFiles, day: date, *records: str) -> None:
     """Let a daily file with these CSV records arrive."""
     header = ",".join(schema_of(landing.columns).names)
@@ -124,17 +139,17 @@ def contents(warehouse: Warehouse, tables: Iterable[Table]) -> dict[str, list[tu
 
 def until_finished(warehouse: Warehouse, job: Callable[[], object]) -> int:
     """Rerun a job that is stopped just before, then just after, each commit. Count the stops."""
-    commit, stops = Warehouse.commit, []
+    commit, stops = warehouse.commit, []
 
-    def stopping_commit(self: Warehouse, *changes: Change) -> None:
+    def stopping_commit(*changes: Change) -> None:
         step = [change if isinstance(change, Mark) else change.table.name for change in changes]
         if stops.count(step) > 0:
-            commit(self, *changes)
+            commit(*changes)
         if stops.count(step) < 2:
             stops.append(step)
             raise InterruptedError("stopped by the test")
 
-    with patch.object(Warehouse, "commit", stopping_commit):
+    with patch.object(warehouse, "commit", stopping_commit):
         while True:
             try:
                 warehouse.refresh()

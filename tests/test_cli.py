@@ -29,7 +29,10 @@ def test_processing_a_csv_file(spark, run, tmp_path):
     header = "amount,transaction_id,bank_id,customer_id,transaction_date\n"
     (tmp_path / "in.csv").write_text(header + "5,T,B,C,2025-09-01\n" * 2 + "50,T,B,C,2025-09-01\n")
     options = "--now 2025-09-30 --max-amount 10 --no-remove-duplicates"
-    assert run(f"process @in.csv @out {options}")[0] == 0
+    assert run(f"process @in.csv @out --warehouse @house {options}")[0] == 0
+    assert "|5.00 " in run(
+        "sql @house", "SELECT min_transaction_value FROM daily_bank_aggregates"
+    )[1]
     report = current_edition(spark, f"{tmp_path}/out").read_text("data_quality_report.json")
     assert json.loads(report)["valid_records"] == 2
     assert run(f"rejects @in.csv @rejects {options}")[0] == 0

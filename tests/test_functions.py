@@ -93,9 +93,13 @@ def test_periods():
 @pytest.mark.parametrize("rounding", MODES)
 def test_quotients_are_rounded_only_once(spark, rounding):
     count = 1_000_000_000_000
-    totals = [Decimal(half) * count + cent for half in ("0.125", "0.135", "-0.125") for cent in (-1, 0, 1)]
+    totals = [
+        Decimal(half) * count + cent for half in ("0.125", "0.135", "-0.125") for cent in (-1, 0, 1)
+    ]
     expected = [rounded(Fraction(total) / count, rounding) for total in totals]
-    assert evaluate(spark, quotient("x", f"{count}L", rounding), totals, "decimal(35,2)") == expected
+    assert evaluate(
+        spark, quotient("x", f"{count}L", rounding), totals, "decimal(35,2)"
+    ) == expected
 
 
 def test_money_text(spark):

@@ -79,14 +79,18 @@ def test_failed_and_missing_files_are_reported_and_can_come_later(warehouse, lan
         ("LOADED", "FAIL", False),
     ]
     set_aside = warehouse.read(LOAD_HISTORY).where("status = 'FAILED'")
-    assert rows_of(set_aside, "file_date", "reason") == [(first, "unreadable date on 1 kept row(s)")]
+    assert rows_of(set_aside, "file_date", "reason") == [
+        (first, "unreadable date on 1 kept row(s)")
+    ]
     land(landing, second, f"T1,B1,C1,,5,{second},")
     outcomes = daily_load.backfill(warehouse, landing, Period(second, third), NOW)
     assert [outcome.status for outcome in outcomes] == ["LOADED", "LOADED_EARLIER"]
 
 
 def test_a_file_with_other_columns_is_not_misread(warehouse, landing):
-    header = "bank_id,transaction_id,customer_id,transaction_type,amount,transaction_date,created_at"
+    header = (
+        "bank_id,transaction_id,customer_id,transaction_type,amount,transaction_date,created_at"
+    )
     landing.folder.write_text(landing.name(DAY), f"{header}\nB1,T1,C1,,5,{DAY},")
     with pytest.raises(Exception, match="header does not conform"):
         daily_load.load_day(warehouse, landing, DAY, NOW)

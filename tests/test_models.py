@@ -10,13 +10,29 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.models import behaviour, imputation, masking, seasonality, segments, triage, trimming
+from tallyhouse.models import (
+    behaviour,
+    imputation,
+    masking,
+    seasonality,
+    segments,
+    triage,
+    trimming,
+)
 from tallyhouse.models.forecast import forecast_volumes
 from tallyhouse.operators import cleaning
 from tallyhouse.periods import Period
 from tallyhouse.queries import models
 from tallyhouse.queries.snapshot import TODAY, Snapshot
-from tests.support import NOW, assert_same_rows, data_folder, raw_rows, rows_of, values_of, volume_series
+from tests.support import (
+    NOW,
+    assert_same_rows,
+    data_folder,
+    raw_rows,
+    rows_of,
+    values_of,
+    volume_series,
+)
 
 
 @pytest.fixture(scope="module")
@@ -97,7 +113,9 @@ def assert_sums_agree(bank_days, fit):
 
 
 def test_seasonal_fit_reproduces_all_sums(spark, snapshot):
-    assert_sums_agree(Snapshot(spark, snapshot).bank_days(), models.seasonal_factor_fit(spark, snapshot))
+    assert_sums_agree(
+        Snapshot(spark, snapshot).bank_days(), models.seasonal_factor_fit(spark, snapshot)
+    )
 
 
 def test_seasonal_fit_of_banks_that_share_no_day(spark):
@@ -125,7 +143,9 @@ def test_forecast_beats_the_plain_mean_in_earlier_months_too(ordinary, month):
 
 def test_forecast_is_usable_and_blind_to_the_future(spark, snapshot):
     bank_days, start = Snapshot(spark, snapshot).bank_days(), date(2025, 9, 1)
-    wanted = bank_days.where(F.col("transaction_date") >= start).select("bank_id", "transaction_date")
+    wanted = bank_days.where(F.col("transaction_date") >= start).select(
+        "bank_id", "transaction_date"
+    )
     inflated = F.expr(f"total_volume * IF(transaction_date >= '{start}', 9, 1)")
     changed = bank_days.withColumn("total_volume", inflated).repartition(5)
     forecast = rows_of(forecast_volumes(bank_days, wanted, start))
@@ -145,9 +165,15 @@ def test_triage_ranks_false_positives_higher(spark, scale, least_area):
 def test_triage_scores_repeat_and_ignore_the_review(spark, snapshot):
     tables = Snapshot(spark, snapshot)
     alerts, profiles = tables.anomalies(), tables.profiles()
-    unreviewed = alerts.drop("is_investigated", "investigation_notes", "resolved_at", "is_false_positive")
+    unreviewed = alerts.drop(
+        "is_investigated", "investigation_notes", "resolved_at", "is_false_positive"
+    )
     first, second = (
-        rows_of(triage.train_triage(alerts, profiles).score(rows, profiles), "id", "false_positive_probability")
+        rows_of(
+            triage.train_triage(alerts, profiles).score(rows, profiles),
+            "id",
+            "false_positive_probability",
+        )
         for rows in (alerts, unreviewed)
     )
     assert first == second
@@ -235,6 +261,9 @@ def test_inflated_amounts_at_night_are_flagged(ordinary):
     model = behaviour.learn_behaviour(transactions.where(is_earlier)).calibrated(later)
     # Made-up fraud: each customer's real amounts, fifty times over, at three in the morning.
     fraud = later.withColumns(
-        {"amount": F.col("amount") * 50, "transaction_date": F.expr("TIMESTAMP '2025-09-20 03:00:00Z'")}
+        {
+            "amount": F.col("amount") * 50,
+            "transaction_date": F.expr("TIMESTAMP '2025-09-20 03:00:00Z'"),
+        }
     )
     assert model.score(fraud).selectExpr("avg(int(is_anomaly))").first()[0] > 0.5

@@ -65,7 +65,9 @@ def test_settings(spark, tmp_path, settings, valid, volume):
     raw = raw_rows(spark, *TEN_USUAL_AND_ONE_HUGE, {"customer_id": "C0"}, {"amount": "0.125"})
     settings = ProcessingSettings(**settings)
     result = processing.process_batch(raw, str(tmp_path), NOW, settings)
-    assert rows_of(result.bank_days, "transaction_count", "total_volume") == [(valid, Decimal(volume))]
+    assert rows_of(result.bank_days, "transaction_count", "total_volume") == [
+        (valid, Decimal(volume))
+    ]
     assert result.report["valid_records"] == valid
     assert quality.rejected_rows(raw, NOW, settings).count() == 13 - valid
 

@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyhouse.operators import lookup
 from tallyhouse.queries import anomalies, customers, dashboard, processing, reports
 from tallyhouse.queries.catalog import QUERIES
-from tests.support import assert_matches_sql, data_folder
+from tests.support import assert_matches_sql, data_folder, values_of
 from tests.test_queries_against_sql import CROSS_CHECKS
 
 READ_ONLY = [
@@ -63,9 +65,30 @@ def test_outliers_need_neither_a_window_nor_the_descriptions(plan_of):
     assert steps(plan, "Window") == 0 and "description" not in plan
 
 
+def test_a_lookup_table_that_is_too_large_is_broadcast_only_in_part(spark, awkward, monkeypatch):
+    monkeypatch.setattr(lookup, "BROADCAST_ROWS", 2)
+    for query in (processing.process_transactions, processing.bank_quality_scorecard):
+        assert_matches_sql(query(spark, awkward).toArrow(), CROSS_CHECKS[query], awkward)
+
+
+def test_a_hot_key_is_not_shuffled_into_one_task(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(lookup, "BROADCAST_ROWS", 5)
+    rows = spark.range(0, 9000, 1, 8).selectExpr("IF(id % 3 = 0, 500, id % 1000) AS bank")
+    joined = lookup.Lookup(rows.groupBy("bank").count(), ["bank"], weight="count").attach(rows)
+    tasks = values_of(joined.groupBy(F.spark_partition_id()).agg(F.count("count").alias("n")), "n")
+    assert sum(tasks) == 9000 and max(tasks) < 1500
+
+
 @pytest.mark.parametrize(
     "name",
-    ["process_transactions", "daily_etl", "database_load", "stream_quality_monitor", "kpi_measures"],
+    [
+        "process_transactions",
+        "daily_etl",
+        "database_load",
+        "stream_quality_monitor",
+        "kpi_measures",
+    ],
 )
 def test_results_do_not_depend_on_session_settings(spark, awkward, configure, name):
     configure(

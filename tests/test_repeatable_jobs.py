@@ -9,7 +9,7 @@ from tallyhouse.periods import Period
 from tallyhouse.plans import closing, daily_load, maintenance
 from tallyhouse.queries.snapshot import NOW, THIS_MONTH, TODAY, Snapshot, all_file_dates
 from tallyhouse.sources.tables import BANK_DAYS, CORE_TABLES, LOAD_TABLES, QUALITY_LOG
-from tests.support import contents, until_finished
+from tests.support import contents, run_cases, until_finished
 
 TABLES = (*CORE_TABLES, *LOAD_TABLES)
 
@@ -62,6 +62,17 @@ def landing(tables):
     return tables.landing()
 
 
+@pytest.fixture(scope="module")
+def runs(request, tables, landing):
+    def run_both_ways(job):
+        undisturbed, disturbed = tables.warehouse(), tables.warehouse()
+        job(undisturbed, tables, landing)
+        stops = until_finished(disturbed, partial(job, disturbed, tables, landing))
+        return stops, contents(disturbed, TABLES), contents(undisturbed, TABLES)
+
+    return run_cases(request, "job", run_both_ways)
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -76,12 +87,10 @@ def landing(tables):
         tidy_up,
     ],
 )
-def test_stops_and_reruns_change_nothing(tables, landing, job):
-    undisturbed, disturbed = tables.warehouse(), tables.warehouse()
-    job(undisturbed, tables, landing)
-    stops = until_finished(disturbed, partial(job, disturbed, tables, landing))
+def test_stops_and_reruns_change_nothing(runs, job):
+    stops, disturbed, undisturbed = runs[job].result()
     assert stops >= 2
-    assert contents(disturbed, TABLES) == contents(undisturbed, TABLES)
+    assert disturbed == undisturbed
 
 
 def test_a_backfill_equals_the_daily_job_date_by_date(tables, landing):

@@ -51,7 +51,12 @@ def test_daily_estimates(spark, snapshot, transactions):
 def test_customer_rollup(spark, snapshot, transactions):
     def levels(bank, day):
         month = day.replace(day=1)
-        return [("bank_month", bank, month), ("bank", bank, None), ("month", None, month), ("all", None, None)]
+        return [
+            ("bank_month", bank, month),
+            ("bank", bank, None),
+            ("month", None, month),
+            ("all", None, None),
+        ]
 
     groups = grouped(transactions, levels)
     result = customers.approx_customer_rollup(spark, snapshot).collect()
@@ -109,6 +114,8 @@ def test_stored_sketches_merge_across_loads_and_ignore_a_retry(spark, warehouse)
     for _ in range(2):
         customer_counts.add_transactions(warehouse, visits(50_000, 150_000), "second")
     counts = customer_counts.count_customers(warehouse).where("level = 'all'")
-    assert rows_of(counts, "transaction_count", "approx_customers") == [(200_000, close_count(150_000))]
+    assert rows_of(counts, "transaction_count", "approx_customers") == [
+        (200_000, close_count(150_000))
+    ]
     (stored,) = warehouse.read(customer_counts.CUSTOMER_SKETCHES).collect()
     assert len(stored.customers) < 9000

@@ -1,6 +1,7 @@
 """Streaming results don't depend on batch boundaries, stops or restarts."""
 
 from datetime import date, timedelta
+from unittest.mock import patch
 
 import pytest
 
@@ -14,6 +15,7 @@ from tests.support import (
     land,
     raw_rows,
     rows_of,
+    run_cases,
     until_finished,
     values_of,
     volume_series,
@@ -24,21 +26,24 @@ DAY = date(2025, 10, 1)
 STREAMS = [query for query in CROSS_CHECKS if query.__module__ == streams.__name__]
 
 
-@pytest.mark.parametrize("query", STREAMS, ids=lambda query: query.__name__)
-def test_other_batches_and_stops_around_every_commit(spark, awkward, monkeypatch, query):
-    start, stops = runner.start, []
+@pytest.fixture(scope="module")
+def disturbed_results(request, spark, awkward):
+    start = runner.start
 
     def start_with_stops(name, stream, warehouse, *rest):
         def run():
             start(name, stream, warehouse, *rest).awaitTermination()
 
-        stops.append(until_finished(warehouse, run))
+        assert until_finished(warehouse, run) >= 2
         return start(name, stream, warehouse, *rest)
 
-    monkeypatch.setattr(runner, "start", start_with_stops)
-    monkeypatch.setattr(snapshots, "WAVES", 3)
-    assert_matches_sql(query(spark, awkward).toArrow(), CROSS_CHECKS[query], awkward)
-    assert len(stops) == 3 and min(stops) >= 2
+    with patch.object(runner, "start", start_with_stops), patch.object(snapshots, "WAVES", 3):
+        return run_cases(request, "query", lambda query: query(spark, awkward).toArrow())
+
+
+@pytest.mark.parametrize("query", STREAMS, ids=lambda query: query.__name__)
+def test_other_batches_and_stops_around_every_commit(disturbed_results, awkward, query):
+    assert_matches_sql(disturbed_results[query].result(), CROSS_CHECKS[query], awkward)
 
 
 @pytest.fixture
@@ -82,13 +87,17 @@ def test_a_closed_day_never_changes(spark, warehouse, tmp_path):
     assert values_of(warehouse.read(feed.TOO_LATE_RECORDS), "amount") == ["4", "8"]
 
 
-def test_running_streams_share_a_warehouse_and_pick_up_new_files(spark, warehouse, tmp_path, caplog):
+def test_running_streams_share_a_warehouse_and_pick_up_new_files(
+    spark, warehouse, tmp_path, caplog
+):
     landing = landing_files(spark, str(tmp_path / "landing"))
     jobs = (feed.keep_live_totals, feed.monitor_quality)
     running = [job(landing.watch(), warehouse, every="1 second") for job in jobs]
     try:
         for delay in (0, 1):
-            land(landing, DAY + timedelta(delay), f"T,B1,C1,,5,{DAY},", "T,B1,C1,,5,soon,", ",,,,,,")
+            land(
+                landing, DAY + timedelta(delay), f"T,B1,C1,,5,{DAY},", "T,B1,C1,,5,soon,", ",,,,,,"
+            )
             for query in running:
                 query.processAllAvailable()
     finally:

@@ -41,7 +41,9 @@ def test_validation_matches_the_csv_module(spark, snapshot):
     for upload_id, name, header, records in parsed_files(spark, snapshot):
         missing = ",".join(column for column in REQUIRED_COLUMNS if column not in header)
         ragged = sum(len(record) != len(header) for record in records)
-        expected.append((upload_id, name, missing, len(records), ragged, bool(records) and not missing))
+        expected.append(
+            (upload_id, name, missing, len(records), ragged, bool(records) and not missing)
+        )
     assert_same_rows(rows_of(processing.validate_upload_schemas(spark, snapshot)), expected)
 
 
