@@ -47,8 +47,8 @@ STREAMS = {
 }
 
 
-class LoadFailedError(RuntimeError):
-    """A daily file is missing or broken, or its date failed the post-load check."""
+class CommandError(RuntimeError):
+    """A problem with the input or the options, which needs no traceback."""
 
 
 def month(text: str) -> Period:
@@ -109,7 +109,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logger.setLevel(logging.INFO)
     try:
         args.run(build_session(), args)
-    except (LoadFailedError, processing.InvalidBatchError) as error:
+    except (CommandError, processing.InvalidBatchError) as error:
         logger.error("%s", error)
         return 1
     return 0
@@ -198,50 +198,50 @@ def merge_late(spark: SparkSession, args: Namespace) -> None:
 @command("warehouse", "date", "--until", "--now")
 def detect(spark: SparkSession, args: Namespace) -> None:
     """Raise alerts on the unusual volumes of one or more dates."""
-    closing.detect_anomalies(Warehouse(spark, args.warehouse), _dates(args), args.now)
+    closing.detect_anomalies(_existing(spark, args), _dates(args), args.now)
 
 
 @command("warehouse", "month")
 def summarize(spark: SparkSession, args: Namespace) -> None:
     """Recompute one month of the summary table."""
-    closing.refresh_summary(Warehouse(spark, args.warehouse), args.month)
+    closing.refresh_summary(_existing(spark, args), args.month)
 
 
 @command("warehouse", "month", "--until-month", "--now")
 def close(spark: SparkSession, args: Namespace) -> None:
     """Raise the alerts of whole months and then sum them up."""
     months = Period(args.month.first, (args.until_month or args.month).last)
-    closing.close_months(Warehouse(spark, args.warehouse), months, args.now)
+    closing.close_months(_existing(spark, args), months, args.now)
 
 
 @command("warehouse", "input")
 def update_profiles(spark: SparkSession, args: Namespace) -> None:
     """Apply a Parquet table of submissions to the bank profiles."""
-    maintenance.update_profiles(Warehouse(spark, args.warehouse), spark.read.parquet(args.input))
+    maintenance.update_profiles(_existing(spark, args), spark.read.parquet(args.input))
 
 
 @command("warehouse")
 def remove_closed_banks(spark: SparkSession, args: Namespace) -> None:
     """Remove inactive banks with their alerts and monthly rows."""
-    maintenance.remove_closed_banks(Warehouse(spark, args.warehouse))
+    maintenance.remove_closed_banks(_existing(spark, args))
 
 
 @command("warehouse")
 def compact_anomalies(spark: SparkSession, args: Namespace) -> None:
     """Collapse repeated alerts."""
-    maintenance.compact_anomalies(Warehouse(spark, args.warehouse))
+    maintenance.compact_anomalies(_existing(spark, args))
 
 
 @command("warehouse", "table")
 def merge_small_files(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a table into few large files."""
-    maintenance.merge_small_files(Warehouse(spark, args.warehouse), TABLES[args.table])
+    maintenance.merge_small_files(_existing(spark, args), TABLES[args.table])
 
 
 @command("warehouse")
 def unused_folders(spark: SparkSession, args: Namespace) -> None:
     """List the data folders that the current version no longer reads."""
-    for folder in Warehouse(spark, args.warehouse).unused_folders():
+    for folder in _existing(spark, args).unused_folders():
         print(folder)
 
 
@@ -250,14 +250,14 @@ def reports(spark: SparkSession, args: Namespace) -> None:
     """Publish the seven analytics reports."""
     today = as_utc(args.now).date()
     period = args.month or Period.day(today).whole_months()
-    stored = Warehouse(spark, args.warehouse).read(BANK_DAYS)
+    stored = _existing(spark, args).read(BANK_DAYS)
     publishing.publish_reports(stored, args.output, today, period).show(truncate=False)
 
 
 @command("warehouse", "input", "output", "--now")
 def dashboard(spark: SparkSession, args: Namespace) -> None:
     """Export the dashboard's datasets; retention is measured from the raw transactions given."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _existing(spark, args)
     cleaned = cleaning.clean(_read(spark, args), args.now)
     stored, profiles = warehouse.read(BANK_DAYS), warehouse.read(PROFILES)
     datasets = publishing.dashboard_datasets(stored, profiles, cleaned)
@@ -285,7 +285,7 @@ def watch(spark: SparkSession, args: Namespace) -> None:
 @command("warehouse", "statement", "--rows", "--now")
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Show the result of a SQL query over the warehouse."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _existing(spark, args)
     for name, table in TABLES.items():
         warehouse.read(table).createOrReplaceTempView(name)
     maintenance.define_views(warehouse, args.now)
@@ -305,7 +305,18 @@ def _read(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _settings(args: Namespace) -> ProcessingSettings:
     given = {field.name: vars(args).get(field.name) for field in fields(ProcessingSettings)}
-    return ProcessingSettings(**{name: value for name, value in given.items() if value is not None})
+    try:
+        return ProcessingSettings(**{name: v for name, v in given.items() if v is not None})
+    except ValueError as error:
+        raise CommandError(error) from error
+
+
+def _existing(spark: SparkSession, args: Namespace) -> Warehouse:
+    """Refuses a mistyped folder, which would otherwise pass for an empty warehouse."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if not warehouse.table_names():
+        raise CommandError(f"there is no warehouse in {args.warehouse}")
+    return warehouse
 
 
 def _places(spark: SparkSession, args: Namespace) -> tuple[Warehouse, DatedFiles]:
@@ -319,4 +330,4 @@ def _dates(args: Namespace) -> Period:
 
 def _require_ok(outcomes: Iterable[daily_load.FileOutcome]) -> None:
     if failed := [str(outcome.file_date) for outcome in outcomes if not outcome.ok]:
-        raise LoadFailedError(f"these dates need attention: {', '.join(failed)}")
+        raise CommandError(f"these dates need attention: {', '.join(failed)}")

@@ -12,9 +12,9 @@ from tallyhouse.frames import schema_of
 from tallyhouse.operators import cleaning
 from tallyhouse.operators.constraints import registered
 from tallyhouse.periods import ALL_TIME, Period
-from tallyhouse.sources import replay
 from tallyhouse.sources.csv_files import FEED_COLUMNS, DatedFiles, landing_files
 from tallyhouse.sources.files import Folder
+from tallyhouse.sources.replay import replay_in_order
 from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.sources.tables import CORE_TABLES, PROFILES, QUALITY_LOG
 from tallyhouse.sources.warehouse import Warehouse
@@ -126,7 +126,7 @@ class Snapshot:
         """Run a streaming job as the daily files land, and return the warehouse it leaves."""
         warehouse = self.warehouse()
         landing = landing_files(self.spark, scratch_path(self.spark, "landing"))
-        for _ in replay.replay_daily_files(self.feed(), landing, WAVES):
+        for _ in landing.deliver(self.feed(), WAVES):
             job(landing.watch(), warehouse).awaitTermination()
         return warehouse
 
@@ -134,7 +134,7 @@ class Snapshot:
         """Run a streaming job as a table's rows arrive, and return the warehouse it leaves."""
         warehouse = self.warehouse()
         landing = Folder(self.spark, scratch_path(self.spark, "landing"))
-        for _ in replay.replay_in_order(self.table(name), F.expr(order), landing, WAVES):
+        for _ in replay_in_order(self.table(name), F.expr(order), landing, WAVES):
             job(
                 watch_parquet(self.spark, landing.path, COLUMNS[name]), warehouse
             ).awaitTermination()

@@ -4,16 +4,17 @@ Spark writes in parallel, so a written ``name.csv`` is a folder of parts, each w
 Every reader here takes a plain file and such a folder alike.
 """
 
+import math
 import re
-import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.frames import empty_frame, schema_of
-from tallyhouse.sources.files import Folder
+from tallyhouse.sources.files import Folder, staging_area
 
 # Quotes are escaped by doubling them, and white space belongs to the value.
 _DIALECT = {
@@ -77,25 +78,21 @@ class DatedFiles:
         reader = reader.options(**_read_options(self.multiline), maxFileAge="36500d")
         return self._dated(reader.csv(self.folder / self.name("????-??-??")))
 
-    def stage(self, rows: DataFrame) -> dict[date, str]:
-        """Write one hidden file per ``file_date`` in a single pass, and return their names."""
-        hidden = f"_staged-{uuid.uuid4().hex}"
+    def write(self, rows: DataFrame) -> list[date]:
+        """Write one file per ``file_date``, and return those dates. None may have a file yet."""
+        return [day for wave in self.deliver(rows) for day in wave]
+
+    def deliver(self, rows: DataFrame, waves: int = 1) -> Iterator[list[date]]:
+        """Write all files in one pass, then let them appear, oldest first, a wave per step."""
         selected = rows.select("file_date", *schema_of(self.columns).names)
-        selected.write.options(**_DIALECT).partitionBy("file_date").csv(self.folder / hidden)
-        return {
-            date.fromisoformat(name.removeprefix("file_date=")): f"{hidden}/{name}"
-            for name in self.folder.names(hidden)
-            if name.startswith("file_date=")
-        }
-
-    def release(self, day: date, staged_name: str) -> None:
-        """Let a staged file appear under its date's name."""
-        self.folder.rename(staged_name, self.name(day))
-
-    def write(self, rows: DataFrame) -> None:
-        """Write one file per ``file_date``. None of those dates may have a file yet."""
-        for day, staged_name in self.stage(rows).items():
-            self.release(day, staged_name)
+        with staging_area(self.folder) as staged:
+            selected.write.options(**_DIALECT).partitionBy("file_date").csv(staged / "files")
+            parts = (name.partition("=") for name in staged.names("files"))
+            dates = [date.fromisoformat(day) for column, _, day in parts if column == "file_date"]
+            for wave in batched(dates, math.ceil(len(dates) / waves) or 1):
+                for day in wave:
+                    self.folder.rename(f"{staged.name}/files/file_date={day}", self.name(day))
+                yield list(wave)
 
     @property
     def _pattern(self) -> str:

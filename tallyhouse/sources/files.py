@@ -1,6 +1,7 @@
 """Folder listings and small text files on any file system that Spark can read."""
 
 import uuid
+from typing import Self
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -64,14 +65,22 @@ class Folder:
 
 
 class TemporaryFolder(Folder):
-    """A new, uniquely named folder that is removed when the application ends, or on request."""
+    """A new, uniquely named folder that is removed after its ``with`` block or else on exit."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        super().__init__(spark, f"{parent.rstrip('/')}/tallyhouse-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "tallyhouse") -> None:
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
         self._files.mkdirs(self._at())
         self._files.deleteOnExit(self._at())
 
-    def remove(self) -> None:
-        """Remove the folder now."""
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
         self._files.delete(self._at(), True)
         self._files.cancelDeleteOnExit(self._at())
+
+
+def staging_area(folder: Folder) -> TemporaryFolder:
+    """A place inside a folder, hidden from Spark's readers, to prepare its new files in."""
+    return TemporaryFolder(folder.spark, folder.path, "_staged")

@@ -1,37 +1,24 @@
-"""Replay archived rows as arriving files, to rehearse a streaming job or rebuild its tables.
+"""Replaying an archived table as arriving files, to rehearse a stream or rebuild its tables."""
 
-Both functions are generators: each step lets the next wave of files land. Rows are not changed.
-"""
-
-import math
-import uuid
 from collections.abc import Iterator
-from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.csv_files import DatedFiles
-from tallyhouse.sources.files import Folder
-
-
-def replay_daily_files(feed: DataFrame, landing: DatedFiles, waves: int) -> Iterator[int]:
-    """Let one CSV file per ``file_date`` land, oldest first, in up to that many waves."""
-    staged = sorted(landing.stage(feed).items())
-    for number, wave in enumerate(batched(staged, math.ceil(len(staged) / waves) or 1)):
-        for day, name in wave:
-            landing.release(day, name)
-        yield number
+from tallyhouse.sources.files import Folder, staging_area
 
 
 def replay_in_order(rows: DataFrame, order: Column, landing: Folder, waves: int) -> Iterator[int]:
-    """Let rows land as Parquet files, in even waves by the number ``order``, nulls last."""
+    """Let rows land unchanged as Parquet files, one wave per step.
+
+    Waves are of similar size and follow the number ``order``, with nulls last.
+    """
     shares = [wave / waves for wave in range(1, waves + 1)]
     ends = rows.agg(F.percentile_approx(order, shares, 100)).first()[0] or []
     wave = sum((F.coalesce(order > end, F.lit(True)).cast("int") for end in ends[:-1]), F.lit(0))
-    hidden = f"_staged-{uuid.uuid4().hex}"
-    rows.withColumn("wave", wave).write.partitionBy("wave").parquet(landing / hidden)
-    for number in range(waves):
-        if landing.has(f"{hidden}/wave={number}"):
-            landing.rename(f"{hidden}/wave={number}", f"wave-{number:06d}")
-            yield number
+    with staging_area(landing) as staged:
+        rows.withColumn("wave", wave).write.partitionBy("wave").parquet(staged / "files")
+        for number in range(waves):
+            if staged.has(f"files/wave={number}"):
+                landing.rename(f"{staged.name}/files/wave={number}", f"wave-{number:06d}")
+                yield number

@@ -41,13 +41,12 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Give back the scratch space used inside the block, so that long runs don't pile it up."""
-    folder = TemporaryFolder(spark, shared_folder(spark))
-    token = _scoped_folder.set(folder)
-    try:
-        yield
-    finally:
-        _scoped_folder.reset(token)
-        folder.remove()
+    with TemporaryFolder(spark, shared_folder(spark)) as folder:
+        token = _scoped_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scoped_folder.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -38,6 +38,7 @@ def test_processing_a_csv_file(spark, run, tmp_path):
     assert run(f"rejects @in.csv @rejects {options}")[0] == 0
     (tmp_path / "empty.csv").write_text(header)
     assert run("process @empty.csv @out")[0] == 1
+    assert run("process @in.csv @out --currency-precision 9")[0] == 1
 
 
 def test_a_day_in_the_life_of_a_warehouse(spark, run, tmp_path):
@@ -63,6 +64,11 @@ def test_a_day_in_the_life_of_a_warehouse(spark, run, tmp_path):
     assert run(f"backfill @house @landing {DAY} --until 2025-10-03")[0] == 1
 
 
+def test_nothing_is_published_from_a_mistyped_warehouse(run, tmp_path):
+    assert run("reports @hoose @reports")[0] == 1
+    assert not (tmp_path / "reports").exists()
+
+
 def test_a_ready_made_query(run):
     status, output = run(f"query top_banks_7d {data_folder('sf0.001')}")
     assert (status, output.count("|BNK")) == (0, 5)

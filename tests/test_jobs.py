@@ -60,6 +60,7 @@ def test_the_daily_job_loads_logs_and_hands_over(warehouse, landing, handover):
     expected = [(Decimal("3.00"), '{"DÉPÔT":1}', NOW, DAY)]
     assert rows_of(warehouse.read(BANK_DAYS), *columns) == expected
     assert rows_of(handover.read(), *columns) == expected
+    assert handover.folder.names() == ["daily_aggregates_2025-10-01.csv"]
     log = rows_of(warehouse.read(QUALITY_LOG), "id", "quality_score", "quality_level", "run_status")
     assert log == [(1, Decimal("66.67"), "POOR", "SUCCESS")]
     mix = dashboard.stored_type_mix(warehouse.read(BANK_DAYS))
@@ -82,6 +83,7 @@ def test_failed_and_missing_files_are_reported_and_can_come_later(warehouse, lan
     assert rows_of(set_aside, "file_date", "reason") == [
         (first, "unreadable date on 1 kept row(s)")
     ]
+    assert values_of(warehouse.read(LOAD_HISTORY), "file_date") == [first, second, third, fourth]
     land(landing, second, f"T1,B1,C1,,5,{second},")
     outcomes = daily_load.backfill(warehouse, landing, Period(second, third), NOW)
     assert [outcome.status for outcome in outcomes] == ["LOADED", "LOADED_EARLIER"]
