@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.frames import schema_of, shaped
+from tallyhouse.sources.csv_files import FEED_COLUMNS
 
 UNDATED = 0
 
@@ -173,6 +174,12 @@ LOAD_HISTORY = Table(
     key=("file_date", "status"),
 )
 
+FAILED_FILE_RECORDS = Table(
+    name="failed_file_records",
+    columns=f"{FEED_COLUMNS}, file_date date, broken_date boolean",
+    key=("file_date",),
+)
+
 LATE_ROLLUPS = Table(
     name="late_rollups",
     columns="""
@@ -188,4 +195,4 @@ QUARANTINE = Table(
     key=("target_table", "record"),
 )
 
-LOAD_TABLES = (LOAD_HISTORY, LATE_ROLLUPS, QUARANTINE)
+LOAD_TABLES = (LOAD_HISTORY, FAILED_FILE_RECORDS, LATE_ROLLUPS, QUARANTINE)

@@ -88,7 +88,7 @@ def load_arriving_files(
 ) -> StreamingQuery:
     """Run the daily load and its check on each file that lands.
 
-    A failed file is set aside, with its reason, in the table ``load_history``.
+    A failed file is set aside in ``failed_file_records``, with its reason in ``load_history``.
     """
 
     def load(batch: DataFrame) -> list[Change]:
@@ -213,7 +213,8 @@ def monitor_quality(
         return [Replace(HOURLY_QUALITY, scores)]
 
     hourly = feed.hourly_quality(feed.parse_feed(records))
-    return runner.start("quality_monitor", hourly, warehouse, changes_for, every, "update")
+    with runner.state_partitions(records.sparkSession, 4):
+        return runner.start("quality_monitor", hourly, warehouse, changes_for, every, "update")
 
 
 def _merged(function: str, *names: str) -> list[Column]:

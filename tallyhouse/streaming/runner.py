@@ -1,6 +1,7 @@
 """Running a stream into the warehouse, exactly once."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +17,21 @@ def watch_parquet(spark: SparkSession, folder: str, columns: str) -> DataFrame:
     return reader.options(recursiveFileLookup=True, maxFileAge="36500d").parquet(folder)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give the streams started in the block that many state stores.
+
+    Otherwise they get one per shuffle partition, and every store writes a file for every batch.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def start(
     name: str,
     stream: DataFrame,

@@ -22,6 +22,7 @@ from tallyhouse.sources.editions import current_edition
 from tallyhouse.sources.tables import (
     BANK_DAYS,
     CORE_TABLES,
+    FAILED_FILE_RECORDS,
     LOAD_HISTORY,
     MONTHLY_SUMMARY,
     QUALITY_LOG,
@@ -83,6 +84,8 @@ def test_failed_and_missing_files_are_reported_and_can_come_later(warehouse, lan
     assert rows_of(set_aside, "file_date", "reason") == [
         (first, "unreadable date on 1 kept row(s)")
     ]
+    kept_aside = rows_of(warehouse.read(FAILED_FILE_RECORDS), "created_at", "broken_date")
+    assert kept_aside == [(None, False), ("yesterday", True)]
     assert values_of(warehouse.read(LOAD_HISTORY), "file_date") == [first, second, third, fourth]
     land(landing, second, f"T1,B1,C1,,5,{second},")
     outcomes = daily_load.backfill(warehouse, landing, Period(second, third), NOW)
