@@ -37,11 +37,10 @@ def forecast_volumes(
     weight in the level halves every ``half_life_days``. A bank's own rhythm on a weekday counts for
     half once it has been seen ``rhythm_prior_days`` times.
     """
+    without_season = F.expr("greatest(total_volume, 0)") / planned_month_factor()
     past = (
         history.where(F.col("transaction_date") < day_literal(start))
-        .withColumn(
-            "volume", (F.expr("greatest(total_volume, 0)") / planned_month_factor()).cast(_MONEY)
-        )
+        .withColumn("volume", without_season.cast(_MONEY))
         .select("bank_id", "transaction_date", "total_volume", "volume")
     )
     weekday_factor = _common_weekday_factor(past)

@@ -58,6 +58,5 @@ def _fit(points: DataFrame, count: int, seed: int) -> KMeansModel:
     # The seed draws points by their position, so the layout must follow from the data alone.
     tasks = max(_MIN_TASKS, math.ceil(count / _POINTS_PER_TASK))
     arranged = points.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
-    return KMeans(k=len(SEGMENTS), seed=seed, maxIter=100, tol=0.01).fit(
-        arranged.select("features")
-    )
+    k_means = KMeans(k=len(SEGMENTS), seed=seed, maxIter=100, tol=0.01)
+    return k_means.fit(arranged.select("features"))

@@ -23,11 +23,15 @@ _BANK_MONTH = ["bank_id", "month_start"]
 def retention(transactions: DataFrame) -> DataFrame:
     """Per bank-day: its customers, the new ones, and the share of yesterday's that came back.
 
-    Both windows see at most one row per date: first of one customer, then of one bank.
+    The calendar bounds both a customer's list of days and a bank's window.
     """
-    visits = by_day(transactions).select("bank_id", "customer_id", "transaction_date").distinct()
-    own_visits = Window.partitionBy("bank_id", "customer_id").orderBy("transaction_date")
-    away = F.datediff("transaction_date", F.lag("transaction_date").over(own_visits))
+    visits = (
+        by_day(transactions)
+        .groupBy("customer_id", "bank_id")
+        .agg(F.expr("sort_array(collect_set(transaction_date)) AS days"))
+        .selectExpr("bank_id", "days", "posexplode(days) AS (visit, transaction_date)")
+    )
+    away = F.expr("datediff(transaction_date, get(days, visit - 1))")
     day_before = (
         Window.partitionBy("bank_id").orderBy(F.unix_date("transaction_date")).rangeBetween(-1, -1)
     )

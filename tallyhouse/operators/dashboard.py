@@ -14,6 +14,7 @@ from tallyhouse.functions.grades import (
 )
 from tallyhouse.functions.moments import Moments
 from tallyhouse.functions.money import HALF_EVEN, quotient, ratio, rounded_mean
+from tallyhouse.operators.anomalies import with_rolling_status
 from tallyhouse.operators.constraints import registered
 from tallyhouse.operators.customers import retention
 
@@ -27,8 +28,11 @@ LOWEST_FACTOR = "0.1"
 SHOWN_SCORE = "bround(data_quality_score, 1)"
 
 
-def daily_transactions(bank_days: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The main dataset: bank-days with name, calendar, segment and an assumed split by type."""
+def daily_transactions(bank_days: DataFrame, profiles: DataFrame, *carried: str) -> DataFrame:
+    """The main dataset: bank-days with name, calendar, segment and an assumed split by type.
+
+    ``carried`` are further columns of the bank-days to keep.
+    """
     shares = {f"{kind.lower()}_volume": assumed_type_share(kind) for kind in TRANSACTION_TYPES}
     banks = profiles.select(
         "bank_id",
@@ -52,9 +56,16 @@ def daily_transactions(bank_days: DataFrame, profiles: DataFrame) -> DataFrame:
         *(_part_of_volume(f"{name}_share", money).alias(name) for name in shares),
         "volatility_score",
         "market_segment",
+        *carried,
     )
 
 
+def anomaly_analysis(bank_days: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The main dataset with each row's rolling status, which is found before rows are widened."""
+    graded = with_rolling_status(bank_days)
+    return daily_transactions(graded, profiles, *graded.columns[len(bank_days.columns) :])
+
+
 def customer_tiers(bank_days: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each bank-day's customers and volume, split into three tiers by the assumed shares."""
     high, medium = (f"bigint(unique_customers * {s})" for s in TIER_CUSTOMER_SHARES.values())

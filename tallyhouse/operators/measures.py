@@ -1,6 +1,7 @@
 """The dashboard's measures. What a chart would filter by is a period or a grouping here.
 
-Pass the bank-days that the dashboard shows, which are those of registered banks.
+Pass the bank-days that the dashboard shows, which are those of registered banks. Measures that
+take ``by`` give their rows per value of that column and once more for the whole system.
 """
 
 from collections.abc import Collection, Mapping, Sequence
@@ -87,10 +88,8 @@ def measures_by_dimension(bank_days: DataFrame, profiles: DataFrame) -> DataFram
     ]
     measured = union_all(core_measures(sliced, grains) for grains in families)
     member = f"coalesce({', '.join(f'string({name})' for name in DIMENSIONS)}, 'all') AS member"
-    return (
-        measured.withColumn("month", F.date_format("month", "yyyy-MM"))
-        .selectExpr("grain AS dimension", member, *CORE_MEASURES)
-    )
+    labelled = measured.withColumn("month", F.date_format("month", "yyyy-MM"))
+    return labelled.selectExpr("grain AS dimension", member, *CORE_MEASURES)
 
 
 def date_hierarchy(bank_days: DataFrame) -> DataFrame:
@@ -105,19 +104,19 @@ def date_hierarchy(bank_days: DataFrame) -> DataFrame:
     )
 
 
-def month_over_month(bank_days: DataFrame) -> DataFrame:
-    """Each month's volume against that of the calendar month before, per bank and overall."""
+def month_over_month(bank_days: DataFrame, by: str = "bank_id") -> DataFrame:
+    """Each month's volume against that of the calendar month before. Gaps are not bridged."""
     volume = F.expr("CAST(sum(total_volume) AS decimal(25,2)) AS monthly_volume")
     dated = bank_days.withColumn("month_start", month_start("transaction_date"))
     month_before = (
-        Window.partitionBy("scope", "bank_id")
+        Window.partitionBy("scope", by)
         .orderBy(F.expr("year(month_start) * 12 + month(month_start)"))
         .rangeBetween(-1, -1)
     )
     delta = "CAST(monthly_volume - coalesce(previous_volume, 0) AS decimal(25,2))"
     percent = quotient("100 * volume_delta", "previous_volume", HALF_UP, 1)
     return (
-        _per_bank_and_overall(dated, ["month_start"], volume)
+        _per_member_and_overall(dated, by, ["month_start"], volume)
         .withColumn("previous_volume", F.max("monthly_volume").over(month_before))
         .withColumn("volume_delta", F.expr(delta))
         .withColumn("growth", ratio("volume_delta", "previous_volume"))
@@ -125,8 +124,8 @@ def month_over_month(bank_days: DataFrame) -> DataFrame:
     )
 
 
-def weekend_effect(bank_days: DataFrame) -> DataFrame:
-    """The mean weekend volume relative to the mean weekday volume, per bank and overall.
+def weekend_effect(bank_days: DataFrame, by: str = "bank_id") -> DataFrame:
+    """The mean weekend volume relative to the mean weekday volume.
 
     The effect is -1 where the means cannot be compared.
     """
@@ -134,8 +133,9 @@ def weekend_effect(bank_days: DataFrame) -> DataFrame:
     weekday = "IF(weekday(transaction_date) < 5, total_volume, NULL)"
     # Cross-multiplied in decimals, so that equal means give exactly 1.
     relative = ratio(f"sum({weekend}) * count({weekday})", f"sum({weekday}) * count({weekend})")
-    return _per_bank_and_overall(
+    return _per_member_and_overall(
         bank_days,
+        by,
         [],
         mean(weekend).alias("weekend_avg"),
         mean(weekday).alias("weekday_avg"),
@@ -143,25 +143,22 @@ def weekend_effect(bank_days: DataFrame) -> DataFrame:
     )
 
 
-def moving_average(bank_days: DataFrame, days: int = 7) -> DataFrame:
-    """The mean volume of the bank-days in the last seven calendar days, per bank and overall."""
-    banks = bank_days.selectExpr(
-        "'bank' AS scope", "bank_id", "transaction_date", "total_volume AS volume", "1L AS rows"
-    )
-    system = bank_days.groupBy(F.lit("system").alias("scope"), "transaction_date").agg(
-        F.expr("sum(total_volume) AS volume"), F.expr("count(*) AS rows")
-    )
-    period = (
-        Window.partitionBy("scope", "bank_id")
-        .orderBy(F.unix_date("transaction_date"))
-        .rangeBetween(1 - days, 0)
-    )
+def moving_average(bank_days: DataFrame, by: str = "bank_id", days: int = 7) -> DataFrame:
+    """The mean volume of the bank-days in the last seven calendar days."""
+    sums = [F.expr("sum(total_volume) AS volume"), F.expr("count(*) AS rows")]
+    if by == "bank_id":
+        members = bank_days.selectExpr("*", "total_volume AS volume", "1L AS rows")
+    else:
+        members = bank_days.groupBy(by, "transaction_date").agg(*sums)
+    system = bank_days.groupBy(F.lit("system").alias("scope"), "transaction_date").agg(*sums)
+    timeline = Window.partitionBy("scope", by).orderBy(F.unix_date("transaction_date"))
+    period = timeline.rangeBetween(1 - days, 0)
     return (
-        union_all([banks, system])
+        union_all([members.withColumn("scope", F.lit(_scope(by))), system])
         .withColumns({name: F.sum(name).over(period) for name in ("volume", "rows")})
         .select(
             "scope",
-            "bank_id",
+            by,
             "transaction_date",
             F.expr("rows AS rows_in_period"),
             ratio("volume", "rows").alias("volume_7day_ma"),
@@ -213,7 +210,13 @@ def _bank_volumes(bank_days: DataFrame, profiles: DataFrame) -> DataFrame:
     return profiles.select("bank_id", "bank_name").join(totals, "bank_id")
 
 
-def _per_bank_and_overall(rows: DataFrame, key: list[str], *aggregates: Column) -> DataFrame:
-    scope = F.expr("IF(grouping(bank_id) = 1, 'system', 'bank') AS scope")
-    grouped = rows.groupingSets([["bank_id", *key], key], "bank_id", *key).agg(*aggregates, scope)
+def _scope(by: str) -> str:
+    return by.removesuffix("_id")
+
+
+def _per_member_and_overall(
+    rows: DataFrame, by: str, key: list[str], *aggregates: Column
+) -> DataFrame:
+    scope = F.expr(f"IF(grouping({by}) = 1, 'system', '{_scope(by)}') AS scope")
+    grouped = rows.groupingSets([[by, *key], key], by, *key).agg(*aggregates, scope)
     return grouped.selectExpr("scope", "* EXCEPT (scope)")

@@ -60,7 +60,7 @@ def mark_outliers(
     The transactions are stored, since they are read twice; pass only the columns that are needed.
     """
     stored = materialize(transactions)
-    return _judge(stored, stored, settings, batch)
+    return _apply_limits(stored, stored, settings, batch)
 
 
 def find_outliers(
@@ -70,7 +70,7 @@ def find_outliers(
 
     All copies of a transaction get the same verdict, so only outliers are shuffled whole.
     """
-    marked = _judge(cleaned, keep_first_copies(cleaned, settings), settings)
+    marked = _apply_limits(cleaned, keep_first_copies(cleaned, settings), settings)
     return outlier_records(keep_first_copies(marked.where("is_outlier"), settings), now)
 
 
@@ -85,7 +85,7 @@ def valid_transactions(marked: DataFrame) -> DataFrame:
     return marked.where("NOT is_outlier").drop("is_outlier", "amount_zscore", "copies")
 
 
-def _judge(
+def _apply_limits(
     rows: DataFrame, population: DataFrame, settings: ProcessingSettings, batch: Sequence[str] = ()
 ) -> DataFrame:
     """Limits are joined to the rows, because a window would put a whole bank into one task."""

@@ -20,7 +20,7 @@ from tallyhouse.functions.calendar import (
     sunday_week,
 )
 from tallyhouse.functions.grades import first_match
-from tallyhouse.functions.moments import Moments
+from tallyhouse.functions.moments import MOMENT_COLUMNS, Moments
 from tallyhouse.functions.money import HALF_UP, mean, money_text, quotient, ratio, rounded_mean
 from tallyhouse.operators.ordering import leaders, with_ranks
 from tallyhouse.periods import Period
@@ -171,6 +171,7 @@ def bank_comparison(bank_days: DataFrame, today: date, days: int = 90) -> DataFr
         .groupBy("bank_id")
         .agg(*_sums(), rounded_mean("data_quality_score", HALF_UP, 1).alias("quality"))
     )
+    per_customer = quotient("volume", "customers", HALF_UP)
     return (
         with_ranks(banks, volume_rank="volume", customer_reach_rank="customers")
         .select(
@@ -181,9 +182,7 @@ def bank_comparison(bank_days: DataFrame, today: date, days: int = 90) -> DataFr
             F.expr("transactions AS total_transactions"),
             money_text("mean_value").alias("avg_transaction_size"),
             F.expr("customers AS total_customer_interactions"),
-            money_text(quotient("volume", "customers", HALF_UP)).alias(
-                "lifetime_value_per_customer"
-            ),
+            money_text(per_customer).alias("lifetime_value_per_customer"),
             F.expr("CAST(quality AS decimal(5,1)) AS avg_data_quality"),
             "volume_rank",
             "customer_reach_rank",
@@ -225,9 +224,10 @@ def daily_volume_summary(bank_days: DataFrame) -> DataFrame:
         mean("data_quality_score").alias("avg_data_quality_score"),
         F.expr("max(total_volume) AS max_bank_volume"),
         F.expr("min(total_volume) AS min_bank_volume"),
-        F.expr("stddev_pop(total_volume) AS volume_std_deviation"),
+        *_VOLUMES.aggregates(),
     )
-    return dates.orderBy(F.desc("transaction_date"))
+    spread = dates.withColumn("volume_std_deviation", _VOLUMES.deviation())
+    return spread.drop(*MOMENT_COLUMNS).orderBy(F.desc("transaction_date"))
 
 
 def bank_performance_ranking(

@@ -1,6 +1,7 @@
 """Periods of whole days, by which reports and jobs select their rows."""
 
 import calendar
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, timedelta
 from typing import Self
@@ -35,6 +36,12 @@ class Period:
         """One calendar month."""
         return cls(date(year, month, 1), date(year, month, calendar.monthrange(year, month)[1]))
 
+    @classmethod
+    def of_months(cls, keys: Collection[int]) -> Self:
+        """From the first to the last of some months, given as numbers like 202509."""
+        first, last = (cls.month(*divmod(key, 100)) for key in (min(keys), max(keys)))
+        return cls(first.first, last.last)
+
     @classmethod
     def trailing(cls, today: date, days: int) -> Self:
         """Today and that many days before it, so the "last 7 days" span eight dates."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.frames import union_all
 from tallyhouse.functions.calendar import as_utc
-from tallyhouse.operators import anomalies, dashboard, measures, reports
+from tallyhouse.operators import dashboard, measures, reports
 from tallyhouse.periods import Period
 from tallyhouse.session import run_together
 from tallyhouse.sources.csv_files import write_csv
@@ -55,10 +55,9 @@ def dashboard_datasets(
     bank_days: DataFrame, profiles: DataFrame, transactions: DataFrame
 ) -> dict[str, DataFrame]:
     """The dashboard's six datasets. Retention is measured from the clean ``transactions``."""
-    daily = dashboard.daily_transactions(bank_days, profiles)
     return {
-        "daily_transactions": daily,
-        "anomaly_analysis": anomalies.with_rolling_status(daily),
+        "daily_transactions": dashboard.daily_transactions(bank_days, profiles),
+        "anomaly_analysis": dashboard.anomaly_analysis(bank_days, profiles),
         "customer_analysis": dashboard.customer_analysis(bank_days, profiles, transactions),
         "bank_summary": dashboard.bank_summary(bank_days, profiles),
         "monthly_trends": dashboard.monthly_trends(bank_days, profiles),

@@ -84,10 +84,8 @@ def transaction_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:
 
     The model learns from the months before this one and is calibrated on this month's first half.
     """
-    columns = (
-        "ingest_seq", "bank_id", "customer_id", "transaction_type", "amount", "transaction_date"
-    )
-    transactions = materialize(Snapshot(spark, folder).distinct().select(*columns))
+    unused = ("transaction_id", "description", "copies")
+    transactions = materialize(Snapshot(spark, folder).distinct().drop(*unused))
     is_training = utc_day("transaction_date") < day_literal(THIS_MONTH.first)
     is_latest = utc_day("transaction_date") >= day_literal(HELD_OUT_FROM)
     model = behaviour.learn_behaviour(transactions.where(is_training))

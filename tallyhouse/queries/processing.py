@@ -79,9 +79,8 @@ def reused_transaction_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_upload_schemas(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each uploaded file has the required columns and any records."""
-    return uploads.describe_files(
-        uploads.split_files(Snapshot(spark, folder).table("upload_files"))
-    )
+    files = Snapshot(spark, folder).table("upload_files")
+    return uploads.describe_files(uploads.split_files(files))
 
 
 def append_upload_batches(spark: SparkSession, folder: str) -> DataFrame:

@@ -135,9 +135,8 @@ class Snapshot:
         warehouse = self.warehouse()
         landing = Folder(self.spark, scratch_path(self.spark, "landing"))
         for _ in replay_in_order(self.table(name), F.expr(order), landing, WAVES):
-            job(
-                watch_parquet(self.spark, landing.path, COLUMNS[name]), warehouse
-            ).awaitTermination()
+            stream = watch_parquet(self.spark, landing.path, COLUMNS[name])
+            job(stream, warehouse).awaitTermination()
         return warehouse
 
     def _path(self, name: str) -> str:

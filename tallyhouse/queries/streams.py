@@ -42,9 +42,8 @@ def stream_quality_monitor(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The table of clean, distinct transactions."""
-    warehouse = _replay_raw(
-        spark, folder, partial(transactions.keep_clean_table, clock=lambda: NOW)
-    )
+    job = partial(transactions.keep_clean_table, clock=lambda: NOW)
+    warehouse = _replay_raw(spark, folder, job)
     return warehouse.read(transactions.CLEAN_TRANSACTIONS).drop("transaction_day")
 
 

@@ -42,9 +42,8 @@ class Table:
 
     def in_months(self, months: Collection[int]) -> Column:
         """Whether a row falls in one of the months."""
-        return F.expr(
-            f"{self._month_key} IN ({', '.join(map(str, months))})" if months else "false"
-        )
+        listed = ", ".join(map(str, sorted(months)))
+        return F.expr(f"{self._month_key} IN ({listed})" if months else "false")
 
     def months_in(self, rows: DataFrame) -> set[int]:
         """The months that rows meant for this table fall in."""

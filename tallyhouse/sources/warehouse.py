@@ -25,7 +25,7 @@ from tallyhouse.functions.calendar import is_one_of
 from tallyhouse.periods import Period, month_key
 from tallyhouse.session import run_together
 from tallyhouse.sources.files import Folder
-from tallyhouse.sources.tables import Table
+from tallyhouse.sources.tables import UNDATED, Table
 
 _publishing = threading.Lock()
 
@@ -44,7 +44,7 @@ class Append:
 
 @dataclass(frozen=True)
 class Replace:
-    """Put rows in place of some months of a table, or of all of it. No rows clears them."""
+    """Clear some months of a table, or all of it, and add rows."""
 
     table: Table
     rows: DataFrame
@@ -124,6 +124,9 @@ class Warehouse:
         if months is None:
             return self._scan(table, folders)
         rows = self._scan(table, [folder for folder in folders if _month_of(folder) in months])
+        if months and UNDATED not in months:
+            # Unlike the month number, a range of dates reaches the scan of adopted files.
+            rows = rows.where(Period.of_months(months).contains(table.dated_by))
         return rows.where(table.in_months(months))
 
     def read_days(self, table: Table, days: Collection[date]) -> DataFrame:

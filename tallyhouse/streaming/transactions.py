@@ -69,10 +69,9 @@ def keep_clean_table(
         days = days_in(cleaning.transaction_days(batch), "transaction_day")
         seen = warehouse.read_days(CLEAN_TRANSACTIONS, days)
         new = absent_rows(cleaning.distinct_transactions(batch, now), seen, cleaning.DUPLICATE_KEY)
+        dated = new.withColumn("transaction_day", utc_day("transaction_date"))
         return [
-            Append(
-                CLEAN_TRANSACTIONS, new.withColumn("transaction_day", utc_day("transaction_date"))
-            ),
+            Append(CLEAN_TRANSACTIONS, dated),
             Append(REJECTED_TRANSACTIONS, cleaning.unsound_rows(batch, now)),
         ]
 
@@ -110,7 +109,8 @@ def raise_amount_alerts(
         }
         updated = rows.groupBy("bank_id").agg(*(F.sum(t).alias(name) for name, t in terms.items()))
         return [
-            Append(AMOUNT_ALERTS, alerts.withColumns(figures)), Replace(AMOUNT_HISTORY, updated)
+            Append(AMOUNT_ALERTS, alerts.withColumns(figures)),
+            Replace(AMOUNT_HISTORY, updated),
         ]
 
     return runner.start("amount_alerts", raw, warehouse, changes_for, every)

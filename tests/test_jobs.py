@@ -14,7 +14,7 @@ from tallyhouse.operators import dashboard
 from tallyhouse.periods import Period
 from tallyhouse.plans import closing, daily_load, maintenance, publishing
 from tallyhouse.plans.database_load import load_database
-from tallyhouse.queries import reports_sql
+from tallyhouse.queries import anomalies_sql, dashboard_sql, reports_sql
 from tallyhouse.queries.snapshot import THIS_MONTH, TODAY, Snapshot
 from tallyhouse.sources.csv_files import handover_files, landing_files
 from tallyhouse.sources.database import DatabaseTable, embedded_database
@@ -198,6 +198,14 @@ def test_reports_are_published_in_their_order(spark, snapshot, tmp_path, configu
         assert_matches_sql(pq.read_table(edition / name), sql, snapshot, ordered=True)
 
 
+def test_the_anomaly_dataset_extends_the_main_one(spark, awkward):
+    snapshot = Snapshot(spark, awkward)
+    sql = f"""SELECT * FROM ({dashboard_sql.DAILY_TRANSACTIONS})
+        JOIN ({anomalies_sql.ROLLING_STATUS}) USING (transaction_date, bank_id, total_volume)"""
+    dataset = dashboard.anomaly_analysis(snapshot.bank_days(), snapshot.profiles())
+    assert_matches_sql(dataset.toArrow(), sql, awkward)
+
+
 def test_dashboard_files_read_back_unchanged(spark, awkward, tmp_path):
     snapshot = Snapshot(spark, awkward)
     datasets = publishing.dashboard_datasets(
