@@ -163,8 +163,9 @@ def weekly_patterns(bank_days: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def seasonal_baseline(bank_days: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each bank-day's volume beside the volume planned from bank size, weekday and season."""
-    season = F.greatest(planned_weekday_factor() * planned_month_factor(), F.expr(LOWEST_FACTOR))
-    planned = F.expr(f"{PLANNED_DAILY_VOLUME} * size_multiplier") * season
+    usual = F.expr(f"{PLANNED_DAILY_VOLUME} * size_multiplier")
+    seasonal = usual * planned_weekday_factor() * planned_month_factor()
+    planned = F.greatest(seasonal, usual * F.expr(LOWEST_FACTOR))
     return (
         bank_days.join(profiles.select("bank_id", "size_multiplier"), "bank_id")
         .withColumn("expected_volume", planned.cast("decimal(15,2)"))

@@ -24,6 +24,11 @@ class Lookup:
         self._key, self._weight = list(key), weight
         self.size: int = counted.get["rows"]
 
+    @property
+    def is_small(self) -> bool:
+        """Whether rows can be joined with the table without being shuffled."""
+        return self.size <= BROADCAST_ROWS
+
     def attach(self, rows: DataFrame) -> DataFrame:
         """Left-join the table to rows.
 
@@ -31,7 +36,7 @@ class Lookup:
         other keys, none of which can be hot, are joined by a shuffle.
         """
         table, key = self._table, self._key
-        if self.size <= BROADCAST_ROWS:
+        if self.is_small:
             return rows.join(F.broadcast(table), key, "left")
         by_weight = table.orderBy(F.desc(self._weight), *key)
         heaviest = F.broadcast(materialize(by_weight.limit(BROADCAST_ROWS)))

@@ -60,7 +60,10 @@ def mark_outliers(
     The transactions are stored, since they are read twice; pass only the columns that are needed.
     """
     stored = materialize(transactions)
-    return _apply_limits(stored, stored, settings, batch)
+    limits = _stored_limits(stored, settings, batch)
+    marked = _apply_limits(stored, limits)
+    # Every reader of the result repeats the join, which is too costly if that takes a shuffle.
+    return marked if limits.is_small else materialize(marked)
 
 
 def find_outliers(
@@ -70,7 +73,7 @@ def find_outliers(
 
     All copies of a transaction get the same verdict, so only outliers are shuffled whole.
     """
-    marked = _apply_limits(cleaned, keep_first_copies(cleaned, settings), settings)
+    marked = _apply_limits(cleaned, _stored_limits(keep_first_copies(cleaned, settings), settings))
     return outlier_records(keep_first_copies(marked.where("is_outlier"), settings), now)
 
 
@@ -85,13 +88,16 @@ def valid_transactions(marked: DataFrame) -> DataFrame:
     return marked.where("NOT is_outlier").drop("is_outlier", "amount_zscore", "copies")
 
 
-def _apply_limits(
-    rows: DataFrame, population: DataFrame, settings: ProcessingSettings, batch: Sequence[str] = ()
-) -> DataFrame:
+def _stored_limits(
+    transactions: DataFrame, settings: ProcessingSettings, batch: Sequence[str] = ()
+) -> Lookup:
+    """With outlier removal switched off, no bank has limits."""
+    limits = amount_limits(transactions, settings, batch).where(F.lit(settings.remove_outliers))
+    return Lookup(limits, [*batch, "bank_id"], weight="n")
+
+
+def _apply_limits(rows: DataFrame, limits: Lookup) -> DataFrame:
     """Limits are joined to the rows, because a window would put a whole bank into one task."""
-    if not settings.remove_outliers:
-        return rows.selectExpr("*", "double(NULL) AS amount_zscore", "false AS is_outlier")
-    limits = Lookup(amount_limits(population, settings, batch), [*batch, "bank_id"], weight="n")
     return limits.attach(rows).selectExpr(
         *(f"`{name}`" for name in rows.columns),
         "try_divide(abs(amount - mean), deviation) AS amount_zscore",

@@ -14,6 +14,7 @@ from tallyhouse.functions.money import HALF_EVEN, quotient, rounded_mean
 from tallyhouse.operators.lookup import Lookup
 from tallyhouse.operators.ordering import exact_median
 
+_MEASURED = ("transaction_id", "customer_id", "transaction_type", "amount", "units")
 _STATISTICS = """
     bank_id string, transaction_date date, total_volume decimal(25,2), transaction_count bigint,
     avg_transaction_value decimal(15,2), std_transaction_value decimal(15,2),
@@ -65,7 +66,9 @@ def daily_statistics(
     if crowded.size:
         rows = crowded.attach(rows)
         ordinary = _measure_together(rows.where("crowd IS NULL"), key, sums)
-        days = ordinary.unionByName(_measure_apart(rows.where("crowd IS NOT NULL"), key, sums))
+        needed = [name for name in rows.columns if name in (*key, *_MEASURED)]
+        crowds = materialize(rows.where("crowd IS NOT NULL").select(*needed))
+        days = ordinary.unionByName(_measure_apart(crowds, key, sums))
     else:
         days = _measure_together(rows, key, sums)
     measures = {

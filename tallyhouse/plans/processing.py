@@ -109,11 +109,16 @@ def process_uploads(
         records = _unpack_uploads(upload_files, edition, settings)
         raw = records.withColumnRenamed("record_no", "ingest_seq")
         marked, reports = _assess(raw, now, settings, batch)
-        reports = write_table(reports, edition / "quality_reports")
+        reports, statistics = run_together(
+            spark,
+            [
+                partial(write_table, reports, edition / "quality_reports"),
+                partial(rollups.daily_statistics, outliers.valid_transactions(marked), batch),
+            ],
+        )
         scores = reports.selectExpr(
             *batch, "processing_timestamp AS processed_at", "quality_score AS data_quality_score"
         )
-        statistics = rollups.daily_statistics(outliers.valid_transactions(marked), batch)
         bank_days, _ = run_together(
             spark,
             [

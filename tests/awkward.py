@@ -149,6 +149,7 @@ def _uploads(dice):
 
 def _profiles(dice):
     names = ["Digital Heritage", 'The "Heritage", Ltd', "digital", "Crédit", "Crédit", ""]
+    sizes = [None, *map(Decimal, ["0", "1", "1.01", "1.5", "1.51", "-1"])]
     return [
         {
             "bank_id": bank,
@@ -156,7 +157,7 @@ def _profiles(dice):
             "bank_type": dice.choice([None, "Online"]),
             "is_active": [True, None, False][number % 3],
             "risk_rating": dice.choice([None, "Low", "High"]),
-            "size_multiplier": [None, *map(Decimal, ["0", "1", "1.01", "1.5", "1.51"])][number % 6],
+            "size_multiplier": sizes[number % len(sizes)],
             "volatility": dice.choice([None, Decimal("0.125")]),
             "created_at": dice.choice([None, MOMENTS[0]]),
             "updated_at": dice.choice([None, *MOMENTS]),
