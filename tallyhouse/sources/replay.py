@@ -1,5 +1,6 @@
 """Replaying an archived table as arriving files, to rehearse a stream or rebuild its tables."""
 
+import math
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
@@ -14,10 +15,14 @@ def replay_in_order(rows: DataFrame, order: Column, landing: Folder, waves: int)
     Waves are of similar size and follow the number ``order``, with nulls last.
     """
     shares = [wave / waves for wave in range(1, waves + 1)]
-    ends = rows.agg(F.percentile_approx(order, shares, 100)).first()[0] or []
-    wave = sum((F.coalesce(order > end, F.lit(True)).cast("int") for end in ends[:-1]), F.lit(0))
+    count, ends = rows.agg(F.count("*"), F.percentile_approx(order, shares, 100)).first()
+    cuts = (ends or [])[:-1]
+    wave = sum((F.coalesce(order > end, F.lit(True)).cast("int") for end in cuts), F.lit(0))
+    # A wave comes in at least one file per core, so that its batch is read in parallel.
+    rows_per_file = math.ceil(count / waves / rows.sparkSession.sparkContext.defaultParallelism)
+    writer = rows.withColumn("wave", wave).write.option("maxRecordsPerFile", rows_per_file)
     with staging_area(landing) as staged:
-        rows.withColumn("wave", wave).write.partitionBy("wave").parquet(staged / "files")
+        writer.partitionBy("wave").parquet(staged / "files")
         for number in range(waves):
             if staged.has(f"files/wave={number}"):
                 landing.rename(f"{staged.name}/files/wave={number}", f"wave-{number:06d}")
