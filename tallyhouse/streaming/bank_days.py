@@ -60,14 +60,17 @@ def keep_volume_alerts(
             F.expr("min(transaction_date) AS first_day"),
             F.expr(f"date_add(max(transaction_date), {BASELINE_DAYS}) AS last_day"),
         )
-        affected = F.expr("bank_id = bank AND transaction_date BETWEEN first_day AND last_day")
+        reachable = _around(arrived, 0, BASELINE_DAYS)
+        in_span = F.expr("bank_id = bank AND transaction_date BETWEEN first_day AND last_day")
+        # History is read only around the arrived days, so days in a gap must not be revised.
+        affected = in_span & is_one_of("transaction_date", reachable)
         needed = F.expr(
             f"bank_id = bank AND transaction_date BETWEEN first_day - {BASELINE_DAYS} AND last_day"
         )
         seen = warehouse.read_days(TESTED_VOLUMES, _around(arrived, BASELINE_DAYS, BASELINE_DAYS))
         history = union_all([seen, batch]).join(reach, needed, "left_semi")
         revised = volume_anomalies(history).join(reach, affected, "left_semi")
-        months = set(map(month_key, _around(arrived, 0, BASELINE_DAYS)))
+        months = set(map(month_key, reachable))
         unaffected = warehouse.read_months(VOLUME_ALERTS, months).join(reach, affected, "left_anti")
         alerts = Replace(VOLUME_ALERTS, union_all([unaffected, revised]), months)
         return [Append(TESTED_VOLUMES, batch), alerts]

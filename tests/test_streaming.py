@@ -65,6 +65,13 @@ def test_a_late_bank_day_withdraws_an_alert(spark, warehouse, deliver):
     assert warehouse.read(bank_days.VOLUME_ALERTS).isEmpty()
 
 
+def test_alerts_between_far_apart_arrivals_stay(spark, warehouse, deliver):
+    gap = [None] * 90
+    deliver(bank_days.keep_volume_alerts, volume_series(spark, B1=[*gap[:35], *[10, 11] * 5, 20]))
+    deliver(bank_days.keep_volume_alerts, volume_series(spark, B1=[500, *gap, 500]))
+    assert values_of(warehouse.read(bank_days.VOLUME_ALERTS), "actual_value") == [20]
+
+
 def test_unsound_transactions_are_quarantined_and_repeats_dropped(spark, warehouse, deliver):
     first = raw_rows(spark, {}, {"amount": "12d"})
     again = raw_rows(spark, {"amount": "1e1", "ingest_seq": 9})
