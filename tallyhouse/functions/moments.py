@@ -103,7 +103,7 @@ class Moments:
     def rounded_deviation(self, rounding: Rounding, places: int = 2) -> Column:
         """The standard deviation, rounded once from its exact value."""
         shift = Fraction(100**places, 100**self.scale)
-        return _rounded_root(
+        return rounded_root(
             estimate=self._deviation,
             numerator=f"try_multiply({_SCATTER}, {shift.numerator}BD)",
             denominator=f"try_multiply(n * {shift.denominator}BD, {self._freedom})",
@@ -115,7 +115,7 @@ class Moments:
         """The z-score, rounded once from its exact value."""
         weight, count = (self._freedom, "n") if self.sample else ("1", "1")
         squared_gap = f"try_multiply({self._gap}, {self._gap})"
-        return _rounded_root(
+        return rounded_root(
             estimate=self._z_score,
             numerator=f"try_multiply({squared_gap}, {100**places}BD * {weight})",
             denominator=f"try_multiply({_SCATTER}, {count})",
@@ -158,7 +158,7 @@ def _unit(places: int) -> str:
     return f"{Decimal(1).scaleb(-places):f}BD"
 
 
-def _rounded_root(
+def rounded_root(
     estimate: str, numerator: str, denominator: str, rounding: Rounding, places: int
 ) -> Column:
     """Round a square root, given a double close to it and its exact square in the last place.

@@ -21,7 +21,8 @@ def quotient(total: str, divisor: str, rounding: Rounding, places: int = 2) -> C
     """``total / divisor``, rounded once from its exact value; null when the divisor is 0 or null.
 
     Spark's own ``avg`` and its division of wide decimals keep only six places, and rounding those
-    again can be a cent off. Dividing this narrower type keeps at least sixteen.
+    again can be a cent off. Dividing this narrower type keeps at least sixteen. It holds any total
+    of rounded amounts; finer ones go through :mod:`tallyhouse.functions.unrounded`.
     """
     exact = f"try_divide(CAST({total} AS decimal(30,10)), {divisor})"
     return F.expr(f"{rounding.value}({exact}, {places})")

@@ -38,8 +38,10 @@ def is_number(text: Column) -> Column:
 def parse_amount(text: str) -> Column:
     """Trimmed text as a decimal with 24 places, or null if it is not a number.
 
-    A number too large or too small for that type becomes the nearest one that is still out of
-    range or still positive, so that ``1e400`` is rejected for its size and not for its spelling.
+    Further digits make the last place odd instead of being rounded, so the amount still rounds to
+    cents, and compares with limits, as the full number does. A number too large or too small for
+    the type becomes the nearest one that is still out of range or still positive, so that
+    ``1e400`` is rejected for its size and not for its spelling.
     """
     return F.expr(f"""
         CAST(CASE
@@ -49,7 +51,7 @@ def parse_amount(text: str) -> Column:
                 THEN IF(startswith({text}, '-'), '-{AMOUNT_CEILING}', '{AMOUNT_CEILING}')
             WHEN abs(double({text})) < 1e-24
                 THEN IF({text} RLIKE r'{_POSITIVE_NUMBER}', '1e-24', '0')
-            ELSE {text}
+            ELSE {_cut_to_odd(text, 24)}
         END AS decimal(38,24))""")
 
 
@@ -66,3 +68,15 @@ def parse_timestamp(text: str) -> Column:
     """
     seconds = f"bigint(try_cast({text} AS timestamp_ntz) - TIMESTAMP_NTZ '1970-01-01')"
     return F.expr(f"IF({text} RLIKE r'{_TIMESTAMP}', timestamp_seconds({seconds}), NULL)")
+
+
+def _cut_to_odd(text: str, places: int) -> str:
+    """A number's text without its digits beyond so many places; if any counted, it ends odd."""
+    mantissa = f"translate(substring_index(upper({text}), 'E', 1), '+-', '')"
+    exponent = f"coalesce(try_cast(regexp_extract({text}, '[eE](.*)') AS int), 0)"
+    digits = f"concat('0', replace({mantissa}, '.'))"
+    kept = f"(1 + length(substring_index({mantissa}, '.', 1)) + {exponent} + {places})"
+    return f"""IF(substring({digits}, {kept} + 1) RLIKE '[1-9]',
+        concat(IF(startswith({text}, '-'), '-', ''), left({digits}, {kept} - 1),
+            translate(substring({digits}, {kept}, 1), '02468', '13579'), 'e-{places}'),
+        {text})"""

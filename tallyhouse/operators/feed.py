@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import evaluate_once, schema_of, shaped, union_all
+from tallyhouse.functions import unrounded
 from tallyhouse.functions.calendar import utc_day, utc_hour_start
 from tallyhouse.functions.grades import LOW_QUALITY_SCORE, quality_level
-from tallyhouse.functions.moments import Moments
-from tallyhouse.functions.money import HALF_EVEN, mean, percentage, quotient
+from tallyhouse.functions.money import mean, percentage
 from tallyhouse.functions.parsing import amount_within, parse_amount, parse_timestamp, trim_space
 from tallyhouse.periods import Period
 from tallyhouse.settings import DEFAULT_SETTINGS, ProcessingSettings
@@ -23,10 +23,6 @@ from tallyhouse.sources.scratch import materialize
 
 BANK_DAY = ["bank_id", "transaction_date"]
 
-# Amounts are summed with ten places. Their squares get seven: a trillion still fit 38 digits.
-AMOUNT_PLACES = 10
-DEVIATION_PLACES = 7
-
 _PARSED = ("amount", "transaction_date", "created_at")
 
 
@@ -57,7 +53,7 @@ def parse_feed(feed: DataFrame, settings: ProcessingSettings = DEFAULT_SETTINGS)
         .withColumn("transaction_date", utc_day("transaction_date"))
         .selectExpr(
             "* EXCEPT (amount, date_text, created_text)",
-            f"IF(kept, CAST(amount AS decimal(23,{AMOUNT_PLACES})), NULL) AS amount",
+            "IF(kept, amount, NULL) AS amount",
             """kept AND (date_text IS NOT NULL AND transaction_date IS NULL
                 OR created_text IS NOT NULL AND created_at IS NULL) AS broken_date""",
         )
@@ -76,7 +72,6 @@ def summarize_files(records: DataFrame) -> DataFrame:
     answers both :func:`file_counts` and :func:`file_rollups`.
     """
     key = ["file_date", *BANK_DAY]
-    moments = Moments("amount", sample=True, scale=DEVIATION_PLACES)
     kept = records.withColumns({name: F.expr(f"IF(kept, {name}, NULL)") for name in BANK_DAY})
     # Each record is split in two: its amount is summed by type, and its customer counted apart
     # from the types, since one customer can have several.
@@ -86,26 +81,28 @@ def summarize_files(records: DataFrame) -> DataFrame:
             false, false, NULL, NULL, IF(kept, customer_id, NULL)
         ) AS (counts, broken_date, transaction_type, amount, customer_id)""",
     )
+    halves = unrounded.with_limbs(unrounded.with_parts(halves))
     types = halves.groupBy(*key, "transaction_type").agg(
         F.expr("count_if(counts) AS rows_read"),
         F.expr("count_if(broken_date) AS broken_date_rows"),
-        F.expr("sum(amount) AS volume"),
-        *moments.aggregates(),
+        F.expr("count(amount) AS n"),
+        *_sums(*unrounded.PARTS),
+        *unrounded.moment_sums(),
         F.expr("count(DISTINCT customer_id) AS unique_customers"),
     )
     entries = "collect_list(IF(transaction_type IS NULL, NULL, struct(transaction_type, n)))"
     days = types.groupBy(*key).agg(
-        *(F.expr(f"sum({name}) AS {name}") for name in types.columns[len(key) + 1 :]),
+        *_sums(*types.columns[len(key) + 1 :]),
         F.expr(f"to_json(map_from_entries(sort_array({entries}))) AS transaction_type_breakdown"),
     )
-    return days.select(
+    return unrounded.with_sample_deviation(days, "n", "std_transaction_value").select(
         *key,
         "rows_read",
         "broken_date_rows",
-        F.expr("bround(volume, 2) AS total_volume"),
+        unrounded.total().alias("total_volume"),
         F.expr("n AS transaction_count"),
-        quotient("volume", "n", HALF_EVEN).alias("avg_transaction_value"),
-        moments.rounded_deviation(HALF_EVEN).alias("std_transaction_value"),
+        unrounded.mean("n").alias("avg_transaction_value"),
+        "std_transaction_value",
         "unique_customers",
         "transaction_type_breakdown",
     )
@@ -182,9 +179,11 @@ def hourly_quality(records: DataFrame) -> DataFrame:
 def reconcile(records: DataFrame, stored: DataFrame) -> DataFrame:
     """Per file: the rows and the money that a load into ``stored`` takes in, or loses and why."""
     deliveries = materialize(
-        records.groupBy("file_date", "kept", *BANK_DAY).agg(
+        unrounded.with_parts(records)
+        .groupBy("file_date", "kept", *BANK_DAY)
+        .agg(
             F.expr("count(*) AS row_count"),
-            F.expr("sum(amount) AS volume"),
+            *_sums(*unrounded.PARTS),
             F.expr("bool_or(broken_date) AS broken_date"),
         )
     )
@@ -207,10 +206,8 @@ def reconcile(records: DataFrame, stored: DataFrame) -> DataFrame:
     return (
         union_all([decided, screened.where("outcome IS NOT NULL")])
         .groupBy("file_date", "outcome")
-        .agg(
-            F.expr("sum(row_count) AS row_count"),
-            F.expr("CAST(bround(sum(volume), 2) AS decimal(25,2)) AS volume"),
-        )
+        .agg(*_sums("row_count", *unrounded.PARTS))
+        .select("file_date", "outcome", "row_count", unrounded.total().alias("volume"))
     )
 
 
@@ -232,6 +229,10 @@ def bank_id_collisions(feed: DataFrame) -> DataFrame:
     )
 
 
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
+
 def _plain_capitals(text: Column) -> Column:
     """Text without accents, in upper case. This needs Python: Spark cannot decompose Unicode."""
 

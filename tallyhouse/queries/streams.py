@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import shaped
+from tallyhouse.functions import unrounded
 from tallyhouse.queries.snapshot import LOAD_TIME, NOW, Snapshot, StreamJob
 from tallyhouse.sources.tables import BANK_DAYS
 from tallyhouse.sources.warehouse import Warehouse
@@ -26,7 +27,7 @@ def incremental_daily_load(spark: SparkSession, folder: str) -> DataFrame:
 def stream_daily_aggregates(spark: SparkSession, folder: str) -> DataFrame:
     """The live totals per bank-day, corrected by all late records."""
     warehouse = Snapshot(spark, folder).replay_feed(feed.keep_live_totals)
-    return warehouse.read(feed.LIVE_BANK_DAYS).drop("exact_volume")
+    return warehouse.read(feed.LIVE_BANK_DAYS).drop(*unrounded.PARTS)
 
 
 def stream_closed_bank_days(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.frames import union_all
+from tallyhouse.functions import unrounded
 from tallyhouse.functions.calendar import is_one_of, utc_now
-from tallyhouse.functions.money import HALF_EVEN, quotient
 from tallyhouse.operators import feed
 from tallyhouse.operators.feed import BANK_DAY
 from tallyhouse.operators.merging import absent_rows, replace_by_key
@@ -28,11 +28,11 @@ _CUSTOMER_DAY = [*BANK_DAY, "customer_id"]
 
 LIVE_BANK_DAYS = Table(
     name="live_bank_days",
-    columns="""
+    columns=f"""
         bank_id string, transaction_date date, total_volume decimal(25,2), transaction_count bigint,
         avg_transaction_value decimal(15,2), min_transaction_value decimal(15,2),
         max_transaction_value decimal(15,2), unique_customers bigint, last_file_date date,
-        exact_volume decimal(33,10)""",
+        {unrounded.PART_COLUMNS}""",
     key=("transaction_date", "bank_id"),
     dated_by="transaction_date",
 )
@@ -54,8 +54,8 @@ CLOSED_BANK_DAYS = Table(
 )
 OPEN_CUSTOMER_DAYS = Table(
     name="open_customer_days",
-    columns="""
-        bank_id string, transaction_date date, customer_id string, exact_volume decimal(33,10),
+    columns=f"""
+        bank_id string, transaction_date date, customer_id string, {unrounded.PART_COLUMNS},
         transaction_count bigint, late_count bigint""",
     key=("transaction_date", "bank_id", "customer_id"),
 )
@@ -118,9 +118,9 @@ def keep_live_totals(
         contributions = [
             warehouse.read_months(LIVE_BANK_DAYS, months),
             newcomers.selectExpr(*BANK_DAY, "1L AS unique_customers"),
-            dated.selectExpr(
+            unrounded.with_parts(dated).selectExpr(
                 *BANK_DAY,
-                "amount AS exact_volume",
+                *unrounded.PARTS,
                 "1L AS transaction_count",
                 "bround(amount, 2) AS min_transaction_value",
                 "bround(amount, 2) AS max_transaction_value",
@@ -131,14 +131,12 @@ def keep_live_totals(
             union_all(contributions)
             .groupBy(*BANK_DAY)
             .agg(
-                *_merged("sum", "exact_volume", "transaction_count", "unique_customers"),
+                *_merged("sum", *unrounded.PARTS, "transaction_count", "unique_customers"),
                 *_merged("min", "min_transaction_value"),
                 *_merged("max", "max_transaction_value", "last_file_date"),
             )
-            .withColumn("total_volume", F.bround("exact_volume", 2))
-            .withColumn(
-                "avg_transaction_value", quotient("exact_volume", "transaction_count", HALF_EVEN)
-            )
+            .withColumn("total_volume", unrounded.total())
+            .withColumn("avg_transaction_value", unrounded.mean("transaction_count"))
         )
         return [Replace(LIVE_BANK_DAYS, totals, months), Append(SEEN_CUSTOMERS, newcomers), undated]
 
@@ -153,7 +151,7 @@ def publish_closed_days(
     Lateness is judged by the files' dates. Spark's watermark would make it depend on which files
     happen to share a batch. Records for a day that is closed go to ``too_late_records``.
     """
-    sums = ("exact_volume", "transaction_count", "late_count")
+    sums = (*unrounded.PARTS, "transaction_count", "late_count")
 
     def changes_for(batch: DataFrame) -> list[Change]:
         parsed = materialize(feed.parse_feed(batch))
@@ -167,9 +165,9 @@ def publish_closed_days(
             f"datediff(file_date, transaction_date) <= {grace_days}"
             f" AND transaction_date > DATE '{closed_before}'"
         )
-        arrivals = dated.where(in_time).selectExpr(
+        arrivals = unrounded.with_parts(dated.where(in_time)).selectExpr(
             *_CUSTOMER_DAY,
-            "amount AS exact_volume",
+            *unrounded.PARTS,
             "1L AS transaction_count",
             "bigint(file_date > transaction_date) AS late_count",
         )
@@ -184,7 +182,7 @@ def publish_closed_days(
             customer_days.where(closing)
             .groupBy(*BANK_DAY)
             .agg(*_merged("sum", *sums), F.expr("count(*) AS unique_customers"))
-            .withColumn("total_volume", F.bround("exact_volume", 2))
+            .withColumn("total_volume", unrounded.total())
         )
         return [
             Append(CLOSED_BANK_DAYS, closed),
