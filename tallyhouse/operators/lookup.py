@@ -1,14 +1,17 @@
 """Joining a row per key to rows of which one key may have a large part."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.scratch import materialize
 
 # The most rows of a narrow table that are sent to every executor: about 10 MB.
 BROADCAST_ROWS = 100_000
+# The most 64-bit words of a Bloom filter that are sent to every executor.
+FILTER_WORDS = 1 << 21
 
 
 class Lookup:
@@ -18,10 +21,10 @@ class Lookup:
     the result is then grouped by the same key, which it usually is.
     """
 
-    def __init__(self, table: DataFrame, key: Sequence[str], weight: str) -> None:
+    def __init__(self, table: DataFrame, key: Sequence[str], weight: str | None = None) -> None:
         counted = Observation()
-        self._table = materialize(table.observe(counted, F.expr("count(*) AS rows")))
-        self._key, self._weight = list(key), weight
+        self.table = materialize(table.observe(counted, F.expr("count(*) AS rows")))
+        self._key, self._weight = list(key), weight or key[0]
         self.size: int = counted.get["rows"]
 
     @property
@@ -35,10 +38,26 @@ class Lookup:
         A small table is broadcast. Of a larger one only the heaviest keys are, and the rows of the
         other keys, none of which can be hot, are joined by a shuffle.
         """
-        table, key = self._table, self._key
+        table, key = self.table, self._key
         if self.is_small:
             return rows.join(F.broadcast(table), key, "left")
         by_weight = table.orderBy(F.desc(self._weight), *key)
         heaviest = F.broadcast(materialize(by_weight.limit(BROADCAST_ROWS)))
         others = rows.join(heaviest, key, "left_anti").join(table, key, "left")
         return rows.join(heaviest, key).unionByName(others)
+
+    def sieve(self, rows: DataFrame) -> DataFrame:
+        """Without a shuffle, all rows whose key is in the table, and perhaps some others.
+
+        Use it ahead of a join that few of many or wide rows survive. A large table is stood in for
+        by a Bloom filter, which lets about one other row in 200 pass, and more past 8 million keys.
+        """
+        if self.is_small:
+            return rows.join(F.broadcast(self.table.select(*self._key)), self._key, "left_semi")
+        hashed = F.xxhash64(*self._key)
+        word = F.shiftrightunsigned(hashed, 24) % min(self.size // 4 + 1, FILTER_WORDS)
+        counts = (F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(4))
+        bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.expr("1L"), n) for n in counts))
+        words = self.table.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+        passes = (words["filter_word"] == word) & (words["filter_bits"].bitwiseAND(bits) == bits)
+        return rows.join(F.broadcast(words), passes, "left_semi")
