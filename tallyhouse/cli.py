@@ -19,7 +19,13 @@ from tallyhouse.plans.database_load import load_database
 from tallyhouse.queries.catalog import QUERIES
 from tallyhouse.session import build_session
 from tallyhouse.settings import ProcessingSettings
-from tallyhouse.sources.csv_files import DatedFiles, handover_files, landing_files, read_csv
+from tallyhouse.sources.csv_files import (
+    MAX_BATCH_BYTES,
+    DatedFiles,
+    handover_files,
+    landing_files,
+    read_csv,
+)
 from tallyhouse.sources.database import DatabaseTable
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.tables import BANK_DAYS, CORE_TABLES, LOAD_TABLES, PROFILES
@@ -69,7 +75,7 @@ _ARGUMENTS = {
     "--now": {"type": datetime.fromisoformat, "help": "the time to go by (default: the clock)"},
     "--warehouse": {"help": "also insert the bank-days that this warehouse lacks"},
     "--handover": {"help": "also write daily_aggregates_<date>.csv into this folder"},
-    "--single-line": {"action": "store_true", "help": "fields have no line breaks: split files"},
+    "--max-bytes": {"type": int, "default": MAX_BATCH_BYTES, "help": "the most input per commit"},
     "--adopt": {"help": "a folder with <table>.parquet to start absent tables from"},
     "--submissions": {"help": "a Parquet table of profiles to add"},
     "--month": {"type": month, "help": "the month of the monthly reports (default: this one)"},
@@ -133,7 +139,7 @@ _SETTINGS = (
     "--remove-duplicates",
     "--remove-outliers",
 )
-_DAILY_FILES = ("warehouse", "landing", "date", "--single-line", "--now")
+_DAILY_FILES = ("warehouse", "landing", "date", "--now")
 
 
 @command("input", "output", "--warehouse", "--now", *_SETTINGS)
@@ -273,13 +279,16 @@ def database(spark: SparkSession, args: Namespace) -> None:
     load_database(handover_files(spark, args.handover), table, args.output)
 
 
-@command("stream", "warehouse", "landing", "--every", "--single-line")
+@command("stream", "warehouse", "landing", "--every", "--max-bytes")
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the files that arrive in a folder."""
     job, columns = STREAMS[args.stream]
     warehouse, landing = _places(spark, args)
-    rows = watch_parquet(spark, args.landing, columns) if columns else landing.watch()
-    job(rows, warehouse, every=args.every).awaitTermination()
+    if columns:
+        source = watch_parquet(spark, args.landing, columns, args.max_bytes)
+    else:
+        source = landing.watch(args.max_bytes)
+    job(source, warehouse, every=args.every).awaitTermination()
 
 
 @command("warehouse", "statement", "--rows", "--now")
@@ -299,8 +308,9 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _read(spark: SparkSession, args: Namespace) -> DataFrame:
-    is_csv = args.input.rstrip("/").endswith(".csv")
-    return read_csv(spark, args.input) if is_csv else spark.read.parquet(args.input)
+    if args.input.rstrip("/").endswith(".csv"):
+        return read_csv(spark, args.input, row_number="ingest_seq")
+    return spark.read.parquet(args.input)
 
 
 def _settings(args: Namespace) -> ProcessingSettings:
@@ -320,8 +330,7 @@ def _existing(spark: SparkSession, args: Namespace) -> Warehouse:
 
 
 def _places(spark: SparkSession, args: Namespace) -> tuple[Warehouse, DatedFiles]:
-    landing = landing_files(spark, args.landing, multiline=not args.single_line)
-    return Warehouse(spark, args.warehouse), landing
+    return Warehouse(spark, args.warehouse), landing_files(spark, args.landing)
 
 
 def _dates(args: Namespace) -> Period:

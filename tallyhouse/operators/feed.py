@@ -162,11 +162,15 @@ def check_loaded_days(bank_days: DataFrame, expected: Period) -> DataFrame:
     )
 
 
-def hourly_quality(records: DataFrame) -> DataFrame:
-    """The percentage of records kept, by the hour in which they were written. Works on streams."""
-    counts = records.groupBy(utc_hour_start("created_at").alias("hour_start")).agg(
+def hourly_counts(records: DataFrame) -> DataFrame:
+    """The records read and kept, by the hour in which they were written."""
+    return records.groupBy(utc_hour_start("created_at").alias("hour_start")).agg(
         F.expr("count(*) AS rows_read"), F.expr("count_if(kept) AS rows_kept")
     )
+
+
+def with_quality(counts: DataFrame) -> DataFrame:
+    """Add the percentage of records kept, its level, and whether it is low."""
     return counts.withColumns(
         {
             "quality_score": percentage("rows_kept", "rows_read"),

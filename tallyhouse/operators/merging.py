@@ -28,13 +28,6 @@ def absent_rows(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> D
     return incoming.join(stored.select(*key), list(key), "left_anti")
 
 
-def replace_by_key(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows with the incoming ones put in their place or added. Null keys match too."""
-    keys = incoming.selectExpr(*(f"{name} AS new_{name}" for name in key))
-    same = F.expr(" AND ".join(f"{name} <=> new_{name}" for name in key))
-    return union_all([stored.join(keys, same, "left_anti"), incoming])
-
-
 def upsert(
     table: Table,
     stored: DataFrame,

@@ -53,16 +53,16 @@ def nightly_run(
     warehouse: Warehouse, landing: DatedFiles, period: Period, now: datetime
 ) -> tuple[list[daily_load.FileOutcome], DataFrame]:
     """Load the period's waiting files and test what they brought. Returns outcomes and alerts."""
-    outcomes = daily_load.backfill(warehouse, landing, period, now)
+    outcomes = daily_load.backfill(warehouse, landing, period, now, also_mark="to_screen")
     return outcomes, screen_new_bank_days(warehouse, period, now)
 
 
 def screen_new_bank_days(warehouse: Warehouse, period: Period, now: datetime) -> DataFrame:
-    """Test the bank-days of the period's files that were loaded but not yet tested.
+    """Test the bank-days of the period's files that a nightly run loaded but has not tested.
 
     Returns the alerts raised, with ``bank_name`` and ``file_date``.
     """
-    dates = daily_load.loaded_dates(warehouse, period, awaiting="screened")
+    dates = daily_load.marked_dates(warehouse, "to_screen", period, awaiting="screened")
     key = list(BANK_DAYS.key)
     new = warehouse.read(BANK_DAYS).where(is_one_of("file_date", dates)).select(*key, "file_date")
     span = Period.spanned_by(new) or period

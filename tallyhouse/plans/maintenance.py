@@ -38,7 +38,11 @@ def bootstrap(warehouse: Warehouse, now: datetime, submissions: DataFrame | None
 
 
 def define_views(warehouse: Warehouse, now: datetime) -> None:
-    """Make the three reporting views available to SQL in this session, as the warehouse stands."""
+    """Give this session's SQL the three reporting views, current with every commit and refresh."""
+    warehouse.follow("reporting views", lambda: _replace_views(warehouse, now))
+
+
+def _replace_views(warehouse: Warehouse, now: datetime) -> None:
     bank_days, profiles = warehouse.read(BANK_DAYS), warehouse.read(PROFILES)
     today = as_utc(now).date()
     views = {

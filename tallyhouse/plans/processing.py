@@ -63,7 +63,7 @@ def process_batch(
         if report["anomaly_count"]:
             files[OUTLIERS_FILE] = outliers.outlier_records(marked, now)
         run_together(spark, [partial(write_csv, rows, edition / n) for n, rows in files.items()])
-    written = read_csv(spark, edition / BANK_DAYS_FILE, bank_days.schema.toDDL())
+    written = read_csv(spark, edition / BANK_DAYS_FILE, bank_days.schema.toDDL(), multiline=True)
     return ProcessedBatch(written, report, edition.path)
 
 

@@ -12,7 +12,7 @@ from tallyhouse.frames import schema_of
 from tallyhouse.operators import cleaning
 from tallyhouse.operators.constraints import registered
 from tallyhouse.periods import ALL_TIME, Period
-from tallyhouse.sources.csv_files import FEED_COLUMNS, DatedFiles, landing_files
+from tallyhouse.sources.csv_files import FEED_COLUMNS, ArrivingFiles, DatedFiles, landing_files
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.replay import replay_in_order
 from tallyhouse.sources.scratch import scratch_path
@@ -64,7 +64,7 @@ COLUMNS = {
     "data_quality_log": QUALITY_LOG.columns,
 }
 
-type StreamJob = Callable[[DataFrame, Warehouse], StreamingQuery]
+type StreamJob = Callable[[DataFrame | ArrivingFiles, Warehouse], StreamingQuery]
 
 
 @dataclass(frozen=True)
@@ -135,7 +135,7 @@ class Snapshot:
         warehouse = self.warehouse()
         landing = Folder(self.spark, scratch_path(self.spark, "landing"))
         for _ in replay_in_order(self.table(name), F.expr(order), landing, WAVES):
-            stream = watch_parquet(self.spark, landing.path, COLUMNS[name])
+            stream = watch_parquet(self.spark, landing.path, COLUMNS[name], max_bytes=None)
             job(stream, warehouse).awaitTermination()
         return warehouse
 

@@ -2,20 +2,27 @@
 
 Spark writes in parallel, so a written ``name.csv`` is a folder of parts, each with the header.
 Every reader here takes a plain file and such a folder alike.
+
+Spark can split a file among tasks only if no quoted field holds a line break. So readers first look
+through the text, which splits and costs much less than parsing, and read just those files whole.
 """
 
 import math
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import date
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.frames import empty_frame, schema_of
+from tallyhouse.frames import empty_frame, schema_of, union_all
 from tallyhouse.sources.files import Folder, staging_area
 
+# How much of a backlog a stream takes on in one commit.
+MAX_BATCH_BYTES = 256 << 30
+
 # Quotes are escaped by doubling them, and white space belongs to the value.
 _DIALECT = {
     "header": True,
@@ -24,6 +31,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "timeZone": "UTC",
 }
+_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
+_WHOLE_RECORD = rf"^\uFEFF?+{_FIELD}(?:,{_FIELD})*+\z"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -32,19 +41,38 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_csv(
-    spark: SparkSession, path: str | list[str], columns: str | None = None, multiline: bool = True
+    spark: SparkSession,
+    path: str | list[str],
+    columns: str | None = None,
+    multiline: bool | None = None,
+    row_number: str | None = None,
 ) -> DataFrame:
     """Read CSV with the declared columns, or else as text under the header's names.
 
-    A header that contradicts the declared columns is an error. Pass ``multiline=False`` if no
-    field holds a line break: Spark can then split one large file among many tasks.
+    A header that contradicts the declared columns is an error. ``multiline`` says whether fields
+    hold line breaks, and is found out if not given. Rows of such files are dealt out to all tasks
+    once they are read. ``row_number`` names a column that rises in file order, added if absent.
     """
-    reader = spark.read.options(**_read_options(multiline))
-    return (reader.schema(schema_of(columns)) if columns else reader).csv(path)
+    if multiline is None:
+        multiline = not spark.read.text(path).where(_is_part_of_a_record()).isEmpty()
+    reader = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False)
+    rows = (reader.schema(schema_of(columns)) if columns else reader).csv(path)
+    if row_number and row_number not in rows.columns:
+        rows = rows.withColumn(row_number, F.monotonically_increasing_id())
+    return rows.hint("rebalance") if multiline else rows
 
 
-def _read_options(multiline: bool) -> dict[str, object]:
-    return {**_DIALECT, "multiLine": multiline, "enforceSchema": False}
+def _is_part_of_a_record() -> Column:
+    """Whether a line's quotes don't all close on it in the regular way."""
+    return F.col("value").contains('"') & ~F.col("value").rlike(_WHOLE_RECORD)
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """The records of some dates' files, and by date why any of those files was ``refused``."""
+
+    records: DataFrame
+    refused: Mapping[date, str]
 
 
 @dataclass(frozen=True)
@@ -54,7 +82,6 @@ class DatedFiles:
     folder: Folder
     prefix: str
     columns: str
-    multiline: bool = True
 
     def name(self, day: date | str) -> str:
         """The name of that date's file."""
@@ -66,17 +93,30 @@ class DatedFiles:
         return [date.fromisoformat(match[1]) for match in found if match]
 
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
-        """The rows of those dates' files, or of all files, in one scan."""
-        paths = [self.folder / self.name(day) for day in (self.dates() if dates is None else dates)]
-        if not paths:
-            return empty_frame(self.folder.spark, f"{self.columns}, file_date date")
-        return self._dated(read_csv(self.folder.spark, paths, self.columns, self.multiline))
-
-    def watch(self) -> DataFrame:
-        """The rows as a stream. A file must land by a rename, so that a batch sees all of it."""
-        reader = self.folder.spark.readStream.schema(schema_of(self.columns))
-        reader = reader.options(**_read_options(self.multiline), maxFileAge="36500d")
-        return self._dated(reader.csv(self.folder / self.name("????-??-??")))
+        """The rows of those dates' files, or of all files. A wrong header is an error."""
+        delivery = self.receive(self.dates() if dates is None else dates)
+        if problems := [f"{self.name(day)}: {why}" for day, why in delivery.refused.items()]:
+            raise ValueError("; ".join(problems))
+        return delivery.records
+
+    def receive(self, dates: Iterable[date]) -> Delivery:
+        """The rows of those dates' files, leaving out each file whose header is wrong."""
+        spark, found = self.folder.spark, self._look_through(list(dates))
+        reason = f"the header is not {','.join(schema_of(self.columns).names)}"
+        refused = {day: reason for day, (conforms, _) in found.items() if not conforms}
+        scans = [empty_frame(spark, f"{self.columns}, file_date date")]
+        for multiline in (False, True):
+            if paths := self._paths(day for day, kind in found.items() if kind == (True, multiline)):
+                rows = read_csv(spark, paths, self.columns, multiline)
+                scans.append(rows.select("*", self._date_in("_metadata.file_path")))
+        return Delivery(union_all(scans), refused)
+
+    def watch(self, max_bytes: int = MAX_BATCH_BYTES) -> "ArrivingFiles":
+        """The files as a stream. A file must land by a rename, so that a batch sees all of it."""
+        reader = self.folder.spark.readStream.format("binaryFile").option("maxFileAge", "36500d")
+        reader = reader.schema("path string, modificationTime timestamp, length long, content binary")
+        parts = reader.load(self.folder / self.name("????-??-??"))
+        return ArrivingFiles(self, parts.select(self._date_in("path"), "length"), max_bytes)
 
     def write(self, rows: DataFrame) -> list[date]:
         """Write one file per ``file_date``, and return those dates. None may have a file yet."""
@@ -98,9 +138,53 @@ class DatedFiles:
     def _pattern(self) -> str:
         return rf"{self.prefix}_([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})\.csv"
 
-    def _dated(self, rows: DataFrame) -> DataFrame:
-        after_prefix = f"substring_index(_metadata.file_path, '/{self.prefix}_', -1)"
-        return rows.selectExpr("*", f"date(left({after_prefix}, 10)) AS file_date")
+    def _paths(self, dates: Iterable[date]) -> list[str]:
+        return [self.folder / self.name(day) for day in dates]
+
+    def _date_in(self, path: str) -> Column:
+        after_prefix = f"substring_index({path}, '/{self.prefix}_', -1)"
+        return F.expr(f"date(left({after_prefix}, 10)) AS file_date")
+
+    def _look_through(self, dates: list[date]) -> dict[date, tuple[bool, bool]]:
+        """For each file that has lines: whether its header conforms, and whether it is multiline."""
+        if not dates:
+            return {}
+        names = ",".join(f'(?:{name}|"{name}")' for name in schema_of(self.columns).names)
+        at_start = F.expr("_metadata.file_block_start = 0 AND trim(value) != ''")
+        lines = self.folder.spark.read.text(self._paths(dates)).select(
+            "_metadata.file_path",
+            F.when(at_start, F.monotonically_increasing_id()).alias("place"),
+            (at_start & F.col("value").rlike(rf"^\uFEFF?(?i:{names})\z")).alias("is_header"),
+            _is_part_of_a_record().alias("multiline"),
+        )
+        parts = lines.groupBy("file_path").agg(
+            F.expr("min(place) <=> min(IF(is_header, place, NULL)) AS conforms"),
+            F.expr("bool_or(multiline) AS multiline"),
+        )
+        files = parts.groupBy(self._date_in("file_path"))
+        found = files.agg(F.bool_and("conforms"), F.bool_or("multiline")).collect()
+        return {day: (conforms, multiline) for day, conforms, multiline in sorted(found)}
+
+
+@dataclass(frozen=True)
+class ArrivingFiles:
+    """A ``stream`` of the dates and lengths of files that land, to be read a batch at a time."""
+
+    files: DatedFiles
+    stream: DataFrame
+    max_bytes: int
+
+    def instalments(self, batch: DataFrame, after: date = date.min) -> Iterator[list[date]]:
+        """A batch's later dates, oldest first, in groups of at most ``max_bytes`` or one file."""
+        dates, held = [], 0
+        for day, length in sorted(batch.groupBy("file_date").sum("length").collect()):
+            if dates and held + length > self.max_bytes:
+                yield dates
+                dates, held = [], 0
+            if day > after:
+                dates, held = [*dates, day], held + length
+        if dates:
+            yield dates
 
 
 FEED_COLUMNS = """

@@ -12,7 +12,7 @@ overwritten or deleted.
 import json
 import threading
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import partial
@@ -89,11 +89,17 @@ class Warehouse:
         self._versions = Folder(spark, self.root / "versions")
         files = (name for name in self._versions.names() if name.endswith(".json"))
         self.version = max((int(name.removesuffix(".json")) for name in files), default=0)
+        self._followers: dict[str, Callable[[], None]] = {}
         self.refresh()
 
     def refresh(self) -> None:
         """Catch up with what other jobs have committed."""
-        self.version, self._tables, self.marks = self._latest()
+        self._move_to(*self._latest())
+
+    def follow(self, name: str, update: Callable[[], None]) -> None:
+        """Call ``update`` now and whenever this object sees a new version. A name has one."""
+        self._followers[name] = update
+        update()
 
     def table_names(self) -> list[str]:
         """The tables that exist."""
@@ -231,7 +237,16 @@ class Warehouse:
             self._versions.write_text(_version_file(version), text)
         except FileExistsError as error:
             raise ConcurrentChangeError(f"another job has written version {version}") from error
+        self._move_to(version, tables, marks)
+
+    def _move_to(
+        self, version: int, tables: dict[str, _Contents], marks: dict[str, int | str]
+    ) -> None:
+        is_new = version != self.version
         self.version, self._tables, self.marks = version, tables, marks
+        if is_new:
+            for update in self._followers.values():
+                update()
 
 
 def _version_file(version: int) -> str:

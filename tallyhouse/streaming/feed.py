@@ -1,4 +1,7 @@
-"""Streams of the banks' daily files, as given by ``landing_files(...).watch()``."""
+"""Streams of the banks' daily files, as given by ``landing_files(...).watch()``.
+
+A file with a wrong header is logged and noted in the warehouse's marks, and stops no stream.
+"""
 
 import logging
 from collections.abc import Callable
@@ -13,10 +16,10 @@ from tallyhouse.functions import unrounded
 from tallyhouse.functions.calendar import is_one_of, utc_now
 from tallyhouse.operators import feed
 from tallyhouse.operators.feed import BANK_DAY
-from tallyhouse.operators.merging import absent_rows, replace_by_key
-from tallyhouse.periods import ALL_TIME, Period
+from tallyhouse.operators.merging import absent_rows
+from tallyhouse.periods import ALL_TIME, Period, days_in, month_key
 from tallyhouse.plans import daily_load
-from tallyhouse.sources.csv_files import FEED_COLUMNS
+from tallyhouse.sources.csv_files import FEED_COLUMNS, ArrivingFiles, Delivery
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Append, Change, Mark, Replace, Warehouse
@@ -81,7 +84,7 @@ TABLES = (
 
 
 def load_arriving_files(
-    records: DataFrame,
+    files: ArrivingFiles,
     warehouse: Warehouse,
     clock: Callable[[], datetime] = utc_now,
     every: str | None = None,
@@ -91,16 +94,17 @@ def load_arriving_files(
     A failed file is set aside in ``failed_file_records``, with its reason in ``load_history``.
     """
 
-    def load(batch: DataFrame) -> list[Change]:
-        waiting = batch.where(~is_one_of("file_date", daily_load.loaded_dates(warehouse, ALL_TIME)))
+    def load(delivery: Delivery) -> list[Change]:
+        is_loaded = is_one_of("file_date", daily_load.marked_dates(warehouse, "loaded", ALL_TIME))
+        waiting = Delivery(delivery.records.where(~is_loaded), delivery.refused)
         daily_load.check_dates(warehouse, daily_load.load_files(warehouse, waiting, clock()))
         return []
 
-    return runner.start("daily_load", records, warehouse, load, every)
+    return runner.start("daily_load", files, warehouse, load, every)
 
 
 def keep_live_totals(
-    records: DataFrame, warehouse: Warehouse, every: str | None = None
+    files: ArrivingFiles, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep totals per bank-day that every kept record corrects, however late it comes.
 
@@ -108,12 +112,12 @@ def keep_live_totals(
     not yet seen on that bank-day are added.
     """
 
-    def changes_for(batch: DataFrame) -> list[Change]:
-        kept = materialize(feed.parse_feed(batch).where("kept"))
+    def changes_for(delivery: Delivery) -> list[Change]:
+        kept = materialize(feed.parse_feed(delivery.records).where("kept"))
         undated = Append(UNDATED_RECORDS, feed.as_delivered(kept.where("transaction_date IS NULL")))
         dated = kept.where("transaction_date IS NOT NULL")
-        months = LIVE_BANK_DAYS.months_in(dated)
-        seen = warehouse.read_months(SEEN_CUSTOMERS, months)
+        days = days_in(dated)
+        months, seen = set(map(month_key, days)), warehouse.read_days(SEEN_CUSTOMERS, days)
         newcomers = absent_rows(dated.select(*_CUSTOMER_DAY).distinct(), seen, _CUSTOMER_DAY)
         contributions = [
             warehouse.read_months(LIVE_BANK_DAYS, months),
@@ -140,11 +144,11 @@ def keep_live_totals(
         )
         return [Replace(LIVE_BANK_DAYS, totals, months), Append(SEEN_CUSTOMERS, newcomers), undated]
 
-    return runner.start("live_totals", records, warehouse, changes_for, every)
+    return runner.start("live_totals", files, warehouse, changes_for, every)
 
 
 def publish_closed_days(
-    records: DataFrame, warehouse: Warehouse, every: str | None = None, grace_days: int = 2
+    files: ArrivingFiles, warehouse: Warehouse, every: str | None = None, grace_days: int = 2
 ) -> StreamingQuery:
     """Publish each bank-day once and for good, when the file of ``grace_days`` later has come.
 
@@ -153,13 +157,13 @@ def publish_closed_days(
     """
     sums = (*unrounded.PARTS, "transaction_count", "late_count")
 
-    def changes_for(batch: DataFrame) -> list[Change]:
-        parsed = materialize(feed.parse_feed(batch))
-        files = Period.spanned_by(parsed, "file_date")
-        if files is None:
+    def changes_for(delivery: Delivery) -> list[Change]:
+        parsed = materialize(feed.parse_feed(delivery.records))
+        delivered = Period.spanned_by(parsed, "file_date")
+        if delivered is None:
             return []
         closed_before = date.fromisoformat(warehouse.marks.get("closed_through", str(date.min)))
-        closed_now = max(closed_before, files.last - timedelta(grace_days))
+        closed_now = max(closed_before, delivered.last - timedelta(grace_days))
         dated = parsed.where("kept AND transaction_date IS NOT NULL")
         in_time = F.expr(
             f"datediff(file_date, transaction_date) <= {grace_days}"
@@ -191,28 +195,30 @@ def publish_closed_days(
             Mark("closed_through", str(closed_now)),
         ]
 
-    return runner.start("closed_days", records, warehouse, changes_for, every)
+    return runner.start("closed_days", files, warehouse, changes_for, every)
 
 
 def monitor_quality(
-    records: DataFrame, warehouse: Warehouse, every: str | None = None
+    files: ArrivingFiles, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep the feed's hourly quality scores current, and log a warning for hours that are low.
 
-    Late records always count, so there is no watermark; the state is two counters per hour.
+    Late records always count. The table is the stream's only state: two counters per hour.
     """
 
-    def changes_for(updated_hours: DataFrame) -> list[Change]:
-        hours = materialize(updated_hours)
-        low, worst = hours.where("is_low").selectExpr("count(*)", "min(quality_score)").first()
+    def changes_for(delivery: Delivery) -> list[Change]:
+        arrived = feed.hourly_counts(feed.parse_feed(delivery.records))
+        hours = union_all([warehouse.read(HOURLY_QUALITY), arrived.withColumn("is_new", F.lit(True))])
+        counts = hours.groupBy("hour_start").agg(
+            *_merged("sum", "rows_read", "rows_kept"), *_merged("max", "is_new")
+        )
+        scores = materialize(feed.with_quality(counts))
+        low, worst = scores.where("is_low AND is_new").agg(F.count("*"), F.min("quality_score")).first()
         if low:
             logger.warning("feed quality is low in %d hour(s), down to %s", low, worst)
-        scores = replace_by_key(warehouse.read(HOURLY_QUALITY), hours, HOURLY_QUALITY.key)
         return [Replace(HOURLY_QUALITY, scores)]
 
-    hourly = feed.hourly_quality(feed.parse_feed(records))
-    with runner.state_partitions(records.sparkSession, 4):
-        return runner.start("quality_monitor", hourly, warehouse, changes_for, every, "update")
+    return runner.start("quality_monitor", files, warehouse, changes_for, every)
 
 
 def _merged(function: str, *names: str) -> list[Column]:

@@ -1,62 +1,108 @@
 """Running a stream into the warehouse, exactly once."""
 
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+import json
+import logging
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.frames import schema_of
+from tallyhouse.sources.csv_files import MAX_BATCH_BYTES, ArrivingFiles, Delivery
 from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.warehouse import Change, Mark, Warehouse
 
+logger = logging.getLogger(__name__)
 
-def watch_parquet(spark: SparkSession, folder: str, columns: str) -> DataFrame:
-    """The rows of the Parquet files that land in a folder or below it, as a stream."""
-    reader = spark.readStream.schema(schema_of(columns))
-    return reader.options(recursiveFileLookup=True, maxFileAge="36500d").parquet(folder)
 
+class CheckpointMismatchError(RuntimeError):
+    """A stream's checkpoint is not the one with which the warehouse got its rows."""
 
-@contextmanager
-def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Give the streams started in the block that many state stores.
 
-    Otherwise they get one per shuffle partition, and every store writes a file for every batch.
+def watch_parquet(
+    spark: SparkSession, folder: str, columns: str, max_bytes: int | None = MAX_BATCH_BYTES
+) -> DataFrame:
+    """The rows of the Parquet files that land in a folder or below it, as a stream.
+
+    A batch takes the oldest waiting files up to ``max_bytes``, but at least one; the rest follow.
     """
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)
+    reader = spark.readStream.schema(schema_of(columns))
+    if max_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
+    return reader.options(recursiveFileLookup=True, maxFileAge="36500d").parquet(folder)
 
 
 def start(
     name: str,
-    stream: DataFrame,
+    source: DataFrame | ArrivingFiles,
     warehouse: Warehouse,
-    changes_for: Callable[[DataFrame], Iterable[Change]],
+    changes_for: Callable[[DataFrame], Iterable[Change]] | Callable[[Delivery], Iterable[Change]],
     every: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
-    """Commit the changes that each batch of the stream calls for.
+    """Commit the changes that each batch of rows, or each delivery of daily files, calls for.
 
     The batch's number is committed together with them. After a stop Spark delivers the unfinished
     batch again, and the number tells whether it has been applied. With ``every``, such as
     ``"1 minute"``, the query keeps running; without, it ends once it has caught up.
     """
-    mark = f"batch/{name}"
-
-    def apply(batch: DataFrame, number: int) -> None:
-        warehouse.refresh()
-        if number <= warehouse.marks.get(mark, -1):
-            # Reading the batch to its end is what makes Spark save the stream's own state.
-            batch.write.format("noop").mode("append").save()
-            return
-        with scratch_scope(warehouse.spark):
-            warehouse.commit(*changes_for(batch), Mark(mark, number))
-
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply)
+    progress = _Progress(warehouse, name)
+
+    def apply_rows(batch: DataFrame, number: int) -> None:
+        if progress.is_new(number):
+            with scratch_scope(warehouse.spark):
+                warehouse.commit(*changes_for(batch), *progress.marks(number))
+
+    def apply_files(batch: DataFrame, number: int) -> None:
+        through = f"through/{name}"
+        done = date.min if progress.is_new(number) else date.fromisoformat(warehouse.marks[through])
+        for dates in source.instalments(batch, after=done):
+            delivery = source.files.receive(dates)
+            marks = [*progress.marks(number), Mark(through, str(dates[-1]))]
+            for day, reason in delivery.refused.items():
+                logger.error("%s refuses the file of %s: %s", name, day, reason)
+                marks.append(Mark(f"refused/{name}/{day}", reason))
+            with scratch_scope(warehouse.spark):
+                warehouse.commit(*changes_for(delivery), *marks)
+
+    if isinstance(source, ArrivingFiles):
+        writer = source.stream.writeStream.foreachBatch(apply_files)
+    else:
+        writer = source.writeStream.foreachBatch(apply_rows)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", warehouse.root / f"streams/{name}").start()
+    return writer.option("checkpointLocation", warehouse.root / progress.checkpoint).start()
+
+
+@dataclass(frozen=True)
+class _Progress:
+    """How far a stream has come, as the warehouse knows it."""
+
+    warehouse: Warehouse
+    name: str
+
+    @property
+    def checkpoint(self) -> str:
+        return f"streams/{self.name}"
+
+    def is_new(self, number: int) -> bool:
+        """Whether a batch follows the last committed one, as opposed to repeating it.
+
+        Numbers restart at 0 with a new checkpoint, so they say nothing without the query's id.
+        """
+        self.warehouse.refresh()
+        marks, query = self.warehouse.marks, self._query_id()
+        last = marks.get(f"batch/{self.name}", -1)
+        if marks.get(f"query/{self.name}", query) != query or number - last not in (0, 1):
+            raise CheckpointMismatchError(
+                f"{self.warehouse.root / self.checkpoint} does not continue batch {last} of the"
+                " warehouse, so rows would be lost or counted twice; restore both from one backup,"
+                " or replay the files into a new warehouse"
+            )
+        return number > last
+
+    def marks(self, number: int) -> list[Mark]:
+        return [Mark(f"batch/{self.name}", number), Mark(f"query/{self.name}", self._query_id())]
+
+    def _query_id(self) -> str:
+        return json.loads(self.warehouse.root.read_text(f"{self.checkpoint}/metadata"))["id"]

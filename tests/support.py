@@ -125,6 +125,17 @@ def land(landing: DatedFiles, day: date, *records: str) -> None:
     landing.folder.write_text(landing.name(day), "\n".join([header, *records]))
 
 
+def land_with_one_wrong_header(landing: DatedFiles, first: date) -> list[date]:
+    """Let three days' files arrive, the second with its first two columns swapped."""
+    days = [first + timedelta(delay) for delay in range(3)]
+    for day in days[::2]:
+        land(landing, day, f"T1,B1,C1,,5,{day},")
+    one, two, *others = schema_of(landing.columns).names
+    swapped = f"{','.join([two, one, *others])}\nB1,T1,C1,,5,{days[1]},"
+    landing.folder.write_text(landing.name(days[1]), swapped)
+    return days
+
+
 def contents(warehouse: Warehouse, tables: Iterable[Table]) -> dict[str, list[tuple]]:
     """The tables' rows without their ids, which only have to be unique."""
     found = {}

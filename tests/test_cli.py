@@ -46,7 +46,7 @@ def test_a_day_in_the_life_of_a_warehouse(spark, run, tmp_path):
     land(landing_files(spark, f"{tmp_path}/landing"), DAY, f"T,BNK000001,C1,,12.34,{DAY},")
     for line in [
         f"bootstrap @house --adopt {snapshot}",
-        f"load-day @house @landing {DAY} --handover @handover --single-line",
+        f"load-day @house @landing {DAY} --handover @handover",
         "watch daily-load @house @landing",
         f"nightly @house @landing {DAY}",
         f"merge-late @house @landing {DAY}",

@@ -1,15 +1,17 @@
 """What the jobs report, set aside and publish."""
 
 import json
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tallyhouse.frames import schema_of
 from tallyhouse.operators import dashboard
 from tallyhouse.periods import Period
 from tallyhouse.plans import closing, daily_load, maintenance, publishing
@@ -20,20 +22,23 @@ from tallyhouse.sources.csv_files import handover_files, landing_files
 from tallyhouse.sources.database import DatabaseTable, embedded_database
 from tallyhouse.sources.editions import current_edition
 from tallyhouse.sources.tables import (
+    ANOMALIES,
     BANK_DAYS,
     CORE_TABLES,
     FAILED_FILE_RECORDS,
     LOAD_HISTORY,
     MONTHLY_SUMMARY,
+    PROFILES,
     QUALITY_LOG,
     QUARANTINE,
 )
-from tallyhouse.sources.warehouse import Append
+from tallyhouse.sources.warehouse import Append, Warehouse
 from tests.support import (
     NOW,
     assert_matches_sql,
     assert_same_rows,
     land,
+    land_with_one_wrong_header,
     rows_of,
     run_sql,
     values_of,
@@ -92,14 +97,57 @@ def test_failed_and_missing_files_are_reported_and_can_come_later(warehouse, lan
     assert [outcome.status for outcome in outcomes] == ["LOADED", "LOADED_EARLIER"]
 
 
-def test_a_file_with_other_columns_is_not_misread(warehouse, landing):
-    header = (
-        "bank_id,transaction_id,customer_id,transaction_type,amount,transaction_date,created_at"
-    )
-    landing.folder.write_text(landing.name(DAY), f"{header}\nB1,T1,C1,,5,{DAY},")
-    with pytest.raises(Exception, match="header does not conform"):
-        daily_load.load_day(warehouse, landing, DAY, NOW)
-    assert warehouse.read(BANK_DAYS).isEmpty()
+def test_a_file_with_other_columns_is_not_misread_and_fails_alone(warehouse, landing):
+    first, second, third = land_with_one_wrong_header(landing, DAY)
+    outcomes = daily_load.backfill(warehouse, landing, Period(first, third), NOW)
+    assert [outcome.status for outcome in outcomes] == ["LOADED", "FAILED", "LOADED"]
+    assert rows_of(warehouse.read(BANK_DAYS), "bank_id", "file_date") == [("B1", first), ("B1", third)]
+    ((day, reason),) = rows_of(warehouse.read(LOAD_HISTORY).dropna(), "file_date", "reason")
+    assert day == second and reason.startswith("the header is not transaction_id,bank_id,")
+    with pytest.raises(ValueError, match="the header is not"):
+        landing.read()
+
+
+def test_a_large_file_is_split_among_tasks_unless_its_fields_hold_line_breaks(landing, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4096"})
+    later = DAY + timedelta(1)
+    land(landing, DAY, *(f'T{n},"B,""1""",C,,5,{DAY},' for n in range(900)))
+    land(landing, later, *(f'T{n},"B\n1",C,,5,{later},' for n in range(900)))
+    assert len(set(values_of(landing.read([DAY]), F.spark_partition_id()))) > 4
+    banks = landing.read().groupBy("file_date", "bank_id").count()
+    assert rows_of(banks) == [(DAY, 'B,"1"', 900), (later, "B\n1", 900)]
+
+
+def test_headers_may_be_quoted_in_capitals_or_after_a_byte_order_mark(warehouse, landing):
+    names = ",".join(f'"{name.upper()}"' for name in schema_of(landing.columns).names)
+    landing.folder.write_text(landing.name(DAY), f"\ufeff{names}\r\nT,B1,C1,,5,{DAY},\r\n")
+    landing.folder.write_text(landing.name(DAY + timedelta(1)), "")
+    outcomes = daily_load.backfill(warehouse, landing, Period.day(DAY).widened(after=1), NOW)
+    assert [(o.status, o.rows_kept) for o in outcomes] == [("LOADED", 1), ("MISSING", 0)]
+
+
+def test_the_nightly_run_alerts_only_on_what_it_has_loaded(spark, warehouse, landing):
+    history = volume_series(spark, date(2025, 9, 15), B1=[10, 11] * 6, B2=[10, 11] * 6)
+    profiles = history.select("bank_id").distinct()
+    warehouse.commit(Append(BANK_DAYS, history), Append(PROFILES, profiles))
+    later = DAY + timedelta(1)
+    land(landing, DAY, f"T,B1,C,,99,{DAY},")
+    land(landing, later, f"T,B2,C,,99,{later},")
+    daily_load.load_day(warehouse, landing, DAY, NOW)
+    outcomes, alerts = closing.nightly_run(warehouse, landing, Period(DAY, later), NOW)
+    assert [outcome.status for outcome in outcomes] == ["LOADED_EARLIER", "LOADED"]
+    assert values_of(alerts, "bank_id") == values_of(warehouse.read(ANOMALIES), "bank_id") == ["B2"]
+
+
+def test_the_views_show_later_commits(spark, warehouse):
+    maintenance.bootstrap(warehouse, NOW)
+    bank_days = volume_series(spark, B1=[10, 11] * 5 + [99])
+    warehouse.commit(Append(BANK_DAYS, bank_days), Append(PROFILES, bank_days.limit(1)))
+    assert spark.table("vw_daily_volume_summary").count() == 11
+    assert values_of(spark.table("vw_bank_performance_ranking"), "total_active_days") == [11]
+    closing.detect_anomalies(Warehouse(spark, warehouse.root.path), THIS_MONTH, NOW)
+    warehouse.refresh()
+    assert values_of(spark.table("vw_recent_anomalies"), "actual_value") == [99]
 
 
 def test_the_database_load_completes_a_partial_one(

@@ -1,18 +1,23 @@
 """Streaming results don't depend on batch boundaries, stops or restarts."""
 
+import shutil
 from datetime import date, timedelta
 from unittest.mock import patch
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tallyhouse.queries import snapshot as snapshots
 from tallyhouse.queries import streams
 from tallyhouse.sources.csv_files import landing_files
+from tallyhouse.sources.tables import BANK_DAYS, LOAD_HISTORY
+from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import bank_days, feed, runner, transactions
 from tests.support import (
     NOW,
     assert_matches_sql,
     land,
+    land_with_one_wrong_header,
     raw_rows,
     rows_of,
     run_cases,
@@ -115,3 +120,46 @@ def test_running_streams_share_a_warehouse_and_pick_up_new_files(
     assert values_of(warehouse.read(feed.UNDATED_RECORDS), "transaction_date") == ["soon"] * 2
     assert rows_of(warehouse.read(feed.HOURLY_QUALITY), "rows_read", "rows_kept") == [(6, 4)]
     assert "feed quality is low" in caplog.text
+
+
+def test_a_wrong_header_stops_no_stream(spark, warehouse, tmp_path):
+    landing = landing_files(spark, str(tmp_path / "landing"))
+    first, second, third = land_with_one_wrong_header(landing, DAY)
+    results = {
+        feed.load_arriving_files: (BANK_DAYS, "file_date", [first, third]),
+        feed.keep_live_totals: (feed.LIVE_BANK_DAYS, "transaction_date", [first, third]),
+        feed.publish_closed_days: (feed.CLOSED_BANK_DAYS, "transaction_date", [first]),
+        feed.monitor_quality: (feed.HOURLY_QUALITY, "rows_read", [2]),
+    }
+    for job, (table, column, expected) in results.items():
+        job(landing.watch(), warehouse).awaitTermination()
+        assert values_of(warehouse.read(table), column) == expected
+    failed = warehouse.read(LOAD_HISTORY).where("status = 'FAILED' AND reason LIKE '%header%'")
+    assert values_of(failed, "file_date") == [second]
+    assert sum(key.startswith("refused/") for key in warehouse.marks) == len(results)
+
+
+def test_a_backlog_is_taken_a_whole_day_at_a_time_oldest_first(spark, warehouse, tmp_path):
+    landing = landing_files(spark, str(tmp_path / "landing"))
+    for delay in (1, 0):
+        land(landing, DAY + timedelta(delay), *[f"T,B1,C1,,{delay + 1},{DAY},"] * 3)
+
+    def catch_up():
+        feed.keep_live_totals(landing.watch(max_bytes=1), warehouse).awaitTermination()
+
+    with patch.object(warehouse, "read_days", wraps=warehouse.read_days) as read_days:
+        assert until_finished(warehouse, catch_up) == 4
+    read_days.assert_called_with(feed.SEEN_CUSTOMERS, {DAY})
+    assert values_of(warehouse.read(feed.LIVE_BANK_DAYS), "total_volume") == [9]
+
+
+def test_a_warehouse_restored_without_its_checkpoint_is_refused(spark, warehouse, tmp_path):
+    landing = landing_files(spark, str(tmp_path / "landing"))
+    land(landing, DAY, f"T,B1,C1,,5,{DAY},")
+    feed.monitor_quality(landing.watch(), warehouse).awaitTermination()
+    copy = tmp_path / "restored"
+    shutil.copytree(warehouse.root.path, copy, ignore=shutil.ignore_patterns("streams"))
+    land(landing, DAY + timedelta(1), f"T,B1,C1,,5,{DAY},")
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match="would be lost or counted twice"):
+            feed.monitor_quality(landing.watch(), Warehouse(spark, str(copy))).awaitTermination()
