@@ -28,6 +28,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.toDF("node", "root")
     schema = "node {0}, root {0}".format(links.dtypes[0][1])
     tasks = links.count() // LINKS_PER_TASK + 1
+    if tasks == 1:
+        return store(links.repartition(1).mapInArrow(_unite, schema))
     while True:
         forest = store(links.repartition(tasks, "node").mapInArrow(_unite, schema))
         unsettled = Lookup(_unsettled(forest), ["root"], "children")

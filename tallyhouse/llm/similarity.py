@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 from tallyhouse.frames import union_all
 from tallyhouse.llm import arrays
 from tallyhouse.llm.arrays import Batches, flat, run_bounds
-from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.pooling import by_shard, shard_count, shard_of
 from tallyhouse.llm.sketching import Banding
 from tallyhouse.llm.tables import store
-from tallyhouse.llm.verification import Similarity, verified_links
+from tallyhouse.llm.verification import Similarity, verified_roots
 from tallyhouse.operators.lookup import Lookup
 
 # Band keys can outweigh short texts, so only so many bands are shuffled at a time.
@@ -51,7 +50,7 @@ def similarity_classes(items: DataFrame, similarity: Similarity, banding: Bandin
     members = _merge_buckets(buckets).join(contents, "digest")
     members = store(members.select("group", F.col("first").alias("key"), "size"))
     texts = store(items.select("key", "text").join(members.hint("shuffle_hash"), "key", "left_semi"))
-    roots = connected_components(verified_links(members, texts, similarity))
+    roots = verified_roots(members, texts, similarity)
     classes = contents.join(roots, F.col("first") == F.col("node"), "left")
     classes = classes.where("copies > 1 OR root IS NOT NULL").select(
         "digest", "digest_tail", "copies", F.coalesce("root", "first").alias("root")

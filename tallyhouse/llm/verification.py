@@ -1,10 +1,12 @@
 """Exact Jaccard verification of groups of candidates, without listing their pairs.
 
-A group that fits in one block is settled by one task, which emits a spanning forest of its links.
-Members of larger groups are regrouped by the prefix filter (Chaudhuri, Ganti and Kaushik, 2006):
-similar sets share one of their rarest shingles. That loses no link and breaks up texts which merely
-share a passage. What is still too large is a family of near copies. It is cut into blocks that all
-hold one common member, and only members left outside its main component meet every block.
+A group that fits in one block is settled by one task, which emits a spanning forest of its links. A
+larger one is cut into blocks that all hold one common member, which unites a family of near copies
+in linear time. The few members left outside its main component then meet every block.
+
+If those outsiders are many, as among texts that merely share a passage, the group is first broken
+up by the prefix filter (Chaudhuri, Ganti and Kaushik, 2006): similar sets share one of their rarest
+shingles. None of these steps loses a link.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import union_all
 from tallyhouse.llm import arrays
 from tallyhouse.llm.arrays import Batches, as_lists, bounds_of, owners, run_bounds
 from tallyhouse.llm.components import connected_components, least_roots
@@ -27,6 +30,7 @@ from tallyhouse.operators.lookup import Lookup
 # A block holds about a million shingles and, as each member weighs 2,048 more, 512 members at most.
 BLOCK_WEIGHT = 1 << 20
 _MEMBER_WEIGHT = 2048
+_FEW_BLOCKS = 2
 _MATRIX_CELLS = 1 << 22
 _TAG_BITS = 32
 
@@ -52,37 +56,40 @@ class Similarity:
         return distinct(self.shingle(texts))
 
 
-def verified_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """True links that connect every similar pair which shares a group.
+def verified_roots(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """``node`` and ``root`` in the components that all similar pairs which share a group make.
 
     ``members`` has ``group``, ``key`` and ``size`` (about its shingles); ``texts`` has ``key`` and
     ``text``. Both are read several times, so they should be stored.
     """
-    members = _with_block_counts(members)
-    alone = members.where("blocks = 1").select(F.col("group").alias("block"), "key")
-    links = _link_blocks(alone, texts, similarity)
-    crowded = members.where("blocks > 1")
-    if crowded.isEmpty():
-        return links
-    texts = store(texts.join(crowded.select("key").distinct(), "key").hint("rebalance"))
-    members = _with_block_counts(_group_by_rare_shingles(texts, similarity))
-    links = links.union(_link_blocks(_blocks_with_anchor(members), texts, similarity))
-    families = members.where("blocks > 1")
-    if families.isEmpty():
-        return links
-    meetings = _meetings_of_outsiders(families, connected_components(links))
-    return links if meetings is None else links.union(_link_blocks(meetings, texts, similarity))
+    links = []
+    for may_regroup in (True, False):
+        members = _with_block_counts(members)
+        links.append(_link_blocks(_blocks_with_anchor(members), texts, similarity))
+        roots = connected_components(union_all(links))
+        unsettled = _unsettled(members.where("blocks > 1"), roots)
+        if unsettled is None:
+            return roots
+        is_splintered = F.lit(may_regroup) & (F.col("outer") > _FEW_BLOCKS)
+        links = [roots, _link_blocks(_meetings(unsettled.where(~is_splintered)), texts, similarity)]
+        if unsettled.where(is_splintered).isEmpty():
+            break
+        members = _group_by_rare_shingles(unsettled.where(is_splintered), texts, similarity)
+    return connected_components(union_all(links))
+
 
+def _weight() -> Column:
+    return F.sum(F.col("size") + _MEMBER_WEIGHT)
 
-def _blocks_for(members: Column) -> Column:
-    weight = F.when(members, F.col("size") + _MEMBER_WEIGHT).otherwise(0)
-    return F.ceil(F.sum(weight) / BLOCK_WEIGHT)
+
+def _blocks_for(weight: Column) -> Column:
+    return F.ceil(weight / BLOCK_WEIGHT)
 
 
 def _with_block_counts(members: DataFrame) -> DataFrame:
     """Add each group's number of ``blocks`` and, if above one, its smallest member as ``anchor``."""
     groups = members.groupBy("group").agg(
-        _blocks_for(F.lit(True)).alias("blocks"),
+        _blocks_for(_weight()).alias("blocks"),
         F.min(F.struct("size", "key"))["key"].alias("anchor"),
     )
     return Lookup(groups.where("blocks > 1"), ["group"], "blocks").attach(members).fillna({"blocks": 1})
@@ -96,30 +103,36 @@ def _blocks_with_anchor(members: DataFrame) -> DataFrame:
     return placed.select(F.xxhash64("group", "place").alias("block"), "key")
 
 
-def _meetings_of_outsiders(families: DataFrame, roots: DataFrame) -> DataFrame | None:
-    """Blocks in which each member outside its family's main component meets all the others."""
-    rooted = families.join(roots, F.col("key") == F.col("node"), "left")
+def _unsettled(crowded: DataFrame, roots: DataFrame) -> DataFrame | None:
+    """The members of the groups that span several components, if there are such groups.
+
+    ``outside`` marks those not in their group's largest component. They fill ``outer`` blocks, and
+    with the others ``parts`` blocks.
+    """
+    if crowded.isEmpty():
+        return None
+    rooted = crowded.join(roots, F.col("key") == F.col("node"), "left")
     rooted = store(rooted.select("group", "key", "size", F.coalesce("root", "key").alias("root")))
-    parts = rooted.groupBy("group", "root").count()
-    mains = parts.groupBy("group").agg(
-        F.max(F.struct("count", "root"))["root"].alias("main"), F.sum("count").alias("members")
-    )
-    marked = Lookup(mains, ["group"], "members").attach(rooted)
-    outside = F.col("root") != F.col("main")
-    counts = marked.groupBy("group").agg(
-        _blocks_for(outside).alias("outer"),
-        (_blocks_for(outside) + _blocks_for(~outside)).alias("parts"),
+    components = rooted.groupBy("group", "root").agg(_weight().alias("weight"))
+    outer = _blocks_for(F.sum("weight") - F.max("weight"))
+    groups = components.groupBy("group").agg(
+        F.max(F.struct("weight", "root"))["root"].alias("main"),
+        outer.alias("outer"),
+        (outer + _blocks_for(F.max("weight"))).alias("parts"),
     )
-    open_families = Lookup(counts.where("outer > 0"), ["group"], "parts")
-    if not open_families.size:
-        return None
-    # Outsiders fill a family's first parts. A block is two parts, at least one of them of outsiders.
-    outer, total, spread = F.col("outer"), F.col("parts"), F.xxhash64("key")
+    divided = Lookup(groups.where("outer > 0"), ["group"], "parts")
+    marked = divided.attach(rooted).withColumn("outside", F.col("root") != F.col("main"))
+    return marked.where("outer > 0") if divided.size else None
+
+
+def _meetings(unsettled: DataFrame) -> DataFrame:
+    """Blocks of two parts of a group, such that every outsider meets all other members."""
+    outside, outer, total = F.col("outside"), F.col("outer"), F.col("parts")
+    spread = F.xxhash64("key")
     own = F.when(outside, F.pmod(spread, outer)).otherwise(outer + F.pmod(spread, total - outer))
     partners = F.sequence(F.lit(0), F.when(outside, total).otherwise(outer) - 1)
-    paired = open_families.attach(marked).where("outer > 0").withColumn("other", F.explode(partners))
     block = F.xxhash64("group", F.least(own, "other"), F.greatest(own, "other"))
-    return paired.select(block.alias("block"), "key")
+    return unsettled.withColumn("other", F.explode(partners)).select(block.alias("block"), "key")
 
 
 def _link_blocks(blocks: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -179,8 +192,10 @@ def _intersections(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return common
 
 
-def _group_by_rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Groups such that any two similar texts share one: that of their rarest common shingle.
+def _group_by_rare_shingles(
+    members: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Divide groups so that two similar members still share one: their rarest common shingle's.
 
     A text joins a shingle's group only if its shingles from that one on, rarest first, would be
     enough to link it with the shingle's smallest holder. Groups are named after that holder, so
@@ -190,6 +205,7 @@ def _group_by_rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFra
     def gather(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in arrays.text_slices(batches, 1 << 20):
             hashes, bounds = similarity.sets(batch["text"])
+            hashes ^= np.repeat(arrays.scramble(batch["group"].to_numpy()), np.diff(bounds))
             tags = np.diff(bounds) << _TAG_BITS | batch["salt"].to_numpy()
             lists = {"keys": batch["key"], "tags": tags, "shingles": hashes}
             columns = {name: as_lists(values) for name, values in lists.items()}
@@ -217,7 +233,8 @@ def _group_by_rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFra
         keys = block["keys"][0].values.take(text)
         return pa.table({"group": group, "key": keys, "size": sizes[text]})
 
-    salted = texts.withColumn("salt", F.pmod(F.xxhash64("key"), F.lit(1 << _TAG_BITS)))
+    salt = F.pmod(F.xxhash64("group", "key"), F.lit(1 << _TAG_BITS)).alias("salt")
+    salted = members.select("group", "key", salt).join(texts, "key")
     schema = "total long, keys array<binary>, tags array<long>, shingles array<long>"
     blocks = store_blocks(salted.mapInArrow(gather, schema))
     total = blocks.groupBy().sum("total").first()[0]
