@@ -66,12 +66,21 @@ def flat(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return pc.list_flatten(lists).to_numpy(), bounds_of(pc.list_value_length(lists).to_numpy())
 
 
-def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes and bounds of a text column without nulls."""
-    texts = texts.cast(pa.large_string())
-    _, offsets, data = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+def as_bytes(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A binary column of these rows. Spark copies those whole, but lists value by value."""
+    buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(np.ascontiguousarray(values))]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
+def from_bytes(column: pa.Array | pa.ChunkedArray, kind: type = np.uint8) -> tuple[np.ndarray, np.ndarray]:
+    """The values and bounds of a binary or text column without nulls."""
+    column = column.cast(pa.large_binary())
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    _, offsets, data = column.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
+    values = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]].view(kind)
+    return values, (bounds - bounds[0]) // values.itemsize
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

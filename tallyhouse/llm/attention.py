@@ -129,7 +129,7 @@ def train(
     def encode(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in arrays.text_slices(batches, 1 << 20):
             features, bags = passage_features(batch["text"], training.passage_words)
-            packed = [bag.tobytes() for bag in np.split(features.astype(np.float16), bags[1:-1])]
+            packed = arrays.as_bytes(features.astype(np.float16), bags * FEATURES)
             kept = {name: batch[name] for name in ("draw", "label")}
             yield pa.record_batch({**kept, "passages": np.diff(bags), "features": packed})
 
@@ -137,7 +137,7 @@ def train(
     encoded = store(texts.join(sample, "doc_id").mapInArrow(encode, schema))
     bags = _within_bound(encoded, training.max_passages).toArrow()
     bags = bags.sort_by([("draw", "ascending"), ("features", "ascending")])
-    features = np.frombuffer(b"".join(bags["features"].to_numpy()), np.float16).reshape(-1, FEATURES)
+    features = arrays.from_bytes(bags["features"], np.float16)[0].reshape(-1, FEATURES)
     return fit(features, bounds_of(bags["passages"].to_numpy()), bags["label"].to_numpy(), training)
 
 
@@ -177,7 +177,7 @@ def passage_features(texts: pa.Array, passage_words: int) -> tuple[np.ndarray, n
     passage, sizes = owners(bounds), np.maximum(np.diff(bounds), 1)
 
     hashes, codes = arrays.number_words(pc.ascii_lower(words))
-    data, byte_bounds = arrays.utf8_bytes(words)
+    data, byte_bounds = arrays.from_bytes(words)
     n_bytes = np.diff(byte_bounds[bounds])
     byte_shares = _shares(owners(byte_bounds[bounds]), data, total, _BYTES)
     buckets = (hashes % np.uint64(_WORD_BUCKETS)).astype(np.int64)

@@ -87,7 +87,7 @@ def token_spans(encoder: ByteLevelEncoder, texts: pa.Array) -> tuple[np.ndarray,
     """
     ids, bounds = encoder.encode(texts)
     edges = bounds_of(encoder.token_bytes[ids])
-    begun = np.cumsum(arrays.utf8_bytes(texts)[0] & 0xC0 != 0x80, dtype=np.int32)
+    begun = np.cumsum(arrays.from_bytes(texts)[0] & 0xC0 != 0x80, dtype=np.int32)
     return begun[edges[:-1]] - 1, begun[edges[1:] - 1], bounds
 
 

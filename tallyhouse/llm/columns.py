@@ -44,6 +44,12 @@ def row_key(doc_id: Column, text: Column) -> Column:
     )
 
 
+def key_and_text(id_column: str, text_column: str) -> list[Column]:
+    """The two columns that deduplication starts from, as ``key`` and ``text``."""
+    key = row_key(F.col(id_column), F.col(text_column))
+    return [key.alias("key"), whole_text(text_column).alias("text")]
+
+
 def id_in(key: Column) -> Column:
     """The document id that a row key was made from."""
     unsigned = F.shiftleft(four_bytes_at(key, 1), 32).bitwiseOR(four_bytes_at(key, 5))

@@ -202,7 +202,7 @@ def _measure(texts: DataFrame, rules: FertilityRules) -> DataFrame:
 def _word_counts(texts: pa.Array) -> dict[str, np.ndarray]:
     words, bounds = arrays.split_words(texts)
     codes = pc.dictionary_encode(words).indices.to_numpy()
-    data, byte_bounds = arrays.utf8_bytes(texts)
+    data, byte_bounds = arrays.from_bytes(texts)
     is_symbol = np.isin(np.arange(256), list(SYMBOLS.encode()))
     repeated = arrays.in_repeated_window(codes, bounds, REPEAT_WINDOW_WORDS)
     return {

@@ -1,18 +1,16 @@
 """Removing lines that repeat across a corpus, exactly or nearly, by MinHash of character shingles."""
 
+from collections.abc import Iterator
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.columns import (
-    ROW_KEY_BYTES,
-    big_endian,
-    four_bytes_at,
-    id_in,
-    row_key,
-    whole_text,
-)
+from tallyhouse.llm.arrays import Batches, as_bytes, bounds_of, from_bytes, owners, text_slices
+from tallyhouse.llm.columns import ROW_KEY_BYTES, four_bytes_at, id_in, key_and_text, row_key
 from tallyhouse.llm.similarity import similarity_classes
 from tallyhouse.llm.sketching import Banding, character_shingles
 from tallyhouse.llm.tables import store_outcome
@@ -43,15 +41,10 @@ def repeated_lines(
     gives no rows.
     """
     similarity = Similarity(partial(character_shingles, width=shingle_characters), threshold)
-    keyed = documents.select(
-        row_key(F.col(id_column), F.col(text_column)).alias("row_key"),
-        _lines(whole_text(text_column)).alias("lines"),
-    )
-    lines = keyed.select("row_key", F.posexplode_outer("lines").alias("line", "text"))
-    items = lines.select(F.concat("row_key", big_endian(F.col("line"), 4)).alias("key"), "text")
+    keyed = documents.select(*key_and_text(id_column, text_column))
     repeats = store_outcome(
         documents.sparkSession,
-        lambda: similarity_classes(items, similarity, banding).where("key != root"),
+        lambda: similarity_classes(keyed, similarity, banding, _split_lines).duplicates,
     )
     key, root = F.col("key"), F.col("root")
     return repeats.select(
@@ -81,7 +74,7 @@ def remove_lines(
     rows = documents.select(key, F.struct("*").alias("row"))
     text, gone, lines = F.col("row")[text_column], F.col("gone"), F.col("lines")
     joined = rows.join(removals.hint("shuffle_hash"), "row_key", "left")
-    joined = joined.withColumn("lines", F.when(gone.isNotNull(), _lines(text)))
+    joined = joined.withColumn("lines", F.when(gone.isNotNull(), F.split(text, "\n")))
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
     rewritten = F.array_join(F.transform(staying, lambda line: lines[line]), "\n")
     new_text = F.when(gone.isNull(), text).otherwise(rewritten)
@@ -91,5 +84,14 @@ def remove_lines(
     return joined.select(F.inline(F.array(row)))
 
 
-def _lines(text: Column) -> Column:
-    return F.split(text, "\n", -1)
+def _split_lines(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Each line, with its number appended to its document's key in four big-endian bytes."""
+    for batch in text_slices(batches, 4 << 20):
+        lines = pc.split_pattern(batch["text"], "\n")
+        bounds = bounds_of(pc.list_value_length(lines).to_numpy())
+        document = owners(bounds)
+        numbers = (np.arange(len(document)) - bounds[document]).astype(">u4").view(np.uint8)
+        row_keys = from_bytes(batch["key"])[0].reshape(-1, ROW_KEY_BYTES)
+        keys = np.hstack([row_keys[document], numbers.reshape(-1, 4)])
+        keys = as_bytes(keys, np.arange(len(keys) + 1) * keys.shape[1])
+        yield pa.record_batch({"key": keys, "text": lines.flatten()})

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.columns import id_in, row_key, whole_text
+from tallyhouse.llm.columns import id_in, key_and_text, row_key
 from tallyhouse.llm.similarity import similarity_classes
 from tallyhouse.llm.sketching import Banding, word_shingles
 from tallyhouse.llm.tables import store_outcome
@@ -35,13 +35,18 @@ def near_duplicate_classes(
     and an empty table gives no rows.
     """
     similarity = Similarity(partial(word_shingles, width=shingle_words), threshold)
-    classes = _classes(documents, similarity, banding, id_column, text_column)
-    return classes.select(
-        id_in(F.col("key")).alias("doc_id"),
-        F.col("size").alias("n_shingles"),
-        id_in(F.col("root")).alias("component_id"),
-        (F.col("key") == F.col("root")).alias("kept"),
-    )
+    keyed = documents.select(*key_and_text(id_column, text_column))
+
+    def classify() -> DataFrame:
+        classes = similarity_classes(keyed, similarity, banding)
+        return classes.sizes.join(classes.duplicates.distinct(), "key", "left").select(
+            id_in(F.col("key")).alias("doc_id"),
+            F.col("size").alias("n_shingles"),
+            id_in(F.coalesce("root", "key")).alias("component_id"),
+            F.isnull("root").alias("kept"),
+        )
+
+    return store_outcome(documents.sparkSession, classify)
 
 
 def drop_near_duplicates(
@@ -58,15 +63,10 @@ def drop_near_duplicates(
     Of rows with the same id and text, one stays.
     """
     similarity = Similarity(partial(word_shingles, width=shingle_words), threshold)
-    classes = _classes(documents, similarity, banding, id_column, text_column)
-    key = row_key(F.col(id_column), F.col(text_column))
-    keyed = documents.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
-    return keyed.join(classes.where("key != root"), "key", "left_anti").select("row.*")
-
-
-def _classes(
-    documents: DataFrame, similarity: Similarity, banding: Banding, id_column: str, text_column: str
-) -> DataFrame:
+    keyed = documents.select(*key_and_text(id_column, text_column))
+    duplicates = store_outcome(
+        documents.sparkSession, lambda: similarity_classes(keyed, similarity, banding).duplicates
+    )
     key = row_key(F.col(id_column), F.col(text_column))
-    items = documents.select(key.alias("key"), whole_text(text_column).alias("text"))
-    return store_outcome(items.sparkSession, lambda: similarity_classes(items, similarity, banding))
+    rows = documents.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
+    return rows.join(duplicates, "key", "left_anti").select("row.*")

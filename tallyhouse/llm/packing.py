@@ -13,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import Batches, text_slices
+from tallyhouse.llm.arrays import Batches, as_bytes, text_slices
 from tallyhouse.llm.columns import id_and_text
 from tallyhouse.llm.tables import store
 from tallyhouse.llm.vocabularies import ByteLevelEncoder, share_vocabulary
@@ -78,15 +78,13 @@ def _encode_partitions(texts: DataFrame, vocabulary: str, end_id: int) -> DataFr
             ids, bounds = encoder.encode(batch["text"])
             ids = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False)
             bounds = bounds + np.arange(len(bounds))
-            buffers = [None, pa.py_buffer(bounds * ID_BYTES), pa.py_buffer(ids)]
-            packed = pa.Array.from_buffers(pa.large_binary(), len(batch), buffers)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "part": np.full(len(batch), part, np.int32),
                     "part_offset": done + bounds[:-1],
                     "doc_tokens": np.diff(bounds),
-                    "ids": packed.cast(pa.binary()),
+                    "ids": as_bytes(ids, bounds),
                 }
             )
             done += len(ids)

@@ -1,10 +1,11 @@
 """Classes of similar texts: signatures, banding, exact verification and union-find.
 
-Texts are read twice: once to sign them, and once to fetch the candidates. Copies are collapsed by a
-128-bit digest, so each distinct text is verified once however often it occurs.
+Documents are read twice: once to sign them, and once to fetch the candidates. Copies are collapsed
+by a 128-bit digest, so each distinct text is verified once however often it occurs.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import union_all
-from tallyhouse.llm import arrays
-from tallyhouse.llm.arrays import Batches, flat, run_bounds
-from tallyhouse.llm.pooling import by_shard, shard_count, shard_of
+from tallyhouse.llm.arrays import Batches, as_bytes, from_bytes, owners, run_bounds, text_slices
+from tallyhouse.llm.columns import ROW_KEY_BYTES
+from tallyhouse.llm.pooling import shard_count, shard_of
 from tallyhouse.llm.sketching import Banding
 from tallyhouse.llm.tables import store
 from tallyhouse.llm.verification import Similarity, verified_roots
@@ -23,105 +24,130 @@ from tallyhouse.operators.lookup import Lookup
 
 # Band keys can outweigh short texts, so only so many bands are shuffled at a time.
 _BANDS_PER_PASS = 16
+_CONTENT = ["digest", "digest_tail"]
 
+Splitter = Callable[[Batches], Batches]
 
-def similarity_classes(items: DataFrame, similarity: Similarity, banding: Banding) -> DataFrame:
-    """For each row, its ``key``, ``size`` (its shingles) and ``root``: the least key it reaches.
 
-    ``items`` has a binary ``key`` and a ``text``, neither null; equal keys must mean equal texts.
-    Every link is confirmed on the full sets. A text without shingles is linked with nothing.
+@dataclass(frozen=True)
+class Classes:
+    """Every text's ``key`` and ``size``, and the ``root`` of each key that reaches a lesser one."""
+
+    sizes: DataFrame
+    duplicates: DataFrame
+
+
+def similarity_classes(
+    documents: DataFrame, similarity: Similarity, banding: Banding, split: Splitter | None = None
+) -> Classes:
+    """Find the least key that each text is linked to, directly or through others.
+
+    ``documents`` has a row key as ``key`` and a ``text``, neither null. To compare parts of
+    documents, pass a ``split`` that turns batches of them into batches of parts, whose keys begin
+    with their document's. Every link is confirmed on the full sets, and empty sets have none.
     """
     passes = {
         f"bands_from_{first}": slice(first, first + _BANDS_PER_PASS)
         for first in range(0, banding.bands, _BANDS_PER_PASS)
     }
-    signatures = store(_sign(items, similarity, banding, passes))
+    signatures = store(_sign(documents, similarity, banding, split, passes))
     filled = signatures.where("size > 0")
-    contents = store(
-        filled.groupBy("digest", "digest_tail", "size").agg(
-            F.min("key").alias("first"), F.count("*").alias("copies")
-        )
-    )
     n_shards = shard_count(signatures.count() * min(banding.bands, _BANDS_PER_PASS))
     buckets = union_all(
         store(_shared_buckets(filled.select("digest", F.col(name).alias("bands")), n_shards))
         for name in passes
     )
-    members = _merge_buckets(buckets).join(contents, "digest")
-    members = store(members.select("group", F.col("first").alias("key"), "size"))
-    texts = store(items.select("key", "text").join(members.hint("shuffle_hash"), "key", "left_semi"))
-    roots = verified_roots(members, texts, similarity)
-    classes = contents.join(roots, F.col("first") == F.col("node"), "left")
-    classes = classes.where("copies > 1 OR root IS NOT NULL").select(
-        "digest", "digest_tail", "copies", F.coalesce("root", "first").alias("root")
+    # Most texts have neither a copy nor a candidate, and drop out here.
+    mentions = filled.select("digest").union(buckets.select("digest")).groupBy("digest").count()
+    mentioned_twice = Lookup(mentions.where("count > 1"), ["digest"])
+    involved = store(mentioned_twice.sieve(filled.select("key", "size", *_CONTENT)))
+    contents = store(
+        involved.groupBy(*_CONTENT, "size").agg(F.min("key").alias("node"), F.count("*").alias("copies"))
     )
-    labelled = Lookup(classes, ["digest", "digest_tail"], "copies").attach(signatures)
-    return labelled.select("key", "size", F.coalesce("root", "key").alias("root"))
+    members = _merge_buckets(buckets).join(contents, "digest")
+    members = store(members.select("group", F.col("node").alias("key"), "size"))
+    roots = verified_roots(members, store(_texts_of(members, documents, split)), similarity)
+    classes = contents.join(roots, "node", "left").where("copies > 1 OR root IS NOT NULL")
+    classes = classes.select(*_CONTENT, "copies", F.coalesce("root", "node").alias("root"))
+    labelled = Lookup(classes, _CONTENT, "copies").attach(involved)
+    return Classes(signatures.select("key", "size"), labelled.where("key != root").select("key", "root"))
 
 
 def _sign(
-    items: DataFrame, similarity: Similarity, banding: Banding, passes: dict[str, slice]
+    documents: DataFrame,
+    similarity: Similarity,
+    banding: Banding,
+    split: Splitter | None,
+    passes: dict[str, slice],
 ) -> DataFrame:
+    def describe(texts: pa.Array) -> tuple[np.ndarray, ...]:
+        hashes, bounds = shingles = similarity.shingle(texts)
+        spans = zip(bounds.tolist(), bounds[1:].tolist())
+        digests = b"".join([xxhash.xxh3_128_digest(hashes[start:end]) for start, end in spans])
+        return np.frombuffer(digests, np.int64), np.diff(bounds), banding.keys(shingles)
+
     def sign(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.text_slices(batches, 1 << 17):
-            hashes, bounds = shingles = similarity.shingle(batch["text"])
-            spans = zip(bounds.tolist(), bounds[1:].tolist())
-            digests = b"".join(xxhash.xxh3_128_digest(hashes[start:end]) for start, end in spans)
-            digest, tail = np.frombuffer(digests, np.int64).reshape(-1, 2).T
-            keys = banding.keys(shingles)
-            yield pa.record_batch(
-                {"key": batch["key"], "digest": digest, "digest_tail": tail, "size": np.diff(bounds)}
-                | {name: [row.tobytes() for row in keys[:, part]] for name, part in passes.items()}
-            )
+        for batch in text_slices(split(batches) if split else batches, 2 << 20):
+            # Small slices keep a sketch's many passes over its shingles within the processor's cache.
+            described = (describe(part["text"]) for part in text_slices([batch], 1 << 17))
+            digests, sizes, keys = map(np.concatenate, zip(*described))
+            columns = {"key": batch["key"], "digest": digests[::2], "digest_tail": digests[1::2]}
+            for name, bands in passes.items():
+                chosen = keys[:, bands]
+                columns[name] = as_bytes(chosen, np.arange(len(batch) + 1) * chosen.shape[1])
+            yield pa.record_batch(columns | {"size": sizes})
 
     bands = ", ".join(f"{name} binary" for name in passes)
-    schema = f"key binary, digest long, digest_tail long, size long, {bands}"
-    return items.select("key", "text").mapInArrow(sign, schema)
+    schema = f"key binary, digest long, digest_tail long, {bands}, size long"
+    return documents.select("key", "text").mapInArrow(sign, schema)
 
 
 def _shared_buckets(signatures: DataFrame, n_shards: int) -> DataFrame:
     """``bucket`` and ``digest`` for the buckets that hold different texts.
 
-    Nearly all buckets hold one text, so keys travel as arrays and become rows only if shared. A
-    batch sends one member of a bucket to the bucket's shard. Its other members need no proof that
-    the bucket is shared, and are spread over all shards, so a hot bucket overloads none.
+    Nearly all buckets hold one text, so keys travel packed and become rows only if shared. A batch
+    sends one member of a bucket to the bucket's shard. Its other members need no proof that the
+    bucket is shared, and are spread over all shards, so a hot bucket overloads none.
     """
 
     def deal(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             digests, rows = np.unique(batch["digest"].to_numpy(), return_index=True)
-            keys = np.frombuffer(b"".join(batch["bands"].to_numpy(False)[rows]), np.uint64)
-            rising = np.argsort(keys)
-            keys, digests = keys[rising], digests[rising // (len(keys) // len(rows))]
+            keys = from_bytes(batch["bands"], np.uint64)[0].reshape(len(batch), -1)[rows]
+            rising = np.argsort(keys, axis=None)
+            keys, digests = keys.take(rising), digests[rising // keys.shape[1]].view(np.uint64)
             follows = np.append(False, keys[1:] == keys[:-1])
             shared = follows | np.roll(follows, -1)
-            spread = np.flatnonzero(follows)[np.argsort(digests[follows].view(np.uint64))]
-            for part, by in ((~follows, keys), (spread, digests.view(np.uint64))):
+            spread = np.flatnonzero(follows)[np.argsort(digests[follows])]
+            for part, by in ((~follows, keys), (spread, digests)):
                 shards = shard_of(by[part], n_shards)
-                yield by_shard(
-                    shards, keys=keys[part], digests=digests[part], shared=shared[part]
-                )
+                bounds = run_bounds(shards)
+                packed = (as_bytes(values[part], bounds) for values in (keys, digests, shared))
+                yield pa.record_batch([shards[bounds[:-1]], *packed], ["shard", "keys", "digests", "shared"])
 
     def collide(shard: pa.Table) -> pa.Table:
-        keys = flat(shard["keys"])[0]
-        rising = np.argsort(keys)
-        keys, digests = keys[rising], flat(shard["digests"])[0][rising]
+        keys, shared = from_bytes(shard["keys"], np.int64)[0], from_bytes(shard["shared"], bool)[0]
+        kept = np.flatnonzero(shared | _may_repeat(keys))
+        kept = kept[np.argsort(keys[kept])]
+        keys, digests = keys[kept], from_bytes(shard["digests"], np.int64)[0][kept]
         bounds = run_bounds(keys)
-        bucket = arrays.owners(bounds)
-        is_spread, is_mixed = np.zeros((2, len(bounds)), bool)
-        is_spread[bucket[flat(shard["shared"])[0][rising]]] = True
-        is_mixed[bucket[digests != digests[bounds[bucket]]]] = True
-        kept = (is_spread | is_mixed)[bucket]
-        keys, digests, bucket = keys[kept], digests[kept], bucket[kept]
+        bucket, starts = owners(bounds), bounds[:-1]
+        is_spread = np.logical_or.reduceat(shared[kept], starts)
+        least = np.minimum.reduceat(digests, starts)
+        is_mixed = is_spread | (least != np.maximum.reduceat(digests, starts))
         # A bucket seen whole is named after its least member, so that the bands of a pair coincide.
-        least = np.full(len(bounds), np.iinfo(np.int64).max)
-        np.minimum.at(least, bucket, digests)
-        names = np.where(is_spread[bucket], keys, least[bucket])
-        return pa.table({"bucket": names, "digest": digests})
+        names = np.where(is_spread, keys[starts], least)
+        return pa.table({"bucket": names[bucket], "digest": digests}).filter(is_mixed[bucket])
+
+    shards = signatures.mapInArrow(deal, "shard int, keys binary, digests binary, shared binary")
+    return shards.groupBy("shard").applyInArrow(collide, "bucket long, digest long").distinct()
 
-    schema = "shard int, keys array<long>, digests array<long>, shared array<boolean>"
-    shards = signatures.mapInArrow(deal, schema).groupBy("shard")
-    return shards.applyInArrow(collide, "bucket long, digest long").distinct()
+
+def _may_repeat(keys: np.ndarray) -> np.ndarray:
+    """True for all keys that occur twice, and a few others. Sorting values is faster than places."""
+    ordered, marks = np.sort(keys), np.zeros(1 << 20, bool)
+    marks[ordered[1:][ordered[1:] == ordered[:-1]] & (len(marks) - 1)] = True
+    return marks[keys & (len(marks) - 1)]
 
 
 def _merge_buckets(buckets: DataFrame) -> DataFrame:
@@ -130,3 +156,11 @@ def _merge_buckets(buckets: DataFrame) -> DataFrame:
     renamed = Lookup(least.where(F.col("group") != F.col("bucket")), ["bucket"], "held")
     group = F.coalesce("group", "bucket").alias("group")
     return renamed.attach(buckets).select(group, "digest").repartition("digest").distinct()
+
+
+def _texts_of(members: DataFrame, documents: DataFrame, split: Splitter | None) -> DataFrame:
+    holders = members.select(F.substring("key", 1, ROW_KEY_BYTES).alias("key")).distinct()
+    texts = Lookup(holders, ["key"]).sieve(documents.select("key", "text"))
+    if split:
+        texts = texts.mapInArrow(split, "key binary, text string")
+    return texts.join(members.hint("shuffle_hash"), "key", "left_semi")

@@ -11,8 +11,8 @@ from tallyhouse.llm.arrays import bounds_of, scramble
 
 Shingles = tuple[np.ndarray, np.ndarray]
 
-_ROUND_SHIFT = np.uint64(52)
-_VALUE_MASK = np.uint64((1 << 52) - 1)
+# A coordinate has 32 bits: the number of its round, and below that a value.
+_VALUE_BITS = 20
 
 
 @dataclass(frozen=True)
@@ -34,8 +34,7 @@ class Banding:
     def keys(self, shingles: Shingles) -> np.ndarray:
         """A 64-bit bucket key for each set and band."""
         size = self.bands * self.rows
-        coordinates = fast_sketch(shingles, size, self.seed)
-        coordinates *= scramble(np.arange(size)) | np.uint64(1)
+        coordinates = fast_sketch(shingles, size, self.seed) * (scramble(np.arange(size)) | 1)
         return scramble(coordinates.reshape(-1, self.rows, self.bands).sum(axis=1))
 
 
@@ -50,7 +49,7 @@ def character_shingles(texts: pa.Array, width: int) -> Shingles:
     """The runs of ``width`` characters, in lower case and single-spaced, as 64-bit hashes."""
     words, bounds = arrays.split_words(pc.utf8_lower(texts))
     spaced = pc.binary_join(arrays.as_lists(words, bounds), pa.scalar(" ", words.type))
-    joined = arrays.utf8_bytes(spaced)[0].tobytes().decode()
+    joined = arrays.from_bytes(spaced)[0].tobytes().decode()
     characters = np.frombuffer(joined.encode("utf-32-le"), "<u4") + np.uint64(1)
     return _runs(characters, bounds_of(pc.utf8_length(spaced).to_numpy()), width)
 
@@ -75,28 +74,28 @@ def fast_sketch(shingles: Shingles, size: int, seed: int = 0) -> np.ndarray:
     ``n + size * log(size)`` placements. Two sets agree in a bin with the probability of their
     Jaccard similarity, and the share of such bins obeys the Chernoff bounds of independent MinHash.
     """
-    hashes, bounds = shingles
-    unfilled = np.iinfo(np.uint64).max
-    sketch = np.full((len(bounds) - 1, size), unfilled, np.uint64)
-    factors = scramble(np.arange(2 * size) + (seed << 16)) | np.uint64(1)
-    rows = np.flatnonzero(np.diff(bounds))
+    hashes, bounds = shingles[0].astype(np.uint32), shingles[1]
+    unfilled = np.iinfo(np.uint32).max
+    sketch = np.full((len(bounds) - 1, size), unfilled, np.uint32)
+    factors = scramble(np.arange(2 * size) + (seed << 16)).astype(np.uint32) | 1
+    rows = np.flatnonzero(np.diff(bounds)).astype(np.uint32)
     lengths, done = np.diff(bounds)[rows], 0
     while len(rows):
         # Later rounds never displace earlier ones, so small sets can play several at a time.
-        until = min(done + 1 + done // 3, size if done < size else 2 * size)
-        rounds = np.arange(done, until, dtype=np.uint64)[:, None]
+        until = min(done + 1 + done // 2, size if done < size else 2 * size)
+        rounds = np.arange(done, until, dtype=np.uint32)[:, None]
         values = factors[rounds] * hashes
         first_bins = np.repeat(rows * size, lengths)
         if done < size:
-            bins = (values >> np.uint64(32)).view(np.int64)
+            bins = values >> 11
             bins *= size
-            bins >>= 32
+            bins >>= 21
             bins += first_bins
         else:
-            bins = first_bins + (rounds.view(np.int64) - size)
-        values &= _VALUE_MASK
-        values |= rounds << _ROUND_SHIFT
-        np.minimum.at(sketch.reshape(-1), bins.reshape(-1), values.reshape(-1))
+            bins = first_bins + (rounds - size)
+        values &= (1 << _VALUE_BITS) - 1
+        values |= rounds << _VALUE_BITS
+        np.minimum.at(sketch.reshape(-1), bins.reshape(-1).astype(np.intp), values.reshape(-1))
         is_open = sketch[rows].max(axis=1) == unfilled
         hashes = hashes[np.repeat(is_open, lengths)]
         rows, lengths, done = rows[is_open], lengths[is_open], until

@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tallyhouse.llm.arrays import as_lists, bounds_of, flat, utf8_bytes
+from tallyhouse.llm.arrays import as_lists, bounds_of, flat, from_bytes
 
 # How byte-level BPE cuts a text before it merges: contractions, letters, digits, signs, spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -58,13 +58,13 @@ class ByteLevelEncoder:
         calls = range(0, len(words), _WORDS_PER_CALL)
         groups = (words.slice(at, _WORDS_PER_CALL).to_numpy(False).tolist() for at in calls)
         ids = np.fromiter(chain.from_iterable(map(self._encode_words, groups)), np.uint32)
-        _, byte_bounds = utf8_bytes(words)
+        _, byte_bounds = from_bytes(words)
         return as_lists(ids, np.searchsorted(bounds_of(self.token_bytes[ids]), byte_bounds))
 
 
 def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts before each space that touches a visible ASCII character, as the pattern does."""
-    data, bounds = utf8_bytes(texts)
+    data, bounds = from_bytes(texts)
     visible = (data > 0x20) & (data < 0x7F)
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-2] = (data[1:-1] == 0x20) & (visible[:-2] | visible[2:])
