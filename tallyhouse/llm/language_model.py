@@ -229,10 +229,11 @@ def _learn_weights(
     held_out, weights = store(held_out), []
     for _ in range(order):
         tally = partial(_likelihood_ratios, training=training, weights=list(weights))
-        tallies = held_out.mapInArrow(tally, "bucket long, ratio double, tokens long")
-        histogram = tallies.groupBy("bucket", "ratio").sum("tokens").toArrow()
-        histogram = histogram.sort_by([("bucket", "ascending"), ("ratio", "ascending")])
-        weights.append(maximise_likelihood(*(column.to_numpy() for column in histogram.columns)))
+        tallies = held_out.mapInArrow(tally, "bucket long, step double, tokens long, ratios double")
+        histogram = tallies.groupBy("bucket", "step").sum("tokens", "ratios").toArrow()
+        histogram = histogram.sort_by([("bucket", "ascending"), ("step", "ascending")])
+        buckets, _, tokens, ratios = (column.to_numpy() for column in histogram.columns)
+        weights.append(maximise_likelihood(buckets, (ratios / tokens).astype(np.float32), tokens))
     return weights
 
 
@@ -247,11 +248,11 @@ def _likelihood_ratios(
         estimates = _estimates(counts, lengths, others, training.documents - 1)
         lower = _interpolate(estimates, weights, training.vocabulary)
         estimate, bucket = next(estimates)
+        events = pd.DataFrame({"bucket": bucket.astype(np.int64), "ratio": estimate / lower})
         with np.errstate(divide="ignore"):
-            steps = np.round(np.log2(estimate / lower) * _STEPS_PER_BIT)
-        events = {"bucket": bucket.astype(np.int64), "ratio": np.exp2(steps / _STEPS_PER_BIT)}
-        tallied = pd.DataFrame(events).value_counts(sort=False).reset_index(name="tokens")
-        yield pa.RecordBatch.from_pandas(tallied, preserve_index=False)
+            events["step"] = np.round(np.log2(events["ratio"]) * _STEPS_PER_BIT)
+        tallied = events.groupby(["bucket", "step"])["ratio"].agg(tokens="size", ratios="sum")
+        yield pa.RecordBatch.from_pandas(tallied.reset_index(), preserve_index=False)
 
 
 def _score(
