@@ -7,27 +7,32 @@ natural logarithm. It has three parts, so that an alert can say what was unusual
 * The hour is as likely as it was among all transactions.
 * The type is as likely as it was for that customer.
 
-A customer with little history is blended with the bank, and a small bank with all banks. There are
-no labels, so the false-positive rate is held down by calibration: the threshold is the score that
-only a set share of a later, unseen period exceeded. Even if all of them were sound, no more than
-that share would be flagged wrongly.
+A customer with little history is blended with the bank, and a small bank with all banks. A
+transaction that the model has learned from is left out of its own customer's history, so it is
+judged like a new one. There are no labels, so false positives are held down by calibration: the
+whole score and each part get the threshold that only a set share of transactions exceed. Even if
+all of those were sound, no more than the sum of the shares would be flagged wrongly.
 """
 
 import math
 from collections import Counter
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.grades import ALL_TYPES, UNKNOWN_TYPE
 from tallyhouse.operators.lookup import Lookup
-from tallyhouse.sources.scratch import materialize
 
 # How many of a customer's or bank's own rows weigh as much as what is usual around them.
 PRIOR_ROWS = 8
+# An amount below the usual does little harm, so it must lie this many times as far off to count.
+SHORTFALL_DISCOUNT = 3
 # Rows sent without a time lie at midnight sharp. Their hour tells nothing.
 NO_TIME = 24
+# The shares of transactions that the whole score, and each part on its own, may flag.
+FLAGGED_SHARES = {"score": 0.009, "amount": 0.003, "hour": 0.003, "type": 0.003}
 
 _LEAST_VARIANCE = 0.01
 _ACCOUNT = ["bank_id", "customer_id"]
@@ -40,48 +45,70 @@ _PARTS = ("amount", "hour", "type")
 
 @dataclass(frozen=True)
 class BehaviourModel:
-    """What is usual per account and per bank, overall, and the score above which to flag."""
+    """What is usual per account and per bank, overall, and the surprises above which to flag."""
 
-    accounts: DataFrame
+    accounts: Lookup
     banks: Lookup
     mean_size: float
     size_variance: float
     hour_counts: list[int]
     type_shares: dict[str, float]
-    threshold: float = math.inf
-
-    def score(self, transactions: DataFrame) -> DataFrame:
-        """Add ``anomaly_score``, its largest part as ``main_reason``, and ``is_anomaly``."""
+    thresholds: Mapping[str, float] = field(default_factory=dict)
+
+    def score(self, transactions: DataFrame, learned: bool = False) -> DataFrame:
+        """Add ``anomaly_score``, its largest part as ``main_reason``, and ``is_anomaly``.
+
+        ``learned`` says that the transactions are among those that the model has learned from.
+        """
+        return self.flag(self.surprises(transactions, learned))
+
+    def surprises(self, transactions: DataFrame, learned: bool = False) -> DataFrame:
+        """Add ``surprise``: a struct of the three parts and their sum, ``score``."""
+        rows = self.banks.attach(self.accounts.attach(transactions))
+        if learned:
+            own = {"rows": "1", "sizes": _SIZE}
+            own |= {f"{kind}_rows": f"int(transaction_type = '{kind}')" for kind in ALL_TYPES}
+            rows = rows.withColumns({name: F.expr(f"{name} - {term}") for name, term in own.items()})
         parts = (self._amount_surprise(), self._hour_surprise(), self._type_surprise())
-        largest = "int(array_position(surprise, array_max(surprise)))"
-        return (
-            self.banks.attach(transactions)
-            .join(self.accounts, _ACCOUNT, "left")
-            .withColumn("surprise", F.expr(f"array({', '.join(parts)})"))
-            .selectExpr(
-                *transactions.columns,
-                "round(surprise[0] + surprise[1] + surprise[2], 3) AS anomaly_score",
-                f"element_at(array{_PARTS}, {largest}) AS main_reason",
-            )
-            .withColumn("is_anomaly", F.col("anomaly_score") > self.threshold)
+        named = ", ".join(f"round({part}, 3) AS {name}" for name, part in zip(_PARTS, parts))
+        total = F.round(sum(F.col("surprise")[name] for name in _PARTS), 3)
+        scored = rows.selectExpr(*transactions.columns, f"struct({named}) AS surprise")
+        return scored.withColumn("surprise", F.col("surprise").withField("score", total))
+
+    def flag(self, surprises: DataFrame) -> DataFrame:
+        """Turn the result of :meth:`surprises` into that of :meth:`score`."""
+        parts = f"array({', '.join(f'surprise.{name}' for name in _PARTS)})"
+        above = [f"surprise.{name} > {limit!r}D" for name, limit in self.thresholds.items()]
+        return surprises.selectExpr(
+            "* EXCEPT (surprise)",
+            "surprise.score AS anomaly_score",
+            f"array{_PARTS}[array_position({parts}, array_max({parts})) - 1] AS main_reason",
+            f"{' OR '.join(above) or 'false'} AS is_anomaly",
         )
 
-    def calibrated(self, unseen: DataFrame, flagged_share: float = 0.01) -> "BehaviourModel":
-        """The model with the lowest threshold that flags at most that share of the unseen rows."""
-        # Counted per hundredth of a point, up to a score that no sound transaction reaches.
-        step = F.expr("ceil(least(anomaly_score, 100) * 100) AS step")
-        steps = sorted(self.score(unseen).groupBy(step).count().collect(), reverse=True)
-        allowed = flagged_share * sum(rows for _, rows in steps)
-        for step, rows in steps:
-            allowed -= rows
-            if allowed < 0:
-                return replace(self, threshold=step / 100)
-        return self
+    def calibrated(
+        self, surprises: DataFrame, flagged_shares: Mapping[str, float] = FLAGGED_SHARES
+    ) -> "BehaviourModel":
+        """The model with the lowest thresholds that flag at most those shares of these rows."""
+        # Surprises are counted in steps of a quarter of a percent, of which there are a few thousand.
+        steps = ", ".join(f"'{name}', ceil(400 * log1p(surprise.{name}))" for name in flagged_shares)
+        counts = surprises.selectExpr(f"explode(map({steps}))").groupBy("key", "value").count()
+        tallies, thresholds = sorted(counts.collect(), reverse=True), {}
+        for name, share in flagged_shares.items():
+            own = [(step, rows) for key, step, rows in tallies if key == name]
+            allowed = share * sum(rows for _, rows in own)
+            for step, rows in own:
+                allowed -= rows
+                if allowed < 0:
+                    thresholds[name] = math.expm1(step / 400)
+                    break
+        return replace(self, thresholds=thresholds)
 
     def _amount_surprise(self) -> str:
         bank_mean = _blend("bank_sizes", "bank_rows", f"{self.mean_size!r}D")
         variance = _blend("bank_spread", "bank_rows", f"{self.size_variance!r}D")
-        return f"pow({_SIZE} - {_blend('sizes', 'rows', bank_mean)}, 2) / (2 * {variance})"
+        gap = f"({_SIZE} - {_blend('sizes', 'rows', bank_mean)})"
+        return f"pow(greatest({gap}, -{gap} / {SHORTFALL_DISCOUNT}), 2) / (2 * {variance})"
 
     def _hour_surprise(self) -> str:
         by_hour = [f"{math.log(max(self.hour_counts) / count)!r}D" for count in self.hour_counts]
@@ -105,8 +132,8 @@ def learn_behaviour(transactions: DataFrame) -> BehaviourModel:
         F.expr(f"sum({_SIZE} * {_SIZE}) AS squares"),
     ]
     type_counts = [F.expr(f"count_if(transaction_type = '{t}') AS {t}_rows") for t in ALL_TYPES]
-    accounts = materialize(transactions.groupBy(*_ACCOUNT).agg(*sums, *type_counts))
-    banks = accounts.groupBy("bank_id").agg(
+    accounts = Lookup(transactions.groupBy(*_ACCOUNT).agg(*sums, *type_counts), _ACCOUNT, "rows")
+    banks = accounts.table.groupBy("bank_id").agg(
         F.expr("sum(rows) AS bank_rows"),
         F.expr("sum(sizes) AS bank_sizes"),
         F.expr("abs(sum(squares) - pow(sum(sizes), 2) / sum(rows)) AS bank_spread"),

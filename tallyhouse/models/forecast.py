@@ -1,9 +1,10 @@
 """Each bank's expected daily volume, learned from its history.
 
-    forecast = bank's level * bank's own rhythm * common weekday factor * planned month factor
+    forecast = bank's level * bank's own rhythm * common weekday factor * bank's season
 
-The month factors are the planned ones. With about a year of history each month has been seen once,
-so a fitted factor could not be told apart from trend, or from what a few banks did in that month.
+The shape of the season is the planned one. With about a year of history each month has been seen
+once, so twelve fitted factors could not be told apart from trend. What is learned is how strongly
+each bank follows that shape: not at all if its history is flat.
 """
 
 from datetime import date
@@ -16,8 +17,8 @@ from tallyhouse.functions.money import mean, ratio
 from tallyhouse.operators.dashboard import planned_month_factor
 
 MIN_TRAINING_DAYS = 10
-# A day counts with at most this multiple of its bank's median, so that spikes don't lift the level.
-SPIKE_LIMIT = 2
+# How much banks are expected to differ in following the planned season, 1 being in full.
+SEASONALITY_SPREAD = 0.25
 
 _WEEKDAY = "weekday(transaction_date)"
 # Sums of decimals don't depend on the order of the rows, so a rerun gives the same forecasts.
@@ -44,11 +45,12 @@ def forecast_volumes(
         .select("bank_id", "transaction_date", "total_volume", "volume")
     )
     weekday_factor = _common_weekday_factor(past)
-    spike = SPIKE_LIMIT * F.median("volume").over(Window.partitionBy("bank_id"))
     age = f"datediff(DATE '{start}', transaction_date)"
+    season = 1 + F.col("seasonality") * (planned_month_factor() - 1)
     days = (
-        past.withColumn("volume", (F.col("volume") / weekday_factor).cast(_MONEY))
-        .withColumn("volume", F.least("volume", spike).cast(_MONEY))
+        past.withColumn("volume", (F.expr("greatest(total_volume, 0)") / weekday_factor).cast(_MONEY))
+        .withColumn("seasonality", _seasonality())
+        .withColumn("volume", (F.col("volume") / season).cast(_MONEY))
         .withColumn("weight", F.expr(f"ceil(1e6 * pow(0.5, least({age} / {half_life_days}, 50)))"))
     )
     usual = "(double(sum(volume)) / count(*))"
@@ -60,6 +62,7 @@ def forecast_volumes(
     )
     banks = days.groupBy("bank_id").agg(
         F.expr("count(*) AS training_days"),
+        F.expr("max(seasonality) AS seasonality"),
         mean("total_volume").alias("baseline_volume"),
         ratio("sum(volume * weight)", "sum(weight)").alias("level"),
         F.expr(f"array({rhythm}) AS rhythm"),
@@ -68,10 +71,24 @@ def forecast_volumes(
     return wanted.join(banks.where(f"training_days >= {MIN_TRAINING_DAYS}"), "bank_id").select(
         *wanted.columns,
         "baseline_volume",
-        F.round(predicted * planned_month_factor(), 2).alias("predicted_volume"),
+        F.round(predicted * season, 2).alias("predicted_volume"),
     )
 
 
+def _seasonality() -> Column:
+    """The bank's regression on the planned season, drawn towards 1 as far as it is uncertain."""
+    # The order makes these sums of doubles the same on every run.
+    bank = Window.partitionBy("bank_id").orderBy("transaction_date")
+    bank = bank.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    volume, swing = F.col("volume").cast("double"), (planned_month_factor() - 1).cast("double")
+    slope, level = F.regr_slope(volume, swing).over(bank), F.regr_intercept(volume, swing).over(bank)
+    unexplained = F.try_divide(F.var_pop(volume).over(bank), F.var_pop(swing).over(bank)) - slope**2
+    doubt = F.abs(unexplained) / F.count("*").over(bank) / SEASONALITY_SPREAD**2
+    estimate = F.when(level > 0, F.try_divide(slope * level + doubt, level**2 + doubt))
+    # Between these bounds no month's factor can fall below zero.
+    return F.least(F.greatest(F.coalesce(estimate, F.lit(1.0)), F.lit(-3.0)), F.lit(4.0))
+
+
 def _common_weekday_factor(past: DataFrame) -> Column:
     """Each weekday's volume, over what the banks that traded on it move on their average day."""
     sums = (

@@ -5,32 +5,44 @@ and how round that is. The model is a table of counts with a row per clue, so it
 vocabulary, takes one aggregation to train, and is the same on every run.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.grades import TRANSACTION_TYPES
+from tallyhouse.operators.lookup import Lookup
 from tallyhouse.sources.scratch import materialize
 
 # Every clue starts with this many sightings spread like all types, so a rare one says little.
 PRIOR_SIGHTINGS = 4
 
+_WORDS = r"array_distinct(regexp_extract_all(lower(coalesce(description, '')), r'\p{L}++', 0))"
+# Every transaction has these three clues, and amounts allow fewer than sixty values of them.
 _EVERY_ROW = "#any"
-_CLUES = rf"""concat(
-    array_distinct(regexp_extract_all(lower(coalesce(description, '')), r'\p{{L}}++', 0)),
-    array(
-        '{_EVERY_ROW}',
-        concat('#size ', floor(log1p(amount))),
-        concat('#zeros ', length(regexp_extract(string(bigint(amount * 100)), '0*$', 0)))
-    ))"""
+_COMMON_CLUES = (
+    f"'{_EVERY_ROW}'",
+    "concat('#size ', floor(log1p(amount)))",
+    "concat('#zeros ', length(regexp_extract(string(bigint(amount * 100)), '0*$', 0)))",
+)
 # Evidence is kept in whole millionths, so that its sum doesn't depend on the order of the clues.
 _RESOLUTION = "1e6"
 
 
-def train_type_model(transactions: DataFrame) -> DataFrame:
-    """From the transactions of a known type: per ``clue``, its log-evidence for each type."""
+@dataclass(frozen=True)
+class TypeModel:
+    """The log-evidence for each type: of the few common clues, and of any number of words."""
+
+    common: dict[str, list[int]]
+    words: Lookup
+
+
+def train_type_model(transactions: DataFrame) -> TypeModel:
+    """Learn each clue's evidence from the transactions of a known type."""
     typed = transactions.where(F.col("transaction_type").isin(*TRANSACTION_TYPES))
+    clues = f"concat({_WORDS}, array({', '.join(_COMMON_CLUES)}))"
     counts = materialize(
-        typed.selectExpr("transaction_type", f"explode({_CLUES}) AS clue")
+        typed.selectExpr("transaction_type", f"explode({clues}) AS clue")
         .groupBy("clue")
         .agg(*(F.expr(f"count_if(transaction_type = '{t}') AS {t}") for t in TRANSACTION_TYPES))
     )
@@ -43,20 +55,24 @@ def train_type_model(transactions: DataFrame) -> DataFrame:
         lift = f"({kind} / {prior} + {PRIOR_SIGHTINGS}) / ({sightings})"
         log = f"ln(IF(clue = '{_EVERY_ROW}', {prior}, {lift}))"
         evidence.append(f"bigint({_RESOLUTION} * {log}) AS {kind}")
-    return counts.selectExpr("clue", *evidence)
+    table = counts.selectExpr("clue", f"{sightings} AS sightings", *evidence)
+    is_common = F.col("clue").startswith("#")
+    return TypeModel(
+        common={clue: weights for clue, _, *weights in table.where(is_common).collect()},
+        words=Lookup(table.where(~is_common), ["clue"], weight="sightings"),
+    )
 
 
-def predict_types(transactions: DataFrame, model: DataFrame) -> DataFrame:
+def predict_types(transactions: DataFrame, model: TypeModel) -> DataFrame:
     """Per ``ingest_seq``, with its given type: the ``predicted_type`` and its ``confidence``."""
-    scores = ", ".join(f"coalesce(sum({kind}), 0)" for kind in TRANSACTION_TYPES)
+    scores = ", ".join(f"sum({kind})" for kind in TRANSACTION_TYPES)
     odds = " + ".join(
         f"exp((scores[{at}] - array_max(scores)) / {_RESOLUTION})"
         for at in range(len(TRANSACTION_TYPES))
     )
     best = "int(array_position(scores, array_max(scores)))"
     return (
-        transactions.selectExpr("ingest_seq", "transaction_type", f"explode({_CLUES}) AS clue")
-        .join(model, "clue", "left")
+        gather_evidence(transactions, model)
         .groupBy("ingest_seq", "transaction_type")
         .agg(F.expr(f"array({scores}) AS scores"))
         .selectExpr(
@@ -66,3 +82,15 @@ def predict_types(transactions: DataFrame, model: DataFrame) -> DataFrame:
             f"1 / ({odds}) AS confidence",
         )
     )
+
+
+def gather_evidence(transactions: DataFrame, model: TypeModel) -> DataFrame:
+    """What speaks for each type: a row per word of a transaction, and one for its common clues."""
+    known = ("ingest_seq", "transaction_type")
+    words = model.words.attach(transactions.selectExpr(*known, f"explode({_WORDS}) AS clue"))
+    sums = []
+    for at, kind in enumerate(TRANSACTION_TYPES):
+        entries = ", ".join(f"'{clue}', {weights[at]}L" for clue, weights in model.common.items())
+        terms = (f"coalesce(try_element_at(map({entries}), {clue}), 0)" for clue in _COMMON_CLUES)
+        sums.append(f"{' + '.join(terms) if entries else '0L'} AS {kind}")
+    return words.unionByName(transactions.selectExpr(*known, *sums), allowMissingColumns=True)

@@ -16,7 +16,7 @@ PENALTY_ROWS = 20
 
 # Only what is known when an alert is raised. A value that is missing counts as 0.
 FEATURES = {
-    "z_score": "IF(z_score IS NULL, 0, least(abs(z_score), 8) - 3)",
+    "z_score": "IF(z_score IS NULL, 0, 4 * (log1p(abs(z_score)) - log1p(3)))",
     "z_score_missing": "z_score IS NULL",
     "below_range": "actual_value < expected_range_min",
     "friday": "weekday(transaction_date) = 4",

@@ -1,4 +1,4 @@
-"""The learned and iterative models, each trained on earlier rows and applied to later ones."""
+"""The learned and iterative models."""
 
 from datetime import date
 
@@ -80,14 +80,9 @@ def customer_segment_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def transaction_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest transactions, each scored for how unusual it is, with about 1% of them flagged.
-
-    The model learns from the months before this one and is calibrated on this month's first half.
-    """
+    """Every distinct transaction, scored against all others, with at most 1.8% of them flagged."""
     unused = ("transaction_id", "description", "copies")
     transactions = materialize(Snapshot(spark, folder).distinct().drop(*unused))
-    is_training = utc_day("transaction_date") < day_literal(THIS_MONTH.first)
-    is_latest = utc_day("transaction_date") >= day_literal(HELD_OUT_FROM)
-    model = behaviour.learn_behaviour(transactions.where(is_training))
-    model = model.calibrated(transactions.where(~is_training & ~is_latest))
-    return model.score(transactions.where(is_latest))
+    model = behaviour.learn_behaviour(transactions)
+    surprises = materialize(model.surprises(transactions, learned=True))
+    return model.calibrated(surprises).flag(surprises)

@@ -141,6 +141,16 @@ def test_forecast_beats_the_plain_mean_in_earlier_months_too(ordinary, month):
     assert model_error <= 0.9 * baseline_error
 
 
+def test_forecast_keeps_weekly_peaks_and_gives_a_flat_bank_no_season(spark):
+    first, start = date(2024, 9, 2), date(2025, 9, 1)
+    fridays = [1000 if day % 7 == 4 else 100 for day in range(371)]
+    for volumes in (fridays, [100] * 371):
+        bank_days = volume_series(spark, first, B1=volumes)
+        forecast = forecast_volumes(bank_days, bank_days.where(Period(start).contains()), start)
+        for actual, predicted in rows_of(forecast, "total_volume", "predicted_volume"):
+            assert predicted == pytest.approx(float(actual), rel=0.01)
+
+
 def test_forecast_is_usable_and_blind_to_the_future(spark, snapshot):
     bank_days, start = Snapshot(spark, snapshot).bank_days(), date(2025, 9, 1)
     wanted = bank_days.where(F.col("transaction_date") >= start).select(
@@ -243,12 +253,21 @@ def test_segments_with_few_distinct_customers(spark, amounts, expected):
     assert [segment for _, segment in rows_of(result, "total_volume", "segment")] == expected
 
 
-def test_few_transactions_are_flagged_as_unusual(spark, ordinary):
+def test_every_transaction_is_scored_and_few_are_flagged(spark, ordinary):
     scored = models.transaction_anomaly_model(spark, ordinary.folder).toPandas()
+    assert sorted(scored.ingest_seq) == values_of(ordinary.distinct(), "ingest_seq")
     assert scored.anomaly_score.between(0, 1000).all()
     assert 0 < scored.is_anomaly.mean() < 0.02
 
 
+def test_flags_agree_with_verdicts_that_the_model_never_sees(spark):
+    folder = data_folder("sf0.1")
+    verdicts = spark.read.parquet(f"{folder}/transaction_reviews.parquet")
+    judged = models.transaction_anomaly_model(spark, folder).join(verdicts, "ingest_seq")
+    flagged = dict(judged.groupBy("is_anomalous").agg(F.expr("avg(int(is_anomaly))")).collect())
+    assert flagged[False] < 0.02 and flagged[True] > 0.5
+
+
 def test_every_awkward_transaction_gets_a_score(spark, awkward):
     scored = models.transaction_anomaly_model(spark, awkward)
     assert scored.count() == scored.dropna().count() > 0
@@ -258,7 +277,8 @@ def test_inflated_amounts_at_night_are_flagged(ordinary):
     transactions = ordinary.distinct()
     is_earlier = F.expr("transaction_date < TIMESTAMP '2025-09-10 00:00:00Z'")
     later = transactions.where(~is_earlier)
-    model = behaviour.learn_behaviour(transactions.where(is_earlier)).calibrated(later)
+    model = behaviour.learn_behaviour(transactions.where(is_earlier))
+    model = model.calibrated(model.surprises(later))
     # Made-up fraud: each customer's real amounts, fifty times over, at three in the morning.
     fraud = later.withColumns(
         {
@@ -267,3 +287,25 @@ def test_inflated_amounts_at_night_are_flagged(ordinary):
         }
     )
     assert model.score(fraud).selectExpr("avg(int(is_anomaly))").first()[0] > 0.5
+
+
+def test_anomalies_in_just_the_amount_the_hour_or_the_type_are_each_found(spark):
+    # Made up: 400 customers with steady habits, and 40 transactions that break each habit alone.
+    planted = "element_at(map(0, 'amount', 1, 'hour', 2, 'type'), int(id % 601)) AS planted"
+    rows = spark.range(40 * 601).selectExpr("id", "id % 400 AS customer_id", planted)
+    hour = "IF(planted = 'hour', 3, 8 + pmod(hash(id), 10))"
+    transactions = rows.selectExpr(
+        "planted",
+        "customer_id",
+        "customer_id % 5 AS bank_id",
+        "(100 + customer_id + pmod(hash(id, 1), 100)) * IF(planted = 'amount', 10, 1) AS amount",
+        f"timestamp_seconds(86400 * (id div 400) + 3600 * {hour}) AS transaction_date",
+        "IF((customer_id % 2 = 0) = (planted <=> 'type'), 'PAYMENT', 'DEPOSIT') AS transaction_type",
+    )
+    model = behaviour.learn_behaviour(transactions)
+    surprises = model.surprises(transactions, learned=True)
+    scored = model.calibrated(surprises).flag(surprises)
+    found = F.expr("avg(int(is_anomaly AND coalesce(main_reason = planted, true)))")
+    recall = dict(scored.groupBy("planted").agg(found).collect())
+    assert recall.pop(None) < 0.02
+    assert recall == {"amount": 1, "hour": 1, "type": 1}
