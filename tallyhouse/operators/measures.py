@@ -82,10 +82,8 @@ def measures_by_dimension(bank_days: DataFrame, profiles: DataFrame) -> DataFram
     sliced = bank_days.join(banks, "bank_id").withColumns(
         {"day_name": day_name("transaction_date"), "month": month_start("transaction_date")}
     )
-    families = [
-        {"all": [], **{name: [name] for name in banks.columns}},
-        *({name: [name]} for name in DIMENSIONS if name not in banks.columns),
-    ]
+    coarse = {"all": [], **{name: [name] for name in DIMENSIONS}}
+    families = [{"transaction_date": coarse.pop("transaction_date")}, coarse]
     measured = union_all(core_measures(sliced, grains) for grains in families)
     member = f"coalesce({', '.join(f'string({name})' for name in DIMENSIONS)}, 'all') AS member"
     labelled = measured.withColumn("month", F.date_format("month", "yyyy-MM"))

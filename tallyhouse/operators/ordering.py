@@ -63,7 +63,8 @@ def with_ranks(rows: DataFrame, **ranked: str) -> DataFrame:
         for name, value in ranked.items()
     }
     pairs = ", ".join(f"'{name}', {key}" for name, key in sort_keys.items())
-    values = rows.selectExpr(f"stack({len(ranked)}, {pairs}) AS (ranking, sort_key)")
+    stacked = f"stack({len(ranked)}, {pairs}) AS (ranking, sort_key)"
+    values = rows.selectExpr("struct(*) AS row", stacked)
     places = with_totals_before(
         values.groupBy("ranking", "sort_key").count(),
         group=["ranking"],
@@ -71,14 +72,12 @@ def with_ranks(rows: DataFrame, **ranked: str) -> DataFrame:
         block=magnitude_band("sort_key", 4096),
         terms={"ahead": F.col("count")},
     )
-    # One lookup table serves all rankings, so that Spark computes it once.
-    ranks = ", ".join(f"max(IF(ranking = '{name}', int(ahead + 1), NULL))" for name in ranked)
-    lookup = places.groupBy("sort_key").agg(F.expr(f"array({ranks}) AS ranks"))
-    for position, (name, key) in enumerate(sort_keys.items()):
-        rows = rows.join(lookup, F.expr(f"{key} = sort_key")).selectExpr(
-            "* EXCEPT (sort_key, ranks)", f"ranks[{position}] AS {name}"
-        )
-    return rows
+    placed = values.join(places, ["ranking", "sort_key"])
+    if len(ranked) == 1:
+        return placed.select("row.*", F.expr("int(ahead + 1)").alias(*ranked))
+    ranks = (F.expr(f"max(IF(ranking = '{name}', int(ahead + 1), NULL)) AS {name}") for name in ranked)
+    pivoted = placed.groupBy("row").agg(*ranks, F.expr(f"count(*) div {len(ranked)} AS alike"))
+    return pivoted.select("*", F.expr("explode(sequence(1, alike))")).select("row.*", *ranked)
 
 
 def leaders(rows: DataFrame, value: str, places: int, rank: str) -> DataFrame:
