@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import evaluate_once
-from tallyhouse.functions.calendar import instant, utc_day
+from tallyhouse.functions.calendar import instant
 from tallyhouse.functions.grades import ALL_TYPES, UNKNOWN_TYPE, first_match
 from tallyhouse.functions.parsing import amount_within, parse_amount, parse_timestamp, trim_space
 from tallyhouse.settings import DEFAULT_SETTINGS, REQUIRED_COLUMNS, ProcessingSettings
+from tallyhouse.sources.scratch import materialize
 
 RAW_COLUMNS = """
     ingest_seq bigint, transaction_id string, bank_id string, customer_id string,
@@ -41,6 +42,13 @@ def schema_problems(raw: DataFrame, settings: ProcessingSettings = DEFAULT_SETTI
     return problems + (["the batch has no rows"] if raw.isEmpty() else [])
 
 
+def numbered(raw: DataFrame) -> DataFrame:
+    """Raw rows with an ``ingest_seq`` that is the same in every scan, stored if they had none."""
+    if "ingest_seq" in raw.columns:
+        return raw
+    return materialize(raw.withColumn("ingest_seq", F.monotonically_increasing_id()))
+
+
 def as_sent(raw: DataFrame) -> DataFrame:
     """Raw rows in the form the rules expect: numbered, with the required columns there as text.
 
@@ -113,13 +121,6 @@ def unsound_rows(
     return rows.selectExpr(*sent_columns(as_sent(raw)), "reason")
 
 
-def transaction_days(raw: DataFrame) -> DataFrame:
-    """Just the ``transaction_day`` of each raw row, which is much cheaper than cleaning it."""
-    trimmed = raw.select(trim_space("transaction_date").alias("text"))
-    parsed = trimmed.select(parse_timestamp("text").alias("moment"))
-    return parsed.select(utc_day("moment").alias("transaction_day"))
-
-
 def sent_columns(raw: DataFrame) -> list[str]:
     """The expressions that turn the result of :func:`inspect` back into these raw rows."""
     typed = (*REQUIRED_COLUMNS, *OPTIONAL_COLUMNS)

@@ -46,6 +46,15 @@ class Lookup:
         others = rows.join(heaviest, key, "left_anti").join(table, key, "left")
         return rows.join(heaviest, key).unionByName(others)
 
+    def fetch(self, rows: DataFrame) -> DataFrame:
+        """Inner-join the table to rows with distinct keys, shuffling hardly any that don't match."""
+        if self.is_small:
+            joined = rows.join(F.broadcast(self.table), self._key)
+        else:
+            joined = self.sieve(rows).join(self.table, self._key)
+        names = dict.fromkeys([*rows.columns, *self.table.columns])
+        return joined.select(*(f"`{name}`" for name in names))
+
     def sieve(self, rows: DataFrame) -> DataFrame:
         """Without a shuffle, all rows whose key is in the table, and perhaps some others.
 

@@ -16,11 +16,14 @@ from tallyhouse.operators.cleaning import (
     OPTIONAL_COLUMNS,
     ROW_RULES,
     as_sent,
-    distinct_transactions,
+    clean,
     inspect,
-    sent_columns,
+    keep_first_copies,
+    numbered,
+    unsound_rows,
 )
-from tallyhouse.operators.outliers import mark_outliers
+from tallyhouse.operators.lookup import Lookup
+from tallyhouse.operators.outliers import mark_outliers, outlier_records
 from tallyhouse.settings import DEFAULT_SETTINGS, REQUIRED_COLUMNS, ProcessingSettings
 from tallyhouse.sources.scratch import materialize
 
@@ -52,15 +55,45 @@ def count_defects(
     return _sum_up(spellings, batch)
 
 
+def assess(
+    raw: DataFrame,
+    now: datetime,
+    settings: ProcessingSettings = DEFAULT_SETTINGS,
+    batch: Sequence[str] = (),
+    details: Sequence[str] = (),
+) -> DataFrame:
+    """A narrow, stored account of what becomes of all raw rows.
+
+    Each distinct transaction is a row with its key, ``copies``, ``is_outlier``, its copies'
+    ``invalid_types``, and the ``ingest_seq`` and those ``details`` of its first copy that exist.
+    Rows that break a rule are only counted, by ``reason``, bank and day, and have no amount.
+    """
+    sent_type = "sent_transaction_type" if "transaction_type" in raw.columns else "NULL"
+    midnight = "timestamp_seconds(floor(unix_seconds(transaction_date) / 86400) * 86400)"
+    rows = inspect(raw, now, settings).withColumns(
+        {
+            "amount": F.expr("IF(reason IS NULL, amount, NULL)"),
+            "transaction_date": F.expr(f"IF(reason IS NULL, transaction_date, {midnight})"),
+        }
+    )
+    apart = [] if settings.remove_duplicates else [F.col("ingest_seq").alias("own_row")]
+    tally = rows.groupBy(*DUPLICATE_KEY, *batch, "reason", *apart).agg(
+        F.expr("min(ingest_seq) AS ingest_seq"),
+        F.expr("count(*) AS copies"),
+        F.expr(f"count_if({sent_type} NOT IN {ALL_TYPES}) AS invalid_types"),
+        *(F.min_by(name, "ingest_seq").alias(name) for name in details if name in rows.columns),
+    )
+    return mark_outliers(tally.drop("own_row"), settings, batch)
+
+
 def quality_report(
-    defects: DataFrame, marked: DataFrame, now: datetime, batch: Sequence[str] = ()
+    defects: DataFrame, assessed: DataFrame, now: datetime, batch: Sequence[str] = ()
 ) -> DataFrame:
     """One row per batch: its counters, the percentage of valid rows, and that score's level.
 
-    ``defects`` come from :func:`count_defects`. ``marked`` are the same batches' distinct
-    transactions, with their outliers marked.
+    ``defects`` come from :func:`count_defects`, and ``assessed`` from :func:`assess`.
     """
-    verdicts = marked.selectExpr(
+    verdicts = assessed.where("reason IS NULL").selectExpr(
         *batch, "bigint(NOT is_outlier) AS valid_records", "bigint(is_outlier) AS anomaly_count"
     )
     totals = _sum_up(union_all([defects, _sum_up(verdicts, batch)]), batch)
@@ -106,38 +139,61 @@ def rejected_rows(
 ) -> DataFrame:
     """The raw rows that are not valid, unchanged, with ``reason`` and ``duplicate_of``.
 
-    Transactions are judged on their key columns alone. Only the few that were repeated or are
-    outliers are joined back to the whole raw rows.
+    Rows that break a row rule come straight from the scan. Repeats and outliers are found on the
+    key columns alone, and only they are fetched whole.
     """
-    raw = as_sent(raw)
-    rows = inspect(raw, now, settings)
+    raw = as_sent(numbered(raw))
     key = list(DUPLICATE_KEY) if settings.remove_duplicates else ["ingest_seq"]
-    firsts = distinct_transactions(raw, now, settings)
-    suspects = materialize(
-        mark_outliers(firsts.select(*DUPLICATE_KEY, "ingest_seq", "copies"), settings)
+    sound = materialize(clean(raw, now, settings).select(*DUPLICATE_KEY, "ingest_seq"))
+    suspects = (
+        mark_outliers(keep_first_copies(sound, settings), settings)
         .where("copies > 1 OR is_outlier")
-        .selectExpr(*key, "ingest_seq AS first_copy", "is_outlier")
+        .selectExpr(*key, "ingest_seq AS first_copy", "is_outlier", "copies")
     )
-    verdicts = rows.join(suspects, key, "left").selectExpr(
-        *sent_columns(raw),
-        """coalesce(reason, CASE
-            WHEN ingest_seq > first_copy THEN 'duplicate' WHEN is_outlier THEN 'outlier'
-        END) AS reason""",
-        "IF(reason IS NULL AND ingest_seq > first_copy, first_copy, NULL) AS duplicate_of",
+    verdicts = (
+        Lookup(suspects, key, weight="copies")
+        .attach(sound)
+        .where("ingest_seq > first_copy OR is_outlier")
+        .selectExpr(
+            "ingest_seq",
+            "IF(ingest_seq > first_copy, 'duplicate', 'outlier') AS reason",
+            "nullif(first_copy, ingest_seq) AS duplicate_of",
+        )
     )
-    return verdicts.where("reason IS NOT NULL")
+    fetched = Lookup(verdicts, ["ingest_seq"]).fetch(raw)
+    return union_all([unsound_rows(raw, now, settings), fetched])
+
+
+def whole_outliers(
+    raw: DataFrame,
+    assessed: DataFrame,
+    now: datetime,
+    settings: ProcessingSettings = DEFAULT_SETTINGS,
+    batch: Sequence[str] = (),
+) -> DataFrame:
+    """The outliers among assessed, numbered rows: whole, cleaned and labelled for investigation."""
+    raw, key = as_sent(raw), [*batch, "ingest_seq"]
+    scores = assessed.where("is_outlier").selectExpr(*key, "amount_zscore AS assessed_zscore")
+    found = Lookup(scores, key).fetch(raw)
+    cleaned = clean(found, now, settings).withColumnRenamed("assessed_zscore", "amount_zscore")
+    return outlier_records(cleaned.withColumn("is_outlier", F.lit(True)), now)
 
 
 def cleaning_counts(
     raw: DataFrame, now: datetime, settings: ProcessingSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Per cleaning step: the rows that reach it, those that break it, and those that go on."""
+    return step_counts(assess(raw, now, settings))
+
+
+def step_counts(assessed: DataFrame) -> DataFrame:
+    """The :func:`cleaning_counts` of rows that have been assessed already."""
     hits = {rule: f"IF(reason = '{rule}', copies, 0)" for rule in ROW_RULES} | {
         "invalid_type": "IF(reason IS NULL, invalid_types, 0)",
         "duplicate": "IF(reason IS NULL, copies - 1, 0)",
         "outlier": "int(is_outlier)",
     }
-    totals = _tally(raw, now, settings, "invalid_types").agg(
+    totals = assessed.agg(
         _total("copies", "all_rows"), *(_total(hits[rule], rule) for rule in CLEANING_STEPS)
     )
     steps, rows_in = [], "all_rows"
@@ -164,8 +220,8 @@ def bank_scorecard(
     }
     bank = F.expr("nullif(bank_id, '') AS bank_id")
     return (
-        _tally(raw, now, settings, "processing_date")
-        .groupBy(bank, "processing_date")
+        assess(raw, now, settings)
+        .groupBy(bank, utc_day("transaction_date").alias("processing_date"))
         .agg(*(_total(term, name) for name, term in counters.items()))
         .withColumn("quality_score", percentage("valid_records", "total_records"))
         .withColumn("quality_level", quality_level("valid_records", "total_records"))
@@ -191,27 +247,6 @@ def reused_ids(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def _tally(raw: DataFrame, now: datetime, settings: ProcessingSettings, detail: str) -> DataFrame:
-    """Equal rows collapsed, with their ``copies``, their ``reason`` and one more column.
-
-    Rows that broke a row rule lose their amount, so they take no part in finding outliers.
-    """
-    columns = ("bank_id", "reason", "copies", detail)
-    sent_type = "sent_transaction_type" if "transaction_type" in raw.columns else "NULL"
-    key = [*DUPLICATE_KEY] if settings.remove_duplicates else [*DUPLICATE_KEY, "ingest_seq"]
-    tally = (
-        inspect(raw, now, settings)
-        .groupBy(*key, "reason")
-        .agg(
-            F.expr("count(*) AS copies"),
-            F.expr(f"count_if({sent_type} NOT IN {ALL_TYPES}) AS invalid_types"),
-        )
-        .withColumn("processing_date", utc_day("transaction_date"))
-        .selectExpr("IF(reason IS NULL, amount, NULL) AS amount", *columns)
-    )
-    return mark_outliers(tally, settings)
-
-
 def _sum_up(counters: DataFrame, batch: Sequence[str]) -> DataFrame:
     names = [name for name in counters.columns if name not in batch]
     return counters.groupBy(*batch).agg(*(_total(name, name) for name in names))

@@ -12,18 +12,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import as_utc, instant
-from tallyhouse.operators import cleaning, outliers, quality, rollups, uploads
+from tallyhouse.operators import cleaning, quality, rollups, uploads
 from tallyhouse.session import run_together
 from tallyhouse.settings import DEFAULT_SETTINGS, ProcessingSettings
 from tallyhouse.sources.csv_files import read_csv, write_csv
 from tallyhouse.sources.editions import new_edition
 from tallyhouse.sources.files import Folder
-from tallyhouse.sources.scratch import materialize, write_table
+from tallyhouse.sources.scratch import materialize, scratch_scope, write_table
 
 BANK_DAYS_FILE = "daily_bank_aggregates.csv"
 REPORT_FILE = "data_quality_report.json"
+COUNTS_FILE = "cleaning_counts.json"
 OUTLIERS_FILE = "detected_anomalies.csv"
 
+_IS_VALID = "reason IS NULL AND NOT is_outlier"
+
 logger = logging.getLogger(__name__)
 
 
@@ -43,26 +46,32 @@ class ProcessedBatch:
 def process_batch(
     raw: DataFrame, output: str, now: datetime, settings: ProcessingSettings = DEFAULT_SETTINGS
 ) -> ProcessedBatch:
-    """Process one batch and publish its bank-days, its quality report and any outliers."""
+    """Process one batch and publish its bank-days, quality report, rule counts and any outliers."""
     spark = raw.sparkSession
     if problems := cleaning.schema_problems(raw, settings):
         raise InvalidBatchError("; ".join(problems))
-    marked, quality_report = _assess(raw, now, settings)
-    with new_edition(spark, output) as edition:
-        report, statistics = run_together(
+    with scratch_scope(spark), new_edition(spark, output) as edition:
+        raw = cleaning.numbered(raw)
+        assessed, quality_report = _assess(raw, now, settings)
+        report, statistics, _ = run_together(
             spark,
             [
                 partial(_write_report, quality_report, edition, now),
-                partial(rollups.daily_statistics, outliers.valid_transactions(marked)),
+                partial(rollups.daily_statistics, assessed.where(_IS_VALID)),
+                partial(_write_counts, assessed, edition),
             ],
         )
         score = F.lit(report["quality_score"]).cast("decimal(5,2)")
         stamps = {"processed_at": instant(now), "data_quality_score": score}
         bank_days = statistics.withColumns(stamps)
-        files = {BANK_DAYS_FILE: bank_days}
-        if report["anomaly_count"]:
-            files[OUTLIERS_FILE] = outliers.outlier_records(marked, now)
-        run_together(spark, [partial(write_csv, rows, edition / n) for n, rows in files.items()])
+
+        def write_outliers() -> None:
+            if report["anomaly_count"]:
+                found = quality.whole_outliers(raw, assessed, now, settings)
+                write_csv(found, edition / OUTLIERS_FILE)
+
+        run_together(spark, [partial(write_csv, bank_days, edition / BANK_DAYS_FILE), write_outliers])
+    # Each written part is a task's worth already, so there is nothing to gain from splitting.
     written = read_csv(spark, edition / BANK_DAYS_FILE, bank_days.schema.toDDL(), multiline=True)
     return ProcessedBatch(written, report, edition.path)
 
@@ -71,7 +80,7 @@ def report_quality(
     raw: DataFrame, output: str, now: datetime, settings: ProcessingSettings = DEFAULT_SETTINGS
 ) -> dict[str, Any]:
     """Score a batch without rolling it up, and publish just the report."""
-    _, report = _assess(raw, now, settings, columns=["bank_id", "amount"])
+    _, report = _assess(raw, now, settings, details=())
     with new_edition(raw.sparkSession, output) as edition:
         return _write_report(report, edition, now)
 
@@ -108,22 +117,23 @@ def process_uploads(
     with new_edition(spark, output) as edition:
         records = _unpack_uploads(upload_files, edition, settings)
         raw = records.withColumnRenamed("record_no", "ingest_seq")
-        marked, reports = _assess(raw, now, settings, batch)
+        assessed, reports = _assess(raw, now, settings, batch)
         reports, statistics = run_together(
             spark,
             [
                 partial(write_table, reports, edition / "quality_reports"),
-                partial(rollups.daily_statistics, outliers.valid_transactions(marked), batch),
+                partial(rollups.daily_statistics, assessed.where(_IS_VALID), batch),
             ],
         )
         scores = reports.selectExpr(
             *batch, "processing_timestamp AS processed_at", "quality_score AS data_quality_score"
         )
+        found = quality.whole_outliers(raw, assessed, now, settings, batch)
         bank_days, _ = run_together(
             spark,
             [
                 partial(write_table, statistics.join(scores, batch), edition / "bank_days"),
-                partial(write_table, outliers.outlier_records(marked, now), edition / "outliers"),
+                partial(write_table, found, edition / "outliers"),
             ],
         )
     totals = bank_days.groupBy(*batch).agg(
@@ -141,18 +151,17 @@ def _assess(
     now: datetime,
     settings: ProcessingSettings,
     batch: Sequence[str] = (),
-    columns: Sequence[str] = ("*",),
+    details: Sequence[str] = ("transaction_id", "transaction_type"),
 ) -> tuple[DataFrame, DataFrame]:
-    """Those columns of the distinct transactions, with outliers marked, and the quality report."""
-    firsts = cleaning.distinct_transactions(raw, now, settings, batch).select(*columns)
-    marked, defects = run_together(
+    """The assessed rows, without descriptions or other wide columns, and the quality report."""
+    assessed, defects = run_together(
         raw.sparkSession,
         [
-            partial(outliers.mark_outliers, firsts, settings, batch),
+            partial(quality.assess, raw, now, settings, batch, details),
             partial(materialize, quality.count_defects(raw, settings, batch)),
         ],
     )
-    return marked, quality.quality_report(defects, marked, now, batch)
+    return assessed, quality.quality_report(defects, assessed, now, batch)
 
 
 def _unpack_uploads(
@@ -175,3 +184,10 @@ def _write_report(report: DataFrame, edition: Folder, now: datetime) -> dict[str
     edition.write_text(REPORT_FILE, json.dumps(as_json, indent=2))
     logger.info("%d of %d rows are valid", row.valid_records, row.total_records)
     return fields
+
+
+def _write_counts(assessed: DataFrame, edition: Folder) -> None:
+    steps = [row.asDict() for row in quality.step_counts(assessed).collect()]
+    edition.write_text(COUNTS_FILE, json.dumps(steps, indent=2))
+    for step in steps:
+        logger.info("%(rule)s: %(rows_hit)d of %(rows_in)d rows", step)

@@ -50,16 +50,15 @@ def read_csv(
     """Read CSV with the declared columns, or else as text under the header's names.
 
     A header that contradicts the declared columns is an error. ``multiline`` says whether fields
-    hold line breaks, and is found out if not given. Rows of such files are dealt out to all tasks
+    hold line breaks. If it is left open and they turn out to, the rows are dealt out to all tasks
     once they are read. ``row_number`` names a column that rises in file order, added if absent.
     """
-    if multiline is None:
-        multiline = not spark.read.text(path).where(_is_part_of_a_record()).isEmpty()
-    reader = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False)
+    has_breaks = multiline is None and not spark.read.text(path).where(_is_part_of_a_record()).isEmpty()
+    reader = spark.read.options(**_DIALECT, multiLine=multiline or has_breaks, enforceSchema=False)
     rows = (reader.schema(schema_of(columns)) if columns else reader).csv(path)
     if row_number and row_number not in rows.columns:
         rows = rows.withColumn(row_number, F.monotonically_increasing_id())
-    return rows.hint("rebalance") if multiline else rows
+    return rows.hint("rebalance") if has_breaks else rows
 
 
 def _is_part_of_a_record() -> Column:
@@ -108,7 +107,8 @@ class DatedFiles:
         for multiline in (False, True):
             if paths := self._paths(day for day, kind in found.items() if kind == (True, multiline)):
                 rows = read_csv(spark, paths, self.columns, multiline)
-                scans.append(rows.select("*", self._date_in("_metadata.file_path")))
+                dated = rows.select("*", self._date_in("_metadata.file_path"))
+                scans.append(dated.hint("rebalance") if multiline else dated)
         return Delivery(union_all(scans), refused)
 
     def watch(self, max_bytes: int = MAX_BATCH_BYTES) -> "ArrivingFiles":
@@ -197,9 +197,9 @@ ROLLUP_COLUMNS = """
     unique_customers bigint, transaction_type_breakdown string, data_quality_score decimal(5,2)"""
 
 
-def landing_files(spark: SparkSession, path: str, multiline: bool = True) -> DatedFiles:
+def landing_files(spark: SparkSession, path: str) -> DatedFiles:
     """The folder in which the banks' daily files, ``transactions_<date>.csv``, land."""
-    return DatedFiles(Folder(spark, path), "transactions", FEED_COLUMNS, multiline)
+    return DatedFiles(Folder(spark, path), "transactions", FEED_COLUMNS)
 
 
 def handover_files(spark: SparkSession, path: str) -> DatedFiles:

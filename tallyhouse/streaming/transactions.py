@@ -66,7 +66,7 @@ def keep_clean_table(
 
     def changes_for(batch: DataFrame) -> list[Change]:
         now = clock()
-        days = days_in(cleaning.transaction_days(batch), "transaction_day")
+        days = days_in(cleaning.clean(batch, now), utc_day("transaction_date"))
         seen = warehouse.read_days(CLEAN_TRANSACTIONS, days)
         new = absent_rows(cleaning.distinct_transactions(batch, now), seen, cleaning.DUPLICATE_KEY)
         dated = new.withColumn("transaction_day", utc_day("transaction_date"))

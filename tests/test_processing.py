@@ -98,7 +98,7 @@ def test_unknown_columns_are_ignored_whatever_their_names(spark, tmp_path):
     assert processing.process_batch(raw, str(tmp_path), NOW).report["valid_records"] == 10
 
 
-def test_a_rerun_replaces_all_three_files(spark, tmp_path):
+def test_a_rerun_replaces_all_files(spark, tmp_path):
     output = str(tmp_path)
     processing.process_batch(raw_rows(spark, *TEN_USUAL_AND_ONE_HUGE), output, NOW)
     edition = current_edition(spark, output)
@@ -114,6 +114,9 @@ def test_a_rerun_replaces_all_three_files(spark, tmp_path):
         "processing_timestamp": "2025-09-30T23:59:59+00:00",
     }
     assert values_of(read_csv(spark, edition / processing.OUTLIERS_FILE), "amount") == ["1000.00"]
+    steps = json.loads(edition.read_text(processing.COUNTS_FILE))
+    assert [step["rule"] for step in steps] == list(quality.CLEANING_STEPS)
+    assert steps[-1] == {"step": 9, "rule": "outlier", "rows_in": 11, "rows_hit": 1, "rows_out": 10}
     processing.process_batch(raw_rows(spark, {}), output, NOW)
     edition = current_edition(spark, output)
     assert not edition.has(processing.OUTLIERS_FILE)

@@ -1,14 +1,19 @@
 """Properties of the physical plans that decide whether a query survives a large cluster."""
 
 import re
+from collections import Counter
+from contextvars import ContextVar
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.models import behaviour, imputation
 from tallyhouse.operators import lookup
-from tallyhouse.queries import anomalies, customers, dashboard, processing, reports
+from tallyhouse.queries import anomalies, customers, dashboard, loading, models, processing, reports
 from tallyhouse.queries.catalog import QUERIES
-from tests.support import assert_matches_sql, data_folder, values_of
+from tallyhouse.sources import scratch
+from tests.support import assert_matches_sql, data_folder, run_cases, values_of
 from tests.test_queries_against_sql import CROSS_CHECKS
 
 READ_ONLY = [
@@ -19,6 +24,32 @@ READ_ONLY = [
 ]
 
 
+JOBS = [
+    query
+    for query in QUERIES.values()
+    if query.__module__ in {area.__name__ for area in (loading, models, processing)}
+]
+NO_ADAPTATION = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+
+
+@pytest.fixture(scope="module")
+def stored_steps(request, spark):
+    """For each job, the frames that it stores on its way, and last its result."""
+    write, steps_so_far = scratch.write_table, ContextVar("steps")
+
+    def record(rows, *rest):
+        steps_so_far.get().append(rows)
+        return write(rows, *rest)
+
+    def run(query):
+        steps_so_far.set([])
+        result = query(spark, data_folder("sf0.001"))
+        return [*steps_so_far.get(), result]
+
+    with patch.object(scratch, "write_table", record):
+        return run_cases(request, "job", run)
+
+
 @pytest.fixture
 def plan_of(spark, configure, capsys):
     """A query's plan for the case that no table is small enough to be broadcast."""
@@ -44,6 +75,20 @@ def test_no_step_that_stops_scaling(plan_of, query):
     assert ("SinglePartition" in plan) == (query is reports.system_volume_bands)
 
 
+@pytest.mark.parametrize("job", JOBS, ids=lambda query: query.__name__)
+def test_no_job_pairs_all_rows_or_calls_python_row_by_row(stored_steps, job, capsys):
+    for rows in stored_steps[job].result():
+        rows.explain()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize("job", [processing.process_transactions, processing.rejected_transactions])
+def test_descriptions_are_neither_stored_nor_shuffled_on_the_way(stored_steps, job, capsys):
+    for rows in stored_steps[job].result():
+        rows.explain("formatted")
+    assert "description" not in capsys.readouterr().out
+
+
 def test_reports_read_only_their_dates_and_columns(plan_of):
     plan = plan_of(reports.top_banks_7d)
     assert "GreaterThanOrEqual(transaction_date,2025-09-23)" in plan
@@ -67,12 +112,16 @@ def test_outliers_need_neither_a_window_nor_the_descriptions(plan_of):
 
 def test_a_lookup_table_that_is_too_large_is_broadcast_only_in_part(spark, awkward, monkeypatch):
     monkeypatch.setattr(lookup, "BROADCAST_ROWS", 2)
-    for query in (processing.process_transactions, processing.bank_quality_scorecard):
+    for query in (
+        processing.process_transactions,
+        processing.rejected_transactions,
+        processing.bank_quality_scorecard,
+    ):
         assert_matches_sql(query(spark, awkward).toArrow(), CROSS_CHECKS[query], awkward)
 
 
 def test_a_hot_key_is_not_shuffled_into_one_task(spark, configure, monkeypatch):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    configure(NO_ADAPTATION)
     monkeypatch.setattr(lookup, "BROADCAST_ROWS", 5)
     rows = spark.range(0, 9000, 1, 8).selectExpr("IF(id % 3 = 0, 500, id % 1000) AS bank")
     joined = lookup.Lookup(rows.groupBy("bank").count(), ["bank"], weight="count").attach(rows)
@@ -80,6 +129,29 @@ def test_a_hot_key_is_not_shuffled_into_one_task(spark, configure, monkeypatch):
     assert sum(tasks) == 9000 and max(tasks) < 1500
 
 
+def test_common_words_and_settlement_accounts_leave_the_models_balanced(spark, configure, monkeypatch):
+    configure(NO_ADAPTATION)
+    monkeypatch.setattr(lookup, "BROADCAST_ROWS", 5)
+    word = "translate(string(IF(id % 3 = 0, 500, id % 1000)), '0123456789', 'abcdefghij')"
+    transactions = spark.range(0, 9000, 1, 8).selectExpr(
+        *("id AS ingest_seq", f"{word} AS description", f"{word} AS customer_id", "'B' AS bank_id"),
+        *("5.00 AS amount", "'PAYMENT' AS transaction_type", "timestamp(id) AS transaction_date"),
+    )
+    for joined in (
+        imputation.gather_evidence(transactions, imputation.train_type_model(transactions)),
+        behaviour.learn_behaviour(transactions).surprises(transactions),
+    ):
+        tasks = Counter(task for *_, task in joined.select("*", F.spark_partition_id()).collect())
+        assert max(tasks.values()) < 1500
+
+
+def test_a_bloom_filter_passes_all_wanted_rows_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "BROADCAST_ROWS", 5)
+    rows = spark.range(100_000)
+    passed = set(values_of(lookup.Lookup(rows.where("id % 50 = 0"), ["id"]).sieve(rows), "id"))
+    assert passed >= set(range(0, 100_000, 50)) and len(passed) < 3000
+
+
 @pytest.mark.parametrize(
     "name",
     [
