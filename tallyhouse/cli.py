@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.calendar import as_utc, utc_now
 from tallyhouse.operators import cleaning
+from tallyhouse.operators.feed import load_health
 from tallyhouse.periods import Period
-from tallyhouse.plans import closing, daily_load, maintenance, processing, publishing
-from tallyhouse.plans.database_load import load_database
+from tallyhouse.plans import building, closing, daily_load, maintenance, processing, publishing
+from tallyhouse.plans.database_load import load_database, run_daily_loads
 from tallyhouse.queries.catalog import QUERIES
 from tallyhouse.session import build_session
 from tallyhouse.settings import ProcessingSettings
@@ -28,7 +29,8 @@ from tallyhouse.sources.csv_files import (
 )
 from tallyhouse.sources.database import DatabaseTable
 from tallyhouse.sources.files import Folder
-from tallyhouse.sources.tables import BANK_DAYS, CORE_TABLES, LOAD_TABLES, PROFILES
+from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.tables import BANK_DAYS, CORE_TABLES, LOAD_TABLES, PROFILES, QUALITY_LOG
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import bank_days, feed, transactions
 from tallyhouse.streaming.runner import watch_parquet
@@ -70,6 +72,8 @@ _ARGUMENTS = {
     "output": {"help": "the folder to publish in"},
     "date": {"type": date.fromisoformat, "help": "like 2025-10-01"},
     "month": {"type": month, "help": "like 2025-09"},
+    "--since": {"type": date.fromisoformat, "default": date.min, "help": "the first date"},
+    "--banks": {"nargs": "+", "metavar": "ID", "help": "the banks to select (default: all)"},
     "--until": {"type": date.fromisoformat, "help": "the last date, if there are several"},
     "--until-month": {"type": month, "help": "the last month, if there are several"},
     "--now": {"type": datetime.fromisoformat, "help": "the time to go by (default: the clock)"},
@@ -151,6 +155,13 @@ def process(spark: SparkSession, args: Namespace) -> None:
         daily_load.insert_bank_days(Warehouse(spark, args.warehouse), result.bank_days, args.now)
 
 
+@command("input", "warehouse", "output", "--now", *_SETTINGS)
+def build(spark: SparkSession, args: Namespace) -> None:
+    """Process raw transactions, load them, raise their alerts and sum up their months."""
+    warehouse = Warehouse(spark, args.warehouse)
+    building.build_warehouse(_read(spark, args), warehouse, args.output, args.now, _settings(args))
+
+
 @command("input", "output", "--now", *_SETTINGS)
 def rejects(spark: SparkSession, args: Namespace) -> None:
     """Publish the raw transactions that processing removes, each with its reason."""
@@ -207,10 +218,10 @@ def detect(spark: SparkSession, args: Namespace) -> None:
     closing.detect_anomalies(_existing(spark, args), _dates(args), args.now)
 
 
-@command("warehouse", "month")
+@command("warehouse", "month", "--now")
 def summarize(spark: SparkSession, args: Namespace) -> None:
     """Recompute one month of the summary table."""
-    closing.refresh_summary(_existing(spark, args), args.month)
+    closing.refresh_summary(_existing(spark, args), args.month, args.now)
 
 
 @command("warehouse", "month", "--until-month", "--now")
@@ -270,13 +281,34 @@ def dashboard(spark: SparkSession, args: Namespace) -> None:
     publishing.export_datasets(datasets, args.output, args.now)
 
 
-@command("handover", "url", "output", "--table")
+@command("warehouse", "date", "--until", "--banks", "--rows")
+def measures(spark: SparkSession, args: Namespace) -> None:
+    """Show the dashboard's measures for a range of dates, overall and for the leading banks."""
+    panel = publishing.live_measures(_existing(spark, args), _dates(args), args.banks)
+    panel.orderBy(["scope", "total_volume"], ascending=False).show(args.rows, truncate=False)
+
+
+@command("warehouse", "date", "--until", "--rows")
+def health(spark: SparkSession, args: Namespace) -> None:
+    """Show how the loads of a range of dates went, by the quality log."""
+    report = load_health(_existing(spark, args).read(QUALITY_LOG, _dates(args)))
+    report.orderBy("processing_date", ascending=False).show(args.rows, truncate=False)
+
+
+@command("handover", "url", "output", "--table", "--since", "--until", "--now")
 def database(spark: SparkSession, args: Namespace) -> None:
-    """Load the hand-over files into a relational database, and publish the rows set aside."""
-    variables = {"user": "DATABASE_USER", "password": "DATABASE_PASSWORD"}
-    login = {key: os.environ[name] for key, name in variables.items() if name in os.environ}
-    table = DatabaseTable(args.url, args.table, login)
-    load_database(handover_files(spark, args.handover), table, args.output)
+    """Load hand-over files into a relational database, check it, and publish the rows set aside."""
+    handover, period = handover_files(spark, args.handover), Period(args.since, args.until or date.max)
+    checks = load_database(handover, _database_table(args), args.output, args.now, period)
+    _call_attention(check.run_date for check in checks if check.status == "FAIL")
+
+
+@command("landing", "handover", "url", "output", "date", "--until", "--table", "--now")
+def database_runs(spark: SparkSession, args: Namespace) -> None:
+    """Run the daily job against a relational database date by date, with a check after each."""
+    folders = landing_files(spark, args.landing), handover_files(spark, args.handover)
+    runs = run_daily_loads(*folders, _database_table(args), args.output, _dates(args), args.now)
+    _call_attention(run.check.run_date for run in runs if not run.ok)
 
 
 @command("stream", "warehouse", "landing", "--every", "--max-bytes")
@@ -309,7 +341,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 def _read(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.input.rstrip("/").endswith(".csv"):
-        return read_csv(spark, args.input, row_number="ingest_seq")
+        return materialize(read_csv(spark, args.input, row_number="ingest_seq"))
     return spark.read.parquet(args.input)
 
 
@@ -337,6 +369,16 @@ def _dates(args: Namespace) -> Period:
     return Period(args.date, args.until or args.date)
 
 
+def _database_table(args: Namespace) -> DatabaseTable:
+    variables = {"user": "DATABASE_USER", "password": "DATABASE_PASSWORD"}
+    login = {key: os.environ[name] for key, name in variables.items() if name in os.environ}
+    return DatabaseTable(args.url, args.table, login)
+
+
 def _require_ok(outcomes: Iterable[daily_load.FileOutcome]) -> None:
-    if failed := [str(outcome.file_date) for outcome in outcomes if not outcome.ok]:
-        raise CommandError(f"these dates need attention: {', '.join(failed)}")
+    _call_attention(outcome.file_date for outcome in outcomes if not outcome.ok)
+
+
+def _call_attention(dates: Iterable[date]) -> None:
+    if listed := ", ".join(map(str, dates)):
+        raise CommandError(f"these dates need attention: {listed}")

@@ -14,7 +14,7 @@ from tallyhouse.frames import evaluate_once, schema_of, shaped, union_all
 from tallyhouse.functions import unrounded
 from tallyhouse.functions.calendar import utc_day, utc_hour_start
 from tallyhouse.functions.grades import LOW_QUALITY_SCORE, quality_level
-from tallyhouse.functions.money import mean, percentage
+from tallyhouse.functions.money import HALF_EVEN, mean, percentage, quotient
 from tallyhouse.functions.parsing import amount_within, parse_amount, parse_timestamp, trim_space
 from tallyhouse.periods import Period
 from tallyhouse.settings import DEFAULT_SETTINGS, ProcessingSettings
@@ -22,6 +22,8 @@ from tallyhouse.sources.csv_files import FEED_COLUMNS, ROLLUP_COLUMNS
 from tallyhouse.sources.scratch import materialize
 
 BANK_DAY = ["bank_id", "transaction_date"]
+# The percentage of valid records that a day's loads should exceed.
+QUALITY_TARGET = 95
 
 _PARSED = ("amount", "transaction_date", "created_at")
 
@@ -162,6 +164,34 @@ def check_loaded_days(bank_days: DataFrame, expected: Period) -> DataFrame:
     )
 
 
+def load_health(log: DataFrame, target: int = QUALITY_TARGET) -> DataFrame:
+    """Per date of the quality log: how its loads ended, and whether their quality is above target.
+
+    A load is a date's entries of one bank, or those without a bank, and its latest entry counts.
+    The others are retries, which add only to the time spent.
+    """
+    outcome = "struct(run_status, total_records_processed AS processed, valid_records AS valid)"
+    loads = log.groupBy("processing_date", "bank_id").agg(
+        F.expr(f"max_by({outcome}, struct(processed_at, id)) AS final"),
+        F.expr("count(*) - 1 AS retries"),
+        F.expr("sum(processing_duration_seconds) AS duration_seconds"),
+    )
+    counted = "FILTER (WHERE final.processed IS NOT NULL AND final.valid IS NOT NULL)"
+    processed, valid = f"sum(final.processed) {counted}", f"sum(final.valid) {counted}"
+    surplus = f"(100BD * {valid} - {target}BD * {processed}) * nullif(sign({processed}), 0)"
+    return loads.groupBy("processing_date").agg(
+        F.expr("count(*) AS loads"),
+        *_sums("retries"),
+        F.expr("count_if(final.run_status = 'FAILED') AS failed_loads"),
+        F.expr("count_if(final.run_status = 'PARTIAL') AS partial_loads"),
+        F.expr(f"{processed} AS records_processed"),
+        F.expr(f"{valid} AS valid_records"),
+        quotient(f"100BD * {valid}", processed, HALF_EVEN).cast("decimal(15,2)").alias("quality_score"),
+        F.expr(f"{surplus} > 0 AS meets_target"),
+        *_sums("duration_seconds"),
+    )
+
+
 def hourly_counts(records: DataFrame) -> DataFrame:
     """The records read and kept, by the hour in which they were written."""
     return records.groupBy(utc_hour_start("created_at").alias("hour_start")).agg(

@@ -67,6 +67,13 @@ class Period:
         last = min(self.last.toordinal() + after, date.max.toordinal())
         return Period(date.fromordinal(first), date.fromordinal(last))
 
+    def a_month_earlier(self) -> "Period":
+        """This period moved back by a calendar month. If it ends a month, so does the result."""
+        first, last = (day.replace(day=1) - timedelta(1) for day in (self.first, self.last))
+        if self.last != self.whole_months().last:
+            last = last.replace(day=min(self.last.day, last.day))
+        return Period(first.replace(day=min(self.first.day, first.day)), last)
+
     def whole_months(self) -> "Period":
         """The calendar months that this period touches."""
         return Period(self.first.replace(day=1), Period.month(self.last.year, self.last.month).last)

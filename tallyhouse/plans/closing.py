@@ -1,14 +1,15 @@
 """What follows the loads: raising alerts on unusual volumes, and summing up months."""
 
 from collections.abc import Collection
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.calendar import is_one_of
+from tallyhouse.functions.calendar import instant, is_one_of
 from tallyhouse.operators import anomalies, merging, reports
 from tallyhouse.operators.constraints import registered
-from tallyhouse.periods import Period
+from tallyhouse.periods import ALL_TIME, Period, month_key
 from tallyhouse.plans import daily_load
 from tallyhouse.plans.quarantine import set_aside_orphans
 from tallyhouse.sources.csv_files import DatedFiles
@@ -26,16 +27,18 @@ def detect_anomalies(warehouse: Warehouse, period: Period, now: datetime) -> Dat
     return _record(warehouse, detections, period.month_keys(), now)
 
 
-def refresh_summary(warehouse: Warehouse, period: Period) -> None:
+def refresh_summary(warehouse: Warehouse, period: Period, now: datetime) -> None:
     """Recompute the months that the period touches. A month without bank-days is cleared."""
-    months = period.whole_months()
-    bank_days, alerts = warehouse.read(BANK_DAYS, months), warehouse.read(ANOMALIES, months)
-    summary = materialize(reports.monthly_summary(bank_days, alerts, months))
-    known = registered(summary, warehouse.read(PROFILES))
-    warehouse.commit(
-        Replace(MONTHLY_SUMMARY, known, months.month_keys()),
-        set_aside_orphans(warehouse, MONTHLY_SUMMARY, summary),
-    )
+    _refresh_months(warehouse, period.month_keys(), now)
+
+
+def close_days(warehouse: Warehouse, days: Collection[date], now: datetime) -> None:
+    """Detect anomalies on just these days, however far apart, and then sum up their months."""
+    if days:
+        found = _detections(warehouse, Period(min(days), max(days)))
+        months = set(map(month_key, days))
+        _record(warehouse, materialize(found.where(is_one_of("transaction_date", days))), months, now)
+        _refresh_months(warehouse, months, now)
 
 
 def close_months(warehouse: Warehouse, period: Period, now: datetime) -> DataFrame:
@@ -45,7 +48,7 @@ def close_months(warehouse: Warehouse, period: Period, now: datetime) -> DataFra
     months' alerts, each with its ``action``.
     """
     alerts = detect_anomalies(warehouse, period.whole_months(), now)
-    refresh_summary(warehouse, period)
+    refresh_summary(warehouse, period, now)
     return alerts
 
 
@@ -72,6 +75,19 @@ def screen_new_bank_days(warehouse: Warehouse, period: Period, now: datetime) ->
     return detections.join(warehouse.read(PROFILES).select("bank_id", "bank_name"), "bank_id")
 
 
+def _refresh_months(warehouse: Warehouse, months: Collection[int], now: datetime) -> None:
+    bank_days, alerts, stored = (
+        warehouse.read_months(table, months) for table in (BANK_DAYS, ANOMALIES, MONTHLY_SUMMARY)
+    )
+    summary, key = materialize(reports.monthly_summary(bank_days, alerts, ALL_TIME)), MONTHLY_SUMMARY.key
+    known = registered(summary, warehouse.read(PROFILES)).withColumn("created_at", instant(now))
+    ids = stored.groupBy(*key).agg(F.min("id").alias("id"))
+    warehouse.commit(
+        Replace(MONTHLY_SUMMARY, known.drop("id").join(ids, list(key), "left"), months),
+        set_aside_orphans(warehouse, MONTHLY_SUMMARY, summary),
+    )
+
+
 def _detections(warehouse: Warehouse, period: Period) -> DataFrame:
     history = warehouse.read(BANK_DAYS, period.widened(before=anomalies.BASELINE_DAYS))
     return anomalies.volume_anomalies(history, period)

@@ -1,7 +1,7 @@
 """Publishing the analysts' reports and the dashboard's datasets."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import date, datetime
 from decimal import Decimal
 from functools import partial
@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from tallyhouse.frames import union_all
 from tallyhouse.functions.calendar import as_utc
 from tallyhouse.operators import dashboard, measures, reports
+from tallyhouse.operators.panel import measures_panel
 from tallyhouse.periods import Period
 from tallyhouse.session import run_together
 from tallyhouse.sources.csv_files import write_csv
 from tallyhouse.sources.editions import new_edition
 from tallyhouse.sources.scratch import write_table
+from tallyhouse.sources.tables import BANK_DAYS, PROFILES
+from tallyhouse.sources.warehouse import Warehouse
 
 MANIFEST_FILE = "dataset_metadata.json"
 ESTIMATED_BYTES_PER_CELL = 8
@@ -51,6 +54,14 @@ def publish_reports(bank_days: DataFrame, output: str, today: date, month: Perio
         return union_all(run_together(spark, [partial(publish, name) for name in pack]))
 
 
+def live_measures(
+    warehouse: Warehouse, period: Period, banks: Collection[str] | None = None
+) -> DataFrame:
+    """The dashboard's measures for a period and some banks or all, as of the latest commit."""
+    warehouse.refresh()
+    return measures_panel(warehouse.read(BANK_DAYS), warehouse.read(PROFILES), period, banks)
+
+
 def dashboard_datasets(
     bank_days: DataFrame, profiles: DataFrame, transactions: DataFrame
 ) -> dict[str, DataFrame]:

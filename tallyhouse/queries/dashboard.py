@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.frames import small_frame
 from tallyhouse.operators import dashboard, measures
 from tallyhouse.periods import Period
-from tallyhouse.plans import publishing
-from tallyhouse.queries.snapshot import NOW, TODAY, Snapshot
+from tallyhouse.plans import daily_load, publishing
+from tallyhouse.queries.snapshot import FILE_DATES, LOAD_TIME, NOW, TODAY, Snapshot, all_file_dates
 from tallyhouse.sources.scratch import scratch_path
 
 THIS_QUARTER = Period(date(2025, 7, 1), TODAY)
@@ -122,3 +122,11 @@ def top_bank_drilldown(spark: SparkSession, folder: str) -> DataFrame:
     """The daily series of this quarter's leading banks."""
     snapshot = Snapshot(spark, folder)
     return measures.drill_into_top_banks(snapshot.bank_days(), snapshot.profiles(), THIS_QUARTER)
+
+
+def live_dashboard_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """All measures of the last thirty days, per bank and overall, once all daily files are in."""
+    snapshot = Snapshot(spark, folder)
+    warehouse, landing = snapshot.warehouse(), snapshot.landing()
+    daily_load.backfill(warehouse, landing, all_file_dates(landing), LOAD_TIME)
+    return publishing.live_measures(warehouse, Period.trailing(FILE_DATES.last, 29))

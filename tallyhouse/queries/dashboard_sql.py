@@ -1,7 +1,16 @@
 """The dashboard's datasets and measures, stated in DuckDB's SQL."""
 
 from tallyhouse.queries.customers_sql import RETENTION
-from tallyhouse.queries.exact_sql import BANK_DAYS, decimal, half_even, half_up, root, scatter
+from tallyhouse.queries.exact_sql import (
+    BANK_DAYS,
+    cents,
+    decimal,
+    half_even,
+    half_up,
+    root,
+    scatter,
+)
+from tallyhouse.queries.loading_sql import BACKFILL
 
 
 def _percent_of_volume(percent: str, customers: str = "1") -> str:
@@ -222,3 +231,36 @@ SELECT bank_id, transaction_date, bank_name, volume_rank, total_volume,
     {decimal("running", 25)} AS running_volume,
     v / nullif(day_total, 0) AS share_of_day
 FROM slice JOIN ranks USING (bank_id) WHERE volume_rank <= 5"""
+
+MEASURES_AFTER_BACKFILL = f"""
+WITH {BACKFILL},
+judged AS (
+    SELECT bank_id, transaction_date AS day, v, transaction_count, unique_customers,
+        {half_even(cents("data_quality_score"), "10")} AS tenths,
+        count(*) OVER bank * v - sum(v) OVER bank AS gap, {scatter("v", "OVER bank")} AS scatter
+    FROM loaded SEMI JOIN bank_profiles USING (bank_id) WINDOW bank AS (PARTITION BY bank_id)
+),
+scoped AS (
+    SELECT 'bank' AS scope, bank_id AS member, * FROM judged
+    UNION ALL SELECT 'system', '', * FROM judged
+),
+shown AS (
+    SELECT scope, member, {_MEASURES}, sum(v) AS volume,
+        coalesce(avg(v) FILTER (isodow(day) > 5) / nullif(avg(v) FILTER (isodow(day) < 6), 0), 0) - 1
+            AS weekend_effect,
+        avg(v) FILTER (day >= DATE '2025-10-05') / 100 AS volume_7day_ma,
+        count(*) FILTER (gap * gap > 4 * scatter) AS anomalous_days
+    FROM scoped WHERE day BETWEEN DATE '2025-09-12' AND DATE '2025-10-11' GROUP BY scope, member
+),
+earlier AS (
+    SELECT scope, member, sum(v) AS before FROM scoped
+    WHERE day BETWEEN DATE '2025-08-12' AND DATE '2025-09-11' GROUP BY scope, member
+)
+SELECT scope, IF(scope = 'bank', member, NULL) AS bank_id,
+    * EXCLUDE (scope, member, volume, before, volume_7day_ma, anomalous_days),
+    IF(scope = 'bank', CAST(rank() OVER (PARTITION BY scope ORDER BY volume DESC) <= 5 AS INT), NULL)
+        AS is_top_bank,
+    {decimal("before", 25)} AS previous_volume,
+    {decimal("volume - coalesce(before, 0)", 25)} AS volume_delta,
+    (volume - before) / nullif(before, 0) AS growth, volume_7day_ma, anomalous_days
+FROM shown LEFT JOIN earlier USING (scope, member)"""

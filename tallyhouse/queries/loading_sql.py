@@ -151,3 +151,45 @@ WITH ids AS (
 SELECT *, count(*) OVER (PARTITION BY folded_id) AS spellings,
     row_number() OVER (PARTITION BY folded_id ORDER BY row_count DESC, bank_id) = 1 AS is_main
 FROM ids WHERE folded_id != '' QUALIFY spellings > 1"""
+
+CHECKED_RUNS = f"""
+WITH {BACKFILL},
+held AS (SELECT * FROM first_rollups WHERE regexp_full_match(bank_id, '[A-Z0-9]{{1,50}}')),
+runs AS (
+    SELECT file_date AS run_date, failed
+    FROM files FULL JOIN (
+        SELECT CAST(range AS DATE) AS file_date
+        FROM range(DATE '2025-09-27', DATE '2025-10-12', INTERVAL 1 DAY)
+    ) USING (file_date)
+)
+SELECT run_date, CASE WHEN failed THEN 'FAILED' WHEN NOT failed THEN 'LOADED' ELSE 'MISSING' END
+        AS file_status,
+    (SELECT count(*) FROM held added WHERE added.file_date = run_date) AS rows_inserted,
+    count(bank_id) AS record_count, avg(data_quality_score) AS avg_quality,
+    CASE WHEN count(bank_id) = 0 THEN 'FAIL' WHEN sum(data_quality_score - 80) < 0 THEN 'WARN'
+        ELSE 'PASS' END AS status
+FROM runs LEFT JOIN held ON transaction_date = run_date AND file_date <= run_date
+GROUP BY run_date, failed"""
+
+LOAD_HEALTH = f"""
+WITH entries AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY processing_date, bank_id ORDER BY processed_at DESC NULLS LAST, id DESC
+    ) = 1 AS is_final
+    FROM data_quality_log
+),
+dates AS (
+    SELECT processing_date, count(*) FILTER (is_final) AS loads,
+        count(*) FILTER (NOT is_final) AS retries,
+        count(*) FILTER (is_final AND run_status = 'FAILED') AS failed_loads,
+        count(*) FILTER (is_final AND run_status = 'PARTIAL') AS partial_loads,
+        sum(total_records_processed) FILTER (is_final AND valid_records IS NOT NULL) AS whole,
+        sum(valid_records) FILTER (is_final AND total_records_processed IS NOT NULL) AS part,
+        sum(processing_duration_seconds) AS spent
+    FROM entries GROUP BY processing_date
+)
+SELECT * EXCLUDE (whole, part, spent), CAST(whole AS BIGINT) AS records_processed,
+    CAST(part AS BIGINT) AS valid_records,
+    {decimal(half_even("10000 * part", "whole"))} AS quality_score,
+    100 * part / nullif(whole, 0) > 95 AS meets_target, CAST(spent AS BIGINT) AS duration_seconds
+FROM dates"""

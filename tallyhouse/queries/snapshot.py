@@ -1,6 +1,6 @@
 """The tables of a snapshot, its dates, and scratch copies for the jobs that write."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
@@ -16,7 +16,7 @@ from tallyhouse.sources.csv_files import FEED_COLUMNS, ArrivingFiles, DatedFiles
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.replay import replay_in_order
 from tallyhouse.sources.scratch import scratch_path
-from tallyhouse.sources.tables import CORE_TABLES, PROFILES, QUALITY_LOG
+from tallyhouse.sources.tables import CORE_TABLES, PROFILES, QUALITY_LOG, Table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.runner import watch_parquet
 
@@ -110,10 +110,10 @@ class Snapshot:
         """The stored bank-days of the banks that have a profile."""
         return registered(self.bank_days(), self.profiles())
 
-    def warehouse(self) -> Warehouse:
-        """A new warehouse that starts as the snapshot's five warehouse tables."""
+    def warehouse(self, tables: Iterable[Table] = CORE_TABLES) -> Warehouse:
+        """A new warehouse that starts as the snapshot's five warehouse tables, or some of them."""
         warehouse = Warehouse(self.spark, scratch_path(self.spark, "warehouse"))
-        warehouse.adopt({table: self._path(table.name) for table in CORE_TABLES})
+        warehouse.adopt({table: self._path(table.name) for table in tables})
         return warehouse
 
     def landing(self, period: Period = ALL_TIME) -> DatedFiles:

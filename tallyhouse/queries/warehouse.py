@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.frames import shaped
 from tallyhouse.operators import constraints, reports, rollups
 from tallyhouse.periods import Period
-from tallyhouse.plans import closing, maintenance
+from tallyhouse.plans import building, closing, maintenance
 from tallyhouse.queries.snapshot import (
     DETECTION_TIME,
     LOAD_TIME,
@@ -16,6 +16,7 @@ from tallyhouse.queries.snapshot import (
     TODAY,
     Snapshot,
 )
+from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.sources.tables import (
     ANOMALIES,
     CORE_TABLES,
@@ -28,6 +29,14 @@ from tallyhouse.sources.warehouse import Warehouse
 
 _BANK_TABLES = [table for table in CORE_TABLES if table is not PROFILES]
 _PLANNING_COLUMNS = ("size_multiplier", "volatility")
+_SUMMARY_COLUMNS = """
+    bank_id string, summary_year int, summary_month int, month_name string,
+    total_monthly_volume decimal(25,2), total_monthly_transactions bigint,
+    avg_daily_volume decimal(15,2), avg_daily_transactions decimal(15,2),
+    unique_monthly_customers bigint, avg_transaction_value decimal(15,2),
+    max_daily_volume decimal(15,2), min_daily_volume decimal(15,2),
+    volume_volatility decimal(20,4), active_days_in_month bigint,
+    avg_data_quality_score decimal(5,2), anomaly_count bigint"""
 
 
 def warehouse_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,17 +134,16 @@ def compact_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly summary after the current month was recomputed."""
     warehouse = Snapshot(spark, folder).warehouse()
-    closing.refresh_summary(warehouse, THIS_MONTH)
-    return shaped(
-        warehouse.read(MONTHLY_SUMMARY),
-        """bank_id string, summary_year int, summary_month int, month_name string,
-        total_monthly_volume decimal(25,2), total_monthly_transactions bigint,
-        avg_daily_volume decimal(15,2), avg_daily_transactions decimal(15,2),
-        unique_monthly_customers bigint, avg_transaction_value decimal(15,2),
-        max_daily_volume decimal(15,2), min_daily_volume decimal(15,2),
-        volume_volatility decimal(20,4), active_days_in_month bigint,
-        avg_data_quality_score decimal(5,2), anomaly_count bigint""",
-    )
+    closing.refresh_summary(warehouse, THIS_MONTH, NOW)
+    return shaped(warehouse.read(MONTHLY_SUMMARY), _SUMMARY_COLUMNS)
+
+
+def raw_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly summary of a warehouse built from the raw transactions and the profiles alone."""
+    snapshot = Snapshot(spark, folder)
+    warehouse = snapshot.warehouse([PROFILES])
+    building.build_warehouse(snapshot.raw(), warehouse, scratch_path(spark, "processed"), NOW)
+    return shaped(warehouse.read(MONTHLY_SUMMARY), f"{_SUMMARY_COLUMNS}, created_at timestamp")
 
 
 def month_end_close(spark: SparkSession, folder: str) -> DataFrame:

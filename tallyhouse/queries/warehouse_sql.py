@@ -3,6 +3,7 @@
 from tallyhouse.queries.anomalies_sql import detections
 from tallyhouse.queries.exact_sql import (
     BANK_DAYS,
+    cents,
     decimal,
     half_even,
     half_up,
@@ -11,6 +12,7 @@ from tallyhouse.queries.exact_sql import (
     root,
     scatter,
 )
+from tallyhouse.queries.processing_sql import PROCESSED_BANK_DAYS
 
 _SUBMISSIONS = """
 violations AS (
@@ -143,26 +145,43 @@ WINDOW same AS (PARTITION BY transaction_date, bank_id, anomaly_type),
         ORDER BY a.detected_at DESC NULLS LAST, id DESC)
 QUALIFY id = min(id) OVER same"""
 
-REFRESHED_SUMMARY = f"""
-WITH {BANK_DAYS}
-SELECT bank_id, 2025 AS summary_year, 9 AS summary_month, 'September' AS month_name,
+_MONTH_MEASURES = f"""
     {decimal("sum(v)", 25)} AS total_monthly_volume,
     CAST(sum(transaction_count) AS BIGINT) AS total_monthly_transactions,
     {decimal(half_up("sum(v)", "count(*)"))} AS avg_daily_volume,
     {decimal(half_up("100 * sum(transaction_count)", "count(*)"))} AS avg_daily_transactions,
     CAST(sum(unique_customers) AS BIGINT) AS unique_monthly_customers,
     {decimal(half_up("sum(m)", "count(m)"))} AS avg_transaction_value,
-    max(total_volume) AS max_daily_volume, min(total_volume) AS min_daily_volume,
+    {decimal("max(v)")} AS max_daily_volume, {decimal("min(v)")} AS min_daily_volume,
     {decimal(root(f"10000 * {scatter('v')}", "count(*) * count(*)", even=False), 20, 4)}
         AS volume_volatility,
     count(DISTINCT transaction_date) AS active_days_in_month,
-    {decimal(half_up("sum(q)", "count(q)"), 5)} AS avg_data_quality_score,
+    {decimal(half_up("sum(q)", "count(q)"), 5)} AS avg_data_quality_score"""
+
+REFRESHED_SUMMARY = f"""
+WITH {BANK_DAYS}
+SELECT bank_id, 2025 AS summary_year, 9 AS summary_month, 'September' AS month_name,
+    {_MONTH_MEASURES},
     (SELECT count(*) FROM transaction_anomalies a WHERE a.bank_id = r.bank_id
         AND strftime(a.transaction_date, '%Y-%m') = '2025-09') AS anomaly_count
 FROM registered r WHERE strftime(transaction_date, '%Y-%m') = '2025-09' GROUP BY bank_id
 UNION ALL
 SELECT * EXCLUDE (id) FROM monthly_bank_summary WHERE summary_year != 2025 OR summary_month != 9"""
 
+SUMMARY_FROM_RAW = f"""
+WITH processed AS ({PROCESSED_BANK_DAYS}),
+registered AS (
+    SELECT *, {cents("total_volume")} AS v, {cents("avg_transaction_value")} AS m,
+        {cents("data_quality_score")} AS q
+    FROM processed SEMI JOIN bank_profiles USING (bank_id)
+),
+{detections("registered")}
+SELECT bank_id, CAST(year(transaction_date) AS INTEGER) AS summary_year,
+    CAST(month(transaction_date) AS INTEGER) AS summary_month,
+    monthname(transaction_date) AS month_name, {_MONTH_MEASURES},
+    count(anomaly_type) AS anomaly_count, {moment("2025-09-30 23:59:59")} AS created_at
+FROM registered LEFT JOIN detections USING (bank_id, transaction_date) GROUP BY 1, 2, 3, 4"""
+
 CLOSED_MONTHS = f"""
 WITH {BANK_DAYS}, {detections("registered")},
 alerts AS (

@@ -155,7 +155,7 @@ MONTHLY_SUMMARY = Table(
         unique_monthly_customers bigint, avg_transaction_value decimal(15,2),
         max_daily_volume decimal(25,2), min_daily_volume decimal(25,2),
         volume_volatility decimal(20,4), active_days_in_month bigint,
-        avg_data_quality_score decimal(5,2), anomaly_count bigint""",
+        avg_data_quality_score decimal(5,2), anomaly_count bigint, created_at timestamp""",
     key=("summary_year", "summary_month", "bank_id"),
     dated_by="try_cast(concat(summary_year, '-', summary_month, '-1') AS date)",
     defaults={"anomaly_count": 0},

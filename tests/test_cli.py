@@ -35,6 +35,8 @@ def test_processing_a_csv_file(spark, run, tmp_path):
     )[1]
     report = current_edition(spark, f"{tmp_path}/out").read_text("data_quality_report.json")
     assert json.loads(report)["valid_records"] == 2
+    assert run(f"build @in.csv @built @out {options}")[0] == 0
+    assert "|10.00 " in run("sql @built", "SELECT * FROM vw_daily_volume_summary")[1]
     assert run(f"rejects @in.csv @rejects {options}")[0] == 0
     (tmp_path / "empty.csv").write_text(header)
     assert run("process @empty.csv @out")[0] == 1
@@ -51,6 +53,8 @@ def test_a_day_in_the_life_of_a_warehouse(spark, run, tmp_path):
         f"nightly @house @landing {DAY}",
         f"merge-late @house @landing {DAY}",
         f"database @handover {embedded_database(spark)} @unfit --table from_the_command_line",
+        f"database-runs @landing @handover {embedded_database(spark)} @unfit {DAY} --table by_day",
+        f"health @house {DAY}",
         f"update-profiles @house {snapshot}/profile_submissions.parquet",
         "close @house 2025-09 --until-month 2025-10",
         "remove-closed-banks @house",
@@ -61,6 +65,7 @@ def test_a_day_in_the_life_of_a_warehouse(spark, run, tmp_path):
         assert run(line)[0] == 0, line
     newest = "SELECT system_total_volume FROM vw_daily_volume_summary LIMIT 1"
     assert "|12.34 " in run("sql @house", newest)[1]
+    assert run(f"measures @house {DAY} --banks BNK000001 BNK000002")[1].count("|12.34 ") >= 2
     assert run(f"backfill @house @landing {DAY} --until 2025-10-03")[0] == 1
 
 

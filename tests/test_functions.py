@@ -82,6 +82,9 @@ def test_calendar_agrees_with_python(spark):
 
 
 def test_periods():
+    assert Period.month(2025, 9).a_month_earlier() == Period.month(2025, 8)
+    earlier = Period.parse("2025-03-30", "2025-05-11").a_month_earlier()
+    assert earlier == Period.parse("2025-02-28", "2025-04-11")
     assert len(Period.trailing(date(2025, 9, 30), 7).days()) == 8
     assert Period.month(2024, 2).last == date(2024, 2, 29)
     assert Period.parse("2024-11-30", "2025-01-01").month_keys() == {202411, 202412, 202501}

@@ -15,7 +15,7 @@ from tallyhouse.frames import schema_of
 from tallyhouse.operators import dashboard
 from tallyhouse.periods import Period
 from tallyhouse.plans import closing, daily_load, maintenance, publishing
-from tallyhouse.plans.database_load import load_database
+from tallyhouse.plans.database_load import load_database, run_daily_loads
 from tallyhouse.queries import anomalies_sql, dashboard_sql, reports_sql
 from tallyhouse.queries.snapshot import THIS_MONTH, TODAY, Snapshot
 from tallyhouse.sources.csv_files import handover_files, landing_files
@@ -167,7 +167,7 @@ def test_the_database_load_completes_a_partial_one(
 
     monkeypatch.setattr(DatabaseTable, "insert", insert_one_bank_twice)
     for _ in range(2):
-        load_database(handover, table, str(tmp_path / "quarantine"))
+        load_database(handover, table, str(tmp_path / "quarantine"), NOW)
     assert rows_of(table.read(spark), "bank_id", "total_volume", "transaction_type_breakdown") == [
         ("B1", Decimal("1.01"), '{"DÉPÔT":1}'),
         ("B1", 2, "{}"),
@@ -177,6 +177,41 @@ def test_the_database_load_completes_a_partial_one(
     assert values_of(spark.read.parquet(unfit), "bank_id") == ["B1 ", "b1"]
 
 
+def test_database_runs_are_checked_date_by_date_and_keep_their_audit_times(
+    spark, landing, handover, tmp_path, capsys
+):
+    first, second, third = (period := Period(DAY, DAY + timedelta(2))).days()
+    land(landing, first, f"T,B1,C1,,5,{first},", f"T,B1,C1,,5,{third},", ",,,,,,")
+    land(landing, third, f"T,B1,C1,,5,{second},", f"T,B2,C1,,5,{third},")
+    table = DatabaseTable(embedded_database(spark), "checked_runs")
+
+    def run(now):
+        runs = run_daily_loads(landing, handover, table, str(tmp_path / "unfit"), period, now)
+        return [(r.file_status, r.rows_inserted, r.check.status, r.ok) for r in runs]
+
+    assert run(NOW) == [("LOADED", 2, "WARN", True), ("MISSING", 0, "FAIL", False), ("LOADED", 2, "PASS", True)]
+    stored = rows_of(table.read(spark), "id", "created_at")
+    assert len(set(stored)) == 4 and {created for _, created in stored} == {NOW}
+    assert [inserted for _, inserted, *_ in run(NOW + timedelta(9))] == [0, 0, 0]
+    assert rows_of(table.read(spark), "id", "created_at") == stored
+    table.read(spark, [first, third]).explain("formatted")
+    assert f"PushedFilters: [*In(TRANSACTION_DATE, [{first},{third}])]" in capsys.readouterr().out
+
+
+def test_live_measures_follow_the_selection_and_later_loads(spark, warehouse, landing):
+    history = volume_series(spark, B1=[10], B2=[20], B3=[40], unregistered=[80])
+    warehouse.commit(Append(BANK_DAYS, history), Append(PROFILES, history.where("bank_id < 'C'")))
+    land(landing, DAY, *(f"T,{bank},C,,15,{DAY}," for bank in ("B1", "B3", "unregistered")))
+
+    def shown():
+        panel = publishing.live_measures(warehouse, Period.day(DAY), ["B1", "B2", "unregistered"])
+        return rows_of(panel, "bank_id", "total_volume", "previous_volume", "growth")
+
+    assert shown() == [(None, None, 30, None)]
+    daily_load.load_day(Warehouse(spark, warehouse.root.path), landing, DAY, NOW)
+    assert shown() == [(None, 15, 30, -0.5), ("B1", 15, 10, 0.5)]
+
+
 def test_a_table_name_cannot_carry_sql():
     with pytest.raises(ValueError):
         DatabaseTable("jdbc:derby:memory:none", "t; DROP TABLE t")
@@ -224,7 +259,7 @@ def test_a_month_without_bank_days_is_cleared(spark, awkward):
     warehouse = Snapshot(spark, awkward).warehouse()
     others = rows_of(warehouse.read(MONTHLY_SUMMARY).where("summary_year != 2024"))
     assert len(others) < warehouse.read(MONTHLY_SUMMARY).count()
-    closing.refresh_summary(warehouse, Period.month(2024, 8))
+    closing.refresh_summary(warehouse, Period.month(2024, 8), NOW)
     assert rows_of(warehouse.read(MONTHLY_SUMMARY)) == others
 
 

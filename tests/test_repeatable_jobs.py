@@ -6,7 +6,7 @@ from functools import partial
 import pytest
 
 from tallyhouse.periods import Period
-from tallyhouse.plans import closing, daily_load, maintenance
+from tallyhouse.plans import building, closing, daily_load, maintenance
 from tallyhouse.queries.snapshot import NOW, THIS_MONTH, TODAY, Snapshot, all_file_dates
 from tallyhouse.sources.tables import BANK_DAYS, CORE_TABLES, LOAD_TABLES, QUALITY_LOG
 from tests.support import contents, run_cases, until_finished
@@ -35,6 +35,10 @@ def close_months(warehouse, snapshot, landing):
     closing.close_months(warehouse, THIS_MONTH.widened(before=1), NOW)
 
 
+def build_from_raw(warehouse, snapshot, landing):
+    building.build_warehouse(snapshot.raw(), warehouse, warehouse.root / "published", NOW)
+
+
 def bootstrap(warehouse, snapshot, landing):
     maintenance.bootstrap(warehouse, NOW, snapshot.table("profile_submissions"))
 
@@ -81,6 +85,7 @@ def runs(request, tables, landing):
         nightly_run,
         detect,
         close_months,
+        build_from_raw,
         bootstrap,
         update_profiles,
         log_load,
