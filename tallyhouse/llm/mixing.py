@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import row_key
 from tallyhouse.llm.tables import store
-from tallyhouse.operators.lookup import Lookup
 
 # Documents of one source and size are ranked in this many stripes, as copies can be very many.
 _STRIPES = 4096
@@ -39,7 +38,7 @@ def share_budget(sources: DataFrame, epochs: float, max_epochs: int) -> DataFram
     """Add ``target`` to a table with one row per source, its ``source_size`` and its ``weight``.
 
     ``epochs`` times all sizes are shared by weight. No target exceeds ``max_epochs`` times its
-    source's size; the excess is shared among the others. A weight that is null or not positive gets 0.
+    source's size; the others share the excess. A weight that is null or not positive gets 0.
     """
     weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
     limit = F.when(weight > 0, F.col("source_size") * max_epochs).otherwise(0)
@@ -65,8 +64,11 @@ def fit_to_targets(measured: DataFrame, targets: DataFrame, seed: int = 0) -> Da
     Each row counts, also if its id is null or repeats. The choice depends on the seed, not on row
     order or partitioning. An empty table gives no rows.
     """
-    rows = measured.withColumns({"origin": F.struct("source"), "draw": F.xxhash64("doc_id", F.lit(seed))})
-    rows = rows.withColumn("stripe", F.pmod("draw", F.lit(_STRIPES)))
+    draw = F.xxhash64("doc_id", F.lit(seed))
+    # Inside a struct, the null source joins like any other.
+    rows = measured.withColumns(
+        {"origin": F.struct("source"), "draw": draw, "stripe": F.pmod(draw, F.lit(_STRIPES))}
+    )
     stripes = store(rows.groupBy("origin", "size", "stripe").agg(F.count("*").alias("held")))
     lengths = stripes.groupBy("origin", "size").agg(F.sum("held").alias("held"))
     budgets = targets.select(F.struct("source").alias("origin"), F.col("target").cast("double"))
@@ -91,12 +93,14 @@ def repeat_documents(
     mix: DataFrame,
     size: Column,
     *,
+    seed: int = 0,
     id_column: str = "doc_id",
     source_column: str = "source",
 ) -> DataFrame:
     """The documents with all their columns, each as often as :func:`fit_to_targets` takes it.
 
-    Rows that agree in id, source and size are interchangeable, and share out their copies.
+    They come in a seeded order that parts a document's copies and blends the sources. Rows that
+    agree in id, source and size are interchangeable, and share out their copies.
     """
     key = row_key(F.col("doc_id"), F.struct("source", "size")).alias("key")
     rows = documents.select(*_described(size, id_column, source_column), F.struct("*").alias("row"))
@@ -104,8 +108,9 @@ def repeat_documents(
     rows = rows.select(key, "row").withColumn("nth", F.row_number().over(alike))
     shares = mix.groupBy(key).agg(F.sum("copies").alias("copies"), F.count("*").alias("alike"))
     own = F.expr("(copies + alike - nth) div alike").cast("int")
-    repeated = rows.join(shares, "key").select("row", F.explode(F.array_repeat(F.lit(0), own)))
-    return repeated.select("row.*")
+    repeated = rows.join(shares, "key").select("row", F.posexplode(F.array_repeat("key", own)))
+    drawn = repeated.select("row", F.xxhash64("col", "pos", F.lit(seed)).alias("draw"))
+    return drawn.repartition("draw").sortWithinPartitions("draw").select("row.*")
 
 
 def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, seed: int = 0) -> np.ndarray:
