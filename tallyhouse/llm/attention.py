@@ -71,7 +71,8 @@ class AttentionModel:
         weights, bag = self.weights, owners(bags)
         inputs = (features - self.centre) / self.scale
         encodings = np.tanh(inputs @ weights["encoder"] + weights["encoder_bias"])
-        signals, gates = np.tanh(encodings @ weights["signal"]), _sigmoid(encodings @ weights["gate"])
+        signals = np.tanh(encodings @ weights["signal"])
+        gates = _sigmoid(encodings @ weights["gate"])
         logits = (signals * gates) @ weights["attention"]
         attention = np.exp(logits - np.maximum.reduceat(logits, bags[:-1])[bag])
         attention /= row_sums(attention, bags)[bag]
@@ -83,8 +84,8 @@ class AttentionModel:
         self, features: np.ndarray, bags: np.ndarray, labels: np.ndarray
     ) -> dict[str, np.ndarray]:
         """The gradient of the bags' mean cross-entropy, for each weight."""
-        weights, bag = self.weights, owners(bags)
-        inputs, encodings, signals, gates, attention, summaries, scores = self.forward(features, bags)
+        weights, bag, found = self.weights, owners(bags), self.forward(features, bags)
+        inputs, encodings, signals, gates, attention, summaries, scores = found
         errors = (scores - labels) / len(labels)
         by_summary = np.outer(errors[bag] * attention, weights["output"])
         by_logit = (by_summary * (encodings - summaries[bag])).sum(axis=1)
@@ -142,7 +143,11 @@ def train(
 
 
 def score_documents(
-    documents: DataFrame, model: AttentionModel, *, id_column: str = "doc_id", text_column: str = "text"
+    documents: DataFrame,
+    model: AttentionModel,
+    *,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """``doc_id``, ``score`` (the chance of label 1) and the ``attention`` of each passage in turn.
 
@@ -166,7 +171,7 @@ def score_documents(
 
 
 def passage_features(texts: pa.Array, passage_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Cut texts into even passages of at most so many words: their features, and the bags' bounds."""
+    """Cut texts into even passages of at most so many words: their features and bag bounds."""
     words, word_bounds = arrays.split_words(texts)
     n_words = np.diff(word_bounds)
     n_passages = np.maximum(-(-n_words // passage_words), 1)

@@ -20,6 +20,7 @@ from tallyhouse.llm.columns import id_and_text, whole_text
 from tallyhouse.llm.vocabularies import ByteLevelEncoder, share_vocabulary
 
 RULES = ("largest_overlap", "first_character", "last_character")
+_SPANS = "array<struct<name:string,start:long,end:long>>"
 
 Spans = list[tuple[str | None, int, int]]
 
@@ -53,7 +54,7 @@ def count_section_tokens(
     file = share_vocabulary(documents.sparkSession, vocabulary)
     columns, patterns = id_and_text(id_column, text_column), None
     if isinstance(sections, Column):
-        columns.append(sections.cast("array<struct<name:string,start:long,end:long>>").alias("spans"))
+        columns.append(sections.cast(_SPANS).alias("spans"))
     else:
         patterns = {name: re.compile(pattern) for name, pattern in sections.items()}
 
@@ -134,7 +135,12 @@ def _attribute(
 
 
 def _join_intervals(
-    starts: np.ndarray, ends: np.ndarray, edges: np.ndarray, slot: np.ndarray, n_slots: int, rule: str
+    starts: np.ndarray,
+    ends: np.ndarray,
+    edges: np.ndarray,
+    slot: np.ndarray,
+    n_slots: int,
+    rule: str,
 ) -> dict[str, np.ndarray]:
     """Count sorted token spans into slots; the stretch from ``edges[i]`` belongs to ``slot[i]``."""
     begun = starts.searchsorted(edges.astype(starts.dtype))
@@ -144,7 +150,8 @@ def _join_intervals(
     pairs = bounds_of(edges.searchsorted(ends[crossing]) - first_stretch)
     pair = owners(pairs)
     token, stretch = crossing[pair], np.arange(len(pair)) + (first_stretch - pairs[:-1])[pair]
-    overlap = np.minimum(ends[token], edges[stretch + 1]) - np.maximum(starts[token], edges[stretch])
+    overlap = np.minimum(ends[token], edges[stretch + 1])
+    overlap -= np.maximum(starts[token], edges[stretch])
 
     touched = np.unique_all(pair * n_slots + slot[stretch])
     held = np.bincount(touched.inverse_indices, overlap)[touched.inverse_indices]

@@ -66,7 +66,7 @@ def _unite(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def _unsettled(forest: DataFrame) -> DataFrame:
-    """The nodes that have both a parent and children, or several parents, with their least parent."""
+    """The nodes that have a parent and children, or several parents, with their least parent."""
     as_child = forest.select(F.col("node").alias("id"), F.col("root").alias("parent"))
     roles = as_child.unionByName(forest.select(F.col("root").alias("id")), allowMissingColumns=True)
     nodes = roles.groupBy(F.col("id").alias("root")).agg(

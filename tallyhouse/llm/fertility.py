@@ -91,9 +91,9 @@ def judge_documents(
 ) -> DataFrame:
     """Measure every document and say whether it is ``kept``, with the ``reasons`` if not.
 
-    Counts: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word that equal
-    an earlier one) and ``n_repeat_words`` (words in 8-word windows that the text holds twice). A
-    text with too few words or too many repeated ones is ``base_failed``, and shapes no band.
+    Counts: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word that
+    equal an earlier one) and ``n_repeat_words`` (words in 8-word windows that the text holds
+    twice). A text with too few words or too many repeats is ``base_failed``, and shapes no band.
 
     Measures: ``chars_per_piece`` and ``byte_fallback_share`` (white space aside) by the
     SentencePiece vocabulary, ``chars_per_token`` by the byte-level one, and ``token_entropy``, the
@@ -277,6 +277,6 @@ def _strays(rules: FertilityRules) -> dict[str, Column]:
             tests[f"high_{band.measure}"] = F.col(band.measure) > median + reach
     beyond = F.col("token_entropy") < rules.min_entropy
     for script, (min_chars, max_fallback) in SCRIPT_LIMITS.items():
-        unfit = (F.col("chars_per_piece") < min_chars) | (F.col("byte_fallback_share") > max_fallback)
+        unfit = F.expr(f"chars_per_piece < {min_chars} OR byte_fallback_share > {max_fallback}")
         beyond |= (F.col("script") == script) & unfit
     return tests | {"script_limit": beyond}

@@ -95,17 +95,20 @@ def _hash_children(level: DataFrame) -> DataFrame:
     children = F.array_sort(F.collect_list(F.struct("node", "digest")))
     # The leading byte keeps the digest of a node from ever being that of a record.
     digest = F.unhex(F.sha2(F.concat(F.lit("\1"), F.to_json(children)), 256))
-    return level.groupBy("replica", F.col("parent").alias("name")).agg(
+    parents = level.groupBy("replica", "parent").agg(
         digest.alias("digest"), F.min("file").alias("file"), F.min("offset").alias("offset")
-    ).withColumnRenamed("name", "node")
+    )
+    return parents.withColumnRenamed("parent", "node")
 
 
 def _compare_copies(records: DataFrame, replicas: list[str]) -> DataFrame:
     in_turn = Window.partitionBy("file", "record_id", "replica").orderBy("offset")
-    numbered = records.repartition("file", "record_id").withColumn("nth", F.row_number().over(in_turn))
-    matched = numbered.groupBy("file", "record_id", "nth").agg(
-        F.array_sort(F.collect_list(F.struct("replica", "offset", "length", "digest"))).alias("copies"),
-        F.min("target_uri").alias("target_uri"),
+    copies = F.array_sort(F.collect_list(F.struct("replica", "offset", "length", "digest")))
+    matched = (
+        records.repartition("file", "record_id")
+        .withColumn("nth", F.row_number().over(in_turn))
+        .groupBy("file", "record_id", "nth")
+        .agg(copies.alias("copies"), F.min("target_uri").alias("target_uri"))
     )
     own = F.get(F.filter("copies", lambda copy: copy["replica"] == F.col("replica")), 0)
     sound = _of_majority("digest")

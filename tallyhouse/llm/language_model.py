@@ -1,14 +1,15 @@
 """An n-gram language model smoothed by deleted interpolation (Jelinek and Mercer, 1980).
 
-    P(word | context) = w * count(context, word) / count(context) + (1 - w) * P(word | shorter context)
+    P(word | context) = w * count(context, word) / count(context)
+                        + (1 - w) * P(word | shorter context)
 
 The recursion ends in the uniform distribution over the known tokens and one unknown. The weight
 ``w`` depends on the order and on the context's frequency bucket: 1, 2-3, 4-7 and so on. Weights are
 learned from the lowest order up, by expectation-maximisation on held-out documents: a share of the
 training documents, each predicted from counts out of which its own have been deleted.
 
-Every n-gram of the training texts is counted, by its 64-bit hash; nothing is pruned. The counts stay
-distributed, and only histograms of a bounded size are collected.
+Every n-gram of the training texts is counted, by its 64-bit hash; nothing is pruned. The counts
+stay distributed, and only histograms of a bounded size are collected.
 """
 
 from collections.abc import Iterator, Sequence

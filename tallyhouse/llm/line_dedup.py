@@ -1,4 +1,4 @@
-"""Removing lines that repeat across a corpus, exactly or nearly, by MinHash of character shingles."""
+"""Removing lines that repeat in a corpus, exactly or nearly, by MinHash of character shingles."""
 
 from collections.abc import Iterator
 from functools import partial
@@ -31,10 +31,10 @@ def repeated_lines(
 ) -> DataFrame:
     """The lines to remove: ``doc_id``, ``line``, ``kept_doc_id``, ``kept_line`` and ``row_key``.
 
-    Lines end at ``\\n`` and count from 0. They are compared in lower case and single-spaced, as sets
-    of character shingles; a shorter line is one shingle. Lines whose Jaccard similarity reaches the
-    threshold are linked, within a document too, and of each component only the first line stays, by
-    document id and then position.
+    Lines end at ``\\n`` and count from 0. They are compared in lower case and single-spaced, as
+    sets of character shingles; a shorter line is one shingle. Lines whose Jaccard similarity
+    reaches the threshold are linked, within a document too, and of each component only the first
+    line stays, by document id and then position.
 
     Blank lines always stay, and null texts have no lines. A null id comes after all others. Rows
     with the same id and text count as one document. Other columns are ignored, and an empty table

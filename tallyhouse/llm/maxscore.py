@@ -24,7 +24,7 @@ _NO_THRESHOLD = np.iinfo(np.int64).min
 def quantise(vectors: DataFrame, id_column: str, vector_column: str, scale: int = 256) -> DataFrame:
     """Dense vectors as ``id``, ``terms`` (their places) and ``weights``, ``floor(scale * x)``.
 
-    A vector is left out if it is null, or if a component is null, not finite or too large a long.
+    A vector is left out if it is null, or if a component is null, not finite or beyond a long.
     """
     scaled = F.transform(vector_column, lambda x: x.cast("double") * scale)
     usable = F.forall(scaled, lambda x: x.isNotNull() & (F.abs(x) < 2.0**63))
@@ -44,7 +44,7 @@ def top_k(
     shard_rows: int = 16_384,
     block_queries: int = 4096,
 ) -> DataFrame:
-    """Each query's ``k`` highest inner products: ``query_id``, ``rank`` (from 1), ``id``, ``score``.
+    """Each query's ``k`` best inner products: ``query_id``, ``rank`` (from 1), ``id``, ``score``.
 
     Rows and queries are sparse vectors: ``id``, distinct integer ``terms`` and as many integer
     ``weights`` of either sign. Every row is a candidate, with score 0 if it shares no term with

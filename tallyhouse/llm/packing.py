@@ -53,8 +53,10 @@ def pack_documents(
     return _cut(placed, sequence_length)
 
 
-def assemble_sequences(pieces: DataFrame, sequence_length: int = 1024, pad_id: int = 0) -> DataFrame:
-    """Join pieces into training rows: ``sequence_id``, ``n_tokens``, padded ``ids``, ``boundaries``."""
+def assemble_sequences(
+    pieces: DataFrame, sequence_length: int = 1024, pad_id: int = 0
+) -> DataFrame:
+    """Training rows: ``sequence_id``, ``n_tokens``, padded ``ids`` and ``boundaries``."""
     piece = F.struct("offset", "length", "doc_id", "start", "ids")
     sequences = pieces.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"), F.array_sort(F.collect_list(piece)).alias("pieces")

@@ -82,7 +82,10 @@ def pool(blocks: DataFrame, tally: Tally, merges: Mapping[str, str], n_keys: int
 
 
 def revisit(
-    blocks: DataFrame, answers: DataFrame, visit: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    blocks: DataFrame,
+    answers: DataFrame,
+    visit: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
 ) -> DataFrame:
     """Call ``visit`` with each block and the answers addressed to it."""
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(visit, schema)

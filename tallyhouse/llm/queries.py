@@ -28,7 +28,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def fertility_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's word counts and tokenizer measures, and whether the quality rules keep it."""
+    """Every document's word counts and tokenizer measures, and whether the rules keep it."""
     judged = fertility.judge_documents(read_table(spark, folder, "documents")).drop("row_key")
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return _leading(judged, "doc_id", *counts, "base_failed", "kept")
@@ -50,7 +50,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's text without the lines that nearly repeat an earlier one, and their number."""
+    """Every document's text without the lines that nearly repeat earlier ones, and their count."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     repeats = line_dedup.repeated_lines(documents)
     return line_dedup.remove_lines(documents, repeats, count_column="n_removed_lines")

@@ -61,16 +61,15 @@ def similarity_classes(
     mentions = filled.select("digest").union(buckets.select("digest")).groupBy("digest").count()
     mentioned_twice = Lookup(mentions.where("count > 1"), ["digest"])
     involved = store(mentioned_twice.sieve(filled.select("key", "size", *_CONTENT)))
-    contents = store(
-        involved.groupBy(*_CONTENT, "size").agg(F.min("key").alias("node"), F.count("*").alias("copies"))
-    )
+    alike = involved.groupBy(*_CONTENT, "size")
+    contents = store(alike.agg(F.min("key").alias("node"), F.count("*").alias("copies")))
     members = _merge_buckets(buckets).join(contents, "digest")
     members = store(members.select("group", F.col("node").alias("key"), "size"))
     roots = verified_roots(members, store(_texts_of(members, documents, split)), similarity)
     classes = contents.join(roots, "node", "left").where("copies > 1 OR root IS NOT NULL")
     classes = classes.select(*_CONTENT, "copies", F.coalesce("root", "node").alias("root"))
-    labelled = Lookup(classes, _CONTENT, "copies").attach(involved)
-    return Classes(signatures.select("key", "size"), labelled.where("key != root").select("key", "root"))
+    labelled = Lookup(classes, _CONTENT, "copies").attach(involved).where("key != root")
+    return Classes(signatures.select("key", "size"), labelled.select("key", "root"))
 
 
 def _sign(
@@ -88,7 +87,7 @@ def _sign(
 
     def sign(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(split(batches) if split else batches, 2 << 20):
-            # Small slices keep a sketch's many passes over its shingles within the processor's cache.
+            # Small slices keep a sketch's many passes within the processor's cache.
             described = (describe(part["text"]) for part in text_slices([batch], 1 << 17))
             digests, sizes, keys = map(np.concatenate, zip(*described))
             columns = {"key": batch["key"], "digest": digests[::2], "digest_tail": digests[1::2]}
@@ -117,13 +116,13 @@ def _shared_buckets(signatures: DataFrame, n_shards: int) -> DataFrame:
             rising = np.argsort(keys, axis=None)
             keys, digests = keys.take(rising), digests[rising // keys.shape[1]].view(np.uint64)
             follows = np.append(False, keys[1:] == keys[:-1])
-            shared = follows | np.roll(follows, -1)
+            entries = {"keys": keys, "digests": digests, "shared": follows | np.roll(follows, -1)}
             spread = np.flatnonzero(follows)[np.argsort(digests[follows])]
             for part, by in ((~follows, keys), (spread, digests)):
                 shards = shard_of(by[part], n_shards)
                 bounds = run_bounds(shards)
-                packed = (as_bytes(values[part], bounds) for values in (keys, digests, shared))
-                yield pa.record_batch([shards[bounds[:-1]], *packed], ["shard", "keys", "digests", "shared"])
+                packed = {name: as_bytes(values[part], bounds) for name, values in entries.items()}
+                yield pa.record_batch({"shard": shards[bounds[:-1]], **packed})
 
     def collide(shard: pa.Table) -> pa.Table:
         keys, shared = from_bytes(shard["keys"], np.int64)[0], from_bytes(shard["shared"], bool)[0]
@@ -144,7 +143,7 @@ def _shared_buckets(signatures: DataFrame, n_shards: int) -> DataFrame:
 
 
 def _may_repeat(keys: np.ndarray) -> np.ndarray:
-    """True for all keys that occur twice, and a few others. Sorting values is faster than places."""
+    """True for all keys that occur twice and a few others, much sooner than by argsort."""
     ordered, marks = np.sort(keys), np.zeros(1 << 20, bool)
     marks[ordered[1:][ordered[1:] == ordered[:-1]] & (len(marks) - 1)] = True
     return marks[keys & (len(marks) - 1)]
@@ -152,8 +151,8 @@ def _may_repeat(keys: np.ndarray) -> np.ndarray:
 
 def _merge_buckets(buckets: DataFrame) -> DataFrame:
     """Make one ``group`` of the buckets that have the same least member."""
-    least = buckets.groupBy("bucket").agg(F.min("digest").alias("group"), F.count("*").alias("held"))
-    renamed = Lookup(least.where(F.col("group") != F.col("bucket")), ["bucket"], "held")
+    least = buckets.groupBy("bucket").agg(F.min("digest").alias("group"), F.count("*").alias("n"))
+    renamed = Lookup(least.where(F.col("group") != F.col("bucket")), ["bucket"], "n")
     group = F.coalesce("group", "bucket").alias("group")
     return renamed.attach(buckets).select(group, "digest").repartition("digest").distinct()
 

@@ -6,7 +6,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
-from datetime import UTC, datetime
+from datetime import datetime
 from itertools import batched
 from typing import NamedTuple
 from urllib.parse import quote
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse.frames import schema_of
+from tallyhouse.functions.calendar import as_utc
 from tallyhouse.llm.arrays import Batches, text_slices
 from tallyhouse.llm.columns import whole_text
 from tallyhouse.sources.files import Folder
@@ -55,7 +56,7 @@ def page_records(
     Null content is empty, a null or empty address is ``about:blank``, and spaces and control
     characters in one are percent-encoded. Each row gives a record. Other columns are ignored.
     """
-    date = (captured.astimezone(UTC) if captured.tzinfo else captured).strftime("%Y-%m-%dT%H:%M:%SZ")
+    date = as_utc(captured).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def encode(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 4 << 20):
@@ -204,4 +205,5 @@ def _matches(block: bytes, labelled_digest: str) -> bool:
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return True
     digest = hashlib.new(algorithm, block).digest()
-    return stated.rstrip("=") in (base64.b32encode(digest).decode().lower().rstrip("="), digest.hex())
+    in_base_32 = base64.b32encode(digest).decode().lower()
+    return stated.rstrip("=") in (in_base_32.rstrip("="), digest.hex())
