@@ -298,7 +298,8 @@ def health(spark: SparkSession, args: Namespace) -> None:
 @command("handover", "url", "output", "--table", "--since", "--until", "--now")
 def database(spark: SparkSession, args: Namespace) -> None:
     """Load hand-over files into a relational database, check it, and publish the rows set aside."""
-    handover, period = handover_files(spark, args.handover), Period(args.since, args.until or date.max)
+    handover = handover_files(spark, args.handover)
+    period = Period(args.since, args.until or date.max)
     checks = load_database(handover, _database_table(args), args.output, args.now, period)
     _call_attention(check.run_date for check in checks if check.status == "FAIL")
 

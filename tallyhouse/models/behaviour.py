@@ -68,7 +68,7 @@ class BehaviourModel:
         if learned:
             own = {"rows": "1", "sizes": _SIZE}
             own |= {f"{kind}_rows": f"int(transaction_type = '{kind}')" for kind in ALL_TYPES}
-            rows = rows.withColumns({name: F.expr(f"{name} - {term}") for name, term in own.items()})
+            rows = rows.withColumns({name: F.expr(f"{name} - {own[name]}") for name in own})
         parts = (self._amount_surprise(), self._hour_surprise(), self._type_surprise())
         named = ", ".join(f"round({part}, 3) AS {name}" for name, part in zip(_PARTS, parts))
         total = F.round(sum(F.col("surprise")[name] for name in _PARTS), 3)
@@ -90,8 +90,8 @@ class BehaviourModel:
         self, surprises: DataFrame, flagged_shares: Mapping[str, float] = FLAGGED_SHARES
     ) -> "BehaviourModel":
         """The model with the lowest thresholds that flag at most those shares of these rows."""
-        # Surprises are counted in steps of a quarter of a percent, of which there are a few thousand.
-        steps = ", ".join(f"'{name}', ceil(400 * log1p(surprise.{name}))" for name in flagged_shares)
+        # Surprises are counted in steps of a quarter of a percent: a few thousand at most.
+        steps = ", ".join(f"'{key}', ceil(400 * log1p(surprise.{key}))" for key in flagged_shares)
         counts = surprises.selectExpr(f"explode(map({steps}))").groupBy("key", "value").count()
         tallies, thresholds = sorted(counts.collect(), reverse=True), {}
         for name, share in flagged_shares.items():

@@ -47,8 +47,9 @@ def forecast_volumes(
     weekday_factor = _common_weekday_factor(past)
     age = f"datediff(DATE '{start}', transaction_date)"
     season = 1 + F.col("seasonality") * (planned_month_factor() - 1)
+    without_weekday = F.expr("greatest(total_volume, 0)") / weekday_factor
     days = (
-        past.withColumn("volume", (F.expr("greatest(total_volume, 0)") / weekday_factor).cast(_MONEY))
+        past.withColumn("volume", without_weekday.cast(_MONEY))
         .withColumn("seasonality", _seasonality())
         .withColumn("volume", (F.col("volume") / season).cast(_MONEY))
         .withColumn("weight", F.expr(f"ceil(1e6 * pow(0.5, least({age} / {half_life_days}, 50)))"))
@@ -81,7 +82,8 @@ def _seasonality() -> Column:
     bank = Window.partitionBy("bank_id").orderBy("transaction_date")
     bank = bank.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     volume, swing = F.col("volume").cast("double"), (planned_month_factor() - 1).cast("double")
-    slope, level = F.regr_slope(volume, swing).over(bank), F.regr_intercept(volume, swing).over(bank)
+    slope = F.regr_slope(volume, swing).over(bank)
+    level = F.regr_intercept(volume, swing).over(bank)
     unexplained = F.try_divide(F.var_pop(volume).over(bank), F.var_pop(swing).over(bank)) - slope**2
     doubt = F.abs(unexplained) / F.count("*").over(bank) / SEASONALITY_SPREAD**2
     estimate = F.when(level > 0, F.try_divide(slope * level + doubt, level**2 + doubt))

@@ -178,6 +178,7 @@ def load_health(log: DataFrame, target: int = QUALITY_TARGET) -> DataFrame:
     )
     counted = "FILTER (WHERE final.processed IS NOT NULL AND final.valid IS NOT NULL)"
     processed, valid = f"sum(final.processed) {counted}", f"sum(final.valid) {counted}"
+    score = quotient(f"100BD * {valid}", processed, HALF_EVEN).cast("decimal(15,2)")
     surplus = f"(100BD * {valid} - {target}BD * {processed}) * nullif(sign({processed}), 0)"
     return loads.groupBy("processing_date").agg(
         F.expr("count(*) AS loads"),
@@ -186,7 +187,7 @@ def load_health(log: DataFrame, target: int = QUALITY_TARGET) -> DataFrame:
         F.expr("count_if(final.run_status = 'PARTIAL') AS partial_loads"),
         F.expr(f"{processed} AS records_processed"),
         F.expr(f"{valid} AS valid_records"),
-        quotient(f"100BD * {valid}", processed, HALF_EVEN).cast("decimal(15,2)").alias("quality_score"),
+        score.alias("quality_score"),
         F.expr(f"{surplus} > 0 AS meets_target"),
         *_sums("duration_seconds"),
     )

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.scratch import materialize
@@ -47,7 +47,7 @@ class Lookup:
         return rows.join(heaviest, key).unionByName(others)
 
     def fetch(self, rows: DataFrame) -> DataFrame:
-        """Inner-join the table to rows with distinct keys, shuffling hardly any that don't match."""
+        """Inner-join the table to rows with distinct keys, shuffling few that don't match."""
         if self.is_small:
             joined = rows.join(F.broadcast(self.table), self._key)
         else:
@@ -66,7 +66,8 @@ class Lookup:
         hashed = F.xxhash64(*self._key)
         word = F.shiftrightunsigned(hashed, 24) % min(self.size // 4 + 1, FILTER_WORDS)
         counts = (F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(4))
-        bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.expr("1L"), n) for n in counts))
-        words = self.table.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
-        passes = (words["filter_word"] == word) & (words["filter_bits"].bitwiseAND(bits) == bits)
+        masks = (F.call_function("shiftleft", F.expr("1L"), count) for count in counts)
+        bits = reduce(lambda left, right: left.bitwiseOR(right), masks)
+        words = self.table.groupBy(word.alias("bloom_word")).agg(F.bit_or(bits).alias("bloom_bits"))
+        passes = (words["bloom_word"] == word) & (words["bloom_bits"].bitwiseAND(bits) == bits)
         return rows.join(F.broadcast(words), passes, "left_semi")

@@ -6,7 +6,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import union_all
 from tallyhouse.functions.calendar import instant
 from tallyhouse.functions.grades import quality_level
 from tallyhouse.functions.money import HALF_EVEN, quotient

@@ -75,7 +75,7 @@ def with_ranks(rows: DataFrame, **ranked: str) -> DataFrame:
     placed = values.join(places, ["ranking", "sort_key"])
     if len(ranked) == 1:
         return placed.select("row.*", F.expr("int(ahead + 1)").alias(*ranked))
-    ranks = (F.expr(f"max(IF(ranking = '{name}', int(ahead + 1), NULL)) AS {name}") for name in ranked)
+    ranks = (F.expr(f"max(IF(ranking = '{n}', int(ahead + 1), NULL)) AS {n}") for n in ranked)
     pivoted = placed.groupBy("row").agg(*ranks, F.expr(f"count(*) div {len(ranked)} AS alike"))
     return pivoted.select("*", F.expr("explode(sequence(1, alike))")).select("row.*", *ranked)
 

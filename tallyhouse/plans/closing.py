@@ -36,8 +36,9 @@ def close_days(warehouse: Warehouse, days: Collection[date], now: datetime) -> N
     """Detect anomalies on just these days, however far apart, and then sum up their months."""
     if days:
         found = _detections(warehouse, Period(min(days), max(days)))
+        detections = materialize(found.where(is_one_of("transaction_date", days)))
         months = set(map(month_key, days))
-        _record(warehouse, materialize(found.where(is_one_of("transaction_date", days))), months, now)
+        _record(warehouse, detections, months, now)
         _refresh_months(warehouse, months, now)
 
 
@@ -79,11 +80,12 @@ def _refresh_months(warehouse: Warehouse, months: Collection[int], now: datetime
     bank_days, alerts, stored = (
         warehouse.read_months(table, months) for table in (BANK_DAYS, ANOMALIES, MONTHLY_SUMMARY)
     )
-    summary, key = materialize(reports.monthly_summary(bank_days, alerts, ALL_TIME)), MONTHLY_SUMMARY.key
+    summary = materialize(reports.monthly_summary(bank_days, alerts, ALL_TIME))
+    key = list(MONTHLY_SUMMARY.key)
     known = registered(summary, warehouse.read(PROFILES)).withColumn("created_at", instant(now))
     ids = stored.groupBy(*key).agg(F.min("id").alias("id"))
     warehouse.commit(
-        Replace(MONTHLY_SUMMARY, known.drop("id").join(ids, list(key), "left"), months),
+        Replace(MONTHLY_SUMMARY, known.drop("id").join(ids, key, "left"), months),
         set_aside_orphans(warehouse, MONTHLY_SUMMARY, summary),
     )
 

@@ -70,7 +70,8 @@ def process_batch(
                 found = quality.whole_outliers(raw, assessed, now, settings)
                 write_csv(found, edition / OUTLIERS_FILE)
 
-        run_together(spark, [partial(write_csv, bank_days, edition / BANK_DAYS_FILE), write_outliers])
+        write_bank_days = partial(write_csv, bank_days, edition / BANK_DAYS_FILE)
+        run_together(spark, [write_bank_days, write_outliers])
     # Each written part is a task's worth already, so there is nothing to gain from splitting.
     written = read_csv(spark, edition / BANK_DAYS_FILE, bank_days.schema.toDDL(), multiline=True)
     return ProcessedBatch(written, report, edition.path)

@@ -246,8 +246,8 @@ scoped AS (
 ),
 shown AS (
     SELECT scope, member, {_MEASURES}, sum(v) AS volume,
-        coalesce(avg(v) FILTER (isodow(day) > 5) / nullif(avg(v) FILTER (isodow(day) < 6), 0), 0) - 1
-            AS weekend_effect,
+        coalesce(avg(v) FILTER (isodow(day) > 5) / nullif(avg(v) FILTER (isodow(day) < 6), 0), 0)
+            - 1 AS weekend_effect,
         avg(v) FILTER (day >= DATE '2025-10-05') / 100 AS volume_7day_ma,
         count(*) FILTER (gap * gap > 4 * scatter) AS anomalous_days
     FROM scoped WHERE day BETWEEN DATE '2025-09-12' AND DATE '2025-10-11' GROUP BY scope, member
@@ -258,7 +258,7 @@ earlier AS (
 )
 SELECT scope, IF(scope = 'bank', member, NULL) AS bank_id,
     * EXCLUDE (scope, member, volume, before, volume_7day_ma, anomalous_days),
-    IF(scope = 'bank', CAST(rank() OVER (PARTITION BY scope ORDER BY volume DESC) <= 5 AS INT), NULL)
+    IF(scope = 'bank', (rank() OVER (PARTITION BY scope ORDER BY volume DESC) <= 5)::INT, NULL)
         AS is_top_bank,
     {decimal("before", 25)} AS previous_volume,
     {decimal("volume - coalesce(before, 0)", 25)} AS volume_delta,

@@ -31,6 +31,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "timeZone": "UTC",
 }
+_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 _FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
 _WHOLE_RECORD = rf"^\uFEFF?+{_FIELD}(?:,{_FIELD})*+\z"
 
@@ -53,7 +54,9 @@ def read_csv(
     hold line breaks. If it is left open and they turn out to, the rows are dealt out to all tasks
     once they are read. ``row_number`` names a column that rises in file order, added if absent.
     """
-    has_breaks = multiline is None and not spark.read.text(path).where(_is_part_of_a_record()).isEmpty()
+    has_breaks = False
+    if multiline is None:
+        has_breaks = not spark.read.text(path).where(_is_part_of_a_record()).isEmpty()
     reader = spark.read.options(**_DIALECT, multiLine=multiline or has_breaks, enforceSchema=False)
     rows = (reader.schema(schema_of(columns)) if columns else reader).csv(path)
     if row_number and row_number not in rows.columns:
@@ -105,7 +108,7 @@ class DatedFiles:
         refused = {day: reason for day, (conforms, _) in found.items() if not conforms}
         scans = [empty_frame(spark, f"{self.columns}, file_date date")]
         for multiline in (False, True):
-            if paths := self._paths(day for day, kind in found.items() if kind == (True, multiline)):
+            if paths := self._paths(day for day in found if found[day] == (True, multiline)):
                 rows = read_csv(spark, paths, self.columns, multiline)
                 dated = rows.select("*", self._date_in("_metadata.file_path"))
                 scans.append(dated.hint("rebalance") if multiline else dated)
@@ -114,8 +117,7 @@ class DatedFiles:
     def watch(self, max_bytes: int = MAX_BATCH_BYTES) -> "ArrivingFiles":
         """The files as a stream. A file must land by a rename, so that a batch sees all of it."""
         reader = self.folder.spark.readStream.format("binaryFile").option("maxFileAge", "36500d")
-        reader = reader.schema("path string, modificationTime timestamp, length long, content binary")
-        parts = reader.load(self.folder / self.name("????-??-??"))
+        parts = reader.schema(_FILE_COLUMNS).load(self.folder / self.name("????-??-??"))
         return ArrivingFiles(self, parts.select(self._date_in("path"), "length"), max_bytes)
 
     def write(self, rows: DataFrame) -> list[date]:
@@ -146,7 +148,7 @@ class DatedFiles:
         return F.expr(f"date(left({after_prefix}, 10)) AS file_date")
 
     def _look_through(self, dates: list[date]) -> dict[date, tuple[bool, bool]]:
-        """For each file that has lines: whether its header conforms, and whether it is multiline."""
+        """For each file that has lines: if its header conforms, and if it is multiline."""
         if not dates:
             return {}
         names = ",".join(f'(?:{name}|"{name}")' for name in schema_of(self.columns).names)

@@ -7,7 +7,7 @@ import logging
 from collections.abc import Callable
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -207,13 +207,14 @@ def monitor_quality(
     """
 
     def changes_for(delivery: Delivery) -> list[Change]:
-        arrived = feed.hourly_counts(feed.parse_feed(delivery.records))
-        hours = union_all([warehouse.read(HOURLY_QUALITY), arrived.withColumn("is_new", F.lit(True))])
+        new = feed.hourly_counts(feed.parse_feed(delivery.records))
+        hours = union_all([warehouse.read(HOURLY_QUALITY), new.withColumn("is_new", F.lit(True))])
         counts = hours.groupBy("hour_start").agg(
             *_merged("sum", "rows_read", "rows_kept"), *_merged("max", "is_new")
         )
         scores = materialize(feed.with_quality(counts))
-        low, worst = scores.where("is_low AND is_new").agg(F.count("*"), F.min("quality_score")).first()
+        worrying = scores.where("is_low AND is_new")
+        low, worst = worrying.selectExpr("count(*)", "min(quality_score)").first()
         if low:
             logger.warning("feed quality is low in %d hour(s), down to %s", low, worst)
         return [Replace(HOURLY_QUALITY, scores)]

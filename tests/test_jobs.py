@@ -101,7 +101,8 @@ def test_a_file_with_other_columns_is_not_misread_and_fails_alone(warehouse, lan
     first, second, third = land_with_one_wrong_header(landing, DAY)
     outcomes = daily_load.backfill(warehouse, landing, Period(first, third), NOW)
     assert [outcome.status for outcome in outcomes] == ["LOADED", "FAILED", "LOADED"]
-    assert rows_of(warehouse.read(BANK_DAYS), "bank_id", "file_date") == [("B1", first), ("B1", third)]
+    loaded = rows_of(warehouse.read(BANK_DAYS), "bank_id", "file_date")
+    assert loaded == [("B1", first), ("B1", third)]
     ((day, reason),) = rows_of(warehouse.read(LOAD_HISTORY).dropna(), "file_date", "reason")
     assert day == second and reason.startswith("the header is not transaction_id,bank_id,")
     with pytest.raises(ValueError, match="the header is not"):
@@ -189,7 +190,11 @@ def test_database_runs_are_checked_date_by_date_and_keep_their_audit_times(
         runs = run_daily_loads(landing, handover, table, str(tmp_path / "unfit"), period, now)
         return [(r.file_status, r.rows_inserted, r.check.status, r.ok) for r in runs]
 
-    assert run(NOW) == [("LOADED", 2, "WARN", True), ("MISSING", 0, "FAIL", False), ("LOADED", 2, "PASS", True)]
+    assert run(NOW) == [
+        ("LOADED", 2, "WARN", True),
+        ("MISSING", 0, "FAIL", False),
+        ("LOADED", 2, "PASS", True),
+    ]
     stored = rows_of(table.read(spark), "id", "created_at")
     assert len(set(stored)) == 4 and {created for _, created in stored} == {NOW}
     assert [inserted for _, inserted, *_ in run(NOW + timedelta(9))] == [0, 0, 0]

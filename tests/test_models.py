@@ -300,7 +300,7 @@ def test_anomalies_in_just_the_amount_the_hour_or_the_type_are_each_found(spark)
         "customer_id % 5 AS bank_id",
         "(100 + customer_id + pmod(hash(id, 1), 100)) * IF(planted = 'amount', 10, 1) AS amount",
         f"timestamp_seconds(86400 * (id div 400) + 3600 * {hour}) AS transaction_date",
-        "IF((customer_id % 2 = 0) = (planted <=> 'type'), 'PAYMENT', 'DEPOSIT') AS transaction_type",
+        "IF((id % 2 = 0) = (planted <=> 'type'), 'PAYMENT', 'DEPOSIT') AS transaction_type",
     )
     model = behaviour.learn_behaviour(transactions)
     surprises = model.surprises(transactions, learned=True)

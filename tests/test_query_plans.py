@@ -29,7 +29,10 @@ JOBS = [
     for query in QUERIES.values()
     if query.__module__ in {area.__name__ for area in (loading, models, processing)}
 ]
-NO_ADAPTATION = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+NO_ADAPTATION = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.enabled": "false",
+}
 
 
 @pytest.fixture(scope="module")
@@ -129,7 +132,7 @@ def test_a_hot_key_is_not_shuffled_into_one_task(spark, configure, monkeypatch):
     assert sum(tasks) == 9000 and max(tasks) < 1500
 
 
-def test_common_words_and_settlement_accounts_leave_the_models_balanced(spark, configure, monkeypatch):
+def test_hot_words_and_accounts_leave_the_models_balanced(spark, configure, monkeypatch):
     configure(NO_ADAPTATION)
     monkeypatch.setattr(lookup, "BROADCAST_ROWS", 5)
     word = "translate(string(IF(id % 3 = 0, 500, id % 1000)), '0123456789', 'abcdefghij')"
