@@ -24,6 +24,7 @@ def text_slices(batches: Batches, size: int) -> Iterator[pa.RecordBatch]:
         edges = run_bounds(bounds_of(weights)[:-1] // size)
         for start, end in zip(edges[:-1], edges[1:]):
             yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -68,11 +69,13 @@ def flat(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
 
 def as_bytes(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """A binary column of these rows. Spark copies those whole, but lists value by value."""
-    buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(np.ascontiguousarray(values))]
+    buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values.ravel())]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
-def from_bytes(column: pa.Array | pa.ChunkedArray, kind: type = np.uint8) -> tuple[np.ndarray, np.ndarray]:
+def from_bytes(
+    column: pa.Array | pa.ChunkedArray, kind: type = np.uint8
+) -> tuple[np.ndarray, np.ndarray]:
     """The values and bounds of a binary or text column without nulls."""
     column = column.cast(pa.large_binary())
     if isinstance(column, pa.ChunkedArray):

@@ -11,7 +11,6 @@ shingles. None of these steps loses a link.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +36,7 @@ _TAG_BITS = 32
 
 @dataclass(frozen=True)
 class Similarity:
-    """How texts become sets, and the least Jaccard similarity that links two of them."""
+    """How texts become sets, and the least Jaccard similarity, to six places, that links two."""
 
     shingle: Callable[[pa.Array], Shingles]
     threshold: float
@@ -48,8 +47,7 @@ class Similarity:
 
     def reached(self, common: np.ndarray, total: np.ndarray) -> np.ndarray:
         """Whether two sets whose sizes add up to ``total`` are linked, decided on whole numbers."""
-        exact = Fraction(self.threshold).limit_denominator(1_000_000)
-        return exact.denominator * common >= exact.numerator * (total - common)
+        return 1_000_000 * common >= round(1_000_000 * self.threshold) * (total - common)
 
     def sets(self, texts: pa.Array) -> Shingles:
         """The distinct shingles of each text."""
@@ -87,12 +85,13 @@ def _blocks_for(weight: Column) -> Column:
 
 
 def _with_block_counts(members: DataFrame) -> DataFrame:
-    """Add each group's number of ``blocks`` and, if above one, its smallest member as ``anchor``."""
+    """Add each group's number of ``blocks`` and, if above 1, its smallest member as ``anchor``."""
     groups = members.groupBy("group").agg(
         _blocks_for(_weight()).alias("blocks"),
         F.min(F.struct("size", "key"))["key"].alias("anchor"),
     )
-    return Lookup(groups.where("blocks > 1"), ["group"], "blocks").attach(members).fillna({"blocks": 1})
+    crowded = Lookup(groups.where("blocks > 1"), ["group"], "blocks")
+    return crowded.attach(members).fillna({"blocks": 1})
 
 
 def _blocks_with_anchor(members: DataFrame) -> DataFrame:
@@ -163,22 +162,28 @@ def _whole_blocks(batches: Batches) -> Iterator[pa.RecordBatch]:
 def _roots_within_blocks(batch: pa.RecordBatch, similarity: Similarity) -> np.ndarray:
     hashes, bounds = similarity.sets(batch["text"])
     sizes, edges = np.diff(bounds), run_bounds(batch["block"].to_numpy()).tolist()
-    overlaps = []
+    roots = np.empty(len(batch), np.int64)
     for first, last in zip(edges, edges[1:]):
-        common = _intersections(hashes[bounds[first] : bounds[last]], sizes[first:last])
-        left, right = np.nonzero(common)
-        overlaps.append((left + first, right + first, common[left, right]))
-    left, right, common = map(np.concatenate, zip(*overlaps))
-    linked = similarity.reached(common, sizes[left] + sizes[right])
-    return least_roots(len(batch), left[linked], right[linked])
+        own = sizes[first:last]
+        common = _intersections(hashes[bounds[first] : bounds[last]], own)
+        roots[first:last] = first + _least_linked(similarity.reached(common, own[:, None] + own))
+    return roots
+
+
+def _least_linked(linked: np.ndarray) -> np.ndarray:
+    """Each node's root, given the symmetric matrix of their links."""
+    np.fill_diagonal(linked, True)
+    nearest = linked.argmax(axis=1)
+    left, right = np.nonzero(linked & (nearest[:, None] > nearest))
+    return least_roots(len(linked), nearest[left], nearest[right])[nearest]
 
 
 def _intersections(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """How many shingles any two sets of a block have in common."""
+    """How many shingles any two different sets of a block have in common."""
     count = len(sizes)
     if count == 2:
         merged = np.sort(hashes)
-        return np.array([[0, np.count_nonzero(merged[1:] == merged[:-1])], [0, 0]])
+        return np.full((2, 2), np.count_nonzero(merged[1:] == merged[:-1]))
     rising = np.argsort(hashes)
     holders = np.diff(run_bounds(hashes[rising]))
     sets = np.repeat(np.arange(count), sizes)[rising[np.repeat(holders > 1, holders)]]
