@@ -46,12 +46,18 @@ class ByteLevelEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids and bounds of whole texts. Special tokens' strings are ordinary text."""
         words, bounds = _cut_before_spaces(texts)
-        known = len(self._words)
-        coded = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
-        table = pa.concat_arrays([self._ids, self._ids_of(coded.dictionary[known:])])
-        if coded.dictionary.nbytes <= _REMEMBERED_BYTES:
-            self._words, self._ids = coded.dictionary, table
-        ids, word_bounds = flat(table.take(coded.indices[known:]))
+        coded = pc.dictionary_encode(words)
+        # Looking the remembered words up among the batch's keeps the hash table small.
+        matches = pc.index_in(self._words, coded.dictionary)
+        places = np.full(len(coded.dictionary), -1)
+        places[matches.drop_null().to_numpy()] = np.flatnonzero(matches.is_valid())
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._words) + np.arange(len(new))
+        new_words = coded.dictionary.take(new)
+        table = pa.concat_arrays([self._ids, self._ids_of(new_words)])
+        if self._words.nbytes + new_words.nbytes <= _REMEMBERED_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new_words]), table
+        ids, word_bounds = flat(table.take(places).take(coded.indices))
         return ids, word_bounds[bounds]
 
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
