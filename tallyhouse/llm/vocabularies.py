@@ -3,22 +3,24 @@
 import base64
 import os
 from collections.abc import Callable
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyhouse.llm.arrays import as_lists, bounds_of, flat, from_bytes
 
 # How byte-level BPE cuts a text before it merges: contractions, letters, digits, signs, spaces.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The look-ahead backtracks, so a run of spaces is taken in parts that cannot overflow its stack.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,65536}(?!\S)|\s"
 
 _REMEMBERED_BYTES = 16 << 20
 _WORDS_PER_CALL = 2000
@@ -94,18 +96,14 @@ def _from_json(file: bytes) -> tuple[Callable, np.ndarray]:
     vocabulary = tokenizer.get_vocab()
     token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
     token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-
-    def encode_words(words: list[str]) -> list[int]:
-        encoded = tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)
-        return encoded[0].ids
-
-    return encode_words, token_bytes
+    encode = partial(tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False)
+    return lambda words: encode([words])[0].ids, token_bytes
 
 
 def _from_ranks(file: bytes) -> tuple[Callable, np.ndarray]:
     entries = map(bytes.split, file.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-    encoding = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     token_bytes = np.zeros(max(ranks.values()) + 1, np.int32)
     token_bytes[list(ranks.values())] = [len(token) for token in ranks]
     return lambda words: chain.from_iterable(map(encoding.encode_ordinary, words)), token_bytes

@@ -43,8 +43,9 @@ def test_encoding_word_by_word_gives_the_ids_and_offsets_of_the_whole_text(texts
 
 
 def test_rank_files_give_the_same_ids_and_other_kinds_of_tokenizer_are_refused():
-    ids, _ = encoder("byte_bpe_50k.tiktoken").encode(pa.array(ODD_TEXTS[1:]))
-    assert ids.tolist() == [token for text in ODD_TEXTS for token in encode_whole(text).ids]
+    texts = [*ODD_TEXTS[1:], "\n" * 1_200_000 + "x"]
+    ids, _ = encoder("byte_bpe_50k.tiktoken").encode(pa.array(texts))
+    assert ids.tolist() == [token for text in texts for token in encode_whole(text).ids]
     with pytest.raises(ValueError, match="byte-level"):
         encoder("word_bpe_49k.json")
 
