@@ -16,18 +16,17 @@ from tallyhouse.sources import scratch
 from tests.support import assert_matches_sql, data_folder, run_cases, values_of
 from tests.test_queries_against_sql import CROSS_CHECKS
 
-READ_ONLY = [
+JOBS = [
     query
     for query in QUERIES.values()
-    if query.__module__ in {area.__name__ for area in (anomalies, customers, dashboard, reports)}
-    and query not in (dashboard.dashboard_export, reports.analytics_report_pack)
+    if query.__module__ in {area.__name__ for area in (loading, models, processing)}
+    or query is dashboard.live_dashboard_measures
 ]
-
-
-JOBS = [
+READ_ONLY = [
     query
     for query in QUERIES.values()
-    if query.__module__ in {area.__name__ for area in (loading, models, processing)}
+    if query.__module__ in {area.__name__ for area in (anomalies, customers, dashboard, reports)}
+    and query not in (dashboard.dashboard_export, reports.analytics_report_pack, *JOBS)
 ]
 NO_ADAPTATION = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
