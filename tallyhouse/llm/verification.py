@@ -97,9 +97,10 @@ def _with_block_counts(members: DataFrame) -> DataFrame:
 def _blocks_with_anchor(members: DataFrame) -> DataFrame:
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
     own = F.array(F.pmod(F.xxhash64("key"), "blocks"))
-    place = F.explode(F.when(F.col("key") == F.col("anchor"), every).otherwise(own))
-    placed = members.withColumn("place", place)
-    return placed.select(F.xxhash64("group", "place").alias("block"), "key")
+    is_anchor = F.col("key") == F.col("anchor")
+    placed = members.withColumn("place", F.explode(F.when(is_anchor, every).otherwise(own)))
+    block = F.xxhash64("group", "place")
+    return placed.select(block.alias("block"), "key", is_anchor.alias("travels"))
 
 
 def _unsettled(crowded: DataFrame, roots: DataFrame) -> DataFrame | None:
@@ -131,7 +132,8 @@ def _meetings(unsettled: DataFrame) -> DataFrame:
     own = F.when(outside, F.pmod(spread, outer)).otherwise(outer + F.pmod(spread, total - outer))
     partners = F.sequence(F.lit(0), F.when(outside, total).otherwise(outer) - 1)
     block = F.xxhash64("group", F.least(own, "other"), F.greatest(own, "other"))
-    return unsettled.withColumn("other", F.explode(partners)).select(block.alias("block"), "key")
+    paired = unsettled.withColumn("other", F.explode(partners))
+    return paired.select(block.alias("block"), "key", outside.alias("travels"))
 
 
 def _link_blocks(blocks: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -142,7 +144,9 @@ def _link_blocks(blocks: DataFrame, texts: DataFrame, similarity: Similarity) ->
             keys = batch["key"]
             yield pa.record_batch({"node": keys.take(below), "root": keys.take(roots[below])})
 
-    members = blocks.join(texts, "key").repartition("block").sortWithinPartitions("block")
+    # A member of many blocks comes first in each, so it gets many children and not many parents.
+    order = ["block", F.desc("travels")]
+    members = blocks.join(texts, "key").repartition("block").sortWithinPartitions(order)
     return store(members.mapInArrow(link, "node binary, root binary"))
 
 
