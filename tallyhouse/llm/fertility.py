@@ -71,7 +71,7 @@ class FertilityRules:
     min_words: int = 20
     max_repeat_percent: int = 30
     min_entropy: float = 0.6
-    deviations: float = 5.0
+    deviations: float = 4.5
     noisy_tokens: int = 256
     bands: tuple[Band, ...] = (
         Band("chars_per_piece", 0.5),
@@ -96,8 +96,8 @@ def judge_documents(
     twice). A text with too few words or too many repeats is ``base_failed``, and shapes no band.
 
     Measures: ``chars_per_piece`` and ``byte_fallback_share`` (white space aside) by the
-    SentencePiece vocabulary, ``chars_per_token`` by the byte-level one, and ``token_entropy``, the
-    mean entropy of 64-piece windows as a share of its maximum, so that length does not sway it.
+    SentencePiece vocabulary, ``chars_per_token`` by the byte-level one, and ``token_entropy`` by
+    both: the mean entropy of 64-token windows as a share of its maximum, whatever the length.
 
     A null or empty text has zeros and fails. A null language is a language of its own. Each row is
     judged and returned, also if its id is null or repeats, but copies shape the bands only once.
@@ -168,27 +168,16 @@ def _measure(texts: DataFrame, rules: FertilityRules) -> DataFrame:
     byte_file = share_vocabulary(texts.sparkSession, rules.byte_vocabulary)
 
     def measure(batches: Batches) -> Iterator[pa.RecordBatch]:
-        pieces = SentencePieceProcessor(model_proto=piece_file.value)
-        is_fallback = np.array(pieces.is_byte(list(range(len(pieces)))))
-        is_fallback[pieces.piece_to_id([f"<0x{ord(space):02X}>" for space in WHITE_SPACE])] = False
-        encoder, scripts = ByteLevelEncoder(byte_file.value), _script_table()
+        gauge = _Gauge(piece_file.value, byte_file.value)
         for batch in arrays.text_slices(batches, 4 << 20):
-            n_chars = pc.utf8_length(batch["text"]).to_numpy()
-            n_tokens = np.diff(encoder.encode(batch["text"])[1])
-            parts = [
-                pa.record_batch(
-                    _word_counts(part["text"])
-                    | {"script": _main_scripts(part["text"], scripts)}
-                    | _piece_measures(part["text"], pieces, is_fallback)
+            (ids, bounds), done = gauge.encoder.encode(batch["text"]), 0
+            for part in arrays.text_slices([batch], 1 << 19):
+                yield pa.record_batch(
+                    {name: part[name] for name in ("row_key", "doc_id", "lang")}
+                    | _word_counts(part["text"])
+                    | gauge.measure(part["text"], ids, bounds[done : done + len(part) + 1])
                 )
-                for part in arrays.text_slices([batch], 1 << 19)
-            ]
-            measures = pa.concat_batches(parts)
-            yield pa.record_batch(
-                {name: batch[name] for name in ("row_key", "doc_id", "lang")}
-                | dict(zip(measures.column_names, measures.columns))
-                | {"chars_per_token": n_chars / np.maximum(n_tokens, 1)}
-            )
+                done += len(part)
 
     return texts.mapInArrow(
         measure,
@@ -219,36 +208,42 @@ def _repeated_line_count(text: str) -> int:
     return len(lines) - len(set(lines))
 
 
-def _piece_measures(
-    texts: pa.Array, pieces: SentencePieceProcessor, is_fallback: np.ndarray
-) -> dict[str, np.ndarray]:
-    encoded = pieces.encode(texts.to_pylist(), num_threads=1)
-    bounds = bounds_of([len(each) for each in encoded])
-    ids = np.fromiter(chain.from_iterable(encoded), np.int32, bounds[-1])
-    divisor = np.maximum(np.diff(bounds), 1)
-    return {
-        "n_pieces": np.diff(bounds),
-        "chars_per_piece": pc.utf8_length(texts).to_numpy() / divisor,
-        "byte_fallback_share": row_sums(is_fallback[ids], bounds) / divisor,
-        "token_entropy": window_entropy(ids, bounds, ENTROPY_WINDOW_TOKENS),
-    }
-
-
-def _script_table() -> np.ndarray:
-    """The script of every code point; ASCII signs, digits and spaces get a number past the last."""
-    table = np.zeros(0x110000, np.uint8)
-    table[:0x80] = len(SCRIPT_BLOCKS)
-    for script, blocks in enumerate(SCRIPT_BLOCKS.values()):
-        for first, last in blocks:
-            table[first : last + 1] = script
-    return table
-
-
-def _main_scripts(texts: pa.Array, table: np.ndarray) -> pa.Array:
-    slots = len(SCRIPT_BLOCKS) + 1
-    points = (np.frombuffer(text.encode("utf-32-le"), "<u4") for text in texts.to_pylist())
-    counts = np.array([np.bincount(table.take(each), minlength=slots) for each in points])
-    return pa.array(list(SCRIPT_BLOCKS)).take(counts[:, :-1].argmax(axis=1))
+class _Gauge:
+    """Both tokenizers and the script of every code point, loaded once per task."""
+
+    def __init__(self, piece_file: bytes, byte_file: bytes) -> None:
+        self.encoder = ByteLevelEncoder(byte_file)
+        self._pieces = SentencePieceProcessor(model_proto=piece_file)
+        self._is_fallback = np.array(self._pieces.is_byte(list(range(len(self._pieces)))))
+        spaces = [f"<0x{ord(space):02X}>" for space in WHITE_SPACE]
+        self._is_fallback[self._pieces.piece_to_id(spaces)] = False
+        self._scripts = np.zeros(0x110000, np.uint8)
+        self._scripts[:0x80] = len(SCRIPT_BLOCKS)  # ASCII signs, digits and spaces count for none
+        for script, blocks in enumerate(SCRIPT_BLOCKS.values()):
+            for first, last in blocks:
+                self._scripts[first : last + 1] = script
+
+    def measure(self, texts: pa.Array, tokens: np.ndarray, token_bounds: np.ndarray) -> dict:
+        """The script and the measures of texts whose byte-level tokens are known already."""
+        listed, n_chars = texts.to_pylist(), pc.utf8_length(texts).to_numpy()
+        encoded = self._pieces.encode(listed, num_threads=1)
+        bounds = bounds_of([len(each) for each in encoded])
+        pieces = np.fromiter(chain.from_iterable(encoded), np.int32, bounds[-1])
+        n_pieces = np.maximum(np.diff(bounds), 1)
+        cuts = ((pieces, bounds), (tokens.view(np.int32), token_bounds))
+        return {
+            "script": [self._main_script(text) for text in listed],
+            "n_pieces": np.diff(bounds),
+            "chars_per_piece": n_chars / n_pieces,
+            "byte_fallback_share": row_sums(self._is_fallback[pieces], bounds) / n_pieces,
+            "token_entropy": sum(window_entropy(*cut, ENTROPY_WINDOW_TOKENS) for cut in cuts) / 2,
+            "chars_per_token": n_chars / np.maximum(np.diff(token_bounds), 1),
+        }
+
+    def _main_script(self, text: str) -> str:
+        scripts = self._scripts.take(np.frombuffer(text.encode("utf-32-le"), "<u4"))
+        counts = np.bincount(scripts, minlength=len(SCRIPT_BLOCKS) + 1)
+        return list(SCRIPT_BLOCKS)[counts[:-1].argmax()]
 
 
 def _fit_bands(measured: DataFrame, rules: FertilityRules) -> DataFrame:
