@@ -9,27 +9,33 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import instant
 from tallyhouse.functions.grades import STATISTICAL_OUTLIER
-from tallyhouse.functions.moments import Moments
+from tallyhouse.functions.moments import MOMENT_COLUMNS, Moments
 from tallyhouse.operators.cleaning import keep_first_copies
 from tallyhouse.operators.lookup import Lookup
 from tallyhouse.settings import DEFAULT_SETTINGS, ProcessingSettings
 from tallyhouse.sources.scratch import materialize
 
 
+def amount_moments(settings: ProcessingSettings = DEFAULT_SETTINGS) -> Moments:
+    """The statistics by which amounts are judged."""
+    return Moments("amount", sample=True, scale=settings.currency_precision)
+
+
 def amount_limits(
-    transactions: DataFrame,
-    settings: ProcessingSettings = DEFAULT_SETTINGS,
-    batch: Sequence[str] = (),
-) -> DataFrame:
+    sums: DataFrame, settings: ProcessingSettings = DEFAULT_SETTINGS, batch: Sequence[str] = ()
+) -> Lookup:
     """Per bank: the number, mean and sample deviation of its amounts, and their usual range.
 
-    The exact arithmetic is done here, once per bank, which leaves two comparisons per transaction.
+    ``sums`` holds the :func:`amount_moments` of any parts of the banks' transactions. The exact
+    arithmetic is done here, once per bank, which leaves two comparisons per transaction. With
+    outlier removal switched off, no bank has limits.
     """
     places, threshold = settings.currency_precision, settings.outlier_threshold
-    moments = Moments("amount", sample=True, scale=places)
+    moments = amount_moments(settings)
     statistics = (
-        transactions.groupBy(*batch, "bank_id")
-        .agg(*moments.aggregates())
+        sums.where(F.lit(settings.remove_outliers))
+        .groupBy(*batch, "bank_id")
+        .agg(*(F.sum(name).alias(name) for name in MOMENT_COLUMNS))
         .withColumns({"mean": moments.mean(), "deviation": moments.deviation()})
     )
     money = f"decimal(18,{places})"
@@ -43,11 +49,12 @@ def amount_limits(
         return F.when(too_far, one_step_back).otherwise(F.col(name))
 
     sides = {"lowest_usual": -1, "highest_usual": 1}
-    return (
+    limits = (
         statistics.withColumns({name: nearest(side) for name, side in sides.items()})
         .withColumns({name: last_usual(name, side) for name, side in sides.items()})
         .select(*batch, "bank_id", "n", "mean", "deviation", *sides)
     )
+    return Lookup(limits, [*batch, "bank_id"], weight="n")
 
 
 def mark_outliers(
@@ -61,7 +68,7 @@ def mark_outliers(
     """
     stored = materialize(transactions)
     limits = _stored_limits(stored, settings, batch)
-    marked = _apply_limits(stored, limits)
+    marked = apply_limits(stored, limits)
     # Every reader of the result repeats the join, which is too costly if that takes a shuffle.
     return marked if limits.is_small else materialize(marked)
 
@@ -73,7 +80,7 @@ def find_outliers(
 
     All copies of a transaction get the same verdict, so only outliers are shuffled whole.
     """
-    marked = _apply_limits(cleaned, _stored_limits(keep_first_copies(cleaned, settings), settings))
+    marked = apply_limits(cleaned, _stored_limits(keep_first_copies(cleaned, settings), settings))
     return outlier_records(keep_first_copies(marked.where("is_outlier"), settings), now)
 
 
@@ -88,18 +95,17 @@ def valid_transactions(marked: DataFrame) -> DataFrame:
     return marked.where("NOT is_outlier").drop("is_outlier", "amount_zscore", "copies")
 
 
-def _stored_limits(
-    transactions: DataFrame, settings: ProcessingSettings, batch: Sequence[str] = ()
-) -> Lookup:
-    """With outlier removal switched off, no bank has limits."""
-    limits = amount_limits(transactions, settings, batch).where(F.lit(settings.remove_outliers))
-    return Lookup(limits, [*batch, "bank_id"], weight="n")
-
-
-def _apply_limits(rows: DataFrame, limits: Lookup) -> DataFrame:
-    """Limits are joined to the rows, because a window would put a whole bank into one task."""
+def apply_limits(rows: DataFrame, limits: Lookup) -> DataFrame:
+    """Add ``amount_zscore`` and ``is_outlier`` by a join; a window would put a bank in one task."""
     return limits.attach(rows).selectExpr(
         *(f"`{name}`" for name in rows.columns),
         "try_divide(abs(amount - mean), deviation) AS amount_zscore",
         "coalesce(amount < lowest_usual OR amount > highest_usual, false) AS is_outlier",
     )
+
+
+def _stored_limits(
+    transactions: DataFrame, settings: ProcessingSettings, batch: Sequence[str] = ()
+) -> Lookup:
+    terms = transactions.withColumns(amount_moments(settings).terms())
+    return amount_limits(terms, settings, batch)

@@ -1,6 +1,7 @@
 """How good a raw batch is, which rows it loses, and why."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +24,13 @@ from tallyhouse.operators.cleaning import (
     unsound_rows,
 )
 from tallyhouse.operators.lookup import Lookup
-from tallyhouse.operators.outliers import mark_outliers, outlier_records
+from tallyhouse.operators.outliers import (
+    amount_limits,
+    amount_moments,
+    apply_limits,
+    mark_outliers,
+    outlier_records,
+)
 from tallyhouse.settings import DEFAULT_SETTINGS, REQUIRED_COLUMNS, ProcessingSettings
 from tallyhouse.sources.scratch import materialize
 
@@ -55,21 +62,31 @@ def count_defects(
     return _sum_up(spellings, batch)
 
 
+@dataclass(frozen=True)
+class Assessment:
+    """What becomes of all raw rows, in narrow and stored tables.
+
+    ``valid`` and ``outliers`` are the distinct transactions. The few rows of ``counts`` add up, by
+    bank, day and ``reason``, to the raw rows (``copies``), the distinct transactions (``n``), the
+    ``invalid_types`` and the ``outliers``.
+    """
+
+    valid: DataFrame
+    outliers: Lookup
+    counts: DataFrame
+
+
 def assess(
     raw: DataFrame,
     now: datetime,
     settings: ProcessingSettings = DEFAULT_SETTINGS,
     batch: Sequence[str] = (),
     details: Sequence[str] = (),
-) -> DataFrame:
-    """A narrow, stored account of what becomes of all raw rows.
-
-    Each distinct transaction is a row with its key, ``copies``, ``is_outlier``, its copies'
-    ``invalid_types``, and the ``ingest_seq`` and those ``details`` of its first copy that exist.
-    Rows that break a rule are only counted, by ``reason``, bank and day, and have no amount.
-    """
+) -> Assessment:
+    """Judge all rows by their key, keeping of each first copy only those ``details`` that exist."""
     sent_type = "sent_transaction_type" if "transaction_type" in raw.columns else "NULL"
     midnight = "timestamp_seconds(floor(unix_seconds(transaction_date) / 86400) * 86400)"
+    # Rows that break a rule are only counted, so they lose what would keep them apart.
     rows = inspect(raw, now, settings).withColumns(
         {
             "amount": F.expr("IF(reason IS NULL, amount, NULL)"),
@@ -83,18 +100,28 @@ def assess(
         F.expr(f"count_if({sent_type} NOT IN {ALL_TYPES}) AS invalid_types"),
         *(F.min_by(name, "ingest_seq").alias(name) for name in details if name in rows.columns),
     )
-    return mark_outliers(tally.drop("own_row"), settings, batch)
+    stored = materialize(tally.drop("own_row"))
+    day = utc_day("transaction_date").alias("day")
+    sums = (_total(name, name) for name in ("copies", "invalid_types"))
+    by_day = stored.groupBy(*batch, "bank_id", day, "reason")
+    days = materialize(by_day.agg(*amount_moments(settings).aggregates(), *sums))
+    marked = apply_limits(stored.where("reason IS NULL"), amount_limits(days, settings, batch))
+    finding = F.struct("amount_zscore", "bank_id", day).alias("outlier_finding")
+    key = [*batch, "ingest_seq"]
+    outliers = Lookup(marked.where("is_outlier").select(*key, finding), key)
+    found = outliers.table.selectExpr(*batch, "outlier_finding.*", "1L AS outliers")
+    return Assessment(marked.where("NOT is_outlier"), outliers, union_all([days, found]).fillna(0))
 
 
 def quality_report(
-    defects: DataFrame, assessed: DataFrame, now: datetime, batch: Sequence[str] = ()
+    defects: DataFrame, assessed: Assessment, now: datetime, batch: Sequence[str] = ()
 ) -> DataFrame:
     """One row per batch: its counters, the percentage of valid rows, and that score's level.
 
-    ``defects`` come from :func:`count_defects`, and ``assessed`` from :func:`assess`.
+    ``defects`` come from :func:`count_defects`.
     """
-    verdicts = assessed.where("reason IS NULL").selectExpr(
-        *batch, "bigint(NOT is_outlier) AS valid_records", "bigint(is_outlier) AS anomaly_count"
+    verdicts = assessed.counts.selectExpr(
+        *batch, "n - outliers AS valid_records", "outliers AS anomaly_count"
     )
     totals = _sum_up(union_all([defects, _sum_up(verdicts, batch)]), batch)
     return totals.select(
@@ -166,17 +193,14 @@ def rejected_rows(
 
 def whole_outliers(
     raw: DataFrame,
-    assessed: DataFrame,
+    assessed: Assessment,
     now: datetime,
     settings: ProcessingSettings = DEFAULT_SETTINGS,
-    batch: Sequence[str] = (),
 ) -> DataFrame:
     """The outliers among assessed, numbered rows: whole, cleaned and labelled for investigation."""
-    raw, key = as_sent(raw), [*batch, "ingest_seq"]
-    scores = assessed.where("is_outlier").selectExpr(*key, "amount_zscore AS assessed_zscore")
-    found = Lookup(scores, key).fetch(raw)
-    cleaned = clean(found, now, settings).withColumnRenamed("assessed_zscore", "amount_zscore")
-    return outlier_records(cleaned.withColumn("is_outlier", F.lit(True)), now)
+    found = clean(assessed.outliers.fetch(as_sent(raw)), now, settings)
+    marks = ("outlier_finding.amount_zscore", "true AS is_outlier")
+    return outlier_records(found.selectExpr("* EXCEPT (outlier_finding)", *marks), now)
 
 
 def cleaning_counts(
@@ -186,14 +210,14 @@ def cleaning_counts(
     return step_counts(assess(raw, now, settings))
 
 
-def step_counts(assessed: DataFrame) -> DataFrame:
+def step_counts(assessed: Assessment) -> DataFrame:
     """The :func:`cleaning_counts` of rows that have been assessed already."""
     hits = {rule: f"IF(reason = '{rule}', copies, 0)" for rule in ROW_RULES} | {
         "invalid_type": "IF(reason IS NULL, invalid_types, 0)",
-        "duplicate": "IF(reason IS NULL, copies - 1, 0)",
-        "outlier": "int(is_outlier)",
+        "duplicate": "IF(reason IS NULL, copies - n, 0)",
+        "outlier": "outliers",
     }
-    totals = assessed.agg(
+    totals = assessed.counts.agg(
         _total("copies", "all_rows"), *(_total(hits[rule], rule) for rule in CLEANING_STEPS)
     )
     steps, rows_in = [], "all_rows"
@@ -212,16 +236,16 @@ def bank_scorecard(
     """What became of each bank's rows of each day, and their score. Unknown ones are groups too."""
     counters = {
         "total_records": "copies",
-        "valid_records": "int(reason IS NULL AND NOT is_outlier)",
+        "valid_records": "n - outliers",
         "null_records": "IF(reason = 'null_critical', copies, 0)",
         "invalid_records": "IF(reason != 'null_critical', copies, 0)",
-        "duplicate_records": "IF(reason IS NULL, copies - 1, 0)",
-        "anomaly_records": "int(is_outlier)",
+        "duplicate_records": "IF(reason IS NULL, copies - n, 0)",
+        "anomaly_records": "outliers",
     }
     bank = F.expr("nullif(bank_id, '') AS bank_id")
     return (
         assess(raw, now, settings)
-        .groupBy(bank, utc_day("transaction_date").alias("processing_date"))
+        .counts.groupBy(bank, F.col("day").alias("processing_date"))
         .agg(*(_total(term, name) for name, term in counters.items()))
         .withColumn("quality_score", percentage("valid_records", "total_records"))
         .withColumn("quality_level", quality_level("valid_records", "total_records"))

@@ -43,12 +43,16 @@ def daily_totals(transactions: DataFrame) -> DataFrame:
 
 
 def daily_statistics(
-    transactions: DataFrame, batch: Sequence[str] = (), crowded_from: int = 10_000
+    transactions: DataFrame,
+    batch: Sequence[str] = (),
+    crowded_from: int = 10_000,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """All measures per bank-day, with exact medians and distinct counts, rounded half-even.
 
     An ordinary bank-day is measured in one place, after a single shuffle. One with at least
-    ``crowded_from`` transactions is never brought together, which takes several shuffles.
+    ``crowded_from`` transactions is never brought together, which takes several shuffles. If known,
+    pass the bank-days' rough ``sizes`` as ``crowd``, to save counting them.
     ``transaction_type_breakdown`` is there only if the transactions have a type.
     """
     key = [*batch, "transaction_date", "bank_id"]
@@ -62,7 +66,8 @@ def daily_statistics(
         *([_type_breakdown()] if has_types else []),
     ]
     rows = by_day(transactions).withColumn("units", F.expr(f"bigint(amount * {10**scale})"))
-    sizes = rows.groupBy(*key).agg(F.expr("count(*) AS crowd"))
+    if sizes is None:
+        sizes = rows.groupBy(*key).agg(F.expr("count(*) AS crowd"))
     crowded = Lookup(sizes.where(f"crowd >= {crowded_from}"), key, weight="crowd")
     if crowded.size:
         rows = crowded.attach(rows)

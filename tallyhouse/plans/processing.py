@@ -25,8 +25,6 @@ REPORT_FILE = "data_quality_report.json"
 COUNTS_FILE = "cleaning_counts.json"
 OUTLIERS_FILE = "detected_anomalies.csv"
 
-_IS_VALID = "reason IS NULL AND NOT is_outlier"
-
 logger = logging.getLogger(__name__)
 
 
@@ -57,7 +55,7 @@ def process_batch(
             spark,
             [
                 partial(_write_report, quality_report, edition, now),
-                partial(rollups.daily_statistics, assessed.where(_IS_VALID)),
+                partial(_roll_up, assessed),
                 partial(_write_counts, assessed, edition),
             ],
         )
@@ -123,13 +121,13 @@ def process_uploads(
             spark,
             [
                 partial(write_table, reports, edition / "quality_reports"),
-                partial(rollups.daily_statistics, assessed.where(_IS_VALID), batch),
+                partial(_roll_up, assessed, batch),
             ],
         )
         scores = reports.selectExpr(
             *batch, "processing_timestamp AS processed_at", "quality_score AS data_quality_score"
         )
-        found = quality.whole_outliers(raw, assessed, now, settings, batch)
+        found = quality.whole_outliers(raw, assessed, now, settings)
         bank_days, _ = run_together(
             spark,
             [
@@ -153,7 +151,7 @@ def _assess(
     settings: ProcessingSettings,
     batch: Sequence[str] = (),
     details: Sequence[str] = ("transaction_id", "transaction_type"),
-) -> tuple[DataFrame, DataFrame]:
+) -> tuple[quality.Assessment, DataFrame]:
     """The assessed rows, without descriptions or other wide columns, and the quality report."""
     assessed, defects = run_together(
         raw.sparkSession,
@@ -165,6 +163,11 @@ def _assess(
     return assessed, quality.quality_report(defects, assessed, now, batch)
 
 
+def _roll_up(assessed: quality.Assessment, batch: Sequence[str] = ()) -> DataFrame:
+    sizes = assessed.counts.selectExpr(*batch, "day AS transaction_date", "bank_id", "n AS crowd")
+    return rollups.daily_statistics(assessed.valid, batch, sizes=sizes)
+
+
 def _unpack_uploads(
     upload_files: DataFrame, edition: Folder, settings: ProcessingSettings
 ) -> DataFrame:
@@ -187,7 +190,7 @@ def _write_report(report: DataFrame, edition: Folder, now: datetime) -> dict[str
     return fields
 
 
-def _write_counts(assessed: DataFrame, edition: Folder) -> None:
+def _write_counts(assessed: quality.Assessment, edition: Folder) -> None:
     steps = [row.asDict() for row in quality.step_counts(assessed).collect()]
     edition.write_text(COUNTS_FILE, json.dumps(steps, indent=2))
     for step in steps:
