@@ -7,7 +7,7 @@ whole corpus, and fixed limits per script catch groups that are junk throughout.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import chain
 
 import numpy as np
@@ -30,6 +30,7 @@ ENTROPY_WINDOW_TOKENS = 64
 
 # The Unicode blocks of each script's letters, first and last code point.
 SCRIPT_BLOCKS = {
+    "None": [],
     "Other": [],
     "Latin": [(0x41, 0x5A), (0x61, 0x7A), (0xC0, 0x24F), (0x1E00, 0x1EFF)],
     "Greek": [(0x370, 0x3FF), (0x1F00, 0x1FFF)],
@@ -41,8 +42,14 @@ SCRIPT_BLOCKS = {
     "Hangul": [(0x1100, 0x11FF), (0xAC00, 0xD7AF)],
     "Han or Kana": [(0x3040, 0x30FF), (0x3400, 0x9FFF), (0x20000, 0x2FFFF)],
 }
-# Scripts that the default vocabularies know well: fewest characters per token, most byte fallback.
-SCRIPT_LIMITS = {"Latin": (1.3, 0.35), "Cyrillic": (1.3, 0.35), "Greek": (0.7, 0.5)}
+# The fewest characters per piece, the most byte fallback and the least entropy. Other scripts have
+# no fixed limits, because the default vocabularies spell even their good prose out in bytes.
+SCRIPT_LIMITS = {
+    "None": (1.3, 0.35, 0.6),
+    "Latin": (1.3, 0.35, 0.6),
+    "Greek": (0.7, 0.5, 0.5),
+    "Cyrillic": (1.3, 0.35, 0.6),
+}
 
 _GROUP = ("lang", "script")
 _QUARTILE_DEVIATIONS = 0.6745
@@ -70,7 +77,6 @@ class FertilityRules:
     byte_vocabulary: str = "byte_bpe_multi_50k.tiktoken"
     min_words: int = 20
     max_repeat_percent: int = 30
-    min_entropy: float = 0.6
     deviations: float = 4.5
     noisy_tokens: int = 256
     bands: tuple[Band, ...] = (
@@ -79,6 +85,7 @@ class FertilityRules:
         Band("byte_fallback_share", 0.1, rejects_low=False),
         Band("token_entropy", 0.03, rejects_high=False),
     )
+    script_limits: dict[str, tuple[float, float, float]] = field(default_factory=SCRIPT_LIMITS.copy)
 
 
 def judge_documents(
@@ -270,8 +277,9 @@ def _strays(rules: FertilityRules) -> dict[str, Column]:
             tests[f"low_{band.measure}"] = F.col(band.measure) < median - reach
         if band.rejects_high:
             tests[f"high_{band.measure}"] = F.col(band.measure) > median + reach
-    beyond = F.col("token_entropy") < rules.min_entropy
-    for script, (min_chars, max_fallback) in SCRIPT_LIMITS.items():
-        unfit = F.expr(f"chars_per_piece < {min_chars} OR byte_fallback_share > {max_fallback}")
-        beyond |= (F.col("script") == script) & unfit
-    return tests | {"script_limit": beyond}
+    beyond = (
+        f"""script = '{script}' AND (chars_per_piece < {characters}
+            OR byte_fallback_share > {fallback} OR token_entropy < {entropy})"""
+        for script, (characters, fallback, entropy) in rules.script_limits.items()
+    )
+    return tests | {"script_limit": F.expr(" OR ".join(beyond) or "false")}

@@ -98,6 +98,7 @@ def read_warc(spark: SparkSession, folder: str, *, with_blocks: bool = True) ->
     the stored bytes. An ``intact`` row is a record, with ``record_id``, ``record_type``,
     ``target_uri`` and ``block``. Any other is a stretch that fails its checksum, length or block
     digest, up to the next sound record. A task holds one file at a time, which may have up to 2 GB.
+    A file that is compressed as a whole has no record offsets, and is an error.
     """
     prefix = Folder(spark, folder).uri("").rstrip("/") + "/"
     schema = to_arrow_schema(schema_of(_RECORDS))

@@ -76,15 +76,18 @@ def test_each_measure_rejects_its_kind_of_junk(spark):
 
 
 def test_every_language_and_script_has_its_own_band_which_copies_do_not_move(spark):
-    def russian(seed):
-        return prose(seed, 150).translate(str.maketrans("theronaidsulybwg", "тхеронаидсулыбвг"))
+    def spelt(seed, letters):
+        return prose(seed, 150).translate(str.maketrans("theronaidsulybwg", letters))
 
     rows = [(n, prose(n, 150), "en") for n in range(20)]
-    rows += [(100 + n, russian(n), None) for n in range(5)]
+    rows += [(100 + n, spelt(n, "тхеронаидсулыбвг"), None) for n in range(5)]
+    rows += [(150 + n, spelt(n, "కఖగఘచఛజఝటఠడఢణతథద"), None) for n in range(5)]
+    rows += [(300 + n, spelt(n, "0123456789012345"), None) for n in range(5)]
     rows += [(200 + n, prose(99, 150).replace(" ", " | "), "en") for n in range(50)]
     judged = by_id(fertility.judge_documents(corpus(spark, rows)))
     assert all(row["kept"] == (doc_id < 200) for doc_id, row in judged.items())
-    assert (judged[0]["script"], judged[100]["script"]) == ("Latin", "Cyrillic")
+    scripts = [judged[doc_id]["script"] for doc_id in (0, 100, 150, 300)]
+    assert scripts == ["Latin", "Cyrillic", "Indic", "None"]
 
 
 def test_labelled_junk_goes_and_clean_documents_stay(spark):
