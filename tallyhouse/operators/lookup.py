@@ -18,7 +18,8 @@ class Lookup:
     """A narrow table with one row per key, stored and counted. ``weight`` is how common a key is.
 
     Spark's own handling of skewed joins won't do for such a table: by default it stands back if
-    the result is then grouped by the same key, which it usually is.
+    the result is then grouped by the same key, which it usually is. Only :meth:`attach` needs the
+    weight.
     """
 
     def __init__(self, table: DataFrame, key: Sequence[str], weight: str | None = None) -> None:

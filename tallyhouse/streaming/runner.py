@@ -55,9 +55,12 @@ def start(
                 warehouse.commit(*changes_for(batch), *progress.marks(number))
 
     def apply_files(batch: DataFrame, number: int) -> None:
-        through = f"through/{name}"
-        done = date.min if progress.is_new(number) else date.fromisoformat(warehouse.marks[through])
-        for dates in source.instalments(batch, after=done):
+        through, is_new = f"through/{name}", progress.is_new(number)
+        done = date.min if is_new else date.fromisoformat(warehouse.marks[through])
+        instalments = list(source.instalments(batch, after=done))
+        if is_new and not instalments:
+            warehouse.commit(*progress.marks(number), Mark(through, str(done)))
+        for dates in instalments:
             delivery = source.files.receive(dates)
             marks = [*progress.marks(number), Mark(through, str(dates[-1]))]
             for day, reason in delivery.refused.items():

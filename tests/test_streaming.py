@@ -163,3 +163,12 @@ def test_a_warehouse_restored_without_its_checkpoint_is_refused(spark, warehouse
     for _ in range(2):
         with pytest.raises(StreamingQueryException, match="would be lost or counted twice"):
             feed.monitor_quality(landing.watch(), Warehouse(spark, str(copy))).awaitTermination()
+
+
+def test_a_batch_of_nothing_but_an_empty_file_leaves_no_gap(spark, warehouse, tmp_path):
+    landing = landing_files(spark, str(tmp_path / "landing"))
+    landing.folder.write_text(landing.name(DAY), "")
+    feed.monitor_quality(landing.watch(), warehouse).awaitTermination()
+    land(landing, DAY + timedelta(1), f"T,B1,C1,,5,{DAY},")
+    feed.monitor_quality(landing.watch(), warehouse).awaitTermination()
+    assert values_of(warehouse.read(feed.HOURLY_QUALITY), "rows_read") == [1]
