@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse import build_session
 from tallyhouse.llm import fertility, line_dedup, mixing, near_dedup, packing
-from tallyhouse.llm.columns import word_count
 from tallyhouse.llm.queries import read_table, standard_mix
 from tallyhouse.sources.scratch import scratch_path, scratch_scope, write_table
 
@@ -39,7 +38,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as the standard mix does: not at all, once or twice."""
-    return mixing.repeat_documents(docs, standard_mix(docs), word_count("text"))
+    return mixing.repeat_documents(docs, standard_mix(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -25,8 +25,15 @@ _RESERVES = (1 << 10, 1 << 13, 1 << 16, 1 << 19, 1 << 22)
 def measure_documents(
     documents: DataFrame, size: Column, *, id_column: str = "doc_id", source_column: str = "source"
 ) -> DataFrame:
-    """The stored ``doc_id``, ``source`` and ``size`` of each row. A null or negative size is 0."""
-    return store(documents.select(*_described(size, id_column, source_column)))
+    """Each row's ``doc_id``, ``source``, ``size`` (0 if null or negative) and ``row_key``."""
+    return store(
+        documents.select(
+            F.col(id_column).cast("long").alias("doc_id"),
+            F.col(source_column).cast("string").alias("source"),
+            F.greatest(size.cast("long"), F.lit(0)).alias("size"),
+            _whole_row_key(id_column),
+        )
+    )
 
 
 def source_sizes(measured: DataFrame) -> DataFrame:
@@ -64,7 +71,7 @@ def fit_to_targets(measured: DataFrame, targets: DataFrame, seed: int = 0) -> Da
     Each row counts, also if its id is null or repeats. The choice depends on the seed, not on row
     order or partitioning. An empty table gives no rows.
     """
-    draw = F.xxhash64("doc_id", F.lit(seed))
+    draw = F.xxhash64("doc_id", F.when(F.isnull("doc_id"), F.col("row_key")), F.lit(seed))
     # Inside a struct, the null source joins like any other.
     rows = measured.withColumns(
         {"origin": F.struct("source"), "draw": draw, "stripe": F.pmod(draw, F.lit(_STRIPES))}
@@ -81,35 +88,26 @@ def fit_to_targets(measured: DataFrame, targets: DataFrame, seed: int = 0) -> Da
     in_turn = Window.partitionBy("origin", "size").orderBy("stripe")
     quota = F.col("wanted") - (F.sum("held").over(in_turn) - F.col("held"))
     quotas = stripes.join(plans, ["origin", "size"]).withColumn("quota", quota)
-    rank = F.row_number().over(Window.partitionBy("origin", "size", "stripe").orderBy("draw"))
+    stripe = Window.partitionBy("origin", "size", "stripe")
+    rank = F.row_number().over(stripe.orderBy("draw", "row_key"))
     copies = F.col("passes") + (rank <= F.col("quota")).cast("long")
     chosen = rows.join(quotas, ["origin", "size", "stripe"]).withColumn("copies", copies)
     taken = (F.col("copies") * F.col("size")).alias("taken")
-    return chosen.select("doc_id", "source", "size", "source_size", "target", "copies", taken)
+    return chosen.select(*measured.columns, "source_size", "target", "copies", taken)
 
 
 def repeat_documents(
-    documents: DataFrame,
-    mix: DataFrame,
-    size: Column,
-    *,
-    seed: int = 0,
-    id_column: str = "doc_id",
-    source_column: str = "source",
+    documents: DataFrame, mix: DataFrame, *, seed: int = 0, id_column: str = "doc_id"
 ) -> DataFrame:
-    """The documents with all their columns, each as often as :func:`fit_to_targets` takes it.
+    """The measured documents with all their columns, each as often as the mix takes it.
 
-    They come in a seeded order that parts a document's copies and blends the sources. Rows that
-    agree in id, source and size are interchangeable, and share out their copies.
+    They come in a seeded order that parts a document's copies and blends the sources.
     """
-    key = row_key(F.col("doc_id"), F.struct("source", "size")).alias("key")
-    rows = documents.select(*_described(size, id_column, source_column), F.struct("*").alias("row"))
-    alike = Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string")))
-    rows = rows.select(key, "row").withColumn("nth", F.row_number().over(alike))
-    shares = mix.groupBy(key).agg(F.sum("copies").alias("copies"), F.count("*").alias("alike"))
-    own = F.expr("(copies + alike - nth) div alike").cast("int")
-    repeated = rows.join(shares, "key").select("row", F.posexplode(F.array_repeat("key", own)))
-    drawn = repeated.select("row", F.xxhash64("col", "pos", F.lit(seed)).alias("draw"))
+    rows = documents.select(_whole_row_key(id_column), F.struct("*").alias("row"))
+    totals = mix.groupBy("row_key").agg(F.sum("copies").alias("copies")).where("copies > 0")
+    taken = rows.dropDuplicates(["row_key"]).join(totals, "row_key")
+    repeated = taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    drawn = repeated.select("row", F.xxhash64("row_key", "copy", F.lit(seed)).alias("draw"))
     return drawn.repartition("draw").sortWithinPartitions("draw").select("row.*")
 
 
@@ -180,9 +178,5 @@ def _plan_source(lengths: pa.Table, seed: int) -> pa.Table:
     return pa.table({**kept, **figures, "wanted": wanted})
 
 
-def _described(size: Column, id_column: str, source_column: str) -> list[Column]:
-    return [
-        F.col(id_column).cast("long").alias("doc_id"),
-        F.col(source_column).cast("string").alias("source"),
-        F.greatest(size.cast("long"), F.lit(0)).alias("size"),
-    ]
+def _whole_row_key(id_column: str) -> Column:
+    return row_key(F.col(id_column), F.struct("*").cast("string")).alias("row_key")

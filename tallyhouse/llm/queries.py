@@ -86,7 +86,7 @@ def section_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the standard mix takes of every document."""
-    mix = standard_mix(read_table(spark, folder, "documents"))
+    mix = standard_mix(read_table(spark, folder, "documents")).drop("row_key")
     return _leading(mix, "doc_id", "size", "source_size", "target", "taken")
 
 

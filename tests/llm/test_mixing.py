@@ -7,10 +7,10 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallyhouse.frames import small_frame
 from tallyhouse.llm import mixing, queries
-from tallyhouse.llm.columns import word_count
 from tests.llm.support import ODD_TEXTS, corpus, prose, rows_of, stored, words
 from tests.support import data_folder
 
@@ -84,7 +84,7 @@ def test_odd_rows_are_mixed_and_repeated_as_often_as_they_are_taken(spark):
     mix = queries.standard_mix(documents)
     chosen = rows_of(mix)
     assert_best_fit(chosen, [(row["text"], row["source"]) for row in rows_of(documents)])
-    repeated = mixing.repeat_documents(documents, mix, word_count("text"))
+    repeated = mixing.repeat_documents(documents, mix)
     assert repeated.dtypes == documents.dtypes
     wanted = Counter(row["doc_id"] for row in chosen for _ in range(row["copies"]))
     assert Counter(row["doc_id"] for row in rows_of(repeated)) == wanted
@@ -95,8 +95,8 @@ def test_the_draw_among_many_equal_sizes_follows_the_seed_and_not_the_partitioni
     source = "IF(id < 5, 'unlisted', 'hot') AS source"
 
     def drawn(partitions, seed):
-        rows = spark.range(0, 9000, 1, partitions).selectExpr("id AS doc_id", source, "7L AS size")
-        mix = mixing.fit_to_targets(rows, targets, seed)
+        rows = spark.range(0, 9000, 1, partitions).selectExpr("id AS doc_id", source)
+        mix = mixing.fit_to_targets(mixing.measure_documents(rows, F.lit(7)), targets, seed)
         return {row["doc_id"] for row in rows_of(mix.where("copies = 1"))}
 
     chosen = drawn(1, seed=0)
