@@ -4,17 +4,19 @@ A group that fits in one block is settled by one task, which emits a spanning fo
 larger one is cut into blocks that all hold one common member, which unites a family of near copies
 in linear time. The few members left outside its main component then meet every block.
 
-If those outsiders are many, as among texts that merely share a passage, the group is first broken
-up by the prefix filter (Chaudhuri, Ganti and Kaushik, 2006): similar sets share one of their rarest
-shingles. None of these steps loses a link.
+If those outsiders are many, as among texts that merely share a passage, overlapping groups are
+merged and then broken up by the prefix filter (Chaudhuri, Ganti and Kaushik, 2006): similar sets
+share one of their rarest shingles. Either step is taken only if it leaves less to compare, and
+neither loses a link.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import union_all
@@ -29,7 +31,7 @@ from tallyhouse.operators.lookup import Lookup
 # A block holds about a million shingles and, as each member weighs 2,048 more, 512 members at most.
 BLOCK_WEIGHT = 1 << 20
 _MEMBER_WEIGHT = 2048
-_FEW_BLOCKS = 2
+_FEW_MEETINGS = 4
 _MATRIX_CELLS = 1 << 22
 _TAG_BITS = 32
 
@@ -54,26 +56,51 @@ class Similarity:
         return distinct(self.shingle(texts))
 
 
+@dataclass(frozen=True)
+class _Unsettled:
+    """The ``size`` members of groups that span several components, whose meetings ``cost`` rows.
+
+    ``outside`` marks the members not in their group's largest component. They fill ``outer``
+    blocks, and with the others ``parts`` blocks.
+    """
+
+    members: DataFrame | None = None
+    size: int = 0
+    cost: int = 0
+
+    @property
+    def is_cheap(self) -> bool:
+        return self.cost <= _FEW_MEETINGS * self.size
+
+    def or_cheaper(self, other: "_Unsettled") -> "_Unsettled":
+        return other if other.cost < self.cost else self
+
+
 def verified_roots(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``node`` and ``root`` in the components that all similar pairs which share a group make.
 
     ``members`` has ``group``, ``key`` and ``size`` (about its shingles); ``texts`` has ``key`` and
     ``text``. Both are read several times, so they should be stored.
     """
-    links = []
-    for may_regroup in (True, False):
-        members = _with_block_counts(members)
-        links.append(_link_blocks(_blocks_with_anchor(members), texts, similarity))
-        roots = connected_components(union_all(links))
-        unsettled = _unsettled(members.where("blocks > 1"), roots)
-        if unsettled is None:
-            return roots
-        is_splintered = F.lit(may_regroup) & (F.col("outer") > _FEW_BLOCKS)
-        links = [roots, _link_blocks(_meetings(unsettled.where(~is_splintered)), texts, similarity)]
-        if unsettled.where(is_splintered).isEmpty():
-            break
-        members = _group_by_rare_shingles(unsettled.where(is_splintered), texts, similarity)
-    return connected_components(union_all(links))
+
+    def unite(groups: DataFrame, *known: DataFrame) -> tuple[DataFrame, _Unsettled]:
+        counted = _with_block_counts(groups)
+        links = _link_blocks(_blocks_with_anchor(counted), texts, similarity)
+        found = connected_components(union_all([links, *known]))
+        return found, _unsettled(counted.where("blocks > 1"), found)
+
+    roots, rest = unite(members)
+    if not rest.is_cheap:
+        rest = rest.or_cheaper(_unsettled(_merge_overlapping(rest.members), roots))
+    if not rest.is_cheap:
+        regrouped = _group_by_rare_shingles(rest.members, texts, similarity)
+        if regrouped.count() < rest.cost:
+            roots, remaining = unite(regrouped, roots)
+            rest = rest.or_cheaper(remaining)
+    if not rest.size:
+        return roots
+    links = _link_blocks(_meetings(rest.members), texts, similarity)
+    return connected_components(union_all([links, roots]))
 
 
 def _weight() -> Column:
@@ -103,14 +130,9 @@ def _blocks_with_anchor(members: DataFrame) -> DataFrame:
     return placed.select(block.alias("block"), "key", is_anchor.alias("travels"))
 
 
-def _unsettled(crowded: DataFrame, roots: DataFrame) -> DataFrame | None:
-    """The members of the groups that span several components, if there are such groups.
-
-    ``outside`` marks those not in their group's largest component. They fill ``outer`` blocks, and
-    with the others ``parts`` blocks.
-    """
+def _unsettled(crowded: DataFrame, roots: DataFrame) -> _Unsettled:
     if crowded.isEmpty():
-        return None
+        return _Unsettled()
     rooted = crowded.join(roots, F.col("key") == F.col("node"), "left")
     rooted = store(rooted.select("group", "key", "size", F.coalesce("root", "key").alias("root")))
     components = rooted.groupBy("group", "root").agg(_weight().alias("weight"))
@@ -121,8 +143,20 @@ def _unsettled(crowded: DataFrame, roots: DataFrame) -> DataFrame | None:
         (outer + _blocks_for(F.max("weight"))).alias("parts"),
     )
     divided = Lookup(groups.where("outer > 0"), ["group"], "parts")
-    marked = divided.attach(rooted).withColumn("outside", F.col("root") != F.col("main"))
-    return marked.where("outer > 0") if divided.size else None
+    if not divided.size:
+        return _Unsettled()
+    members = divided.attach(rooted).where("outer > 0").selectExpr("*", "root != main AS outside")
+    size, cost = members.selectExpr("count(*)", "sum(IF(outside, parts, outer))").first()
+    return _Unsettled(members, size, cost)
+
+
+def _merge_overlapping(members: DataFrame) -> DataFrame:
+    """Rename each group after the least one that it overlaps. Many bands find the same crowd."""
+    least = F.min("group").over(Window.partitionBy("key")).alias("least")
+    overlaps = members.select("group", least).groupBy("group")
+    names = overlaps.agg(F.min("least").alias("name"), F.count("*").alias("held"))
+    renamed = Lookup(names, ["group"], "held").attach(members)
+    return store(renamed.select(F.col("name").alias("group"), "key", "size").distinct())
 
 
 def _meetings(unsettled: DataFrame) -> DataFrame:
@@ -238,7 +272,8 @@ def _group_by_rare_shingles(
         remaining = bounds[text + 1] - np.arange(len(text))
         may_link = similarity.reached(remaining, sizes[text] + (group >> _TAG_BITS))
         chosen = may_link & (holders[shingle] > 1)
-        text, group = np.unique(np.stack([text[chosen], group[chosen]]), axis=1)
+        joined = pd.DataFrame({"text": text[chosen], "group": group[chosen]}).drop_duplicates()
+        text, group = joined["text"].to_numpy(), joined["group"].to_numpy()
         keys = block["keys"][0].values.take(text)
         return pa.table({"group": group, "key": keys, "size": sizes[text]})
 

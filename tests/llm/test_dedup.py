@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import pytest
+
 from tallyhouse.llm import line_dedup, near_dedup, pooling, queries, verification
 from tests.llm.support import (
     ODD_TEXTS,
@@ -80,6 +82,14 @@ def test_no_link_is_lost_in_groups_that_outgrow_a_block(spark, monkeypatch):
     assert_classes_of_all_pairs(found, dict(enumerate(texts)), 5, "0.8")
 
 
+def test_documents_that_share_a_passage_are_not_all_compared(spark, monkeypatch):
+    monkeypatch.setattr(verification, "BLOCK_WEIGHT", 20_000)
+    monkeypatch.setattr(verification, "_meetings", lambda _: pytest.fail("all blocks had to meet"))
+    texts = [f"{prose(1, 100)} {prose(10 + n // 2, 20)} {n}" for n in range(300)]
+    found = near_dedup.near_duplicate_classes(corpus(spark, texts))
+    assert_classes_of_all_pairs(found, dict(enumerate(texts)), 5, "0.8")
+
+
 def test_one_row_of_each_class_stays_even_where_ids_repeat_or_are_null(spark):
     first, second, third = (prose(seed, 200) for seed in range(3))
     rows = [(5, first), (5, first), (5, second), (7, edited(first, 1, 1)), (None, second)]
@@ -112,6 +122,15 @@ def test_fuzzy_short_and_very_common_lines_go_and_blank_ones_stay(spark):
     assert {row[2:4] for row in repeats.where("doc_id > 12 AND line = 1").collect()} == {(13, 1)}
 
 
+def test_no_link_is_lost_in_a_crowd_of_lines_near_the_threshold(spark, monkeypatch):
+    monkeypatch.setattr(verification, "BLOCK_WEIGHT", 20_000)
+    texts = [edited(prose(1, 100), seed, 3 + seed % 9) for seed in range(200)]
+    documents = corpus(spark, texts)
+    found = by_id(line_dedup.remove_lines(documents, line_dedup.repeated_lines(documents)))
+    assert {n: row["text"] for n, row in found.items()} == without_repeats(dict(enumerate(texts)))
+    assert 20 < sum(row["text"] == "" for row in found.values()) < 180
+
+
 def test_lines_of_rows_with_null_and_repeated_ids(spark):
     rows = [(1, "a\nb\na"), (1, "a\nb\na"), (1, "c\nd\ne"), (None, "b\nf")]
     documents = corpus(spark, rows)
