@@ -31,6 +31,9 @@ from tallyhouse.llm.pooling import array_in, pool, pooled, revisit, single_rows,
 from tallyhouse.llm.tables import store
 
 _START, _END = np.uint64(1), np.uint64(2)
+_BLOCK_BYTES = 3 << 20
+# Scoring shuffles tokens and counts together, so it takes a share of the blocks at a time.
+_SCORING_PASSES = 2
 _BUCKETS = 64
 # Held-out tokens are tallied by how much likelier the higher order finds them, to 1/64 of a bit.
 _STEPS_PER_BIT = 64
@@ -96,17 +99,23 @@ def score_corpus(
     blocks = store_blocks(texts.mapInArrow(_token_blocks, _BLOCK))
     sizes = blocks.groupBy().sum("n_tokens", "train_tokens", "train_documents").first()
     n_tokens, train_tokens, train_documents = (size or 0 for size in sizes)
-    by_order = [
-        store(pool(blocks, partial(_tally, order=n), {"counts": "sum"}, n_tokens))
-        for n in range(1, order + 1)
-    ]
-    shards = by_order[0].select("shard", "shard_keys").distinct()
+    # The highest order shuffles most, so it goes first, while little else is on disk.
+    by_order = {
+        n: store(pool(blocks, partial(_tally, order=n), {"counts": "sum"}, n_tokens))
+        for n in range(order, 0, -1)
+    }
+    shards = by_order[1].select("shard", "shard_keys").distinct()
     vocabulary = shards.groupBy().sum("shard_keys").first()[0] or 0
     training = TrainingSize(train_tokens, train_documents, vocabulary)
-    counts = union_all(part.withColumn("order", F.lit(n)) for n, part in enumerate(by_order, 1))
+    counts = union_all(part.withColumn("order", F.lit(n)) for n, part in by_order.items())
     weights = _learn_weights(blocks, counts, training, order)
-    scores = revisit(
-        blocks, counts, lambda block, found: _score(block, found, training, weights), _SCORES
+
+    def score(block: pa.Table, found: pa.Table) -> pa.Table:
+        return _score(block, found, training, weights)
+
+    shares = (F.pmod(F.xxhash64("block"), _SCORING_PASSES) == n for n in range(_SCORING_PASSES))
+    scores = union_all(
+        store(revisit(blocks.where(share), counts.where(share), score, _SCORES)) for share in shares
     )
     perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens"))
     return ScoredCorpus(scores.withColumn("perplexity", perplexity), weights, training)
@@ -132,7 +141,7 @@ def maximise_likelihood(buckets: np.ndarray, ratios: np.ndarray, tokens: np.ndar
 
 
 def _token_blocks(batches: Batches) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.text_slices(batches, 8 << 20):
+    for batch in arrays.text_slices(batches, _BLOCK_BYTES):
         for tunes in pc.unique(batch["tunes"]).to_pylist():
             rows = batch.filter(pc.equal(batch["tunes"], tunes))
             words, bounds = arrays.split_words(pc.ascii_lower(rows["text"]))
