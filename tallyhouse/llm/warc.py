@@ -16,15 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tallyhouse.frames import schema_of
+from tallyhouse.frames import schema_of, union_all
 from tallyhouse.functions.calendar import as_utc
 from tallyhouse.llm.arrays import Batches, text_slices
+from tallyhouse.llm.byte_streams import ByteStream, file_pieces, file_streams
 from tallyhouse.llm.columns import whole_text
 from tallyhouse.sources.files import Folder
 
 _GZIP = 31
 _BLANK_LINE = b"\r\n\r\n"
 _MEMBER_START, _RECORD_START = b"\x1f\x8b\x08", b"WARC/"
+_HEADER = re.compile(rb"WARC/\d\.\d+\r\n(?:[^\r\n]+\r\n)+\r\n")
+_HEADER_BYTES = 1 << 20
+_STEP_BYTES = 1 << 14
 _FIELD = re.compile(r"^([^:\s]+):[ \t]*(.*?)[ \t]*\r?$", re.MULTILINE)
 _RECORDS = (
     "file string, offset long, length long, digest binary, intact boolean, record_id string, "
@@ -37,10 +41,17 @@ class Extent(NamedTuple):
 
     offset: int
     length: int
+    digest: bytes
     fields: dict[str, str] | None = None
     block: bytes | None = None
 
 
+class _Record(NamedTuple):
+    length: int
+    fields: dict[str, str]
+    block: bytes
+
+
 def page_records(
     pages: DataFrame,
     captured: datetime,
@@ -97,48 +108,41 @@ def read_warc(spark: SparkSession, folder: str, *, with_blocks: bool = True) ->
     A row has the ``file`` within the folder, ``offset``, ``length`` and the SHA-256 ``digest`` of
     the stored bytes. An ``intact`` row is a record, with ``record_id``, ``record_type``,
     ``target_uri`` and ``block``. Any other is a stretch that fails its checksum, length or block
-    digest, up to the next sound record. A task holds one file at a time, which may have up to 2 GB.
-    A file that is compressed as a whole has no record offsets, and is an error.
+    digest, up to the next sound record. Files of any size are streamed, each through one task. A
+    file that is compressed as a whole has no record offsets, and is an error.
     """
-    prefix = Folder(spark, folder).uri("").rstrip("/") + "/"
     schema = to_arrow_schema(schema_of(_RECORDS))
+    root = Folder(spark, folder).uri("")
 
-    def describe(name: str, content: memoryview, extent: Extent) -> tuple:
-        digest = hashlib.sha256(content[extent.offset : extent.offset + extent.length]).digest()
-        fields = extent.fields or {}
-        named = (fields.get(field) for field in ("warc-record-id", "warc-type", "warc-target-uri"))
-        block = extent.block if with_blocks else None
-        return name, extent.offset, extent.length, digest, bool(fields), *named, block
+    def describe(batches: Batches) -> Iterator[tuple]:
+        for name, stream in file_streams(batches, root):
+            for offset, length, digest, fields, block in scan(stream, name.endswith(".gz")):
+                named = map((fields or {}).get, ("warc-record-id", "warc-type", "warc-target-uri"))
+                kept = block if with_blocks else None
+                yield name, offset, length, digest, bool(fields), *named, kept
 
     def parse(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, stored in zip(batch["path"].to_pylist(), batch["content"]):
-                name, content = path.removeprefix(prefix), memoryview(stored.as_buffer())
-                for extents in batched(scan(content, name.endswith(".gz")), 1000):
-                    rows = [describe(name, content, extent) for extent in extents]
-                    yield pa.record_batch([list(column) for column in zip(*rows)], schema=schema)
+        for rows in batched(describe(batches), 1000):
+            yield pa.record_batch([list(column) for column in zip(*rows)], schema=schema)
 
-    options = {"pathGlobFilter": "*.{warc,warc.gz}", "recursiveFileLookup": "true"}
-    files = spark.read.format("binaryFile").options(**options).load(folder)
-    return files.select("path", "content").mapInArrow(parse, _RECORDS)
+    pieces = union_all(file_pieces(spark, folder, suffix) for suffix in (".warc", ".warc.gz"))
+    return pieces.mapInArrow(parse, _RECORDS)
 
 
-def scan(content: bytes | memoryview, compressed: bool) -> Iterator[Extent]:
+def scan(stream: ByteStream, compressed: bool) -> Iterator[Extent]:
     """Cut a file into extents without gaps, finding the next sound record after any damage."""
-    content = memoryview(content).cast("B")
-    read, mark = (_member_at, _MEMBER_START) if compressed else (_record_at, _RECORD_START)
-    starts, covered, position = re.compile(re.escape(mark)), 0, 0
-    while start := starts.search(content, position):
-        extent = read(content, start.start())
-        if extent is None:
-            position = start.start() + 1
-            continue
-        if extent.offset > covered:
-            yield Extent(covered, extent.offset - covered)
-        yield extent
-        covered = position = extent.offset + extent.length
-    if covered < len(content):
-        yield Extent(covered, len(content) - covered)
+    read, mark = (_next_member, _MEMBER_START) if compressed else (_next_record, _RECORD_START)
+    while stream.remaining:
+        start, damage, record = stream.offset, hashlib.sha256(), None
+        while stream.remaining and not (record := read(stream)):
+            ahead = stream.peek(0, _STEP_BYTES)
+            found = ahead.find(mark, 1)
+            damage.update(stream.take(found if found > 0 else max(len(ahead) - len(mark), 1)))
+        if stream.offset > start:
+            yield Extent(start, stream.offset - start, damage.digest())
+        if record:
+            start, digest = stream.offset, hashlib.sha256(stream.take(record.length)).digest()
+            yield Extent(start, record.length, digest, record.fields, record.block)
 
 
 def _resource(page_id: int | None, url: str, block: bytes, date: str) -> bytes:
@@ -157,47 +161,47 @@ def _resource(page_id: int | None, url: str, block: bytes, date: str) -> bytes:
     return "\r\n".join(header).encode() + _BLANK_LINE + block + _BLANK_LINE
 
 
-def _member_at(content: memoryview, offset: int) -> Extent | None:
-    data, end = _inflate(content, offset)
-    record = _record_at(memoryview(data), 0) if data else None
+def _next_member(stream: ByteStream) -> _Record | None:
+    data, end = _inflate(stream)
+    record = _next_record(ByteStream([data], len(data))) if data else None
     if record is None:
         return None
-    if record.length < len(data) and data[record.length :].strip():
+    if data[record.length :].strip():
         raise ValueError("a .warc.gz file must hold each record in a gzip member of its own")
     empty = zlib.compress(b"", wbits=_GZIP) if len(data) >> 24 else b""
-    if empty and content[end : end + len(empty)] == empty:
+    if empty and stream.peek(end, end + len(empty)) == empty:
         end += len(empty)
-    return record._replace(offset=offset, length=end - offset)
+    return record._replace(length=end)
 
 
-def _inflate(content: memoryview, offset: int) -> tuple[bytes | None, int]:
-    """The data and the end of the gzip member at an offset, or no data if it is unsound."""
-    inflater, parts, step = zlib.decompressobj(_GZIP), [], 1 << 14
+def _inflate(stream: ByteStream) -> tuple[bytes | None, int]:
+    """The data and the length of the gzip member that comes next, or no data if it is unsound."""
+    inflater, parts, fed = zlib.decompressobj(_GZIP), [], 0
     try:
-        while not inflater.eof and offset < len(content):
-            parts.append(inflater.decompress(content[offset : offset + step]))
-            offset = min(offset + step, len(content))
+        while not inflater.eof and (more := stream.peek(fed, fed + _STEP_BYTES)):
+            parts.append(inflater.decompress(more))
+            fed += len(more)
     except zlib.error:
-        return None, offset
-    return b"".join(parts) if inflater.eof else None, offset - len(inflater.unused_data)
+        return None, fed
+    return b"".join(parts) if inflater.eof else None, fed - len(inflater.unused_data)
 
 
-def _record_at(content: memoryview, offset: int) -> Extent | None:
-    header = re.compile(rb"WARC/\d\.\d+\r\n(?:[^\r\n]+\r\n)+\r\n").match(content, offset)
+def _next_record(stream: ByteStream) -> _Record | None:
+    header = stream.match(_HEADER, _HEADER_BYTES)
     if not header:
         return None
-    text = header[0].decode(errors="replace")
+    text = header.decode(errors="replace")
     fields = {name.lower(): value for name, value in _FIELD.findall(text)}
     length = fields.get("content-length", "")
     if not re.fullmatch(r"[0-9]{1,18}", length) or "warc-record-id" not in fields:
         return None
-    end = header.end() + int(length)
-    if content[end : end + len(_BLANK_LINE)] != _BLANK_LINE:
+    end = len(header) + int(length)
+    if end > stream.remaining or stream.peek(end, end + len(_BLANK_LINE)) != _BLANK_LINE:
         return None
-    block = bytes(content[header.end() : end])
+    block = stream.peek(len(header), end)
     if not _matches(block, fields.get("warc-block-digest", "")):
         return None
-    return Extent(offset, end + len(_BLANK_LINE) - offset, fields, block)
+    return _Record(end + len(_BLANK_LINE), fields, block)
 
 
 def _matches(block: bytes, labelled_digest: str) -> bool:

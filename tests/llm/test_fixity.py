@@ -1,12 +1,15 @@
 """WARC files and the Merkle audit of their replicas. All damage here is made up for the tests."""
 
 import gzip
+import hashlib
+import random
 from datetime import UTC, datetime
 
 import pytest
 
 from tallyhouse.frames import small_frame
 from tallyhouse.llm import fixity, warc
+from tallyhouse.llm.byte_streams import ByteStream
 from tests.llm.support import ODD_TEXTS, prose, rows_of
 
 PAGES = "page_id long, url string, html string, record string, text string"
@@ -28,6 +31,10 @@ def flipped(data, place):
     return data[:place] + bytes([data[place] ^ 1]) + data[place + 1 :]
 
 
+def streamed(data, step=7):
+    return ByteStream((data[at : at + step] for at in range(0, len(data), step)), len(data))
+
+
 def trees_of(spark, tmp_path, **replicas):
     for name, files in replicas.items():
         (tmp_path / name).mkdir()
@@ -53,15 +60,47 @@ def test_pages_survive_the_round_trip(spark, tmp_path):
 @pytest.mark.parametrize("make, compressed", [(member, True), (record, False)])
 def test_reading_resumes_at_the_next_sound_record(make, compressed):
     parts = [b"junk", make(1), flipped(make(2), 0), make(3), make(4)[:-9], make(5), make(6)[:50]]
-    extents = list(warc.scan(b"".join(parts), compressed))
+    extents = list(warc.scan(streamed(b"".join(parts)), compressed))
+    assert [extent.digest for extent in extents] == [hashlib.sha256(p).digest() for p in parts]
     assert [extent.length for extent in extents] == [len(part) for part in parts]
     assert [bool(extent.fields) for extent in extents] == [False, True] * 3 + [False]
 
 
+@pytest.mark.parametrize("make, compressed", [(member, True), (record, False)])
+def test_a_record_is_found_wherever_a_long_damaged_stretch_ends(make, compressed):
+    for length in range(16_370, 16_390):
+        extents = warc.scan(streamed(bytes(length) + make(1), 1000), compressed)
+        assert [extent[:2] for extent in extents] == [(0, length), (length, len(make(1)))]
+
+
+@pytest.mark.parametrize("make, compressed", [(member, True), (record, False)])
+def test_a_huge_file_is_fetched_only_as_far_as_it_is_scanned(make, compressed):
+    one, numbers = make(1), iter(range(10**9))
+    stream = ByteStream((one for _ in numbers), 10**9 * len(one))
+    assert next(warc.scan(stream, compressed)).length == len(one)
+    assert next(numbers) * len(one) < 2 << 20
+
+
+def test_every_stored_byte_reaches_the_reader_unchanged(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "5000"})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+    noise = bytes(random.Random(1).choices(b"\xef\xbb\xbf\r\n\0\xffa", k=150_000))
+    contents = [b"\xef", b"\xef\xef", b"\xef\xbb\xbf", b"\xef\xbb\xbfa\r\n", b"a\xef", b"a", noise]
+    files = {
+        f"{number} %41+é{suffix}": content
+        for number, content in enumerate(contents)
+        for suffix in (".warc", ".warc.gz")
+    }
+    for name, content in {**files, "empty.warc.gz": b"", "notes.txt": b"other"}.items():
+        (tmp_path / name).write_bytes(content)
+    read = warc.read_warc(spark, str(tmp_path)).select("file", "digest").collect()
+    assert sorted(read) == sorted((name, hashlib.sha256(c).digest()) for name, c in files.items())
+
+
 def test_a_block_that_fails_its_digest_is_not_a_sound_record():
     digest = b"WARC-Block-Digest: sha1:VGMT4NSHA2AWVOR6EVYXQUGCNSONBWE5\r\n"
     sound = record(1, "abc").replace(b"Content", digest + b"Content")
-    extents = warc.scan(sound + sound.replace(b"abc", b"abd"), compressed=False)
+    extents = warc.scan(streamed(sound + sound.replace(b"abc", b"abd")), compressed=False)
     assert [extent.block for extent in extents] == [b"abc", None]
 
 
