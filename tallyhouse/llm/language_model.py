@@ -104,8 +104,7 @@ def score_corpus(
         n: store(pool(blocks, partial(_tally, order=n), {"counts": "sum"}, n_tokens))
         for n in range(order, 0, -1)
     }
-    shards = by_order[1].select("shard", "shard_keys").distinct()
-    vocabulary = shards.groupBy().sum("shard_keys").first()[0] or 0
+    vocabulary = by_order[1].groupBy().sum("counted_keys").first()[0] or 0
     training = TrainingSize(train_tokens, train_documents, vocabulary)
     counts = union_all(part.withColumn("order", F.lit(n)) for n, part in by_order.items())
     weights = _learn_weights(blocks, counts, training, order)

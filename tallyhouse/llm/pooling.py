@@ -4,6 +4,11 @@ A corpus has about as many distinct n-grams as words, so a row for each costs ma
 to shuffle. Here a block of documents tallies its own keys first and ships them as arrays, one per
 range of hashes. A range sees each key at most once per block, however frequent it is, and answers
 in the order it was asked, so the keys need not travel back.
+
+With millions of blocks, the arrays would shrink to single keys and a frequent key's range would
+hear from every block. So blocks are dealt into cohorts of a fixed size. Each cohort merges its own
+ranges first and asks for them as a block would, and no task hears from more askers than there are
+blocks in a cohort, or cohorts: some thousands at 100 TB.
 """
 
 from collections.abc import Callable, Iterator, Mapping
@@ -11,15 +16,18 @@ from collections.abc import Callable, Iterator, Mapping
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import Batches, as_lists, flat, run_bounds
+from tallyhouse.llm.arrays import Batches, as_lists, bounds_of, flat, run_bounds
 from tallyhouse.llm.tables import store
 
 KEYS_PER_SHARD = 1_500_000
+SHARDS_PER_COHORT = 2048
 
-Tally = Callable[[pa.RecordBatch], tuple[np.ndarray, dict[str, np.ndarray]]]
+Values = dict[str, np.ndarray]
+Tally = Callable[[pa.RecordBatch], tuple[np.ndarray, Values]]
 
 
 def shard_count(n_keys: int) -> int:
@@ -32,13 +40,6 @@ def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)).astype(np.int32)
 
 
-def by_shard(shards: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row of arrays for each run of equal ``shards``."""
-    bounds = run_bounds(shards)
-    lists = {name: as_lists(values, bounds) for name, values in columns.items()}
-    return pa.record_batch({"shard": shards[bounds[:-1]], **lists})
-
-
 def store_blocks(blocks: DataFrame) -> DataFrame:
     """Number the rows as ``block`` and store them, so that every later pass sees the same ones."""
     return store(blocks.withColumn("block", F.monotonically_increasing_id()))
@@ -49,36 +50,42 @@ def pool(blocks: DataFrame, tally: Tally, merges: Mapping[str, str], n_keys: int
 
     ``tally`` gives a block's sorted distinct keys and their values by name, ``merges`` says for
     each name whether to take the ``"sum"`` or the ``"min"``, and ``n_keys`` bounds the keys of all
-    blocks together. A row has ``block``, ``shard``, an array per name, and in ``shard_keys`` the
-    number of its shard's keys whose first value is not 0.
+    blocks together. A row has ``block``, ``shard`` and an array per name, and the ``counted_keys``
+    of all rows add up to the number of distinct keys whose first value is not 0.
     """
     n_shards = shard_count(n_keys)
+    n_cohorts = -(-n_shards // SHARDS_PER_COHORT)
+    cohort_shards = -(-n_shards // n_cohorts)
     arrays = ", ".join(f"{name} array<long>" for name in merges)
+    question = f"block long, shard int, keys array<long>, {arrays}"
+    reply = f"block long, shard int, counted_keys long, {arrays}"
 
     def ask(batches: Batches) -> Iterator[pa.RecordBatch]:
         for block in single_rows(batches):
-            keys, values = tally(block)
-            rows = by_shard(shard_of(keys, n_shards), keys=keys, **values)
-            yield rows.append_column("block", pa.repeat(block["block"][0], len(rows)))
+            yield _questions(block["block"][0], *tally(block), cohort_shards)
 
     def answer(asked: pa.Table) -> pa.Table:
-        keys, bounds = flat(asked["keys"])
-        places, distinct = pd.factorize(keys)
-        totals = {}
-        for name, how in merges.items():
-            merge, neutral = (np.add, 0) if how == "sum" else (np.minimum, np.iinfo(np.int64).max)
-            totals[name] = np.full(len(distinct), neutral)
-            merge.at(totals[name], places, flat(asked[name])[0])
-        lists = {name: as_lists(total[places], bounds) for name, total in totals.items()}
-        filled = np.full(len(asked), np.count_nonzero(next(iter(totals.values()))))
-        return pa.table(
-            {"block": asked["block"], "shard": asked["shard"], "shard_keys": filled, **lists}
-        )
-
-    questions = blocks.mapInArrow(ask, f"shard int, keys array<long>, {arrays}, block long")
-    return questions.groupBy("shard").applyInArrow(
-        answer, f"block long, shard int, shard_keys long, {arrays}"
-    )
+        places, distinct = pd.factorize(_keys_in(asked))
+        totals = _merge(asked, merges, places, len(distinct))
+        return _replies(asked, totals, places, np.count_nonzero(next(iter(totals.values()))))
+
+    def pass_on(asked: pa.Table) -> pa.Table:
+        distinct, places = np.unique(_keys_in(asked), return_inverse=True)
+        totals = _merge(asked, merges, places, len(distinct))
+        return pa.table(_questions(asked["relay"][0], distinct, totals, n_shards))
+
+    def pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+        _, places = np.unique(_keys_in(asked), return_inverse=True)
+        totals = {name: pooled(answers, name) for name in merges}
+        return _replies(asked, totals, places, answers["counted_keys"].to_numpy().sum())
+
+    questions = blocks.mapInArrow(ask, question)
+    if n_cohorts == 1:
+        return questions.groupBy("shard").applyInArrow(answer, reply)
+    relay = F.pmod(F.xxhash64("block"), n_cohorts) * cohort_shards + F.col("shard")
+    relays = store(questions.withColumn("relay", relay)).groupBy("relay")
+    answers = relays.applyInArrow(pass_on, question).groupBy("shard").applyInArrow(answer, reply)
+    return relays.cogroup(store(answers).groupBy("block")).applyInArrow(pass_back, reply)
 
 
 def revisit(
@@ -104,3 +111,34 @@ def single_rows(batches: Batches) -> Iterator[pa.RecordBatch]:
 def array_in(block: pa.RecordBatch | pa.Table, name: str) -> np.ndarray:
     """One of a block's arrays."""
     return block[name][0].values.to_numpy(zero_copy_only=False)
+
+
+def _questions(asker: pa.Scalar, keys: np.ndarray, values: Values, n_shards: int) -> pa.RecordBatch:
+    """A row of arrays for each hash range that holds some of the sorted keys."""
+    shards = shard_of(keys, n_shards)
+    bounds = run_bounds(shards)
+    lists = {name: as_lists(column, bounds) for name, column in {"keys": keys, **values}.items()}
+    askers = pa.repeat(asker, len(bounds) - 1)
+    return pa.record_batch({"block": askers, "shard": shards[bounds[:-1]], **lists})
+
+
+def _keys_in(asked: pa.Table) -> np.ndarray:
+    return flat(asked["keys"])[0].view(np.uint64)
+
+
+def _merge(asked: pa.Table, merges: Mapping[str, str], places: np.ndarray, size: int) -> Values:
+    totals = {}
+    for name, how in merges.items():
+        merge, neutral = (np.add, 0) if how == "sum" else (np.minimum, np.iinfo(np.int64).max)
+        totals[name] = np.full(size, neutral)
+        merge.at(totals[name], places, flat(asked[name])[0])
+    return totals
+
+
+def _replies(asked: pa.Table, totals: Values, places: np.ndarray, n_keys: int) -> pa.Table:
+    bounds = bounds_of(pc.list_value_length(asked["keys"]).to_numpy())
+    lists = {name: as_lists(total[places], bounds) for name, total in totals.items()}
+    counted = np.zeros(len(asked), np.int64)
+    counted[0] = n_keys
+    address = {name: asked[name] for name in ("block", "shard")}
+    return pa.table({**address, "counted_keys": counted, **lists})

@@ -39,8 +39,10 @@ class PlainModel:
         return weight * estimate + (1 - weight) * self.probability(gram[1:], weights, vocabulary)
 
 
-def test_scores_equal_those_of_a_plain_model_over_many_shards(spark, monkeypatch):
+@pytest.mark.parametrize("cohort_shards", [2, 2048])
+def test_scores_equal_those_of_a_plain_model_over_many_shards(spark, monkeypatch, cohort_shards):
     monkeypatch.setattr(pooling, "KEYS_PER_SHARD", 5000)
+    monkeypatch.setattr(pooling, "SHARDS_PER_COHORT", cohort_shards)
     texts = [*ODD_TEXTS, *(prose(seed % 25, 5 * seed) for seed in range(60))]
     scored = language_model.score_corpus(corpus(spark, texts), F.col("doc_id") % 5 != 2)
     plain = PlainModel([text for at, text in enumerate(texts) if at % 5 != 2])
