@@ -17,9 +17,10 @@ from tallyhouse.llm.arrays import Batches, as_bytes, text_slices
 from tallyhouse.llm.columns import id_and_text
 from tallyhouse.llm.tables import store
 from tallyhouse.llm.vocabularies import ByteLevelEncoder, share_vocabulary
-from tallyhouse.operators.lookup import Lookup
 
 ID_BYTES = 4
+# The most partitions whose starts go to every executor: about 80 MB, for 256 TB of input.
+BROADCAST_PARTITIONS = 2_000_000
 
 
 def pack_documents(
@@ -48,9 +49,11 @@ def pack_documents(
     encoded = store(_encode_partitions(texts, vocabulary, end_id))
     totals = encoded.groupBy("part").agg(F.sum("doc_tokens").alias("part_tokens"))
     before = F.sum("part_tokens").over(Window.orderBy("part")) - F.col("part_tokens")
-    starts = Lookup(totals.withColumn("part_start", before), ["part"], "part_tokens")
-    placed = starts.attach(encoded).withColumn("first", F.col("part_start") + F.col("part_offset"))
-    return _cut(placed, sequence_length)
+    starts = store(totals.select("part", before.alias("part_start")))
+    if starts.count() <= BROADCAST_PARTITIONS:
+        starts = F.broadcast(starts)
+    first = F.col("part_start") + F.col("part_offset")
+    return _cut(encoded.join(starts, "part").withColumn("first", first), sequence_length)
 
 
 def assemble_sequences(

@@ -67,6 +67,21 @@ def test_sequences_are_full_and_give_every_document_back(spark):
     assert Counter(restored) == Counter((n, *encode_whole(text).ids, 50256) for n, text in rows)
 
 
+def test_tokens_are_shuffled_only_if_the_partition_starts_are_too_many_to_broadcast(
+    spark, monkeypatch, configure
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    documents = spark.range(0, 40, 1, 4).selectExpr("id AS doc_id", "repeat('word ', id) AS text")
+    found = []
+    for limit, shuffles in ((4, False), (3, True)):
+        monkeypatch.setattr(packing, "BROADCAST_PARTITIONS", limit)
+        pieces = packing.pack_documents(documents, sequence_length=16)
+        plan = pieces._jdf.queryExecution().executedPlan().toString()
+        assert ("hashpartitioning" in plan) == shuffles
+        found.append(sorted(pieces.collect()))
+    assert found[0] == found[1]
+
+
 def test_the_pieces_of_stored_documents_have_the_right_checksums_and_leave_no_gaps(spark):
     ids = {row["doc_id"]: [*encode_whole(row["text"]).ids, 0] for row in stored("documents")}
     pieces = queries.packed_pieces(spark, data_folder("sf0.01")).orderBy("sequence_id", "offset")
