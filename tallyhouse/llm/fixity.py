@@ -4,8 +4,12 @@ A replica's leaves are the SHA-256 digests of its stored records. They are hashe
 offset ranges of 256 KiB and of 16 MiB, into files, into two levels of buckets of file names, and
 into one root. A node's name follows from its place alone, so it means the same in every replica.
 The audit compares the roots and descends only into nodes on which the replicas disagree.
+
+Trees can be kept, so that each site hashes only its own replica, or a replica is held against what
+it was a year ago.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -16,9 +20,14 @@ from tallyhouse.frames import small_frame, union_all
 from tallyhouse.llm.tables import store
 from tallyhouse.llm.warc import read_warc
 from tallyhouse.operators.lookup import Lookup
+from tallyhouse.sources.files import Folder
+from tallyhouse.sources.scratch import scratch_path
 
 RANGE_BYTES = (256 << 10, 16 << 20)
+# So many disputed nodes are named in the next level's scan, which then skips other row groups.
+NAMED_NODES = 1000
 _BUCKET_DIGITS = (4, 2, 0)
+_MANIFEST = "trees.json"
 
 
 @dataclass(frozen=True)
@@ -36,9 +45,16 @@ class MerkleTrees:
 
 
 def build_trees(
-    spark: SparkSession, replicas: Mapping[str, str], range_bytes: Sequence[int] = RANGE_BYTES
+    spark: SparkSession,
+    replicas: Mapping[str, str],
+    range_bytes: Sequence[int] = RANGE_BYTES,
+    *,
+    keep_in: str | None = None,
 ) -> MerkleTrees:
-    """Hash the folders of the named replicas. Each range size must divide the next."""
+    """Hash the folders of the named replicas. Each range size must divide the next.
+
+    ``keep_in`` names a new folder from which :func:`load_trees` can read the trees later.
+    """
     if any(larger % smaller for smaller, larger in zip(range_bytes, range_bytes[1:])):
         raise ValueError("each range size must divide the next")
     file = F.col("file")
@@ -50,12 +66,33 @@ def build_trees(
         for name, folder in replicas.items()
     )
     leaves = records.drop("block").withColumn("node", F.format_string("%020d", "offset"))
-    levels = [store(leaves.withColumn("parent", parents[0]))]
-    for parent in parents[1:]:
-        levels.append(store(_hash_children(levels[-1]).withColumn("parent", parent)))
+    kept = Folder(spark, keep_in or scratch_path(spark, "trees"))
+    levels = [store(leaves.withColumn("parent", parents[0]), kept / "level-0")]
+    for height, parent in enumerate(parents[1:], 1):
+        nodes = _hash_children(levels[-1]).withColumn("parent", parent)
+        levels.append(store(nodes.sortWithinPartitions("parent"), kept / f"level-{height}"))
+    shape = {"range_bytes": list(range_bytes), "levels": len(levels)}
+    kept.write_text(_MANIFEST, json.dumps({"replicas": list(replicas), "shape": shape}))
     return MerkleTrees(list(replicas), levels)
 
 
+def load_trees(spark: SparkSession, first: str, *others: str) -> MerkleTrees:
+    """The trees kept in some folders, to audit together. The replicas themselves are not read."""
+    folders = [Folder(spark, folder) for folder in (first, *others)]
+    manifests = [json.loads(folder.read_text(_MANIFEST)) for folder in folders]
+    replicas = [name for manifest in manifests for name in manifest["replicas"]]
+    shape = manifests[0]["shape"]
+    if any(manifest["shape"] != shape for manifest in manifests):
+        raise ValueError("only trees with the same range sizes can be compared")
+    if len(set(replicas)) < len(replicas):
+        raise ValueError("each replica needs a name of its own")
+    levels = [
+        spark.read.parquet(*(folder / f"level-{height}" for folder in folders))
+        for height in range(shape["levels"])
+    ]
+    return MerkleTrees(replicas, levels)
+
+
 def suspect_records(trees: MerkleTrees) -> DataFrame:
     """The leaves below the smallest ranges on which the replicas disagree."""
     leaves, *inner = trees.levels
@@ -65,10 +102,14 @@ def suspect_records(trees: MerkleTrees) -> DataFrame:
             F.count("*").alias("holders"), (F.min("digest") != F.max("digest")).alias("differs")
         )
         disputed = compared.where(F.col("differs") | (F.col("holders") < len(trees.replicas)))
-        frontier = Lookup(disputed.drop("differs"), ["parent"], "holders")
-        if not frontier.size:
+        named = [row.parent for row in disputed.head(NAMED_NODES + 1)]
+        if not named:
             return leaves.limit(0)
-        nodes = frontier.attach(level).where("holders IS NOT NULL").drop("holders")
+        if len(named) <= NAMED_NODES:
+            nodes = level.where(F.col("parent").isin(named))
+        else:
+            frontier = Lookup(disputed.drop("differs"), ["parent"], "holders")
+            nodes = frontier.attach(level).where("holders IS NOT NULL").select(level.columns)
     return nodes
 
 

@@ -35,13 +35,14 @@ def streamed(data, step=7):
     return ByteStream((data[at : at + step] for at in range(0, len(data), step)), len(data))
 
 
-def trees_of(spark, tmp_path, **replicas):
+def trees_of(spark, tmp_path, keep_in=None, ranges=RANGES, **replicas):
     for name, files in replicas.items():
         (tmp_path / name).mkdir()
         for file, records in files.items():
             (tmp_path / name / file).parent.mkdir(exist_ok=True)
             (tmp_path / name / file).write_bytes(b"".join(records))
-    return fixity.build_trees(spark, {name: str(tmp_path / name) for name in replicas}, RANGES)
+    folders = {name: str(tmp_path / name) for name in replicas}
+    return fixity.build_trees(spark, folders, ranges, keep_in=keep_in)
 
 
 def test_pages_survive_the_round_trip(spark, tmp_path):
@@ -111,7 +112,9 @@ def test_one_flipped_bit_is_located_by_visiting_a_single_range(spark, tmp_path):
     trees = trees_of(spark, tmp_path, a=files, b=rotten, c=files)
     roots = dict(trees.roots().collect())
     assert roots["a"] == roots["c"] != roots["b"]
-    assert fixity.suspect_records(trees).select("parent").distinct().count() == 1
+    suspects = fixity.suspect_records(trees)
+    assert suspects.select("parent").distinct().count() == 1
+    assert "EqualTo(parent,2/crawl" in suspects._jdf.queryExecution().executedPlan().toString()
     place = ("2/crawl.warc.gz", sum(map(len, sound[:60])), len(sound[60]))
     assert sorted(map(tuple, fixity.audit(trees).collect())) == [
         ("b", "missing", *place, "<urn:x:260>", None, "a"),
@@ -119,7 +122,22 @@ def test_one_flipped_bit_is_located_by_visiting_a_single_range(spark, tmp_path):
     ]
 
 
-def test_altered_lost_and_reordered_records_are_told_apart(spark, tmp_path):
+def test_a_replica_is_held_against_trees_that_were_kept_earlier(spark, tmp_path):
+    earlier, later, coarse = (str(tmp_path / f"trees-{n}") for n in range(3))
+    trees_of(spark, tmp_path, earlier, then={"a.warc": [record(1), record(2)]})
+    trees_of(spark, tmp_path, later, now={"a.warc": [record(1)]})
+    trees_of(spark, tmp_path, coarse, (4096,), other={})
+    (tmp_path / "then" / "a.warc").write_bytes(b"")
+    (found,) = fixity.audit(fixity.load_trees(spark, earlier, later)).collect()
+    assert (found.replica, found.finding, found.record_id) == ("now", "missing", "<urn:x:2>")
+    for second, complaint in ((earlier, "name of its own"), (coarse, "range sizes")):
+        with pytest.raises(ValueError, match=complaint):
+            fixity.load_trees(spark, earlier, second)
+
+
+@pytest.mark.parametrize("named", [1, 1000])
+def test_altered_lost_and_reordered_records_are_told_apart(spark, tmp_path, monkeypatch, named):
+    monkeypatch.setattr(fixity, "NAMED_NODES", named)
     files = {
         "altered.warc": [record(1, "abc"), record(2)],
         "cut.warc": [record(3), record(4), record(4)],
