@@ -8,25 +8,28 @@ Spark draws and encodes a bounded training sample and scores all documents; the
 fitted in the submitting process.
 """
 
+import json
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from string import ascii_uppercase, digits, punctuation
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
 from tallyhouse.llm.arrays import Batches, as_lists, bounds_of, owners, row_sums
 from tallyhouse.llm.columns import id_and_text
 from tallyhouse.llm.tables import store
+from tallyhouse.sources.files import Folder
 
 # A passage's features: a few statistics, then the shares of its bytes and of its hashed words.
 _STATISTICS, _BYTES, _WORD_BUCKETS = 9, 256, 256
 FEATURES = _STATISTICS + _BYTES + _WORD_BUCKETS
+_MODEL_FILE = "attention_model.json"
 
 
 @dataclass(frozen=True)
@@ -170,6 +173,19 @@ def score_documents(
     return texts.mapInArrow(score, "doc_id long, score double, attention array<float>")
 
 
+def save_model(spark: SparkSession, model: AttentionModel, folder: str) -> None:
+    """Write a model as JSON into a folder that holds none yet, to score other corpora with."""
+    Folder(spark, folder).write_text(_MODEL_FILE, json.dumps(asdict(model), default=list))
+
+
+def load_model(spark: SparkSession, folder: str) -> AttentionModel:
+    """The model that :func:`save_model` wrote, which gives the very same scores."""
+    saved = json.loads(Folder(spark, folder).read_text(_MODEL_FILE))
+    centre, scale = np.array(saved["centre"]), np.array(saved["scale"])
+    weights = {name: np.array(weight) for name, weight in saved["weights"].items()}
+    return AttentionModel(saved["passage_words"], centre, scale, weights)
+
+
 def passage_features(texts: pa.Array, passage_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Cut texts into even passages of at most so many words: their features and bag bounds."""
     words, word_bounds = arrays.split_words(texts)

@@ -78,6 +78,18 @@ def test_odd_rows_get_a_score_that_depends_on_the_text_alone(spark):
     assert max(len(row["attention"]) for row in scored) == 300
 
 
+def test_a_saved_model_gives_the_same_scores_and_is_never_overwritten(spark, tmp_path):
+    features, bags = attention.passage_features(pa.array([bag(0), bag(1)]), 40)
+    model = attention.fit(features, bags, np.array([1.0, 0.0]), Training(passage_words=40, steps=9))
+    attention.save_model(spark, model, str(tmp_path / "model"))
+    loaded = attention.load_model(spark, str(tmp_path / "model"))
+    documents = corpus(spark, map(bag, range(4)))
+    first, second = (by_id(attention.score_documents(documents, each)) for each in (model, loaded))
+    assert first == second and len({row["score"] for row in first.values()}) == 4
+    with pytest.raises(FileExistsError):
+        attention.save_model(spark, model, str(tmp_path / "model"))
+
+
 def test_without_labels_every_score_is_a_half(spark):
     model = attention.train(corpus(spark, []), labels_of(spark, []))
     assert attention.score_documents(corpus(spark, ["a"]), model).first().score == 0.5
