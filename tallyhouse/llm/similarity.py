@@ -110,9 +110,7 @@ def _shared_buckets(signatures: DataFrame, n_shards: int) -> DataFrame:
     """
 
     def deal(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            digests, rows = np.unique(batch["digest"].to_numpy(), return_index=True)
-            keys = from_bytes(batch["bands"], np.uint64)[0].reshape(len(batch), -1)[rows]
+        for digests, keys in _first_copies(batches):
             rising = np.argsort(keys, axis=None)
             keys, digests = keys.take(rising), digests[rising // keys.shape[1]].view(np.uint64)
             follows = np.append(False, keys[1:] == keys[:-1])
@@ -142,6 +140,19 @@ def _shared_buckets(signatures: DataFrame, n_shards: int) -> DataFrame:
     return shards.groupBy("shard").applyInArrow(collide, "bucket long, digest long").distinct()
 
 
+def _first_copies(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The digests and band keys that are new to a partition, so a common text leaves it once."""
+    seen = np.empty(0, np.int64)
+    for batch in batches:
+        digests, rows = np.unique(batch["digest"].to_numpy(), return_index=True)
+        places = seen.searchsorted(digests)
+        is_new = places == seen.searchsorted(digests, side="right")
+        if is_new.any():
+            seen = np.insert(seen, places[is_new], digests[is_new])
+            keys = from_bytes(batch["bands"], np.uint64)[0].reshape(len(batch), -1)
+            yield digests[is_new], keys[rows[is_new]]
+
+
 def _may_repeat(keys: np.ndarray) -> np.ndarray:
     """True for all keys that occur twice and a few others, much sooner than by argsort."""
     ordered, marks = np.sort(keys), np.zeros(1 << 20, bool)

@@ -90,6 +90,13 @@ def test_documents_that_share_a_passage_are_not_all_compared(spark, monkeypatch)
     assert_classes_of_all_pairs(found, dict(enumerate(texts)), 5, "0.8")
 
 
+def test_copies_in_later_batches_of_a_partition_keep_their_links(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "4"})
+    texts = [edited(prose(n % 3, 150), n, int(n % 11 == 10)) for n in range(90)]
+    found = near_dedup.near_duplicate_classes(corpus(spark, texts, partitions=2))
+    assert_classes_of_all_pairs(found, dict(enumerate(texts)), 5, "0.8")
+
+
 def test_one_row_of_each_class_stays_even_where_ids_repeat_or_are_null(spark):
     first, second, third = (prose(seed, 200) for seed in range(3))
     rows = [(5, first), (5, first), (5, second), (7, edited(first, 1, 1)), (None, second)]
